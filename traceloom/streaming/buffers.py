@@ -1,0 +1,147 @@
+"""Events that wait in a table, between micro-batches, for the rest of their log."""
+
+from collections.abc import Callable, Sequence
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from traceloom.filesystem import Location
+from traceloom.operators.records import ARRIVAL_ORDER
+from traceloom.scaling.scratch import scratch_scope
+from traceloom.sources.tables import BatchTable
+from traceloom.streaming.runner import Pace, run_batches
+
+
+class EventBuffer:
+    """The events of past batches, written once and found again by their `arrival_ms`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = BatchTable(spark, path)
+
+    def add(self, events: DataFrame, batch: int) -> DataFrame:
+        """Store the events of a batch, and return them as stored."""
+        previous = self.table.last_batch(before=batch)
+        clock = F.lit(None if previous is None else self.clock(previous)).cast("long")
+        self.table.append(
+            events, batch, first_ms=F.min("arrival_ms"), clock=F.greatest(F.max("arrival_ms"), clock)
+        )
+        return self.table.read([batch])
+
+    def clock(self, batch: int) -> int | None:
+        """The latest arrival in this batch or any before it."""
+        return self.table.note(batch)["clock"]
+
+    def with_history(self, batch: int, span_ms: int) -> DataFrame:
+        """A batch's events, and those of earlier batches from `span_ms` before its first one on.
+
+        Each event has the number of its `batch`. Older batches are not even opened.
+        """
+        first_ms = self.table.note(batch)["first_ms"]
+        if first_ms is None:
+            return self.table.read([batch], with_batch=True)
+        since = first_ms - span_ms
+        newest_first = reversed(self.table.batches(before=batch + 1))
+        recent = takewhile(lambda n: (ms := self.clock(n)) is not None and ms >= since, newest_first)
+        return self.table.read(list(recent), with_batch=True).where(F.col("arrival_ms") >= since)
+
+
+class OpenLogs:
+    """Holds the events of a stream until their log closes, and then hands each log over once.
+
+    Events name their log by `keys` and carry `closes_ms`. A log closes when the feed's clock, less
+    `delay_ms`, reaches the greatest `closes_ms` of its events, or when the input runs dry. Logs with
+    equal `lane` columns follow one another, so there a new log also closes the one before it. An
+    event that is delivered after its log has closed is not dropped: it opens that log anew.
+
+    `emit(events, logs, step)` gets the events of the closing logs, and one row per log with the
+    arrival position of its `last` event. It must write nothing twice if a step is repeated.
+    Micro-batch n is step 2n, and the closing of all that is left after it is step 2n + 1.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        keys: Sequence[str],
+        emit: Callable[[DataFrame, DataFrame, int], None],
+        delay_ms: int,
+        lane: Sequence[str] = (),
+    ):
+        self._spark, self._checkpoint = spark, checkpoint
+        self._keys, self._lane = list(keys), list(lane)
+        self._emit, self._delay_ms = emit, delay_ms
+        self._events = EventBuffer(spark, f"{checkpoint}/events")
+        self._logs = BatchTable(spark, f"{checkpoint}/logs")
+
+    def run(self, stream: DataFrame, label: Callable[[DataFrame, int], DataFrame], pace: Pace):
+        """Run the stream dry; `label(records, batch)` gives the events of each micro-batch."""
+        self._finish_flush()
+        run_batches(stream, lambda rows, n: self._add(label(rows, n), 2 * n), self._checkpoint, pace)
+        last = self._logs.last_batch()
+        if last is not None and self._logs.note(last)["n_open"]:
+            self._record(self._open_after(last).withColumn("is_closed", F.lit(True)), last + 1)
+            self._finish_flush()
+
+    def open_before(self, batch: int) -> DataFrame | None:
+        """The logs that were open when a micro-batch began; None for the first."""
+        step = self._logs.last_batch(before=2 * batch)
+        return None if step is None else self._open_after(step)
+
+    def _open_after(self, step: int) -> DataFrame:
+        return self._logs.read([step]).where("NOT is_closed").drop("is_closed")
+
+    def _add(self, events: DataFrame, step: int) -> None:
+        logs = self._events.add(events, step).select(
+            *self._keys,
+            F.lit(step).cast("long").alias("first_step"),
+            "closes_ms",
+            F.struct(*ARRIVAL_ORDER).alias("last"),
+        )
+        still_open = self.open_before(step // 2)
+        logs = logs if still_open is None else logs.unionByName(still_open)
+        logs = logs.groupBy(self._keys).agg(
+            F.expr("min(first_step) AS first_step"),
+            F.expr("max(closes_ms) AS closes_ms"),
+            F.expr("max(last) AS last"),
+        )
+        is_closed = self._is_due(step)
+        if self._lane:
+            newest = logs.groupBy(self._lane).agg(F.expr("max(last) AS newest"))
+            logs = logs.join(newest, self._lane)
+            is_closed |= F.expr("last < newest")
+        self._record(logs.withColumn("is_closed", is_closed).drop("newest"), step)
+        self._hand_over(step)
+
+    def _is_due(self, step: int) -> Column:
+        clock = self._events.clock(step)
+        return F.lit(False) if clock is None else F.col("closes_ms") <= clock - self._delay_ms
+
+    def _record(self, logs: DataFrame, step: int) -> None:
+        self._logs.append(
+            logs,
+            step,
+            n_open=F.expr("count_if(NOT is_closed)"),
+            closing_since=F.expr("min(if(is_closed, first_step, null))"),
+        )
+
+    def _hand_over(self, step: int) -> None:
+        since = self._logs.note(step)["closing_since"]
+        # The first step is handed over even if nothing closes, so that the outputs exist.
+        if since is None and step > 0:
+            return
+        closing = self._logs.read([step]).where("is_closed")
+        steps = [n for n in self._events.table.batches(before=step + 1) if n >= (since or 0)]
+        held = self._events.table.read(steps, with_batch=True)
+        events = held.join(closing.select(*self._keys, "first_step"), self._keys)
+        events = events.where("batch >= first_step").drop("batch", "first_step")
+        self._emit(events, closing.select(*self._keys, "last"), step)
+
+    def _finish_flush(self) -> None:
+        """Hand over the logs that were closed at the end of the input, unless that is done."""
+        step = self._logs.last_batch()
+        done = Location(self._spark, f"{self._checkpoint}/flushed/{step}")
+        if step is not None and step % 2 == 1 and not done.exists():
+            with scratch_scope(self._spark):
+                self._hand_over(step)
+            done.write_text("")
