@@ -160,7 +160,8 @@ def _count_enabled(flows: OrderedGroups, traces: DataFrame, moves: DataFrame) ->
         .where("change <> 0")
     )
     enabled_first = outset.groupBy("log_id").agg(F.expr("count_if(empty_at_first = 0) AS change"))
-    spans = traces.join(enabled_first, "log_id").withColumn("pos", F.lit(0))
+    spans = traces.join(enabled_first, "log_id", "left").fillna({"change": 0})
+    spans = spans.withColumn("pos", F.lit(0))
     spans = spans.unionByName(traces.join(changes, _TRACE).where("pos < n_counting"))
     n_enabled = F.expr("sum(n_cases * change * (n_counting - pos)) AS n_enabled")
     return spans.groupBy("log_id").agg(n_enabled)
