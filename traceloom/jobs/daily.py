@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from traceloom.functions.documents import dot_graph, pnml_document
 from traceloom.functions.wire import CASE_KEYED
+from traceloom.jobs.fan_out import fan_out
 from traceloom.jobs.publish import publish_current
 from traceloom.jobs.screening import screen
 from traceloom.operators.alpha import discover_nets
@@ -36,9 +37,12 @@ def daily_discovery(
     """
     events = screen(open_topic(spark, source).read(), CASE_KEYED, quarantine, strict)
     nets = materialize(with_documents(discover_nets(by_day(events, time_zone))))
-    open_topic(spark, model_target).publish_changes(as_records(nets, "day", "pnml"))
-    open_topic(spark, image_target).publish_changes(as_records(nets, "day", "dot"))
-    save_documents(nets, folder)
+    fan_out(
+        spark,
+        lambda: open_topic(spark, model_target).publish_changes(as_records(nets, "day", "pnml")),
+        lambda: open_topic(spark, image_target).publish_changes(as_records(nets, "day", "dot")),
+        lambda: save_documents(nets, folder),
+    )
     return nets
 
 

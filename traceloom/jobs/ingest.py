@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from traceloom.functions.wire import CASE_KEYED
+from traceloom.jobs.fan_out import fan_out
 from traceloom.jobs.screening import screen
 from traceloom.operators import models
 from traceloom.operators.records import RECORD_ID
@@ -53,6 +54,9 @@ def import_models(spark: SparkSession, source: str, nodes: str, arcs: str, quara
     Invalid documents go to `quarantine` with a reason. Records imported before are skipped.
     """
     parsed = models.parse_models(open_topic(spark, source).read())
-    BatchTable(spark, quarantine).append_new(models.invalid_models(parsed), RECORD_ID)
-    BatchTable(spark, nodes).append_new(models.model_nodes(parsed), RECORD_ID)
-    BatchTable(spark, arcs).append_new(models.model_arcs(parsed), RECORD_ID)
+    fan_out(
+        spark,
+        lambda: BatchTable(spark, nodes).append_new(models.model_nodes(parsed), RECORD_ID),
+        lambda: BatchTable(spark, arcs).append_new(models.model_arcs(parsed), RECORD_ID),
+        lambda: BatchTable(spark, quarantine).append_new(models.invalid_models(parsed), RECORD_ID),
+    )

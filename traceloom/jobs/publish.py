@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceloom.functions.wire import CASE_KEYED, LOG_KEYED
+from traceloom.functions.wire import CASE_KEYED, LOG_KEYED, WireFormat
+from traceloom.jobs.fan_out import fan_out
 from traceloom.jobs.ingest import report_stray_lines
 from traceloom.jobs.screening import refuse_any
 from traceloom.operators import records, windows
@@ -61,12 +62,19 @@ def publish_archive(
     A row that a format cannot carry goes to the table `quarantine`, with that format's name.
     """
     rows = read_archive(spark, source)
-    targets = {CASE_KEYED: case_target, LOG_KEYED: log_target}
-    refusing = F.array_compact(F.array(*(F.when(~wire.can_carry(), wire.name) for wire in targets)))
-    BatchTable(spark, quarantine).append_load(rows.withColumn("wire_format", F.explode(refusing)))
-    for wire, target in targets.items():
+    refusals = (F.when(~wire.can_carry(), wire.name) for wire in (CASE_KEYED, LOG_KEYED))
+    set_aside = rows.withColumn("wire_format", F.explode(F.array_compact(F.array(*refusals))))
+
+    def publish(wire: WireFormat, target: str) -> None:
         open_topic(spark, target).publish_load(records.encode_events(rows, wire), ["seq"])
 
+    fan_out(
+        spark,
+        lambda: publish(CASE_KEYED, case_target),
+        lambda: publish(LOG_KEYED, log_target),
+        lambda: BatchTable(spark, quarantine).append_load(set_aside),
+    )
+
 
 def pack_entries(
     spark: SparkSession,

@@ -60,10 +60,10 @@ def places_from_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The places of `discover_places` from a materialized step table."""
     limit = SEARCH_PAIRS.of(steps)
     narrow, wide = split_by_size(follows_pairs(steps, keys), keys, limit)
-    pairs = narrow.selectExpr("*", "0L AS unit", "true AS is_own")
+    pairs, unit = narrow.withColumn("is_own", F.lit(True)), list(keys)
     if wide is not None:
-        pairs = pairs.unionByName(_split_into_units(wide, keys, limit))
-    unit = [*keys, "unit"]
+        pairs = pairs.unionByName(_split_into_units(wide, keys, limit), allowMissingColumns=True)
+        unit.append("unit")
     units = spread(pairs, unit).groupBy(unit).agg(F.expr("collect_list((src, dst, is_own)) pairs"))
     units = units.select(*keys, "pairs.src", "pairs.dst", "pairs.is_own")
     schema = "inputs array<string>, outputs array<string>"

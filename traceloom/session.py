@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sets and sketches are collected for many small groups; the default sorts beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A micro-batch runs more plans than the default cache holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

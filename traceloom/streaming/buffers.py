@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceloom.filesystem import Location
@@ -74,12 +74,25 @@ class OpenLogs:
         self._events = EventBuffer(spark, f"{checkpoint}/events")
         self._logs = BatchTable(spark, f"{checkpoint}/logs")
 
-    def run(self, stream: DataFrame, label: Callable[[DataFrame, int], DataFrame], pace: Pace):
+    def run(
+        self, stream: DataFrame, label: Callable[[DataFrame, int], DataFrame], pace: Pace
+    ) -> None:
         """Run the stream dry; `label(records, batch)` gives the events of each micro-batch."""
+
+        def handle(records: DataFrame, batch: int) -> None:
+            step = 2 * batch
+            logs = self._add(label(records, batch), step)
+            # The end of the input follows a lone batch at once, so its logs can close together.
+            if not pace.is_single_batch:
+                logs = self._close_due(logs, step)
+            self._record(logs, step)
+            if self._logs.note(step)["closing_since"] is not None:
+                self._hand_over(step)
+
         self._finish_flush()
-        run_batches(stream, lambda rows, n: self._add(label(rows, n), 2 * n), self._checkpoint, pace)
+        run_batches(stream, handle, self._checkpoint, pace)
         last = self._logs.last_batch()
-        if last is not None and self._logs.note(last)["n_open"]:
+        if last is not None and last % 2 == 0:
             self._record(self._open_after(last).withColumn("is_closed", F.lit(True)), last + 1)
             self._finish_flush()
 
@@ -91,7 +104,8 @@ class OpenLogs:
     def _open_after(self, step: int) -> DataFrame:
         return self._logs.read([step]).where("NOT is_closed").drop("is_closed")
 
-    def _add(self, events: DataFrame, step: int) -> None:
+    def _add(self, events: DataFrame, step: int) -> DataFrame:
+        """Store the events, and return all logs that are open with them."""
         logs = self._events.add(events, step).select(
             *self._keys,
             F.lit(step).cast("long").alias("first_step"),
@@ -100,38 +114,30 @@ class OpenLogs:
         )
         still_open = self.open_before(step // 2)
         logs = logs if still_open is None else logs.unionByName(still_open)
-        logs = logs.groupBy(self._keys).agg(
+        return logs.groupBy(self._keys).agg(
             F.expr("min(first_step) AS first_step"),
             F.expr("max(closes_ms) AS closes_ms"),
             F.expr("max(last) AS last"),
+            F.expr("false AS is_closed"),
         )
-        is_closed = self._is_due(step)
+
+    def _close_due(self, logs: DataFrame, step: int) -> DataFrame:
+        is_closed = F.col("closes_ms") + self._delay_ms <= F.lit(self._events.clock(step))
         if self._lane:
             newest = logs.groupBy(self._lane).agg(F.expr("max(last) AS newest"))
             logs = logs.join(newest, self._lane)
             is_closed |= F.expr("last < newest")
-        self._record(logs.withColumn("is_closed", is_closed).drop("newest"), step)
-        self._hand_over(step)
-
-    def _is_due(self, step: int) -> Column:
-        clock = self._events.clock(step)
-        return F.lit(False) if clock is None else F.col("closes_ms") <= clock - self._delay_ms
+        return logs.withColumn("is_closed", is_closed).drop("newest")
 
     def _record(self, logs: DataFrame, step: int) -> None:
-        self._logs.append(
-            logs,
-            step,
-            n_open=F.expr("count_if(NOT is_closed)"),
-            closing_since=F.expr("min(if(is_closed, first_step, null))"),
-        )
+        """Settle which logs close in a step, before any of them is handed over."""
+        self._logs.append(logs, step, closing_since=F.expr("min(if(is_closed, first_step, null))"))
 
     def _hand_over(self, step: int) -> None:
         since = self._logs.note(step)["closing_since"]
-        # The first step is handed over even if nothing closes, so that the outputs exist.
-        if since is None and step > 0:
-            return
+        steps = self._events.table.batches(before=step + 1)
+        steps = steps[-1:] if since is None else [n for n in steps if n >= since]
         closing = self._logs.read([step]).where("is_closed")
-        steps = [n for n in self._events.table.batches(before=step + 1) if n >= (since or 0)]
         held = self._events.table.read(steps, with_batch=True)
         events = held.join(closing.select(*self._keys, "first_step"), self._keys)
         events = events.where("batch >= first_step").drop("batch", "first_step")

@@ -9,6 +9,7 @@ from traceloom.functions.documents import pnml_document
 from traceloom.functions.times import window_label
 from traceloom.functions.wire import CASE_KEYED, LOG_KEYED
 from traceloom.jobs.daily import save_documents, with_documents
+from traceloom.jobs.fan_out import fan_out
 from traceloom.jobs.screening import screen
 from traceloom.operators import windows
 from traceloom.operators.alpha import discover_nets, nets_from_steps
@@ -56,14 +57,21 @@ def daily_discovery_stream(
         return runs.withColumn("closes_ms", F.col("arrival_ms") + idle_gap_ms + 1)
 
     def emit(events: DataFrame, logs: DataFrame, step: int) -> None:
-        table.append(with_documents(discover_nets(EventLogs(events, keys, ARRIVAL_ORDER))), step)
+        closed = discover_nets(EventLogs(events, keys, ARRIVAL_ORDER))
+        table.append(with_documents(closed).join(logs, keys), step)
         mined = table.read([step])
-        last_of_day = mined.join(logs, keys)
-        for target, document in (model_target, "pnml"), (image_target, "dot"):
-            records = last_of_day.selectExpr("day AS msg_key", f"{document} AS msg_value", "last")
+        last_of_day = mined.groupBy("day").agg(F.expr("max_by((pnml, dot), last) AS net"))
+
+        def publish(document: str, target: str) -> None:
+            records = mined.selectExpr("day AS msg_key", f"{document} AS msg_value", "last")
             open_topic(spark, target).publish(records, step, order=["last"])
-        latest = last_of_day.groupBy("day").agg(F.expr("max_by((pnml, dot), last) AS net"))
-        save_documents(latest.select("day", "net.*"), folder)
+
+        fan_out(
+            spark,
+            lambda: publish("pnml", model_target),
+            lambda: publish("dot", image_target),
+            lambda: save_documents(last_of_day.select("day", "net.*"), folder),
+        )
 
     open_logs = OpenLogs(spark, checkpoint, keys, emit, delay_ms, lane=["msg_partition"])
     open_logs.run(read_records(spark, source, pace), label, pace)

@@ -26,6 +26,10 @@ class Pace:
     idle_seconds: float | None = None
     batch_limit: int | None = None
 
+    @property
+    def is_single_batch(self) -> bool:
+        return self.idle_seconds is None and self.batch_limit is None
+
 
 def read_records(spark: SparkSession, source: str, pace: Pace, binary: bool = False) -> DataFrame:
     """The records of the topic `source` as a stream."""
