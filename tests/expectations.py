@@ -17,11 +17,13 @@ from pyspark.sql import SparkSession
 
 from tests import by_definition
 from tests.comparing import assert_same_rows, run_sql
+from traceloom.functions.times import day_start_ms
 from traceloom.plans import dataset_sql, discovery_sql
 from traceloom.plans.catalog import all_queries
-from traceloom.plans.learning import TRAINING_CUTOFF_MS
+from traceloom.plans.learning import CUTOFF_DAY
 
 CHECKS = {}
+CUTOFF_MS = day_start_ms(CUTOFF_DAY)
 
 
 def verify(spark: SparkSession, name: str, folder: Path) -> int:
@@ -63,7 +65,7 @@ class Tables:
         return self.sql(
             f"""WITH {dataset_sql.ARCHIVE}
             SELECT log_id, case_id, list(activity ORDER BY pos), list(event_ms ORDER BY pos),
-                   max(arrival_ms) < {TRAINING_CUTOFF_MS}
+                   max(arrival_ms) < {CUTOFF_MS}
             FROM archive GROUP BY log_id, case_id ORDER BY min(seq)"""
         )
 
@@ -79,7 +81,7 @@ class Tables:
         """Case, activities, and whether the trace trains."""
         return self.sql(
             f"""WITH {dataset_sql.CASE_EVENTS}
-            SELECT case_id, list(activity ORDER BY arrival), max(arrival_ms) < {TRAINING_CUTOFF_MS}
+            SELECT case_id, list(activity ORDER BY arrival), max(arrival_ms) < {CUTOFF_MS}
             FROM case_events GROUP BY case_id"""
         )
 

@@ -7,7 +7,7 @@ positions in these sorted lists, so the same net always gives the same text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from traceloom.functions.text import replace_each
+from traceloom.functions.text import replace_each, sql_text
 
 # Place 0 is Start and place 1 is End.
 _ALL_PLACES = """concat(
@@ -60,44 +60,38 @@ def arc_count() -> Column:
 
 def pnml_document() -> Column:
     """The net as PNML, with one token on Start. Characters that XML forbids become U+FFFD."""
-
-    def place(node: Column, i: Column) -> Column:
-        marking = F.when(i == 0, _PNML_TOKEN).otherwise("")
-        return _fill(_PNML_PLACE, i, _xml_text(node["name"]), marking)
-
-    def transition(name: Column, i: Column) -> Column:
-        return _fill(_PNML_TRANSITION, i, _xml_text(name))
-
-    def arc(ends: Column, i: Column) -> Column:
-        return _fill(_PNML_ARC, i, ends["source"], ends["target"])
-
-    return _document(_PNML, place, transition, arc)
+    marking = f"if(i = 0, {sql_text(_PNML_TOKEN)}, '')"
+    return _document(
+        _PNML,
+        place=_fill(_PNML_PLACE, "i", _xml_text("item.name"), marking),
+        transition=_fill(_PNML_TRANSITION, "i", _xml_text("item")),
+        arc=_fill(_PNML_ARC, "i", "item.source", "item.target"),
+    )
 
 
 def dot_graph() -> Column:
     """The net in the DOT language: places are circles and transitions are boxes."""
     return _document(
         _DOT,
-        lambda node, i: _fill(_DOT_PLACE, i, replace_each(node["name"], _DOT_ESCAPES)),
-        lambda name, i: _fill(_DOT_TRANSITION, i, replace_each(name, _DOT_ESCAPES)),
-        lambda ends: _fill(_DOT_ARC, ends["source"], ends["target"]),
+        place=_fill(_DOT_PLACE, "i", replace_each("item.name", _DOT_ESCAPES)),
+        transition=_fill(_DOT_TRANSITION, "i", replace_each("item", _DOT_ESCAPES)),
+        arc=_fill(_DOT_ARC, "item.source", "item.target"),
     )
 
 
-def _document(layout: str, place, transition, arc) -> Column:
-    sections = [(_ALL_PLACES, place), ("transitions", transition), (_ARCS, arc)]
-    texts = [F.array_join(F.transform(F.expr(items), write), "") for items, write in sections]
-    return _fill(layout, *texts)
+def _document(layout: str, place: str, transition: str, arc: str) -> Column:
+    """Fill a layout with its three sections, each given as SQL for the text of `item` number `i`."""
+    sections = {_ALL_PLACES: place, "transitions": transition, _ARCS: arc}
+    texts = [f"array_join(transform({items}, (item, i) -> {s}), '')" for items, s in sections.items()]
+    return F.expr(_fill(layout, *texts))
 
 
-def _fill(template: str, *values: Column) -> Column:
-    """Put the values at the `{}` of the template; much cheaper per call than `format_string`."""
-    head, *tails = template.split("{}")
-    parts = [F.lit(head)]
-    for value, tail in zip(values, tails, strict=True):
-        parts += [value, F.lit(tail)]
-    return F.concat(*parts)
+def _fill(template: str, *values: str) -> str:
+    """SQL that puts the values at the `{}` of the template; much cheaper than `format_string`."""
+    head, *tails = map(sql_text, template.split("{}"))
+    rest = ", ".join(f"{value}, {tail}" for value, tail in zip(values, tails, strict=True))
+    return f"concat({head}, {rest})"
 
 
-def _xml_text(text: Column) -> Column:
-    return replace_each(F.regexp_replace(text, _XML_FORBIDDEN, "\ufffd"), _XML_ESCAPES)
+def _xml_text(text: str) -> str:
+    return replace_each(f"regexp_replace({text}, {sql_text(_XML_FORBIDDEN)}, '\ufffd')", _XML_ESCAPES)

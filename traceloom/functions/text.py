@@ -1,8 +1,5 @@
 """Tests and encodings of names."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,22 +9,27 @@ _LEFT_BY_URL_ENCODING = {"+": "%20", "*": "%2A", ".": "%2E", "_": "%5F"}
 
 def non_empty(*names: str) -> Column:
     """Whether all the named columns are neither null nor empty. Never null itself."""
-    return reduce(and_, (F.expr(f"`{name}` IS NOT NULL AND `{name}` <> ''") for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` <> ''" for name in names))
+
+
+def sql_text(text: str) -> str:
+    """`text` as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def replace_each(text: Column, replacements: dict[str, str]) -> Column:
-    """Apply literal replacements in the order given."""
+def replace_each(expression: str, replacements: dict[str, str]) -> str:
+    """SQL that applies literal replacements to a SQL `expression`, in the order given."""
     for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+        expression = f"replace({expression}, {sql_text(old)}, {sql_text(new)})"
+    return expression
 
 
-def safe_file_name(key: Column, suffix: str) -> Column:
-    """`key` with each UTF-8 byte but ASCII letters, digits and hyphens as %XX, and `suffix`.
+def safe_file_name(key: str, suffix: str) -> Column:
+    """The column `key` with each UTF-8 byte but ASCII letters, digits and `-` as %XX, and `suffix`.
 
     Different keys get different names, and no name can be hidden or lead out of its folder.
     """
-    return F.concat(replace_each(F.url_encode(key), _LEFT_BY_URL_ENCODING), F.lit(suffix))
+    return F.concat(F.expr(replace_each(f"url_encode({key})", _LEFT_BY_URL_ENCODING)), F.lit(suffix))
 
 
 def leading_word(activity: Column) -> Column:

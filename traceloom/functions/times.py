@@ -1,5 +1,7 @@
 """Days and windows over epoch milliseconds. The session's time zone never matters."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ HOUR_MS = 3_600 * SECOND_MS
 DAY_MS = 24 * HOUR_MS
 
 
+def day_start_ms(day: str) -> int:
+    """The first moment of the UTC day yyyy-MM-dd."""
+    return (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MS
+
+
 def floor_to(ms: Column, size_ms: Column | int) -> Column:
     """The start of the span of `size_ms`, aligned to the epoch, that holds `ms`."""
     return ms - F.pmod(ms, size_ms)

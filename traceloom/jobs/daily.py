@@ -8,14 +8,15 @@ from traceloom.functions.wire import CASE_KEYED
 from traceloom.jobs.fan_out import fan_out
 from traceloom.jobs.publish import publish_current
 from traceloom.jobs.screening import screen
-from traceloom.operators.alpha import discover_nets
+from traceloom.operators.alpha import discover_nets, nets_from_steps
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.pictures import draw_nets
-from traceloom.operators.records import as_records, parse_events
+from traceloom.operators.records import as_records
 from traceloom.operators.relations import step_table
 from traceloom.operators.windows import DAY_GRACE_MS, by_day, day_deadline
 from traceloom.scaling.scratch import materialize
 from traceloom.sources.files import FileFolder
+from traceloom.sources.inputs import read_feed_events
 from traceloom.sources.tables import KeyedTable
 from traceloom.sources.topics import open_topic
 
@@ -28,20 +29,24 @@ def daily_discovery(
     folder: str,
     quarantine: str,
     time_zone: str = "UTC",
+    drawing: str = "dot",
     strict: bool = False,
 ) -> DataFrame:
-    """Mine a case-keyed feed day by day, and publish each day's net as PNML and as a DOT graph.
+    """Mine a case-keyed feed day by day, and publish each day's net as PNML and as a drawing.
 
-    Both go to their target under the day, and to `folder` as `<day>.pnml` and `<day>.dot`. A rerun
-    replaces the outputs of the days that changed and adds no copies. Returns the nets.
+    The drawing is a `dot` graph or a `png` picture. Both documents go to their target under the day,
+    and to `folder` as files named after it. A rerun replaces the outputs of the days that changed,
+    and adds no copies. Returns the nets.
     """
+    models = open_topic(spark, model_target)
+    images = open_topic(spark, image_target, binary=drawing == "png")
     events = screen(open_topic(spark, source).read(), CASE_KEYED, quarantine, strict)
-    nets = materialize(with_documents(discover_nets(by_day(events, time_zone))))
+    nets = materialize(mine_and_draw(by_day(events, time_zone), drawing))
     fan_out(
         spark,
-        lambda: open_topic(spark, model_target).publish_changes(as_records(nets, "day", "pnml")),
-        lambda: open_topic(spark, image_target).publish_changes(as_records(nets, "day", "dot")),
-        lambda: save_documents(nets, folder),
+        lambda: models.publish_changes(as_records(nets, "day", "pnml")),
+        lambda: images.publish_changes(as_records(nets, "day", drawing)),
+        lambda: save_documents(nets, drawing, folder),
     )
     return nets
 
@@ -50,8 +55,9 @@ def daily_pictures(
     spark: SparkSession, source: str, target: str, time_zone: str = "UTC", size: int = 800
 ) -> DataFrame:
     """Draw the net of each day of a case-keyed feed, and publish it as a PNG under the day."""
-    logs = by_day(parse_events(open_topic(spark, source).read(), CASE_KEYED), time_zone)
-    return publish_current(draw_nets(step_table(logs), logs.keys, size), "day", "png", target)
+    logs = by_day(read_feed_events(spark, source, CASE_KEYED), time_zone)
+    pictures = draw_nets(materialize(step_table(logs)), logs.keys, size)
+    return publish_current(pictures, "day", "png", target)
 
 
 def refresh_late_days(
@@ -61,7 +67,7 @@ def refresh_late_days(
 
     Returns, per repaired day, the places that its late records added and removed.
     """
-    logs = by_day(parse_events(open_topic(spark, source).read(), CASE_KEYED))
+    logs = by_day(read_feed_events(spark, source, CASE_KEYED))
     events = logs.events.withColumn("is_late", F.col("arrival_ms") >= day_deadline(grace_ms))
     late_days = materialize(events.where("is_late").select("day").distinct())
     on_time = events.where("NOT is_late").withColumn("is_repaired", F.lit(False))
@@ -88,12 +94,19 @@ def refresh_late_days(
     )
 
 
-def with_documents(nets: DataFrame) -> DataFrame:
-    """Add each net's `pnml` and `dot`."""
-    return nets.withColumns({"pnml": pnml_document(), "dot": dot_graph()})
+def mine_and_draw(logs: EventLogs, drawing: str) -> DataFrame:
+    """The nets of the logs, each with its `pnml` and its drawing in the column `dot` or `png`."""
+    if drawing not in ("dot", "png"):
+        raise ValueError(f"a drawing is dot or png, not {drawing}")
+    steps = materialize(step_table(logs))
+    nets = nets_from_steps(steps, logs.keys).withColumn("pnml", pnml_document())
+    if drawing == "dot":
+        return nets.withColumn("dot", dot_graph())
+    return nets.join(draw_nets(steps, logs.keys), list(logs.keys))
 
 
-def save_documents(nets: DataFrame, folder: str) -> None:
-    """Save the two documents of one net per day as files named after the day."""
-    files = "stack(2, day || '.pnml', pnml, day || '.dot', dot) AS (file_name, content)"
-    FileFolder(nets.sparkSession, folder).save(nets.selectExpr(files))
+def save_documents(nets: DataFrame, drawing: str, folder: str) -> None:
+    """Save the two documents of one net per day as `<day>.pnml` and `<day>.<drawing>`."""
+    both = ", ".join(f"day || '.{kind}', binary({kind})" for kind in ("pnml", drawing))
+    files = nets.selectExpr(f"stack(2, {both}) AS (file_name, content)")
+    FileFolder(nets.sparkSession, folder).save(files)

@@ -7,8 +7,8 @@ from traceloom.functions.times import DAY_MS, monday_number
 from traceloom.operators.alpha import nets_from_steps
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import step_table
-from traceloom.scaling.scratch import materialize, scratch_scope
-from traceloom.sources.inputs import read_archive
+from traceloom.scaling.scratch import scratch_scope
+from traceloom.sources.inputs import read_archive, read_logs
 from traceloom.sources.tables import BatchTable, KeyedTable
 
 _TRACE = ["log_id", "case_id"]
@@ -41,22 +41,23 @@ class IncrementalMiner:
             raise ValueError(f"load {load} is out of turn: a later one or an unfinished one exists")
         with scratch_scope(events.sparkSession):
             self._events.append(events.select(*_TRACE, "seq", "activity"), load)
-            self._steps.upsert(self._changed_steps(load), load)
-            touched = self._steps.changes.read([load]).select("log_id")
-            steps = self._steps.read(matching=touched).where("n_steps > 0")
+            self._steps.upsert(self._steps_after(load), load)
+            steps = self._steps.changes.read([load]).where("n_steps > 0")
             self.nets.upsert(nets_from_steps(steps, ["log_id"]), load)
 
-    def _changed_steps(self, load: int) -> DataFrame:
+    def _steps_after(self, load: int) -> DataFrame:
+        """The whole step table of each log in the load. Undone steps stay, with a count of 0."""
         new = self._events.read([load])
         old = self._events.read(self._events.batches(before=load))
         if old is None:
             return step_table(EventLogs(new))
-        continued = old.join(new, _TRACE, "left_semi").withColumn("sign", F.explode(F.lit([-1, 1])))
+        continued = old.join(new.select(_TRACE).distinct(), _TRACE, "left_semi")
+        continued = continued.withColumn("sign", F.explode(F.lit([-1, 1])))
         versions = continued.unionByName(new.withColumn("sign", F.lit(1)))
         changes = step_table(EventLogs(versions, ["log_id", "sign"]))
         changes = changes.selectExpr(*_STEP, "sign * n_steps AS n_steps", "sign * n_ends AS n_ends")
-        changes = materialize(changes)
-        merged = changes.unionByName(self._steps.read(before=load, matching=changes)).groupBy(_STEP)
+        stored = self._steps.read(before=load, matching=new.select("log_id").distinct())
+        merged = changes.unionByName(stored).groupBy(_STEP)
         return merged.agg(F.expr("sum(n_steps) AS n_steps"), F.expr("sum(n_ends) AS n_ends"))
 
 
@@ -71,6 +72,6 @@ def weekly_discovery(spark: SparkSession, source: str, folder: str) -> DataFrame
     mondays = read_archive(spark, source).select(monday_number(F.col("arrival_ms"))).distinct()
     # One number per calendar week. An empty archive still gets its tables, from one empty load.
     for monday in sorted(row[0] for row in mondays.collect()) or [_NO_WEEK]:
-        week = read_archive(spark, source, arrived=(monday * DAY_MS, (monday + 7) * DAY_MS))
-        miner.apply(EventLogs.from_archive(week).events, monday)
+        week = read_logs(spark, source, arrived=(monday * DAY_MS, (monday + 7) * DAY_MS))
+        miner.apply(week.events, monday)
     return miner.nets.changes.read(with_batch=True)

@@ -1,46 +1,118 @@
-"""Train predictors and clusters, save what was learnt, and report how well it does."""
+"""Train predictors and clusters, save what was learnt, and use it on running cases."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceloom.functions.documents import pnml_document
+from traceloom.functions.times import day_start_ms
+from traceloom.functions.wire import CASE_KEYED
+from traceloom.operators import prediction
 from traceloom.operators.alpha import discover_nets
 from traceloom.operators.clustering import cluster_cases
 from traceloom.operators.logs import EventLogs
-from traceloom.operators.prediction import Predictor, quality
+from traceloom.operators.windows import as_one_log
 from traceloom.scaling.scratch import materialize, write_table
+from traceloom.sources.inputs import read_feed_events, read_logs
 
 logger = logging.getLogger(__name__)
 
 
-def train_and_test(
-    examples: DataFrame, predictor: Predictor, baseline: Predictor, cutoff_ms: int, folder: str
+@dataclass(frozen=True)
+class Task:
+    """A predictor and the rows that it works on, which `read(spark, source)` gives.
+
+    `actual` is the answer in SQL, and null where a row teaches nothing. `is_running` picks the rows
+    that are worth a prediction now.
+    """
+
+    predictor: prediction.Predictor
+    read: Callable[[SparkSession, str], DataFrame]
+    actual: str
+    is_running: str
+
+
+def _archive_events(spark: SparkSession, source: str) -> DataFrame:
+    return prediction.event_contexts(read_logs(spark, source))
+
+
+def _feed_traces(spark: SparkSession, source: str) -> DataFrame:
+    return prediction.trace_contexts(as_one_log(read_feed_events(spark, source, CASE_KEYED)))
+
+
+TASKS = {
+    "next-activity": Task(prediction.NEXT_ACTIVITY, _archive_events, "next", "next IS NULL"),
+    "remaining-time": Task(
+        prediction.REMAINING_TIME,
+        _archive_events,
+        "if(next IS NOT NULL AND remaining_ms >= 0, remaining_ms, null)",
+        "next IS NULL",
+    ),
+    "outcome": Task(prediction.OUTCOME, _feed_traces, "if(n_events > 3, outcome, null)", "true"),
+}
+
+
+def train_predictor(
+    spark: SparkSession, task: str, source: str, folder: str, cutoff_day: str
 ) -> DataFrame:
-    """Train on the traces that had fully arrived before `cutoff_ms`, and test on the others.
+    """Learn `next-activity` or `remaining-time` from an archive, or `outcome` from a case feed.
 
-    Saves the model as `<folder>/model`, ready for `predictor.predict`, and its quality beside the
-    baseline's as `<folder>/quality`. Returns the test examples with `predicted` and `baseline`.
+    Traces that had fully arrived before `cutoff_day` (UTC) train, and the others test. The model is
+    saved as `<folder>/model`, and its quality beside the baseline's as `<folder>/quality`. Returns
+    the test rows with `actual`, `predicted` and `baseline`.
     """
-    examples = materialize(examples)
-    is_past = F.col("last_arrival_ms") < cutoff_ms
-    past, held_out = examples.where(is_past), examples.where(~is_past)
-    model = write_table(predictor.fit(past), f"{folder}/model")
-    scored = predictor.predict(held_out, model)
-    scored = materialize(baseline.predict(scored, materialize(baseline.fit(past)), "baseline"))
-    for row in write_table(quality(scored, predictor.is_numeric), f"{folder}/quality").collect():
-        logger.info("held-out quality: %s", row.asDict())
+    chosen = _task(task)
+    predictor = chosen.predictor
+    rows = chosen.read(spark, source).withColumn("actual", F.expr(chosen.actual))
+    examples = materialize(rows.where("actual IS NOT NULL"))
+    is_past = F.col("last_arrival_ms") < day_start_ms(cutoff_day)
+    model = write_table(predictor.fit(examples.where(is_past)), f"{folder}/model")
+    scored = materialize(predictor.predict(examples.where(~is_past), model))
+    quality = write_table(_quality(scored, predictor.is_numeric), f"{folder}/quality")
+    logger.info("%s on held-out traces: %s", task, quality.first().asDict())
     return scored
 
 
-def cluster_and_mine(logs: EventLogs, folder: str, n_clusters: int = 8) -> DataFrame:
-    """Cluster the cases of a single log into `<folder>/cases`, and mine `<folder>/nets` per cluster.
+def score_cases(spark: SparkSession, task: str, source: str, folder: str, target: str) -> DataFrame:
+    """Predict for each case in `source` as it stands, by the model in `folder`, into a new table."""
+    chosen = _task(task)
+    running = chosen.read(spark, source).where(chosen.is_running)
+    scored = chosen.predictor.predict(running, spark.read.parquet(f"{folder}/model"))
+    ids = [name for name in ("log_id", "case_id") if name in scored.columns]
+    return write_table(scored.select(*ids, "predicted"), target)
+
+
+def cluster_and_mine(spark: SparkSession, source: str, folder: str, n_clusters: int = 8) -> DataFrame:
+    """Cluster the cases of a case-keyed feed, and mine one net per cluster.
 
-    Returns the cases with their clusters.
+    Writes the new tables `<folder>/cases` and `<folder>/nets`, and returns the first.
     """
-    cases = write_table(cluster_cases(logs.events, n_clusters), f"{folder}/cases")
-    events = logs.events.join(cases.select("case_id", "cluster_id"), "case_id")
-    nets = discover_nets(EventLogs(events, ["cluster_id"], logs.order))
+    feed = as_one_log(read_feed_events(spark, source, CASE_KEYED))
+    cases = write_table(cluster_cases(feed.events, n_clusters), f"{folder}/cases")
+    events = feed.events.join(cases.select("case_id", "cluster_id"), "case_id")
+    nets = discover_nets(EventLogs(events, ["cluster_id"], feed.order))
     write_table(nets.withColumn("pnml", pnml_document()), f"{folder}/nets")
     return cases
+
+
+def _task(name: str) -> Task:
+    if name not in TASKS:
+        raise ValueError(f"unknown task {name}; choose from {', '.join(TASKS)}")
+    return TASKS[name]
+
+
+def _quality(scored: DataFrame, is_numeric: bool) -> DataFrame:
+    """One row: `n_rows`, the name of the `measure`, and its value for `model` and `baseline`."""
+    if is_numeric:
+        name, measure = "median absolute error", "approx_percentile(abs({} - actual), 0.5)"
+    else:
+        name, measure = "accuracy", "avg(int({} <=> actual))"
+    return scored.selectExpr(
+        "count(*) AS n_rows",
+        f"'{name}' AS measure",
+        f"double({measure.format('predicted')}) AS model",
+        f"double({measure.format('baseline')}) AS baseline",
+    )

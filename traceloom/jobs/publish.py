@@ -1,7 +1,5 @@
 """Turn lines, variant files, archives and nets into records on a topic."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,10 @@ from traceloom.jobs.ingest import report_stray_lines
 from traceloom.jobs.screening import refuse_any
 from traceloom.operators import records, windows
 from traceloom.operators.alpha import discover_nets
-from traceloom.operators.logs import EventLogs
 from traceloom.operators.nets import nets_to_dot, nets_to_pnml
 from traceloom.operators.variant_files import variant_feed
 from traceloom.scaling.scratch import materialize
-from traceloom.sources.inputs import read_archive, read_keyed_lines, read_variant_texts
+from traceloom.sources.inputs import read_archive, read_keyed_lines, read_logs, read_variant_texts
 from traceloom.sources.tables import BatchTable
 from traceloom.sources.topics import open_topic
 
@@ -49,7 +46,7 @@ def publish_variant_logs(
     Lines that are neither blank nor variant lines go to the table `report`.
     """
     files = read_variant_texts(spark, source, text_folder)
-    feed = variant_feed(files, date.fromisoformat(first_day))
+    feed = variant_feed(files, first_day)
     report_stray_lines(files, report)
     open_topic(spark, target).publish_load(feed, ["feed_pos"])
 
@@ -96,13 +93,13 @@ def pack_entries(
 
 def export_pnml(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Mine every log of an archive, and publish its net as PNML under the log's name."""
-    logs = EventLogs.from_archive(read_archive(spark, source))
+    logs = read_logs(spark, source)
     return publish_current(nets_to_pnml(discover_nets(logs), logs.keys), "log_id", "pnml", target)
 
 
 def export_dot(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Mine every log of an archive, and publish its net as a DOT graph under the log's name."""
-    logs = EventLogs.from_archive(read_archive(spark, source))
+    logs = read_logs(spark, source)
     return publish_current(nets_to_dot(discover_nets(logs), logs.keys), "log_id", "dot", target)
 
 

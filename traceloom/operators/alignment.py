@@ -25,7 +25,7 @@ from traceloom.operators.state_space import (
 )
 from traceloom.operators.traces import one_trace_per_variant, trace_summaries
 from traceloom.scaling.graphs import shortest_paths
-from traceloom.scaling.groups import expand_rows, spread
+from traceloom.scaling.groups import expand_rows, look_up, spread
 from traceloom.scaling.limits import NET_MARKINGS, PIECE_EVENTS
 from traceloom.scaling.ordering import GroupSum, Position
 from traceloom.scaling.scratch import materialize, materialize_measured
@@ -75,12 +75,12 @@ def _align_in_tasks(events: DataFrame, moves: DataFrame) -> DataFrame:
         F.expr(f"ceil(sum(size(activities)) / {size}) AS n_bundles")
     )
     bundles = (
-        pieces.join(bundle_counts, "log_id")
+        look_up(pieces, bundle_counts, ["log_id"])
         .groupBy("log_id", F.expr("pmod(xxhash64(variant, piece), n_bundles) AS bundle"))
         .agg(F.expr("collect_list((variant, piece, n_pieces, activities)) AS pieces"))
     )
     nets = moves.groupBy("log_id").agg(F.expr("collect_list((marking, activity, target)) AS moves"))
-    work = spread(bundles.join(nets, "log_id"), ["log_id", "bundle"])
+    work = spread(look_up(bundles, nets, ["log_id"]))
     results = expand_rows(work, ["log_id"], ["moves", "pieces"], _align_bundle, _PIECE_SCHEMA)
 
     finished = []

@@ -34,7 +34,7 @@ def discover_nets(logs: EventLogs, classifier: Classifier | None = None) -> Data
     of `name`, `inputs` and `outputs`, sorted by name. The places Start and End are implied.
     """
     logs = logs if classifier is None else logs.classified(classifier)
-    return nets_from_steps(step_table(logs), logs.keys)
+    return nets_from_steps(materialize(step_table(logs)), logs.keys)
 
 
 def discover_places(logs: EventLogs) -> DataFrame:
@@ -43,8 +43,7 @@ def discover_places(logs: EventLogs) -> DataFrame:
 
 
 def nets_from_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The nets of `discover_nets` from a step table."""
-    steps = materialize(steps)
+    """The nets of `discover_nets` from a materialized step table."""
     places = places_from_steps(steps, keys).selectExpr(*keys, "struct(name, inputs, outputs) place")
     parts = steps.unionByName(places, allowMissingColumns=True)
     return parts.groupBy(*keys).agg(

@@ -9,7 +9,7 @@ from traceloom.scaling.scratch import materialize, materialize_measured
 
 
 def cluster_cases(
-    events: DataFrame, n_clusters: int = 8, n_features: int = 2**14, seed: int = 0
+    events: DataFrame, n_clusters: int = 8, n_features: int = 2**12, seed: int = 0
 ) -> DataFrame:
     """Per case: `n_activities`, `cluster_id`, and the `distance` to the mean of its cluster.
 

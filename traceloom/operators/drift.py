@@ -29,9 +29,13 @@ def drift_points(logs: EventLogs, span_days: int = 14, significance: float = 0.0
     daily = materialize(daily)
     begun = daily.where(F.col("src") == BOUNDARY).groupBy(*keys, "day_no").agg(F.expr("sum(n) n"))
 
-    cases = _around_each_day(begun, keys, span_days).toDF(*keys, "day_no", "n_before", "n_after")
-    cases = cases.where("n_before > 0").join(begun, [*keys, "day_no"], "left_semi")
-    tests = _around_each_day(daily, [*keys, "src", "dst"], span_days).join(cases, [*keys, "day_no"])
+    cases = _around_each_day(begun, keys, span_days).where("before > 0")
+    cases = cases.selectExpr(*keys, "day_no", "before AS n_before", "after AS n_after")
+    # Every step of a log is tested on every day on which it has cases, even if none took the step.
+    grid = daily.select(*keys, "src", "dst").distinct().join(cases, keys)
+    tests = daily.unionByName(grid, allowMissingColumns=True)
+    tests = _around_each_day(tests, [*keys, "src", "dst"], span_days)
+    tests = tests.where("n_before IS NOT NULL AND before + after > 0")
     days = tests.groupBy(*keys, "day_no", "n_before", "n_after").agg(
         F.expr("count(*) AS n_tests"),
         F.expr(f"max(struct({_g_statistic()} AS score, src, dst, before, after)) AS best"),
@@ -82,9 +86,10 @@ def _event_day() -> Column:
 
 def _around_each_day(daily: DataFrame, keys: list[str], span_days: int) -> DataFrame:
     """The daily counts `n`, added up over the span `before` each day and from it on (`after`)."""
-    shifted = daily.selectExpr("*", f"explode(sequence({1 - span_days}, {span_days})) AS shift")
-    return shifted.groupBy(*keys, F.expr("day_no + shift AS day_no")).agg(
-        F.expr("sum(if(shift > 0, n, 0)) AS before"), F.expr("sum(if(shift > 0, 0, n)) AS after")
+    days = Window.partitionBy(keys).orderBy("day_no")
+    spans = {"before": (-span_days, -1), "after": (0, span_days - 1)}
+    return daily.withColumns(
+        {name: F.zeroifnull(F.sum("n").over(days.rangeBetween(*s))) for name, s in spans.items()}
     )
 
 

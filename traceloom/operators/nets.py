@@ -9,6 +9,7 @@ from traceloom.functions.documents import arc_count, dot_graph, pnml_document
 from traceloom.operators.alpha import places_from_steps
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import BOUNDARY, step_table
+from traceloom.scaling.groups import look_up
 from traceloom.scaling.ordering import Previous, annotate_all
 from traceloom.scaling.scratch import materialize
 
@@ -104,7 +105,7 @@ def identical_nets(nets: DataFrame) -> DataFrame:
     groups = digests.groupBy("digest").agg(
         F.expr("min(log_id) AS group_log_id"), F.expr("count(*) AS group_size")
     )
-    return digests.join(materialize(groups), "digest").drop("digest")
+    return look_up(digests, groups, ["digest"]).drop("digest")
 
 
 def place_changes(daily_logs: EventLogs) -> DataFrame:

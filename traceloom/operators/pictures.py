@@ -25,8 +25,7 @@ _BOX_HALF_HEIGHT = 6
 
 
 def draw_nets(steps: DataFrame, keys: Sequence[str], size: int = 800) -> DataFrame:
-    """A square `png` of each net of a step table, flowing from Start at the top to End."""
-    steps = materialize(steps)
+    """A square `png` of each net of a materialized step table, flowing from the top down."""
     arcs = materialize(arcs_from_steps(steps, keys))
     nodes = lay_out(steps, arcs, keys).selectExpr(*keys, "struct(node_id, label, x, y, room) AS node")
     parts = nodes.unionByName(

@@ -8,17 +8,18 @@ training is an aggregation, scoring is a join, and a model can be as large as th
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.operators.logs import EventLogs
+from traceloom.operators.relations import BOUNDARY
 from traceloom.scaling.ordering import Following, GroupMax, Position, Previous
 from traceloom.scaling.percentiles import describe
 
 
 @dataclass(frozen=True)
 class Level:
-    """The columns that make up a context, and how many training rows it takes to trust one."""
+    """The text columns that make up a context, and the training rows it takes to trust one."""
 
     columns: Sequence[str]
     min_support: int = 1
@@ -28,36 +29,53 @@ class Level:
 class Predictor:
     """Predicts the column `actual`: its median if `is_numeric`, and otherwise its commonest value.
 
-    `levels` go from the most to the least detailed.
+    `levels` go from the most to the least detailed. One of them, used alone, is the baseline that
+    the whole model has to beat.
     """
 
     levels: Sequence[Level]
+    baseline_level: int
     is_numeric: bool = False
 
     def fit(self, examples: DataFrame) -> DataFrame:
-        """The model table: one `answer` per `level` and trusted `context`, with its `support`."""
-        contexts = F.posexplode(F.array(*map(_context, self.levels))).alias("level", "context")
-        seen = examples.select(contexts, "actual")
+        """The model table: one `answer` per `level` and trusted context, with its `support`.
+
+        Columns that a level does not use are empty.
+        """
+        columns = list(dict.fromkeys(name for level in self.levels for name in level.columns))
+        keys = ["level", *columns]
+        contexts = ", ".join(
+            ", ".join([str(index), *(name if name in level.columns else "''" for name in columns)])
+            for index, level in enumerate(self.levels)
+        )
+        seen = examples.selectExpr(f"stack({len(self.levels)}, {contexts})", "actual")
+        seen = seen.toDF(*keys, "actual")
         if self.is_numeric:
-            model = describe(seen, ["level", "context"], "actual", {"answer": 50})
+            model = describe(seen, keys, "actual", {"answer": 50})
         else:
-            votes = seen.groupBy("level", "context", "actual").count()
-            model = votes.groupBy("level", "context").agg(
+            votes = seen.groupBy(*keys, "actual").count().groupBy(keys)
+            model = votes.agg(
                 F.expr("sum(count) AS n"), F.expr("min((-count, actual)).actual AS answer")
             )
         needed = F.lit([level.min_support for level in self.levels])[F.col("level")]
-        return model.where(F.col("n") >= needed).selectExpr("level", "context", "answer", "n support")
+        return model.where(F.col("n") >= needed).selectExpr(*keys, "answer", "n AS support")
 
-    def predict(self, rows: DataFrame, model: DataFrame, name: str = "predicted") -> DataFrame:
-        """Add the prediction for each row as `name`; null if none of its contexts is known."""
-        scored = rows
+    def predict(self, rows: DataFrame, model: DataFrame) -> DataFrame:
+        """Add `predicted` and `baseline` to each row; null where no context of it is known."""
+        scored, answers = rows, []
         for index, level in enumerate(self.levels):
-            answers = model.where(F.col("level") == index)
-            answers = answers.selectExpr(f"context AS context_{index}", f"answer AS answer_{index}")
-            scored = scored.withColumn(f"context_{index}", _context(level))
-            scored = scored.join(answers, f"context_{index}", "left")
-        best = F.coalesce(*(f"answer_{index}" for index in range(len(self.levels))))
-        return scored.select(*rows.columns, best.alias(name))
+            known = model.where(F.col("level") == index)
+            known = known.selectExpr(*level.columns, f"answer AS answer_{index}")
+            if level.columns:
+                scored = scored.join(known, list(level.columns), "left")
+                answers.append(F.col(f"answer_{index}"))
+            else:
+                answers.append(known.scalar())
+        return scored.select(
+            *rows.columns,
+            F.coalesce(*answers).alias("predicted"),
+            answers[self.baseline_level].alias("baseline"),
+        )
 
 
 NEXT_ACTIVITY = Predictor(
@@ -65,39 +83,30 @@ NEXT_ACTIVITY = Predictor(
         Level(["log_id", "previous", "activity"], min_support=20),
         Level(["log_id", "activity"]),
         Level(["activity"]),
-        Level(["anywhere"]),
-    ]
+        Level([]),
+    ],
+    baseline_level=1,
 )
-NEXT_ACTIVITY_BASELINE = Predictor([Level(["log_id", "activity"])])
 
 REMAINING_TIME = Predictor(
-    [
-        Level(["log_id", "previous", "activity"], min_support=10),
-        Level(["log_id", "activity"]),
-        Level(["log_id"]),
-        Level(["activity"]),
-        Level(["anywhere"]),
-    ],
+    [Level(["log_id", "activity"]), Level(["log_id"]), Level(["activity"]), Level([])],
+    baseline_level=3,
     is_numeric=True,
 )
-REMAINING_TIME_BASELINE = Predictor([Level(["anywhere"])], is_numeric=True)
 
 OUTCOME = Predictor(
     [
         Level(["first", "second", "third"], min_support=3),
         Level(["first", "second"], min_support=2),
         Level(["first"]),
-        Level(["anywhere"]),
-    ]
+        Level([]),
+    ],
+    baseline_level=2,
 )
-OUTCOME_BASELINE = Predictor([Level(["first"])])
 
 
 def event_contexts(logs: EventLogs) -> DataFrame:
-    """Every archived event with what the event predictors know of it, and what came of it.
-
-    To score running cases, take the rows whose `next` is null.
-    """
+    """Every archived event with its context, its `next` activity and its trace's `remaining_ms`."""
     return logs.annotate(
         pos=Position(),
         previous=Previous("activity"),
@@ -107,62 +116,22 @@ def event_contexts(logs: EventLogs) -> DataFrame:
     ).selectExpr(
         *logs.trace_keys,
         "pos",
-        "previous",
+        f"coalesce(previous, '{BOUNDARY}') AS previous",
         "activity",
-        "true AS anywhere",
         "next",
         "last_event.event_ms - event_ms AS remaining_ms",
         "last_arrival_ms",
     )
 
 
-def next_activity_examples(logs: EventLogs) -> DataFrame:
-    """The events that have a next one, whose activity is `actual`."""
-    examples = event_contexts(logs).where("next IS NOT NULL")
-    return examples.withColumnRenamed("next", "actual").drop("remaining_ms")
-
-
-def remaining_time_examples(logs: EventLogs) -> DataFrame:
-    """The events with a known time, `actual`, until the last event of their trace."""
-    examples = event_contexts(logs).where("next IS NOT NULL AND remaining_ms >= 0")
-    return examples.withColumnRenamed("remaining_ms", "actual").drop("next")
-
-
-def outcome_contexts(logs: EventLogs) -> DataFrame:
-    """Every trace with its first three activities, `n_events`, and its last activity `actual`."""
+def trace_contexts(logs: EventLogs) -> DataFrame:
+    """Every trace with its first three activities, `n_events`, and its last one as `outcome`."""
     traces = logs.annotate(pos=Position()).groupBy(*logs.trace_keys)
     return traces.agg(
         F.expr("max(if(pos = 1, activity, null)) AS first"),
         F.expr("max(if(pos = 2, activity, null)) AS second"),
         F.expr("max(if(pos = 3, activity, null)) AS third"),
-        F.expr("true AS anywhere"),
         F.expr("count(*) AS n_events"),
-        F.expr("max_by(activity, pos) AS actual"),
+        F.expr("max_by(activity, pos) AS outcome"),
         F.expr("max(arrival_ms) AS last_arrival_ms"),
     )
-
-
-def outcome_examples(logs: EventLogs) -> DataFrame:
-    """The traces that go on beyond their first three activities."""
-    return outcome_contexts(logs).where("n_events > 3")
-
-
-def quality(scored: DataFrame, is_numeric: bool) -> DataFrame:
-    """How well `predicted` and `baseline` match `actual`: one row each, with `n_rows`.
-
-    Numbers are judged by `median_absolute_error`, and other values by `accuracy`.
-    """
-    guesses = scored.selectExpr(
-        "actual", "stack(2, 'model', predicted, 'baseline', baseline) AS (predictor, guess)"
-    ).groupBy("predictor")
-    measure = (
-        "approx_percentile(abs(guess - actual), 0.5) AS median_absolute_error"
-        if is_numeric
-        else "count_if(guess = actual) / count(*) AS accuracy"
-    )
-    return guesses.agg(F.expr("count(*) AS n_rows"), F.expr(measure))
-
-
-def _context(level: Level) -> Column:
-    """A level's values as one key. JSON keeps nulls and separators in the values apart."""
-    return F.xxhash64(F.to_json(F.array(*level.columns)))

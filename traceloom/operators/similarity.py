@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import BOUNDARY, step_table
 from traceloom.scaling.graphs import connected_components
-from traceloom.scaling.groups import spread
+from traceloom.scaling.groups import look_up, spread
 from traceloom.scaling.limits import TILE_MEMBERS
 from traceloom.scaling.scratch import materialize, materialize_measured
 
@@ -44,7 +44,7 @@ def process_families(logs: EventLogs, percent: int = 50) -> DataFrame:
     entries = entries.withColumn("cluster", F.col("profile"))
     if is_crowded:
         hubs = entries.groupBy("pair").agg(F.min("profile").alias("b"))
-        spokes = entries.join(hubs, "pair").selectExpr("profile AS a", "b").distinct()
+        spokes = look_up(entries, hubs, ["pair"]).selectExpr("profile AS a", "b").distinct()
         clusters = connected_components(_verified(spokes, profiles, percent))
         entries = materialize(_with_component(entries, clusters, "cluster"))
     links = _verified(_candidates(entries, percent), profiles, percent).select("a", "b")
@@ -53,7 +53,7 @@ def process_families(logs: EventLogs, percent: int = 50) -> DataFrame:
     members = _with_component(members, components, "family")
     members = materialize(members.selectExpr("log_id", "coalesce(family, log_id) AS family_id"))
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, "family_id").select("log_id", "family_id", "family_size")
+    return look_up(members, sizes, ["family_id"]).select("log_id", "family_id", "family_size")
 
 
 def _profiles(logs: EventLogs) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +67,7 @@ def _profiles(logs: EventLogs) -> tuple[DataFrame, DataFrame]:
 
 
 def _prefix_entries(profiles: DataFrame, percent: int) -> tuple[DataFrame, bool]:
-    """One row per profile and shared `pair` in its prefix; and whether any pair needs tiles.
+    """One row per profile and shared `pair` in its prefix; and whether any pair is crowded.
 
     `n_left` counts the profile's pairs from this one on, which bounds any overlap that begins here.
     """
@@ -75,32 +75,39 @@ def _prefix_entries(profiles: DataFrame, percent: int) -> tuple[DataFrame, bool]
         raise ValueError(f"a similarity of {percent} per cent is out of range")
     pairs = profiles.selectExpr("profile", "explode(pairs) AS pair")
     usage = pairs.groupBy("pair").agg(F.count("*").alias("n_users"))
-    ordered = pairs.join(usage, "pair").groupBy("profile")
+    ordered = look_up(pairs, usage, ["pair"]).groupBy("profile")
     ordered = ordered.agg(F.expr("sort_array(collect_list((n_users, pair))) AS by_rarity"))
     entries = ordered.selectExpr(
         "profile", "bigint(size(by_rarity)) AS size", "posexplode(by_rarity) AS (index, entry)"
     ).selectExpr("profile", "size", "size - index AS n_left", "entry.*")
     prefixes = entries.where(f"n_users > 1 AND n_left * 100 >= size * {percent}")
-    tiled = prefixes.selectExpr("*", f"ceil(n_users / {TILE_MEMBERS.of(profiles)}) AS n_tiles")
-    return materialize_measured(tiled, F.expr("max(n_tiles) > 1"))
+    return materialize_measured(prefixes, F.max("n_users") > TILE_MEMBERS.of(profiles))
 
 
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
     """The couples of profiles in different clusters that a shared prefix pair could make similar.
 
-    The entries of a pair are packed into tiles per cluster, and only tiles of different clusters
-    meet, so a crowded pair is spread over tasks and a crowded cluster costs nothing.
+    The entries of a pair are packed into tiles per cluster, and each tile visits those of other
+    clusters. So a crowded pair is spread over tasks. Its largest cluster only hosts, and is neither
+    copied nor compared with itself.
     """
-    tiles = entries.groupBy(
-        "pair", "n_tiles", "cluster", F.expr("pmod(xxhash64(profile), n_tiles) AS tile")
+    buckets = entries.groupBy("pair", "cluster").count().groupBy("pair")
+    buckets = buckets.agg(
+        F.expr("count(*) AS n_clusters"),
+        F.expr("max((count, cluster)).cluster AS largest"),
+        F.expr(f"ceil(sum(count) / {TILE_MEMBERS.of(entries)}) AS n_tiles"),
+    )
+    contested = look_up(entries, buckets.where("n_clusters > 1"), ["pair"])
+    tiles = contested.groupBy(
+        "pair", "n_tiles", "largest", "cluster", F.expr("pmod(xxhash64(profile), n_tiles) AS tile")
     ).agg(F.expr("collect_list((profile, size, n_left)) AS members"))
-    visiting = tiles.selectExpr(
+    visitors = tiles.where("cluster <> largest").selectExpr(
         "pair",
         "cluster AS other_cluster",
         "members AS other_members",
         "explode(sequence(0, n_tiles - 1)) AS tile",
     )
-    met = tiles.join(visiting, ["pair", "tile"]).where("cluster < other_cluster")
+    met = tiles.join(visitors, ["pair", "tile"]).where("cluster = largest OR cluster < other_cluster")
     couples = met.selectExpr("explode(members) AS x", "other_members").selectExpr(
         "x", "explode(other_members) AS y"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.scaling.graphs import shortest_paths
-from traceloom.scaling.groups import expand_rows, spread
+from traceloom.scaling.groups import expand_rows, look_up, spread, spread_small_scan
 from traceloom.scaling.limits import NET_MARKINGS
 from traceloom.scaling.scratch import materialize, materialize_measured
 
@@ -36,7 +36,7 @@ def reachable_markings(models: DataFrame) -> DataFrame:
         helper = partial(_explore, budget=budget)
         return expand_rows(nets, ["log_id"], ["nodes", "seeds"], helper, _MARKING_SCHEMA)
 
-    starts = spread(models, ["log_id"]).withColumn("seeds", F.lit([INITIAL_MARKING]))
+    starts = spread_small_scan(models).withColumn("seeds", F.lit([INITIAL_MARKING]))
     found, has_more = materialize_measured(explore(starts, limit), F.expr("max(moves IS NULL)"))
     known = newest = found.where("moves IS NOT NULL")
     while has_more:
@@ -47,11 +47,11 @@ def reachable_markings(models: DataFrame) -> DataFrame:
             )
         )
         sizes = frontier.groupBy("log_id").agg(F.expr(f"ceil(count(*) / {limit}) AS n_shares"))
-        shares = frontier.join(sizes, "log_id").groupBy(
+        shares = look_up(frontier, sizes, ["log_id"]).groupBy(
             "log_id", F.expr("pmod(xxhash64(marking), n_shares) AS share")
         )
         nets = shares.agg(F.collect_list("marking").alias("seeds")).join(models, "log_id")
-        level = explore(spread(nets, ["log_id", "share"]), budget=0).where("moves IS NOT NULL")
+        level = explore(spread(nets), budget=0).where("moves IS NOT NULL")
         newest, has_more = materialize_measured(level, F.count("*"))
         known = materialize(known.unionByName(newest))
     return known

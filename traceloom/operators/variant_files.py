@@ -1,11 +1,9 @@
 """Variant files: logs summed up as text lines `<count>x <label> <activity> <activity> ...`."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traceloom.functions.times import DAY_MS
+from traceloom.functions.times import DAY_MS, day_start_ms
 from traceloom.functions.wire import LOG_KEYED
 from traceloom.operators.relations import count_steps
 from traceloom.scaling.groups import explode_range
@@ -47,7 +45,7 @@ def variant_steps(variants: DataFrame) -> DataFrame:
     return count_steps(linked, ["file_name"], weight="n_cases")
 
 
-def expand_variants(files: DataFrame, first_day: date) -> DataFrame:
+def expand_variants(files: DataFrame, first_day: str) -> DataFrame:
     """One event per case and activity of every variant line, with one day and log per file.
 
     Files are numbered from 0 by name. Case `i` of a line in file `d` is `<label>.<i>.<d>`, and its
@@ -56,7 +54,6 @@ def expand_variants(files: DataFrame, first_day: date) -> DataFrame:
     days = annotate_all(files.select("file_name"), ["file_name"], file_no=Position())
     days = days.selectExpr("file_name", "file_no - 1 AS day_no")
     cases = explode_range(parse_variants(files).join(days, "file_name"), "n_cases", "case_no")
-    first_ms = (first_day - date(1970, 1, 1)).days * DAY_MS
     second = f"{_LAST_SECOND} * (index + 1L) div size(activities)"
     return cases.select("*", F.posexplode("activities").alias("index", "activity")).selectExpr(
         "concat(day_no, '_', file_name) AS log_id",
@@ -64,11 +61,11 @@ def expand_variants(files: DataFrame, first_day: date) -> DataFrame:
         "line_no",
         "index + 1L AS pos",
         "activity",
-        f"{first_ms}L + day_no * {DAY_MS} + ({second}) * 1000 AS event_ms",
+        f"{day_start_ms(first_day)}L + day_no * {DAY_MS} + ({second}) * 1000 AS event_ms",
     )
 
 
-def variant_feed(files: DataFrame, first_day: date) -> DataFrame:
+def variant_feed(files: DataFrame, first_day: str) -> DataFrame:
     """The expanded events as log-keyed records, numbered by time within each key as `feed_pos`."""
     events = materialize(expand_variants(files, first_day))
     by_time = ["event_ms", "pos", "case_id", "line_no"]

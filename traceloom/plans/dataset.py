@@ -9,7 +9,7 @@ from traceloom.operators.logs import EventLogs
 from traceloom.operators.models import current_models, parse_models
 from traceloom.operators.records import RECORD_ID, parse_events
 from traceloom.scaling.scratch import fresh_path
-from traceloom.sources.inputs import read_archive
+from traceloom.sources.inputs import read_logs
 from traceloom.sources.tables import BatchTable
 from traceloom.sources.topics import open_topic
 
@@ -28,8 +28,7 @@ class Dataset:
 
     def archive(self) -> EventLogs:
         """The logs in `process_events`."""
-        path = table_path(self.folder, "process_events")
-        return EventLogs.from_archive(read_archive(self.spark, path))
+        return read_logs(self.spark, table_path(self.folder, "process_events"))
 
     def case_events(self) -> DataFrame:
         """The events in the case-keyed feed `case_records`."""

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from traceloom.functions.text import leading_word
 from traceloom.functions.times import day_text, window_label
-from traceloom.jobs import daily, incremental, publish
+from traceloom.jobs import archive, daily, incremental, publish
 from traceloom.operators import alpha, nets, structure, traces, variant_files, windows
 from traceloom.operators.logs import EventLogs
-from traceloom.operators.relations import step_table
 from traceloom.plans.dataset import Dataset, output_paths, table_path
-from traceloom.scaling.scratch import fresh_path, materialize, write_table
+from traceloom.scaling.scratch import fresh_path, materialize
 from traceloom.sources.inputs import read_variant_texts
 
 
@@ -46,7 +45,7 @@ def tumbling_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hopping_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from the stored log-keyed feed: one net per key and overlapping window."""
-    steps = windows.hopping_steps(Dataset(spark, data_dir).log_events())
+    steps = materialize(windows.hopping_steps(Dataset(spark, data_dir).log_events()))
     model_key = window_label(F.col("log_id"), F.col("start_ms"), windows.WINDOW_MS)
     mined = alpha.nets_from_steps(steps, windows.WINDOW_KEYS)
     return mined.select(model_key.alias("model_key"), "n_events", *nets.net_lists())
@@ -70,16 +69,14 @@ def candidate_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transitions, places and initial marking of every log's net as a table."""
-    logs = Dataset(spark, data_dir).archive()
-    nodes = nets.nodes_from_steps(materialize(step_table(logs)), logs.keys)
-    return write_table(nodes, fresh_path(spark, "nodes"))
+    source = table_path(data_dir, "process_events")
+    return archive.write_net_nodes(spark, source, fresh_path(spark, "nodes"))
 
 
 def net_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the arcs of every log's net as a table, with the ids of the node table."""
-    logs = Dataset(spark, data_dir).archive()
-    arcs = nets.arcs_from_steps(materialize(step_table(logs)), logs.keys)
-    return write_table(arcs, fresh_path(spark, "arcs"))
+    source = table_path(data_dir, "process_events")
+    return archive.write_net_arcs(spark, source, fresh_path(spark, "arcs"))
 
 
 def export_pnml(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +120,7 @@ def variant_files_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_variant_texts(spark, table_path(data_dir, "variant_files"))
     variants = materialize(variant_files.parse_variants(files))
     sizes = variants.groupBy("file_name").agg(F.sum("n_cases").alias("n_cases"))
-    mined = alpha.nets_from_steps(variant_files.variant_steps(variants), ["file_name"])
+    mined = alpha.nets_from_steps(materialize(variant_files.variant_steps(variants)), ["file_name"])
     return mined.join(sizes, "file_name").select("file_name", "n_cases", *nets.net_lists())
 
 

@@ -1,59 +1,42 @@
 """Queries that learn from logs: predictions, scores, clusters, families and drift."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from traceloom.jobs.learning import cluster_and_mine, train_and_test
-from traceloom.operators import alpha, drift, markov, nets, prediction, similarity, windows
-from traceloom.plans.dataset import Dataset
+from traceloom.jobs.learning import cluster_and_mine, train_predictor
+from traceloom.operators import alpha, drift, markov, nets, similarity
+from traceloom.plans.dataset import Dataset, table_path
 from traceloom.scaling.scratch import fresh_path
 
-# Traces that had fully arrived before this moment train the predictors; the others test them.
-TRAINING_CUTOFF_MS = int(datetime(2024, 4, 1, tzinfo=UTC).timestamp()) * 1_000
+# Traces that had fully arrived before this day train the predictors; the others test them.
+CUTOFF_DAY = "2024-04-01"
 
 
 def next_activity_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual next activity at every event of the held-out cases."""
-    scored = train_and_test(
-        prediction.next_activity_examples(Dataset(spark, data_dir).archive()),
-        prediction.NEXT_ACTIVITY,
-        prediction.NEXT_ACTIVITY_BASELINE,
-        TRAINING_CUTOFF_MS,
-        fresh_path(spark, "next-activity"),
-    )
+    source, folder = table_path(data_dir, "process_events"), fresh_path(spark, "predictor")
+    scored = train_predictor(spark, "next-activity", source, folder, CUTOFF_DAY)
     return scored.select("log_id", "case_id", "pos", "actual", "predicted")
 
 
 def remaining_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual time left at every event of the held-out cases."""
-    scored = train_and_test(
-        prediction.remaining_time_examples(Dataset(spark, data_dir).archive()),
-        prediction.REMAINING_TIME,
-        prediction.REMAINING_TIME_BASELINE,
-        TRAINING_CUTOFF_MS,
-        fresh_path(spark, "remaining-time"),
-    )
+    source, folder = table_path(data_dir, "process_events"), fresh_path(spark, "predictor")
+    scored = train_predictor(spark, "remaining-time", source, folder, CUTOFF_DAY)
     predicted = "coalesce(double(predicted), 0D) AS predicted_ms"
     return scored.selectExpr("log_id", "case_id", "pos", "actual AS actual_ms", predicted)
 
 
 def case_outcome_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last activity of each held-out case of the feed, predicted from its first three."""
-    scored = train_and_test(
-        prediction.outcome_examples(windows.as_one_log(Dataset(spark, data_dir).case_events())),
-        prediction.OUTCOME,
-        prediction.OUTCOME_BASELINE,
-        TRAINING_CUTOFF_MS,
-        fresh_path(spark, "outcome"),
-    )
+    source, folder = table_path(data_dir, "case_records"), fresh_path(spark, "predictor")
+    scored = train_predictor(spark, "outcome", source, folder, CUTOFF_DAY)
     return scored.select("case_id", "actual", "predicted")
 
 
 def trace_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the cases of the case-keyed feed and write a net per cluster; one row per case."""
-    logs = windows.as_one_log(Dataset(spark, data_dir).case_events())
-    return cluster_and_mine(logs, fresh_path(spark, "clusters"), n_clusters=8)
+    source = table_path(data_dir, "case_records")
+    return cluster_and_mine(spark, source, fresh_path(spark, "clusters"), n_clusters=8)
 
 
 def unusual_trace_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traceloom.jobs import archive
 from traceloom.operators import per_log, relations, sketches, structure, timing, traces
-from traceloom.plans.dataset import Dataset
-from traceloom.scaling.scratch import fresh_path, materialize, write_table
+from traceloom.plans.dataset import Dataset, table_path
+from traceloom.scaling.scratch import fresh_path, materialize
 
 
 def assemble_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trace table, with each event's seq, time and activity; one row per trace."""
-    table = traces.assemble_traces(Dataset(spark, data_dir).archive(), ["event_ms"])
-    return write_table(table.drop("activities"), fresh_path(spark, "traces")).selectExpr(
+    source = table_path(data_dir, "process_events")
+    return archive.write_traces(spark, source, fresh_path(spark, "traces")).selectExpr(
         "log_id",
         "case_id",
         "n_events",
@@ -37,8 +38,8 @@ def interleave_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each log's table of counted variants, ranked by their cases."""
-    variants = traces.count_variants(Dataset(spark, data_dir).archive())
-    return write_table(variants, fresh_path(spark, "variants"))
+    source = table_path(data_dir, "process_events")
+    return archive.write_variants(spark, source, fresh_path(spark, "variants"))
 
 
 def sample_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,8 @@ def per_log_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_log_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per log and day, and estimate each log's cases and variants from them."""
-    daily = sketches.daily_sketches(Dataset(spark, data_dir).archive())
-    return sketches.estimate_log_sizes(write_table(daily, fresh_path(spark, "sketches")))
+    source, target = table_path(data_dir, "process_events"), fresh_path(spark, "sketches")
+    return sketches.estimate_log_sizes(archive.write_sketches(spark, source, target))
 
 
 def log_activities(spark: SparkSession, data_dir: str) -> DataFrame:

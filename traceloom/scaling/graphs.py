@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traceloom.scaling.groups import expand_rows, split_by_size, spread
+from traceloom.scaling.groups import expand_rows, look_up, split_by_size, spread
 from traceloom.scaling.limits import GRAPH_EDGES
 from traceloom.scaling.scratch import materialize, materialize_measured
 
@@ -99,15 +99,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it."""
     ends = _both_ways(edges)
     least = ends.groupBy("node").agg(F.min(F.least("node", "other")).alias("low"))
-    moved = ends.where("other > node").join(least, "node")
+    moved = look_up(ends.where("other > node"), least, ["node"])
     return moved.selectExpr("other AS high", "low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("root"))
-    moved = edges.join(least, "high").selectExpr("if(low = root, high, low) AS high", "root AS low")
-    return moved.distinct()
+    moved = look_up(edges, least, ["high"])
+    return moved.selectExpr("if(low = root, high, low) AS high", "root AS low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

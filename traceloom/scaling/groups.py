@@ -1,4 +1,4 @@
-"""Route groups by their size, and run a small Python helper on the bounded ones."""
+"""Route groups by their size, spread them over tasks, and run a small helper on bounded ones."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from traceloom.scaling.limits import is_small
+from traceloom.scaling.scratch import materialize
+
 _ROWS_PER_BATCH = 4_096
 _NUMBERS_PER_BLOCK = 1_024
 
@@ -25,14 +28,29 @@ def split_by_size(
     large = rows.groupBy(*keys).agg(size.alias("group_size")).where(f"group_size > {limit}")
     if large.isEmpty():
         return rows, None
+    large = materialize(large)
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys))
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` over all cores, ahead of work that costs far more than its bytes."""
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which a key may be hot, with a `table` that was aggregated by those keys.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
+    aggregate that is already partitioned by the keys would not. So it is shuffled once more.
+    """
+    return rows.join(table.hint("rebalance"), list(keys), how)
+
+
+def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Partition over all cores, by `keys` or evenly, ahead of work that is heavy for its bytes."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_small_scan(rows: DataFrame) -> DataFrame:
+    """Like `spread`, but only for an input so small that its scan would not use all cores."""
+    return spread(rows) if is_small(rows) else rows
+
+
 def explode_range(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Repeat each row `count` (at least 1) times, numbered from 1 in the column `name`.
 
@@ -41,7 +59,7 @@ def explode_range(rows: DataFrame, count: str, name: str) -> DataFrame:
     block = _NUMBERS_PER_BLOCK
     blocks = rows.selectExpr("*", f"explode(sequence(1L, {count}, {block}L)) AS _first")
     numbers = f"explode(sequence(_first, least(_first + {block - 1}, {count}))) AS {name}"
-    return spread(blocks, blocks.columns).selectExpr("*", numbers).drop("_first")
+    return spread(blocks).selectExpr("*", numbers).drop("_first")
 
 
 def expand_rows(

@@ -25,7 +25,7 @@ class Limit:
 # Rows of one ordered group that are never worth splitting.
 GROUP_ROWS = Limit("spark.traceloom.groupRows", 200_000)
 # Stored bytes of an input that is too small to be worth a search for hot groups.
-UNSAMPLED_BYTES = Limit("spark.traceloom.unsampledBytes", 8 * 2**20)
+SMALL_BYTES = Limit("spark.traceloom.smallBytes", 8 * 2**20)
 # Directly-follows pairs of one log that one task searches for places.
 SEARCH_PAIRS = Limit("spark.traceloom.searchPairs", 2_000)
 # Edges of one graph that one task walks for shortest paths.
@@ -47,6 +47,7 @@ def task_count(frame: DataFrame) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The size that Spark expects of `frame`, which it also uses to decide on broadcasts."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def is_small(frame: DataFrame) -> bool:
+    """Whether `frame` is within SMALL_BYTES, by the estimate on which Spark decides broadcasts."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= SMALL_BYTES.of(frame)

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from traceloom.scaling.limits import GROUP_ROWS, UNSAMPLED_BYTES, estimated_bytes, task_count
+from traceloom.scaling.limits import GROUP_ROWS, is_small, task_count
 from traceloom.scaling.scratch import materialize, materialize_measured
 
 _SAMPLED_PER_SLICE = 100
@@ -265,7 +265,7 @@ def _most_cuts(rows: DataFrame) -> int:
 
 def _slice_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
     """Rows per slice, or None if no group is larger than a task's fair share."""
-    if estimated_bytes(rows) <= UNSAMPLED_BYTES.of(rows):
+    if is_small(rows):
         return None
     floor = GROUP_ROWS.of(rows)
     rate = min(1.0, _SAMPLED_PER_SLICE / floor)

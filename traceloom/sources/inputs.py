@@ -5,6 +5,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traceloom.functions.wire import WireFormat
+from traceloom.operators.logs import EventLogs
+from traceloom.operators.records import parse_events
+from traceloom.sources.topics import open_topic
+
 ARCHIVE_SCHEMA = (
     "seq long, log_id string, case_id string, activity string, "
     "event_ts timestamp, arrival_ts timestamp"
@@ -34,6 +39,16 @@ def read_archive(
     )
 
 
+def read_logs(spark: SparkSession, path: str, arrived: tuple[int, int] | None = None) -> EventLogs:
+    """The logs of an event archive."""
+    return EventLogs.from_archive(read_archive(spark, path, arrived))
+
+
+def read_feed_events(spark: SparkSession, address: str, wire: WireFormat) -> DataFrame:
+    """The events in the well-formed records that a topic holds now."""
+    return parse_events(open_topic(spark, address).read(), wire)
+
+
 def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
     """A table of numbered `key:value` text lines."""
     return spark.read.schema(KEYED_LINES_SCHEMA).parquet(path)

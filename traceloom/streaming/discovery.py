@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from traceloom.functions.documents import pnml_document
 from traceloom.functions.times import window_label
 from traceloom.functions.wire import CASE_KEYED, LOG_KEYED
-from traceloom.jobs.daily import save_documents, with_documents
+from traceloom.jobs.daily import mine_and_draw, save_documents
 from traceloom.jobs.fan_out import fan_out
 from traceloom.jobs.screening import screen
 from traceloom.operators import windows
@@ -16,6 +16,7 @@ from traceloom.operators.alpha import discover_nets, nets_from_steps
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.records import ARRIVAL_ORDER, as_records, parse_events
 from traceloom.operators.traces import assemble_traces
+from traceloom.scaling.scratch import materialize
 from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.sources.topics import open_topic
 from traceloom.streaming.buffers import EventBuffer, OpenLogs
@@ -39,13 +40,14 @@ def daily_discovery_stream(
     time_zone: str = "UTC",
     idle_gap_ms: int = windows.IDLE_GAP_MS,
     delay_ms: int = DELAY_MS,
+    drawing: str = "dot",
     strict: bool = False,
     pace: Pace = Pace(),
 ) -> None:
     """Mine a case-keyed feed, closing a partition's log when its day changes or it goes quiet.
 
-    Each net is added to the table `nets` and published under its day as PNML and as a DOT graph.
-    `folder` holds both documents of the last log of each day.
+    Each net is added to the table `nets` and published under its day as PNML and as a drawing: a
+    `dot` graph or a `png` picture. `folder` holds both documents of the last log of each day.
     """
     keys = [*windows.RUN_KEYS, "day"]
     table = BatchTable(spark, nets)
@@ -57,20 +59,20 @@ def daily_discovery_stream(
         return runs.withColumn("closes_ms", F.col("arrival_ms") + idle_gap_ms + 1)
 
     def emit(events: DataFrame, logs: DataFrame, step: int) -> None:
-        closed = discover_nets(EventLogs(events, keys, ARRIVAL_ORDER))
-        table.append(with_documents(closed).join(logs, keys), step)
+        closed = mine_and_draw(EventLogs(events, keys, ARRIVAL_ORDER), drawing)
+        table.append(closed.join(logs, keys), step)
         mined = table.read([step])
-        last_of_day = mined.groupBy("day").agg(F.expr("max_by((pnml, dot), last) AS net"))
+        last_of_day = mined.groupBy("day").agg(F.expr(f"max_by((pnml, {drawing}), last) AS net"))
 
         def publish(document: str, target: str) -> None:
             records = mined.selectExpr("day AS msg_key", f"{document} AS msg_value", "last")
-            open_topic(spark, target).publish(records, step, order=["last"])
+            open_topic(spark, target, binary=document == "png").publish(records, step, ["last"])
 
         fan_out(
             spark,
             lambda: publish("pnml", model_target),
-            lambda: publish("dot", image_target),
-            lambda: save_documents(last_of_day.select("day", "net.*"), folder),
+            lambda: publish(drawing, image_target),
+            lambda: save_documents(last_of_day.select("day", "net.*"), drawing, folder),
         )
 
     open_logs = OpenLogs(spark, checkpoint, keys, emit, delay_ms, lane=["msg_partition"])
@@ -135,7 +137,7 @@ def hopping_discovery_stream(
         new = buffer.add(screen(records, LOG_KEYED, quarantine, strict, batch), batch)
         steps = windows.hopping_steps(buffer.with_history(batch, size_ms), size_ms, advance_ms)
         grown = windows.by_hopping_window(new, size_ms, advance_ms).events.select(keys).distinct()
-        mined = nets_from_steps(steps.join(grown, keys, "left_semi"), keys)
+        mined = nets_from_steps(materialize(steps.join(grown, keys, "left_semi")), keys)
         model_key = window_label(F.col("log_id"), F.col("start_ms"), size_ms)
         table.upsert(mined.withColumns({"model_key": model_key, "pnml": pnml_document()}), batch)
         published = as_records(table.changes.read([batch]), "model_key", "pnml")

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceloom.functions.wire import LOG_KEYED
-from traceloom.operators.logs import EventLogs
 from traceloom.operators.records import RECORD_ID, parse_events
 from traceloom.operators.relations import BOUNDARY, step_table
 from traceloom.operators.windows import by_log
 from traceloom.scaling.ordering import Following, Previous
 from traceloom.scaling.scratch import materialize, materialize_measured
-from traceloom.sources.inputs import read_archive
+from traceloom.sources.inputs import read_logs
 from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.streaming.runner import Pace, read_records, run_batches
 
@@ -76,7 +75,7 @@ def deviation_alerts_stream(
     The `reason` is `new_activity`, `new_start` or `new_step`. Logs without an archive raise none.
     """
     tails, table = CaseTails(spark, checkpoint), BatchTable(spark, alerts)
-    known = materialize(step_table(EventLogs.from_archive(read_archive(spark, archive))))
+    known = materialize(step_table(read_logs(spark, archive)))
     activities = materialize(known.selectExpr("log_id", "dst", "true AS is_known").distinct())
     reason = """CASE WHEN is_known IS NULL THEN 'new_activity'
                      WHEN previous IS NULL THEN 'new_start'

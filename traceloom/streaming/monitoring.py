@@ -1,4 +1,8 @@
-"""Windowed views of a live feed, kept in Spark's state store behind a watermark on arrival time."""
+"""Windowed views of a live feed, kept in Spark's state store behind a watermark on arrival time.
+
+`delay_ms` is how far a record may be delivered out of arrival order, such as when one partition lags
+another. No record is lost in silence: one that comes later still fails the job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +32,7 @@ def hopping_counts_stream(
     """Count the entries and the malformed entries of each key in overlapping arrival windows.
 
     Changed windows are upserted into the table `counts`, keyed by `msg_key` and `start_ms`. A window
-    leaves the state `delay_ms` after its end, which is how far one partition may lag another.
+    leaves the state `delay_ms` after its end.
     """
     records = read_records(spark, source, pace).where(non_empty("msg_key"))
     entries = records.withColumn("is_malformed", ~LOG_KEYED.is_well_formed())

@@ -1,5 +1,6 @@
 """Run a streaming query until its input runs dry."""
 
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -11,7 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from traceloom.scaling.scratch import scratch_scope
 from traceloom.sources.topics import open_topic
 
-_POLL_SECONDS = 0.25
+_POLL_SECONDS = 1
+
+
+class LateRecordsError(RuntimeError):
+    """Records were delivered so far out of arrival order that Spark's watermark had passed them."""
 
 
 @dataclass(frozen=True)
@@ -40,11 +45,9 @@ def run_writer(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Run a query from its checkpoint. On return, every batch that was begun is complete."""
     writer = writer.option("checkpointLocation", f"{checkpoint}/query")
     if pace.idle_seconds is not None:
-        with _stopping(writer.start()) as query:
-            _follow_until_idle(query, pace.idle_seconds)
+        _watch(writer.start(), pace.idle_seconds)
     # Stopping can interrupt a batch that has only just begun; this pass then finishes it.
-    with _stopping(writer.trigger(availableNow=True).start()) as query:
-        query.awaitTermination()
+    _watch(writer.trigger(availableNow=True).start(), math.inf)
 
 
 def run_batches(
@@ -77,19 +80,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
-@contextmanager
-def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+def _watch(query: StreamingQuery, idle_seconds: float) -> None:
+    """Wait until the query ends or has been idle for long enough, and leave it stopped."""
+    seen, busy_at, has_ended = None, time.monotonic(), False
     try:
-        yield query
+        while not has_ended and time.monotonic() - busy_at <= idle_seconds:
+            has_ended = query.awaitTermination(_POLL_SECONDS)
+            progress = query.lastProgress
+            if progress is None or query.status["isDataAvailable"]:
+                busy_at = time.monotonic()
+            if progress is not None and (progress.batchId, progress.numInputRows) != seen:
+                seen, busy_at = (progress.batchId, progress.numInputRows), time.monotonic()
+                _refuse_dropped_rows(query)
     finally:
         query.stop()
 
 
-def _follow_until_idle(query: StreamingQuery, idle_seconds: float) -> None:
-    last_batch, busy_at = None, time.monotonic()
-    while not query.awaitTermination(_POLL_SECONDS):
-        progress = query.lastProgress
-        if progress is None or query.status["isDataAvailable"] or progress.batchId != last_batch:
-            last_batch, busy_at = progress and progress.batchId, time.monotonic()
-        elif time.monotonic() - busy_at > idle_seconds:
-            return
+def _refuse_dropped_rows(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise LateRecordsError(
+                f"batch {progress.batchId} held records behind the watermark, so its results are "
+                "incomplete; run the job anew with a longer delay"
+            )

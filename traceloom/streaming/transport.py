@@ -105,7 +105,7 @@ def save_files_stream(
     """
     files = FileFolder(spark, folder)
     saved, set_aside = KeyedTable(spark, index, ["msg_key"]), BatchTable(spark, quarantine)
-    file_name = safe_file_name(F.col("msg_key"), suffix)
+    file_name = safe_file_name("msg_key", suffix)
     fault = (
         F.when(~non_empty("msg_key"), "no key")
         .when(F.col("msg_value").isNull(), "no value")
