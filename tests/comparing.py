@@ -28,7 +28,8 @@ def run_sql(folder: Path, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for table in folder.glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
         result = database.sql(statement)
         return result.columns, result.fetchall()
 

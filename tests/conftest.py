@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from traceloom.session import build_session
 
 
@@ -11,9 +12,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "traceloom-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[2]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            # Many short jobs gain more from quick compilation than from optimized code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run in an unusual one.
@@ -31,6 +34,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def set_limit(spark):
     """Lower a per-task limit for one test, so that small inputs take the plan for large ones."""

@@ -31,15 +31,22 @@ class EventLogs:
 
     @classmethod
     def from_table(
-        cls, table: DataFrame, log: Sequence[str], case: str, activity: str, order: Sequence[str]
+        cls,
+        table: DataFrame,
+        log: Sequence[str],
+        case: str,
+        activity: str,
+        order: Sequence[str],
+        attributes: Sequence[str] = (),
     ) -> "EventLogs":
         """Read any table as logs by naming its columns.
 
-        Rows without a log, a case or an activity are left out.
+        Rows without a log, a case or an activity are left out. Events keep their `attributes`.
         """
         ranks = [f"order_{index}" for index in range(len(order))]
         events = table.dropna(subset=[*log, case]).select(
             *log,
+            *attributes,
             F.col(case).alias("case_id"),
             F.col(activity).cast("string").alias("activity"),
             *(F.col(name).alias(rank) for name, rank in zip(order, ranks)),

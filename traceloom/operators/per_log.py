@@ -1,12 +1,14 @@
 """Run a caller's own analysis on every log."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from traceloom.operators.logs import EventLogs
@@ -25,13 +27,14 @@ class LogTooLargeError(ValueError):
 class LogAnalysis:
     """An analysis and the `schema` of the rows that it returns for one log.
 
-    `on_log` gets the rows of one whole log as a pandas frame. Logs too large for that go to
-    `on_large_logs`, which gets all their rows as a Spark frame and the names of the key columns,
-    and returns the same rows with those keys.
+    `on_log` gets the rows of one whole log as an Arrow table (see its `to_pandas`), and returns
+    anything that `pyarrow.table` takes, such as a pandas frame or a dict of lists. Logs too large
+    for one task go to `on_large_logs`, which gets all their rows as a Spark frame and the names of
+    the key columns, and returns the same rows with those keys.
     """
 
     schema: str
-    on_log: Callable[[pd.DataFrame], pd.DataFrame]
+    on_log: Callable[[pa.Table], object]
     on_large_logs: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
 
@@ -47,13 +50,16 @@ def apply_per_log(
             f"a log has more than {limit} rows; give the analysis an on_large_logs form "
             f"or raise {GROUP_ROWS.setting}"
         )
-    on_log = analysis.on_log
+    added = StructType.fromDDL(analysis.schema)
+    schema = StructType([*(rows.schema[key] for key in keys), *added])
+    on_log, names, arrow_schema = analysis.on_log, added.fieldNames(), to_arrow_schema(schema)
 
-    def keyed(key: tuple, log: pd.DataFrame) -> pd.DataFrame:
-        return on_log(log).assign(**dict(zip(keys, key)))
+    def keyed(key: tuple, log: pa.Table) -> pa.Table:
+        found = pa.table(on_log(log))
+        columns = [pa.repeat(part, len(found)) for part in key] + found.select(names).columns
+        return pa.table(columns, schema=arrow_schema)
 
-    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(analysis.schema)])
-    results = spread(small, keys).groupBy(*keys).applyInPandas(keyed, schema)
+    results = spread(small, keys).groupBy(*keys).applyInArrow(keyed, schema)
     if large is None:
         return results
     return results.unionByName(analysis.on_large_logs(large.drop("group_size"), keys))
@@ -67,14 +73,15 @@ def variety_and_load(logs: EventLogs) -> DataFrame:
     return apply_per_log(traces, LogAnalysis(schema, _on_log, _on_large_logs), logs.keys)
 
 
-def _on_log(traces: pd.DataFrame) -> pd.DataFrame:
-    counts = np.unique(traces[["high", "low"]].to_numpy(), axis=0, return_counts=True)[1]
-    entropy = np.sum(counts / len(traces) * np.log2(len(traces) / counts))
+def _on_log(traces: pa.Table) -> dict:
+    counts = np.array([*Counter(zip(traces["high"].to_numpy(), traces["low"].to_numpy())).values()])
     openings, closings = np.sort(traces["first_seq"]), np.sort(traces["last_seq"])
     open_cases = np.arange(1, len(traces) + 1) - np.searchsorted(closings, openings)
-    return pd.DataFrame(
-        {"n_variants": [len(counts)], "entropy_bits": entropy, "peak_open_cases": open_cases.max()}
-    )
+    return {
+        "n_variants": [len(counts)],
+        "entropy_bits": [np.sum(counts / len(traces) * np.log2(len(traces) / counts))],
+        "peak_open_cases": [open_cases.max()],
+    }
 
 
 def _on_large_logs(traces: DataFrame, keys: Sequence[str]) -> DataFrame:
