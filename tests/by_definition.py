@@ -67,9 +67,8 @@ class Net:
             all([*names, *self.transitions.values()])
             and names["Start"] == names["End"] == 1
             and len(set(self.transitions.values())) == len(self.transitions)
-            and all(
-                {*arc} & self.places.keys() and {*arc} & self.transitions.keys() for arc in self.arcs
-            )
+            and all({*arc} & self.places.keys() for arc in self.arcs)
+            and all({*arc} & self.transitions.keys() for arc in self.arcs)
         )
 
 
@@ -180,7 +179,8 @@ def soundness(net: Net) -> tuple:
         finishing |= {m for m, out in moves.items() if any(to in finishing for _, to in out)}
     n_dead = len(net.transitions) - len({name for out in moves.values() for name, _ in out})
     is_sound = not n_dead and len(finishing) == len(moves) and not any(m > final for m in moves)
-    return True, len(moves), sum(not out and m != final for m, out in moves.items()), n_dead, is_sound
+    n_deadlocks = sum(not out and marking != final for marking, out in moves.items())
+    return True, len(moves), n_deadlocks, n_dead, is_sound
 
 
 def alignment_cost(net: Net, trace) -> int | None:

@@ -15,7 +15,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[2]",
             "spark.driver.memory": "4g",
             # Many short jobs gain more from quick compilation than from optimized code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",

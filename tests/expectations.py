@@ -26,12 +26,17 @@ CHECKS = {}
 CUTOFF_MS = day_start_ms(CUTOFF_DAY)
 
 
+def statement_of(name: str) -> str | None:
+    """The SQL that stands beside a query, if there is any."""
+    statements = importlib.import_module(f"{all_queries()[name].__module__}_sql")
+    return getattr(statements, name.upper(), None)
+
+
 def verify(spark: SparkSession, name: str, folder: Path) -> int:
     """Run a query and fail unless its result is right. Returns the number of its rows."""
-    query = all_queries()[name]
-    statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+    statement = statement_of(name)
     assert statement or name in CHECKS
-    result = query(spark, str(folder))
+    result = all_queries()[name](spark, str(folder))
     rows = result.collect()
     if statement:
         columns, expected = run_sql(folder, statement)
@@ -143,7 +148,8 @@ def _pnml_exports(rows, tables):
     for log, n_places, n_transitions, n_arcs, pnml in rows:
         net = by_definition.read_pnml(pnml)
         _assert_net_is(net, *mined[log], _xml_safe)
-        assert [n_places, n_transitions, n_arcs] == [*map(len, (net.places, net.transitions, net.arcs))]
+        assert (n_places, n_transitions) == (len(net.places), len(net.transitions))
+        assert n_arcs == len(net.arcs)
 
 
 @checks("export_dot")
@@ -292,8 +298,9 @@ def _size_estimates(rows, tables):
 
 @checks("approx_waiting_quantiles")
 def _wait_estimates(rows, tables):
-    statement = "SELECT activity, list_sort(list(wait_ms)) FROM archive WHERE wait_ms >= 0 GROUP BY 1"
-    waits = dict(tables.sql(f"WITH {dataset_sql.ARCHIVE} {statement}"))
+    statement = f"""WITH {dataset_sql.ARCHIVE}
+        SELECT activity, list_sort(list(wait_ms)) FROM archive WHERE wait_ms >= 0 GROUP BY 1"""
+    waits = dict(tables.sql(statement))
     assert_same_rows([row[:2] for row in rows], [(name, len(ms)) for name, ms in waits.items()])
     for activity, n, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -331,7 +338,7 @@ def _commonest(examples) -> dict:
     votes = defaultdict(Counter)
     for context, answer in examples:
         votes[context][answer] += 1
-    return {context: min(n, key=lambda answer: (-n[answer], answer)) for context, n in votes.items()}
+    return {context: max(sorted(counts), key=counts.get) for context, counts in votes.items()}
 
 
 def _assert_accuracy(rows, guesses: list, answers: set, margin: float, enough: int) -> None:

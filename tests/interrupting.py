@@ -1,4 +1,4 @@
-"""Make a job fail between two of its writes, as a lost driver would."""
+"""Make a job fail between two of its writes, as if its machine were lost."""
 
 from collections.abc import Callable, Container
 from itertools import count

@@ -24,7 +24,7 @@ HOUR, DAY = 3_600_000, 86_400_000
 ORIGIN = 19_811 * DAY
 
 PLAIN_NAMES = ["a", "b", "c", "d", "e"]
-ODD_NAMES = ["a, b", "A", "a ", " ", "Start", "End", 'x<&>"\\', "p|q", "\U0001f4e6", "\uff0b", "l\r\nf"]
+ODD_NAMES = ["a, b", "A", "a ", " ", "Start", "End", 'x<&>"\\', "p|q", "📦", "＋", "l\r\nf"]
 LOG_NAMES = ["hot", "plain", "plain ", "twin", "é", "k[0,1)", "tiny", "unmodelled"]
 BAD_VALUES = [None, "", ",", "5", "5,", " 5,a", "5.0,a", "1" * 14 + ",a", "c,,a", "c,5,", "٥,a"]
 

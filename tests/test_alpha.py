@@ -110,7 +110,9 @@ def test_pnml_has_the_standard_layout_and_does_not_depend_on_row_order(spark):
 
 def test_any_table_can_be_mined_with_any_classifier(spark):
     rows = [(1, 7, 2, "pay", "web"), (1, 7, 1, "pay", "shop"), (1, 7, 3, "pay", None)]
-    table = spark.createDataFrame([*rows, (None, 7, 4, "pay", "web")], "site, user, at, did, via".split(", "))
+    schema = "site long, user long, at long, did string, via string"
+    table = spark.createDataFrame([*rows, (None, 7, 4, "pay", "web")], schema)
     logs = EventLogs.from_table(table, ["site"], "user", "did", ["at"], attributes=["via"])
     mined = alpha.discover_nets(logs, classifier=lambda name: F.concat(name, F.lit("@"), "via"))
-    assert rows_of(mined, "site", "n_events", "places.name") == [(1, 2, ("([pay@shop],[pay@web])",))]
+    [net] = rows_of(mined, "site", "n_events", "places.name")
+    assert net == (1, 2, ("([pay@shop],[pay@web])",))

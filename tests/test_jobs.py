@@ -27,7 +27,8 @@ def paths(tmp_path):
 
 @pytest.fixture
 def write_feed(tmp_path):
-    return lambda messages: write_rows(tmp_path / "in.parquet", numbered(messages), record_columns())
+    path = tmp_path / "in.parquet"
+    return lambda messages: write_rows(path, numbered(messages), record_columns())
 
 
 def test_a_daily_rerun_replaces_only_the_days_that_changed(spark, tmp_path, paths, write_feed):
@@ -89,26 +90,34 @@ def test_keyed_lines_are_published_once(spark, tmp_path, paths):
 def test_rows_that_a_format_cannot_carry_are_set_aside(spark, tmp_path, paths):
     rows = [(1, "log", "c", "a", 0, 0), (2, "log", "c,d", "a", 0, 0), (3, "log", "c", "a", None, 0)]
     out = paths("case_target", "log_target", "quarantine")
-    publish.publish_archive(spark, write_rows(tmp_path / "in.parquet", rows, ARCHIVE_COLUMNS), **out)
+    source = write_rows(tmp_path / "in.parquet", rows, ARCHIVE_COLUMNS)
+    publish.publish_archive(spark, source, **out)
     set_aside = rows_of(spark.read.parquet(out["quarantine"]), "seq", "wire_format")
     assert set_aside == [(2, "log_keyed"), (3, "case_keyed"), (3, "log_keyed")]
 
 
 def test_weekly_loads_resume_and_may_change_the_middle_of_a_trace(spark, tmp_path, paths):
     rows = [(1, "log", "c", "a", 0, 0), (3, "log", "c", "c", 0, 0), (4, "quiet", "c", "a", 0, 0)]
-    rows.append((2, "log", "c", "b", 0, 7 * DAY_MS))
-    source, out = write_rows(tmp_path / "in.parquet", rows, ARCHIVE_COLUMNS), paths("folder")
-    assert run_interrupted(lambda: incremental.weekly_discovery(spark, source, **out), {4, 7}) == 2
-    versions = incremental.weekly_discovery(spark, source, **out)
-    assert rows_of(versions, "batch", "log_id", "places.name") == [
-        (-3, "log", ("([a],[c])",)),
-        (-3, "quiet", ()),
-        (4, "log", ("([a],[b])", "([b],[c])")),
+    rows += [(2, "log", "c", "b", 0, 7 * DAY_MS), (5, "new", "c", "a", 0, 8 * DAY_MS)]
+    out = paths("folder")
+
+    def load(n_rows):
+        source = write_rows(tmp_path / "in.parquet", rows[:n_rows], ARCHIVE_COLUMNS)
+        return incremental.weekly_discovery(spark, source, **out)
+
+    assert run_interrupted(lambda: load(4), {4, 7}) == 2
+    assert rows_of(load(5), "week_start", "log_id", "places.name") == [
+        ("1969-12-29", "log", ("([a],[c])",)),
+        ("1969-12-29", "quiet", ()),
+        ("1970-01-05", "log", ("([a],[b])", "([b],[c])")),
+        ("1970-01-05", "new", ()),
     ]
     miner = incremental.IncrementalMiner(spark, out["folder"])
-    assert rows_of(miner.nets.read(), "log_id", "n_events") == [("log", 3), ("quiet", 1)]
+    events = read_logs(spark, str(tmp_path / "in.parquet")).events
+    miner.apply(events.where("arrival_ms = 0"), load=0)
+    assert rows_of(miner.nets.read(), "n_events") == [(1,), (1,), (3,)]
     with pytest.raises(ValueError, match="out of turn"):
-        miner.apply(read_logs(spark, source).events, load=0)
+        miner.apply(events, load=1)
 
 
 def test_from_a_folder_of_variant_files_to_nets_by_the_command_line(spark, tmp_path):
@@ -123,7 +132,8 @@ def test_from_a_folder_of_variant_files_to_nets_by_the_command_line(spark, tmp_p
         " --quarantine @/bad --checkpoint @/state --size-ms 5000 --advance-ms 5000",
     ]:
         cli.main([word.replace("@", str(tmp_path)) for word in command.split()])
-    first = open_topic(spark, f"{tmp_path}/feed").read().orderBy("msg_partition", "msg_offset").first()
+    feed = open_topic(spark, f"{tmp_path}/feed").read()
+    first = feed.orderBy("msg_partition", "msg_offset").first()
     assert (first.msg_key, first.msg_value) == ("1_b%é.txt", f"p.1.1,{DAY_MS + 28_799_000},a")
     assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "line_no") == [(3,)]
     nets = KeyedTable(spark, f"{tmp_path}/nets", ["model_key"]).read()

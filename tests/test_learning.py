@@ -27,11 +27,12 @@ def write_archive(path, cases) -> str:
 def test_drift_is_found_on_its_day_and_noise_is_not(spark, tmp_path):
     rng, days = random.Random(5), [day for day in range(60) for _ in range(4)]
     variants, weights = ["abd", "acd", "adb", "ab"], [10, 10, 1, 1]
-    cases = [(f"steady-{n}", day, *rng.choices(variants, weights)) for n in range(10) for day in days]
+    cases = [(f"noisy-{n}", d, *rng.choices(variants, weights)) for n in range(10) for d in days]
     cases += [("changing", day, "axd" if 20 <= day < 41 else "abd") for day in days]
     logs = read_logs(spark, write_archive(tmp_path / "archive.parquet", cases))
     points = materialize(drift.drift_points(logs))
-    assert rows_of(points, "log_id", "day") == [("changing", "1970-01-21"), ("changing", "1970-02-11")]
+    found = rows_of(points, "log_id", "day")
+    assert found == [("changing", "1970-01-21"), ("changing", "1970-02-11")]
     periods = discover_nets(drift.by_stable_period(logs, points)).where("log_id = 'changing'")
     names = [(n, "".join(names)) for n, names in rows_of(periods, "period_no", "transitions")]
     assert names == [(1, "abd"), (2, "adx"), (3, "abd")]
@@ -59,8 +60,12 @@ def test_similar_logs_and_families_among_crowded_pairs(spark, set_limit):
     rng = random.Random(6)
     pool = [a + b for a in "abcde" for b in "abcde"]
     sets = {f"{n:03}": set(rng.sample(pool, rng.randrange(1, 9))) for n in range(120)}
-    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
-    links = [(*couple, score) for couple, score in scores.items() if score >= 0.5]
+    # Near copies share several rare pairs, so they are found more than once.
+    rare = [a + b for a in "vwxyz" for b in "vwxyz"]
+    sets |= {f"near-{n:02}": set(rng.sample(rare, 21)) for n in range(15)}
+    couples = combinations(sets.items(), 2)
+    scores = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in couples]
+    links = [(a, b, score) for a, b, score in scores if score >= 0.5]
     family = {log: {log} for log in sets}
     for a, b, _ in links:
         family.update(dict.fromkeys(merged := family[a] | family[b], merged))
@@ -92,7 +97,8 @@ def test_daily_sketches_merge_for_any_period(spark, tmp_path):
 
 def test_a_callers_analysis_sees_whole_logs_or_is_refused(spark, set_limit):
     analysis = per_log.LogAnalysis(
-        "activity string, count int", lambda log: log.to_pandas().value_counts("activity").reset_index()
+        "activity string, count int",
+        lambda log: log.to_pandas().value_counts("activity").reset_index(),
     )
     events = logs_of(spark, {"one": ["ab", "a"], "other": ["c"]}).events
     counts = per_log.apply_per_log(events, analysis)

@@ -65,7 +65,7 @@ class TestOnRandomNets:
         rng = random.Random(4)
         drawn = {str(n): random_net(rng) for n in range(60)}
         traces = {
-            log: ["abcd", "abcd", "acbebd", "a" + "".join(rng.choices("abcdex", k=rng.randrange(20)))]
+            log: ["abcd", "abcd", "acbebd", ["a", *rng.choices("abcdex", k=rng.randrange(20))]]
             for log in drawn
         }
         parsed = {log: by_definition.read_pnml(pnml_of(net)) for log, net in drawn.items()}

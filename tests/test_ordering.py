@@ -57,7 +57,9 @@ def test_sliced_windows_equal_plain_ones(spark):
     )
 
 
-@pytest.mark.parametrize("rows", [skewed_rows(), [("hot", 1, 1, 1, "x")] * 400], ids=["hot", "copies"])
+@pytest.mark.parametrize(
+    "rows", [skewed_rows(), [("hot", 1, 1, 1, "x")] * 400], ids=["hot key", "copies of a row"]
+)
 def test_no_slice_holds_much_of_a_hot_group(spark, rows):
     sliced = OrderedGroups.of(table(spark, rows), ["key"], ["major", "minor"])
     sizes = sliced.rows.groupBy("key", "_slice").count()

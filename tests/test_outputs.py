@@ -36,7 +36,8 @@ def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path):
         table.upsert(pairs(spark, **values), batch)
     assert rows_of(table.read()) == [("a", "4"), ("b", "3"), ("c", "2")]
     assert not any("batch=0" in path for path in table.read().inputFiles())
-    assert rows_of(table.read(before=3, matching=pairs(spark, a=9, b=9))) == [("a", "1"), ("b", "0")]
+    earlier = table.read(before=3, matching=pairs(spark, a=9, b=9))
+    assert rows_of(earlier) == [("a", "1"), ("b", "0")]
 
 
 def test_only_changed_values_are_published_again(spark, tmp_path):

@@ -19,8 +19,9 @@ def case_events(spark, arrivals_and_times):
 def test_later_commas_belong_to_the_activity(spark):
     feed = records_of(spark, [(0, "k", "1000,pay, then ship"), (0, "k", "c1,-1000,a,b")])
     fields = ["case_id", "event_ms", "activity"]
-    assert rows_of(records.parse_events(feed, CASE_KEYED), *fields) == [("k", 1000, "pay, then ship")]
-    assert rows_of(records.parse_events(feed, LOG_KEYED), *fields) == [("c1", -1000, "a,b")]
+    by_case, by_log = (records.parse_events(feed, wire) for wire in (CASE_KEYED, LOG_KEYED))
+    assert rows_of(by_case, *fields) == [("k", 1000, "pay, then ship")]
+    assert rows_of(by_log, *fields) == [("c1", -1000, "a,b")]
 
 
 def test_malformed_records_are_kept_unchanged_with_a_reason(spark):
@@ -35,7 +36,7 @@ def test_malformed_records_are_kept_unchanged_with_a_reason(spark):
         ("k", "c,1,", "no activity"),
         ("k", "c,12345678901234,a", "bad event_ms"),
     ]
-    feed = records_of(spark, [(0, key, value) for key, value, _ in [*expected, ("k", "c,1,\n", "")]])
+    feed = records_of(spark, [(0, key, value) for key, value, _ in expected] + [(0, "k", "c,1,\n")])
     malformed = records.malformed_records(feed, LOG_KEYED)
     assert rows_of(malformed, "msg_key", "msg_value", "reason") == expected
 
@@ -66,7 +67,8 @@ def test_a_day_depends_on_the_chosen_zone_only(spark):
 
 def test_every_change_of_day_opens_a_run(spark):
     events = case_events(spark, [(n, day * 86_400_000) for n, day in enumerate([1, 1, 2, 1, 2])])
-    assert rows_of(windows.day_runs(events), "run_no", "n_events") == [(1, 2), (2, 1), (3, 1), (4, 1)]
+    runs = rows_of(windows.day_runs(events), "run_no", "n_events")
+    assert runs == [(1, 2), (2, 1), (3, 1), (4, 1)]
 
 
 def test_only_a_pause_beyond_the_gap_opens_a_session(spark):

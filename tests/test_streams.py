@@ -25,7 +25,7 @@ FILE_BY_FILE = Pace(batch_limit=1)
 
 
 def in_parts(source: Path, target: Path, delivery: list[int]) -> Path:
-    """Copy a data folder, with each topic cut by arrival into files that land in the given order."""
+    """Copy a data folder, cutting each topic by arrival into files that land in the given order."""
     for path in source.iterdir():
         table = pq.read_table(path)
         (target / path.name).mkdir(parents=True)
@@ -95,7 +95,8 @@ def test_batches_and_failures_change_nothing(
         assert run_interrupted(attempt, failing_commits) == len(failing_commits)
 
     monkeypatch.setattr(f"{job.__module__}.{job.__name__}", unreliable)
-    verify(spark, name, in_parts(write_odd_tables(tmp_path / "whole", 1), tmp_path / "cut", delivery))
+    whole = write_odd_tables(tmp_path / "whole", seed=1)
+    verify(spark, name, in_parts(whole, tmp_path / "cut", delivery))
     for topic in outputs.keys() & {"target", "model_target", "image_target"}:
         n_nets = BatchTable(spark, outputs["nets"]).read().count()
         assert open_topic(spark, outputs[topic]).read().count() == n_nets
@@ -166,8 +167,9 @@ def test_a_session_that_a_later_run_extends_replaces_its_row(spark, feed):
 def test_a_record_behind_the_watermark_fails_the_job(spark, feed):
     for arrival in DAY_MS, 2 * DAY_MS, 60_000:
         feed.deliver((arrival, "k", "c,0,a"))
+    out = feed.outputs("counts")
     with pytest.raises(LateRecordsError):
-        monitoring.hopping_counts_stream(spark, feed.path, pace=FILE_BY_FILE, **feed.outputs("counts"))
+        monitoring.hopping_counts_stream(spark, feed.path, pace=FILE_BY_FILE, **out)
 
 
 def test_a_strict_stream_fails_on_a_malformed_record(spark, feed):

@@ -71,10 +71,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="traceloom", description="Process discovery on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        name, text = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
@@ -96,13 +94,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     if kind is Pace:
-        command.add_argument(
-            "--idle-seconds", type=float, help="follow the source until it is idle this long, or inf"
-        )
+        command.add_argument("--idle-seconds", type=float, help="run on until idle for so long")
         command.add_argument("--batch-limit", type=int, help="most files or offsets per batch")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is inspect.Parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)r")
+        command.add_argument(flag, type=kind, default=parameter.default, help="default %(default)r")

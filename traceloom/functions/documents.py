@@ -80,9 +80,12 @@ def dot_graph() -> Column:
 
 
 def _document(layout: str, place: str, transition: str, arc: str) -> Column:
-    """Fill a layout with its three sections, each given as SQL for the text of `item` number `i`."""
-    sections = {_ALL_PLACES: place, "transitions": transition, _ARCS: arc}
-    texts = [f"array_join(transform({items}, (item, i) -> {s}), '')" for items, s in sections.items()]
+    """Fill a layout's three sections, each given as SQL for the text of `item` number `i`."""
+
+    def section(items: str, text: str) -> str:
+        return f"array_join(transform({items}, (item, i) -> {text}), '')"
+
+    texts = section(_ALL_PLACES, place), section("transitions", transition), section(_ARCS, arc)
     return F.expr(_fill(layout, *texts))
 
 
@@ -94,4 +97,5 @@ def _fill(template: str, *values: str) -> str:
 
 
 def _xml_text(text: str) -> str:
-    return replace_each(f"regexp_replace({text}, {sql_text(_XML_FORBIDDEN)}, '\ufffd')", _XML_ESCAPES)
+    allowed = f"regexp_replace({text}, {sql_text(_XML_FORBIDDEN)}, '�')"
+    return replace_each(allowed, _XML_ESCAPES)

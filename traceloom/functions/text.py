@@ -29,7 +29,8 @@ def safe_file_name(key: str, suffix: str) -> Column:
 
     Different keys get different names, and no name can be hidden or lead out of its folder.
     """
-    return F.concat(F.expr(replace_each(f"url_encode({key})", _LEFT_BY_URL_ENCODING)), F.lit(suffix))
+    encoded = replace_each(f"url_encode({key})", _LEFT_BY_URL_ENCODING)
+    return F.concat(F.expr(encoded), F.lit(suffix))
 
 
 def leading_word(activity: Column) -> Column:

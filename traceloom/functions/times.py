@@ -37,10 +37,10 @@ def day_of(ms: Column, time_zone: str = "UTC") -> Column:
     return day_text(day_number(ms))
 
 
-def monday_number(ms: Column) -> Column:
-    """The day number of the Monday that opens the UTC week of `ms`. Day 0 was a Thursday."""
+def week_of(ms: Column) -> Column:
+    """The Monday that opens the UTC week of `ms`, as yyyy-MM-dd. Day 0 was a Thursday."""
     day = day_number(ms)
-    return day - F.pmod(day + 3, 7)
+    return day_text(day - F.pmod(day + 3, 7))
 
 
 def window_starts(ms: Column, size_ms: int, advance_ms: int) -> Column:

@@ -34,9 +34,9 @@ def daily_discovery(
 ) -> DataFrame:
     """Mine a case-keyed feed day by day, and publish each day's net as PNML and as a drawing.
 
-    The drawing is a `dot` graph or a `png` picture. Both documents go to their target under the day,
-    and to `folder` as files named after it. A rerun replaces the outputs of the days that changed,
-    and adds no copies. Returns the nets.
+    The drawing is a `dot` graph or a `png` picture. Both documents go to their target under the
+    day, and to `folder` as files named after it. A rerun replaces the outputs of the days that
+    changed, and adds no copies. Returns the nets.
     """
     models = open_topic(spark, model_target)
     images = open_topic(spark, image_target, binary=drawing == "png")
@@ -78,9 +78,11 @@ def refresh_late_days(
 
     table = KeyedTable(spark, nets, ["day"])
     stored = table.read()
-    # A day that an earlier run has repaired must not fall back to its on-time net.
-    pending = first if stored is None else first.join(stored.where("is_repaired"), "day", "left_anti")
-    table.upsert_changed(pending)
+    if stored is None:
+        table.upsert_changed(first)
+    else:
+        # A day that an earlier run has repaired must not fall back to its on-time net.
+        table.upsert_changed(first.join(stored.where("is_repaired"), "day", "left_anti"))
     table.upsert_changed(repaired)
 
     before = first.selectExpr("day", "n_events AS n_early", "places AS early_places")

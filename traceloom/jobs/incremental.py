@@ -1,20 +1,20 @@
 """Keep each log's net up to date as loads of events arrive."""
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceloom.functions.times import DAY_MS, monday_number
-from traceloom.operators.alpha import nets_from_steps
+from traceloom.functions.times import week_of
+from traceloom.operators.alpha import discover_nets, nets_from_steps
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import step_table
 from traceloom.scaling.scratch import scratch_scope
-from traceloom.sources.inputs import read_archive, read_logs
+from traceloom.sources.inputs import read_archive
 from traceloom.sources.tables import BatchTable, KeyedTable
 
 _TRACE = ["log_id", "case_id"]
 _STEP = ["log_id", "src", "dst"]
-# The day number of 0001-01-01, which comes before every week of arrival.
-_NO_WEEK = -719_162
 
 
 class IncrementalMiner:
@@ -30,20 +30,23 @@ class IncrementalMiner:
         self._steps = KeyedTable(spark, f"{folder}/steps", _STEP)
         self.nets = KeyedTable(spark, f"{folder}/nets", ["log_id"])
 
-    def apply(self, events: DataFrame, load: int) -> None:
-        """Merge the usable archive `events` as number `load`. Loads come in ascending order.
+    def resume(self) -> int | None:
+        """Finish a load that was interrupted, and return the number of the last load, if any."""
+        load = self._events.last_batch()
+        if load is not None and not self.nets.changes.has(load):
+            with scratch_scope(self._events.spark):
+                self._steps.upsert(self._steps_after(load), load)
+                steps = self._steps.changes.read([load]).where("n_steps > 0")
+                self.nets.upsert(nets_from_steps(steps, ["log_id"]), load)
+        return load
 
-        A load that is already applied changes nothing, and one that was interrupted is finished.
-        """
-        if self.nets.changes.has(load):
-            return
-        if set(self._events.batches()) - {load} != set(self.nets.changes.batches(before=load)):
-            raise ValueError(f"load {load} is out of turn: a later one or an unfinished one exists")
-        with scratch_scope(events.sparkSession):
-            self._events.append(events.select(*_TRACE, "seq", "activity"), load)
-            self._steps.upsert(self._steps_after(load), load)
-            steps = self._steps.changes.read([load]).where("n_steps > 0")
-            self.nets.upsert(nets_from_steps(steps, ["log_id"]), load)
+    def apply(self, events: DataFrame, load: int) -> None:
+        """Merge usable archive `events` as number `load`; applying it again changes nothing."""
+        last = self.resume()
+        if last is not None and load < last and not self._events.has(load):
+            raise ValueError(f"load {load} is out of turn: load {last} is already applied")
+        self._events.append(events.select(*_TRACE, "seq", "activity"), load)
+        self.resume()
 
     def _steps_after(self, load: int) -> DataFrame:
         """The whole step table of each log in the load. Undone steps stay, with a count of 0."""
@@ -64,14 +67,19 @@ class IncrementalMiner:
 def weekly_discovery(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Load an archive week by week of arrival into `folder`, keeping a table of current nets.
 
-    A week is loaded once, so run this when the archive's weeks are complete; a later run goes on
-    with the weeks that are new. Returns every version of the nets, with its week's Monday as a day
-    number in `batch`.
+    A load is numbered by its last arrival in ms, and a later run takes the rows that have arrived
+    since, also in the middle of a week. Returns every version of the nets, with its `week_start`.
     """
     miner = IncrementalMiner(spark, folder)
-    mondays = read_archive(spark, source).select(monday_number(F.col("arrival_ms"))).distinct()
-    # One number per calendar week. An empty archive still gets its tables, from one empty load.
-    for monday in sorted(row[0] for row in mondays.collect()) or [_NO_WEEK]:
-        week = read_logs(spark, source, arrived=(monday * DAY_MS, (monday + 7) * DAY_MS))
-        miner.apply(week.events, monday)
-    return miner.nets.changes.read(with_batch=True)
+    loaded_ms = miner.resume()
+    arrivals = read_archive(spark, source, after_ms=loaded_ms)
+    # One row per calendar week.
+    weeks = arrivals.groupBy(week_of(F.col("arrival_ms"))).agg(F.max("arrival_ms")).collect()
+    for _, last_ms in sorted(weeks, key=itemgetter(1)):
+        load = read_archive(spark, source, after_ms=loaded_ms, until_ms=last_ms)
+        miner.apply(EventLogs.from_archive(load).events, last_ms)
+        loaded_ms = last_ms
+    versions = miner.nets.changes.read(with_batch=True)
+    if versions is None:
+        versions = discover_nets(EventLogs(arrivals.limit(0))).withColumn("batch", F.lit(0))
+    return versions.withColumn("week_start", week_of(F.col("batch"))).drop("batch")

@@ -77,7 +77,7 @@ def train_predictor(
 
 
 def score_cases(spark: SparkSession, task: str, source: str, folder: str, target: str) -> DataFrame:
-    """Predict for each case in `source` as it stands, by the model in `folder`, into a new table."""
+    """Predict for each case in `source` as it stands, into a new table, by the saved model."""
     chosen = _task(task)
     running = chosen.read(spark, source).where(chosen.is_running)
     scored = chosen.predictor.predict(running, spark.read.parquet(f"{folder}/model"))
@@ -85,7 +85,9 @@ def score_cases(spark: SparkSession, task: str, source: str, folder: str, target
     return write_table(scored.select(*ids, "predicted"), target)
 
 
-def cluster_and_mine(spark: SparkSession, source: str, folder: str, n_clusters: int = 8) -> DataFrame:
+def cluster_and_mine(
+    spark: SparkSession, source: str, folder: str, n_clusters: int = 8
+) -> DataFrame:
     """Cluster the cases of a case-keyed feed, and mine one net per cluster.
 
     Writes the new tables `<folder>/cases` and `<folder>/nets`, and returns the first.

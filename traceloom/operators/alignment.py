@@ -109,7 +109,8 @@ def _align_by_joins(events: DataFrame, markings: DataFrame) -> DataFrame:
         )
 
     moves = firings(markings)
-    stops = events.selectExpr(*_VARIANT, "length", "explode(if(pos = 1, array(0, 1), array(pos))) pos")
+    # Transitions can be inserted after every event, and before the first.
+    stops = events.withColumn("pos", F.expr("explode(if(pos = 1, array(0, 1), array(pos)))"))
     before = ("pos - 1", "marking")
     matched = edges(events.join(moves, ["log_id", "activity"]), before, ("pos", "target"), 0)
     deleted = edges(events.join(markings, "log_id"), before, ("pos", "marking"), 1)

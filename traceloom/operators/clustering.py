@@ -17,15 +17,15 @@ def cluster_cases(
     cases and hashed to `n_features`, which bounds the centres for any number of activities.
     Distances are then computed exactly, without hashing.
     """
-    held = events.select("case_id", "activity").distinct()
-    cases = materialize(held.groupBy("case_id").agg(F.expr("sort_array(collect_list(activity)) bag")))
+    cases = events.groupBy("case_id").agg(F.expr("sort_array(collect_set(activity)) AS bag"))
+    cases = materialize(cases)
     bags = cases.groupBy("bag").agg(F.count("*").alias("n_cases"))
     bags, n_bags = materialize_measured(bags.sortWithinPartitions("bag"), F.count("*"))
     if min(n_bags, n_clusters) < 2:
         assigned = bags.withColumn("cluster_id", F.lit(0))
     else:
-        hashing = HashingTF(inputCol="bag", outputCol="features", numFeatures=n_features, binary=True)
-        vectors = hashing.transform(bags)
+        hashing = HashingTF(numFeatures=n_features, binary=True, inputCol="bag")
+        vectors = hashing.setOutputCol("features").transform(bags)
         kmeans = KMeans(k=n_clusters, weightCol="n_cases", predictionCol="cluster_id", seed=seed)
         assigned = materialize(kmeans.fit(vectors).transform(vectors).drop("features"))
     return cases.join(materialize(_distances(assigned)), "bag").selectExpr(

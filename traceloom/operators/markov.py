@@ -89,7 +89,8 @@ def _solve(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = expand_rows(systems, keys, ["terms"], _solve_dense, "activity string, value double")
     for definitions in reversed(substituted):
         values = materialize(values)
-        known = definitions.join(values.withColumnRenamed("activity", "term"), [*keys, "term"], "left")
+        by_term = values.withColumnRenamed("activity", "term")
+        known = definitions.join(by_term, [*keys, "term"], "left")
         value = F.expr(f"sum(factor * if(term = '{_CONSTANT}', 1, value)) AS value")
         values = values.unionByName(known.groupBy(state).agg(value))
     return values

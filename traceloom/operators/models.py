@@ -29,6 +29,8 @@ _PARSED_SCHEMA = """
     reason string,
     msg_value string"""
 
+_SHORT_INTEGER = re.compile(r"\s*([+-]?)0*([0-9]{1,10})\s*")
+
 
 class _InvalidModel(Exception):
     pass
@@ -52,8 +54,9 @@ def invalid_models(parsed: DataFrame) -> DataFrame:
 
 def model_nodes(parsed: DataFrame) -> DataFrame:
     """One row per place and transition of every valid model."""
-    nodes = parsed.select(*RECORD_ID, "msg_key", F.inline("nodes"))
-    return nodes.select(*RECORD_ID, "node_id", "msg_key", "kind", "name", "initial_tokens", "targets")
+    return parsed.select(*RECORD_ID, "msg_key", F.inline("nodes")).select(
+        *RECORD_ID, "node_id", "msg_key", "kind", "name", "initial_tokens", "targets"
+    )
 
 
 def model_arcs(parsed: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def _read_nodes(root: ElementTree.Element) -> list[dict]:
 
 
 def _read_node(element: ElementTree.Element) -> dict:
-    marking = re.fullmatch(r"\s*([+-]?)0*([0-9]{1,10})\s*", element.findtext("initialMarking/text", ""))
+    marking = _SHORT_INTEGER.fullmatch(element.findtext("initialMarking/text", ""))
     tokens = int("".join(marking.groups())) if marking else 0
     return {
         "node_id": element.get("id"),

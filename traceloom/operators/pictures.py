@@ -27,7 +27,7 @@ _BOX_HALF_HEIGHT = 6
 def draw_nets(steps: DataFrame, keys: Sequence[str], size: int = 800) -> DataFrame:
     """A square `png` of each net of a materialized step table, flowing from the top down."""
     arcs = materialize(arcs_from_steps(steps, keys))
-    nodes = lay_out(steps, arcs, keys).selectExpr(*keys, "struct(node_id, label, x, y, room) AS node")
+    nodes = lay_out(steps, arcs, keys).selectExpr(*keys, "(node_id, label, x, y, room) AS node")
     parts = nodes.unionByName(
         arcs.selectExpr(*keys, "array(source_id, target_id) AS arc"), allowMissingColumns=True
     )
@@ -41,14 +41,16 @@ def draw_nets(steps: DataFrame, keys: Sequence[str], size: int = 800) -> DataFra
 def lay_out(steps: DataFrame, arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each node's `x`, `y` and the width it has `room` for, as shares of the picture.
 
-    Transitions stand in rows by how soon a case can reach them, ordered by the place of what
-    usually comes before them. A place goes below its earliest input, near its neighbours. Only
-    transitions have a `label`.
+    Transitions stand in rows by how soon a case can reach them, and next to those that are reached
+    the same way. A place goes below its earliest input, near its neighbours. Only transitions have
+    a `label`.
     """
-    depths = shortest_paths(steps, keys, BOUNDARY).selectExpr(*keys, "dst", "2 * distance - 1 AS row")
-    usual = steps.groupBy(*keys, "dst").agg(F.expr("max((n_steps, src)).src AS pull"))
-    transitions = depths.join(usual, [*keys, "dst"]).select(
-        *keys, transition_id("dst").alias("node_id"), F.col("dst").alias("label"), "row", "pull"
+    transitions = _usual_routes(steps, keys).select(
+        *keys,
+        transition_id("dst").alias("node_id"),
+        F.expr("dst AS label"),
+        F.expr("2 * size(route) - 1 AS row"),
+        F.expr("route AS pull"),
     )
     transitions = materialize(_space_out(transitions, keys))
 
@@ -60,7 +62,8 @@ def lay_out(steps: DataFrame, arcs: DataFrame, keys: Sequence[str]) -> DataFrame
     )
     places = touches.join(transitions, [*keys, "node_id"]).groupBy(*keys, "place_id")
     places = places.agg(
-        F.expr("coalesce(min(if(is_input, row, null)) + 1, 0) AS row"), F.expr("round(avg(x), 6) pull")
+        F.expr("coalesce(min(if(is_input, row, null)) + 1, 0) AS row"),
+        F.expr("round(avg(x), 6) AS pull"),
     ).selectExpr(*keys, "place_id AS node_id", "if(place_id = 'end', null, row) AS row", "pull")
 
     nodes = transitions.unionByName(_space_out(places, keys), allowMissingColumns=True)
@@ -68,6 +71,26 @@ def lay_out(steps: DataFrame, arcs: DataFrame, keys: Sequence[str]) -> DataFrame
     return nodes.withColumn("y", (F.coalesce("row", last_row) + 0.5) / (last_row + 1)).drop("row")
 
 
+def _usual_routes(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each activity `dst`, the busiest of the shortest `route`s by which cases reach it."""
+    depths = materialize(shortest_paths(steps, keys, BOUNDARY).drop("src"))
+    above = depths.selectExpr(*keys, "dst AS src", "distance AS src_distance")
+    downward = steps.join(depths, [*keys, "dst"]).join(above, [*keys, "src"], "left")
+    parents = (
+        downward.where("coalesce(src_distance, 0) < distance")
+        .groupBy(*keys, "dst", "distance")
+        .agg(F.expr("max((n_steps, src)).src AS parent"))
+    )
+    trees = parents.groupBy(*keys).agg(
+        F.expr("map_from_entries(collect_list((dst, parent))) AS parent_of"),
+        F.expr("collect_list((dst, distance)) AS activities"),
+    )
+    route = """aggregate(
+        array_repeat(0, int(distance) - 1), array(dst),
+        (route, step) -> array_prepend(route, parent_of[route[0]])) AS route"""
+    return trees.selectExpr("*", "inline(activities)").selectExpr(*keys, "dst", route)
+
+
 def _space_out(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Space the nodes of each row of a net evenly, in the order of their `pull`."""
     row = Window.partitionBy(*keys, "row")

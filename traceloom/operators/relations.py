@@ -114,9 +114,13 @@ def compare_footprints(first: EventLogs, second: EventLogs) -> DataFrame:
     Only a pair that one side shows can make cells differ, so no matrix is built.
     """
     keys = list(first.keys)
-    sides = [step_table(logs).withColumn("side", F.lit(n)) for n, logs in enumerate([first, second])]
-    pairs = sides[0].unionByName(sides[1]).groupBy(*keys, "src", "dst")
-    pairs = pairs.agg(F.expr("min(side) = 0 AS in_first"), F.expr("max(side) = 1 AS in_second"))
+    first_steps = step_table(first).withColumn("is_first", F.lit(True))
+    second_steps = step_table(second).withColumn("is_first", F.lit(False))
+    pairs = (
+        first_steps.unionByName(second_steps)
+        .groupBy(*keys, "src", "dst")
+        .agg(F.expr("bool_or(is_first) AS in_first"), F.expr("bool_or(NOT is_first) AS in_second"))
+    )
     disputed = f"src <> '{BOUNDARY}' AND in_first <> in_second"
     couple = f"if({disputed} AND src <> dst, array(least(src, dst), greatest(src, dst)), null)"
     per_log = pairs.groupBy(keys).agg(

@@ -107,12 +107,14 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
         "members AS other_members",
         "explode(sequence(0, n_tiles - 1)) AS tile",
     )
-    met = tiles.join(visitors, ["pair", "tile"]).where("cluster = largest OR cluster < other_cluster")
+    meet_once = "cluster = largest OR cluster < other_cluster"
+    met = tiles.join(visitors, ["pair", "tile"]).where(meet_once)
     couples = met.selectExpr("explode(members) AS x", "other_members").selectExpr(
         "x", "explode(other_members) AS y"
     )
     could_match = f"least(x.n_left, y.n_left) * {100 + percent} >= (x.size + y.size) * {percent}"
-    return couples.where(could_match).selectExpr("x.profile AS a", "y.profile AS b").distinct()
+    in_order = ["least(x.profile, y.profile) AS a", "greatest(x.profile, y.profile) AS b"]
+    return couples.where(could_match).selectExpr(in_order).distinct()
 
 
 def _verified(couples: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:

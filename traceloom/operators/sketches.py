@@ -21,7 +21,9 @@ def daily_sketches(logs: EventLogs, precision: int = 13) -> DataFrame:
         F.count("*").alias("n_events"), F.hll_sketch_agg("case_id", precision).alias("cases")
     )
     traces = trace_summaries(logs, "max(arrival_ms) AS arrival_ms").withColumn("day", day)
-    variants = traces.groupBy(keys).agg(F.hll_sketch_agg("variant.high", precision).alias("variants"))
+    variants = traces.groupBy(keys).agg(
+        F.hll_sketch_agg("variant.high", precision).alias("variants")
+    )
     return cases.join(variants, keys, "left")
 
 

@@ -113,7 +113,7 @@ def _explore(nodes: list[dict], seeds: list[str], budget: int) -> Iterator[tuple
         if n_expanded >= max(budget, len(seeds)):
             yield f"{marking:x}", None, None, None
             return
-        enabled = [(name, marking ^ ins, outs) for name, ins, outs in transitions if not ins & ~marking]
+        enabled = [(t, marking ^ ins, outs) for t, ins, outs in transitions if marking & ins == ins]
         overflows = any(rest & outs for _, rest, outs in enabled)
         moves = [(name, f"{rest | outs:x}") for name, rest, outs in enabled]
         yield f"{marking:x}", bool(marking & 2), overflows, moves

@@ -49,7 +49,7 @@ def workflow_check(logs: EventLogs) -> DataFrame:
     """
     keys = list(logs.keys)
     steps = materialize(step_table(logs))
-    # Two graphs per log, both entered at BOUNDARY: along the arcs from Start, against them from End.
+    # Two graphs per log, entered at BOUNDARY: along the arcs from Start, and against them from End.
     inner = linkable_pairs(follows_pairs(steps, keys), keys).selectExpr(
         *keys, "stack(2, true, src, dst, false, dst, src) AS (is_forward, src, dst)"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceloom.functions.text import leading_word
-from traceloom.functions.times import day_text, window_label
+from traceloom.functions.times import window_label
 from traceloom.jobs import archive, daily, incremental, publish
 from traceloom.operators import alpha, nets, structure, traces, variant_files, windows
 from traceloom.operators.logs import EventLogs
@@ -143,8 +143,7 @@ def incremental_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive week by week; each log's net after every week in which it grew."""
     source = table_path(data_dir, "process_events")
     versions = incremental.weekly_discovery(spark, source, fresh_path(spark, "weekly"))
-    week_start = day_text(F.col("batch").cast("int")).alias("week_start")
-    return versions.select("log_id", week_start, "n_events", *nets.net_lists())
+    return versions.select("log_id", "week_start", "n_events", *nets.net_lists())
 
 
 def identical_net_groups(spark: SparkSession, data_dir: str) -> DataFrame:

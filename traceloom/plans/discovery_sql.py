@@ -104,7 +104,8 @@ SELECT log AS log_id, n_events, {NET_LISTS} FROM nets"""
 
 FREQUENT_VARIANT_DISCOVERY = f"""
 WITH RECURSIVE {ARCHIVE},
-counted AS (SELECT log_id, activities, count(*) AS n, min(first_seq) AS seen FROM traces GROUP BY ALL),
+counted AS (
+    SELECT log_id, activities, count(*) AS n, min(first_seq) AS seen FROM traces GROUP BY ALL),
 kept AS MATERIALIZED (
     SELECT * FROM counted
     QUALIFY 5 * (sum(n) OVER (PARTITION BY log_id ORDER BY n DESC, seen) - n)

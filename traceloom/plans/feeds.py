@@ -76,7 +76,8 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_daily_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the case-keyed feed's log for each calendar day in Berlin."""
-    return windows.log_sizes(windows.by_day(Dataset(spark, data_dir).case_events(), "Europe/Berlin"))
+    events = Dataset(spark, data_dir).case_events()
+    return windows.log_sizes(windows.by_day(events, "Europe/Berlin"))
 
 
 def day_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ cases AS (SELECT *, unnest(range(1, n_cases + 1)) AS i FROM variants JOIN days U
 steps AS (SELECT *, unnest(range(1, len(activities) + 1)) AS p FROM cases),
 timed AS (
     SELECT *, label || '.' || i || '.' || d AS case_id,
-           epoch_ms(TIMESTAMP '2018-01-01') + 1000 * (d * 86400 + 86399 * p // len(activities)) AS ms
+           epoch_ms(TIMESTAMP '2018-01-01')
+           + 1000 * (d * 86400 + 86399 * p // len(activities)) AS ms
     FROM steps)
 SELECT d || '_' || file_name AS msg_key,
        row_number() OVER (PARTITION BY d ORDER BY ms, p, case_id, line_no) AS feed_pos,
@@ -89,7 +90,8 @@ FROM case_events GROUP BY 1"""
 DAY_RUNS = f"""
 WITH {CASE_EVENTS},
 marked AS (
-    SELECT *, day IS DISTINCT FROM lag(day) OVER (PARTITION BY msg_partition ORDER BY arrival) AS cut
+    SELECT *,
+           day IS DISTINCT FROM lag(day) OVER (PARTITION BY msg_partition ORDER BY arrival) AS cut
     FROM case_events),
 runs AS (
     SELECT *, count(*) FILTER (cut) OVER (PARTITION BY msg_partition ORDER BY arrival) AS run_no

@@ -20,10 +20,8 @@ FROM archive"""
 
 INTERLEAVE_EVENTS = f"""
 WITH {ARCHIVE}
-SELECT log_id,
-       row_number() OVER (PARTITION BY log_id ORDER BY event_ms NULLS LAST, pos, case_id) AS feed_pos,
-       case_id, pos, activity, event_ms
-FROM archive"""
+SELECT log_id, row_number() OVER feed AS feed_pos, case_id, pos, activity, event_ms
+FROM archive WINDOW feed AS (PARTITION BY log_id ORDER BY event_ms NULLS LAST, pos, case_id)"""
 
 TRACE_VARIANTS = f"""
 WITH {ARCHIVE}
@@ -63,8 +61,10 @@ SELECT log_id, src, dst FROM follows EXCEPT SELECT log_id, dst, src FROM follows
 FOOTPRINT_MATRIX = f"""
 WITH follows AS ({DIRECTLY_FOLLOWS}), names AS ({LOG_ACTIVITIES})
 SELECT x.log_id, x.activity AS a, y.activity AS b,
-       CASE WHEN ab.src IS NULL AND ba.src IS NULL THEN 'unrelated' WHEN ba.src IS NULL THEN 'causal'
-            WHEN ab.src IS NULL THEN 'reverse' ELSE 'parallel' END AS relation
+       CASE WHEN ab.src IS NULL AND ba.src IS NULL THEN 'unrelated'
+            WHEN ba.src IS NULL THEN 'causal'
+            WHEN ab.src IS NULL THEN 'reverse'
+            ELSE 'parallel' END AS relation
 FROM names x JOIN names y ON x.log_id = y.log_id
 LEFT JOIN follows ab ON ab.log_id = x.log_id AND ab.src = x.activity AND ab.dst = y.activity
 LEFT JOIN follows ba ON ba.log_id = x.log_id AND ba.src = y.activity AND ba.dst = x.activity"""
@@ -134,7 +134,8 @@ cases AS (
     SELECT log_id, arg_max(activity, pos) AS end_activity, max(event_ms) - min(event_ms) AS duration
     FROM archive GROUP BY log_id, case_id),
 ends AS (
-    SELECT log_id, end_activity, count(*) AS n, avg(duration) AS mean, list_sort(list(duration)) AS ms
+    SELECT log_id, end_activity, count(*) AS n, avg(duration) AS mean,
+           list_sort(list(duration)) AS ms
     FROM cases WHERE duration IS NOT NULL GROUP BY ALL)
 SELECT log_id, end_activity, n AS n_cases, mean AS mean_ms, ms[(50 * n + 99) // 100] AS p50_ms,
        ms[(95 * n + 99) // 100] AS p95_ms, ms[n] AS max_ms

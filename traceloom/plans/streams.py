@@ -1,7 +1,6 @@
 """Queries that drain a stored topic through a streaming job and return what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from traceloom.operators.nets import net_lists
 from traceloom.operators.records import KEY_AND_VALUE

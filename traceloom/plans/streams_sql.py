@@ -42,7 +42,8 @@ RELAY_STREAM = "SELECT msg_key, msg_value FROM log_records"
 
 INGEST_LOG_RECORDS = f"""
 WITH {LOG_EVENTS}
-SELECT msg_partition, msg_offset, log_id IS NOT NULL AS is_valid, log_id, case_id, event_ms, activity
+SELECT msg_partition, msg_offset, log_id IS NOT NULL AS is_valid,
+       log_id, case_id, event_ms, activity
 FROM log_records LEFT JOIN log_events USING (msg_partition, msg_offset)"""
 
 DROP_RESENDS_STREAM = f"""

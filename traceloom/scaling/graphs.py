@@ -18,7 +18,7 @@ def shortest_paths(edges: DataFrame, keys: Sequence[str], origin: str | None = N
 
     `edges` holds one directed graph per value of `keys`: text nodes `src` and `dst`, and an
     optional `weight` that is a whole number from 0, by default 1. Paths start at the node `origin`,
-    or at every node. Small graphs are walked inside a task, the others by rounds of joins.
+    or at every node. Small graphs are walked inside a task, the others by repeated joins.
     """
     weight = F.col("weight") if "weight" in edges.columns else F.lit(1)
     edges = materialize(edges.select(*keys, "src", "dst", weight.cast("long").alias("weight")))

@@ -32,13 +32,13 @@ def split_by_size(
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join `rows`, in which a key may be hot, with a `table` that was aggregated by those keys.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
     aggregate that is already partitioned by the keys would not. So it is shuffled once more.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table.hint("rebalance"), list(keys))
 
 
 def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -19,16 +19,17 @@ VARIANT_FILES_SCHEMA = "file_name string, file_text string"
 
 
 def read_archive(
-    spark: SparkSession, path: str, arrived: tuple[int, int] | None = None
+    spark: SparkSession, path: str, after_ms: int | None = None, until_ms: int | None = None
 ) -> DataFrame:
     """The rows of an event archive, usable or not, with times as `event_ms` and `arrival_ms`.
 
-    `arrived` is a half-open span of arrival in ms; it is pushed down to the files.
+    The optional bounds, `after_ms` < `arrival_ms` <= `until_ms`, are pushed down to the files.
     """
     rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-    if arrived is not None:
-        start, end = (F.timestamp_millis(F.lit(ms)) for ms in arrived)
-        rows = rows.where((start <= F.col("arrival_ts")) & (F.col("arrival_ts") < end))
+    if after_ms is not None:
+        rows = rows.where(f"arrival_ts >= timestamp_millis({after_ms + 1})")
+    if until_ms is not None:
+        rows = rows.where(f"arrival_ts < timestamp_millis({until_ms + 1})")
     return rows.selectExpr(
         "seq",
         "log_id",
@@ -39,9 +40,9 @@ def read_archive(
     )
 
 
-def read_logs(spark: SparkSession, path: str, arrived: tuple[int, int] | None = None) -> EventLogs:
+def read_logs(spark: SparkSession, path: str) -> EventLogs:
     """The logs of an event archive."""
-    return EventLogs.from_archive(read_archive(spark, path, arrived))
+    return EventLogs.from_archive(read_archive(spark, path))
 
 
 def read_feed_events(spark: SparkSession, address: str, wire: WireFormat) -> DataFrame:

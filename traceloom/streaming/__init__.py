@@ -2,7 +2,8 @@
 
 Each takes a `checkpoint` folder on shared storage and resumes from it. Aggregations whose order
 does not matter live in Spark's state store. Work that follows the order of a trace runs the batch
-operators on each micro-batch, so that a hot case is sliced over tasks, and keeps what the next batch
-needs in tables beside the checkpoint. Every write is named after its batch, so a batch that runs
-again after a failure adds nothing twice.
+operators on each micro-batch, so that a hot case is sliced over tasks, and keeps what the next
+batch needs in tables beside the checkpoint. Every write is named after its batch, so a batch that
+runs again after a failure adds nothing twice. For the same reason an output belongs to one
+checkpoint: a job that starts from a new checkpoint needs new outputs.
 """

@@ -22,10 +22,9 @@ class EventBuffer:
     def add(self, events: DataFrame, batch: int) -> DataFrame:
         """Store the events of a batch, and return them as stored."""
         previous = self.table.last_batch(before=batch)
-        clock = F.lit(None if previous is None else self.clock(previous)).cast("long")
-        self.table.append(
-            events, batch, first_ms=F.min("arrival_ms"), clock=F.greatest(F.max("arrival_ms"), clock)
-        )
+        earlier = F.lit(None if previous is None else self.clock(previous)).cast("long")
+        clock = F.greatest(F.max("arrival_ms"), earlier)
+        self.table.append(events, batch, first_ms=F.min("arrival_ms"), clock=clock)
         return self.table.read([batch])
 
     def clock(self, batch: int) -> int | None:
@@ -41,8 +40,12 @@ class EventBuffer:
         if first_ms is None:
             return self.table.read([batch], with_batch=True)
         since = first_ms - span_ms
-        newest_first = reversed(self.table.batches(before=batch + 1))
-        recent = takewhile(lambda n: (ms := self.clock(n)) is not None and ms >= since, newest_first)
+
+        def reaches_since(number: int) -> bool:
+            clock = self.clock(number)
+            return clock is not None and clock >= since
+
+        recent = takewhile(reaches_since, reversed(self.table.batches(before=batch + 1)))
         return self.table.read(list(recent), with_batch=True).where(F.col("arrival_ms") >= since)
 
 
@@ -50,9 +53,9 @@ class OpenLogs:
     """Holds the events of a stream until their log closes, and then hands each log over once.
 
     Events name their log by `keys` and carry `closes_ms`. A log closes when the feed's clock, less
-    `delay_ms`, reaches the greatest `closes_ms` of its events, or when the input runs dry. Logs with
-    equal `lane` columns follow one another, so there a new log also closes the one before it. An
-    event that is delivered after its log has closed is not dropped: it opens that log anew.
+    `delay_ms`, reaches the greatest `closes_ms` of its events, or when the input runs dry. Logs
+    with equal `lane` columns follow one another, so there a new log also closes the one before it.
+    An event that is delivered after its log has closed is not dropped: it opens that log anew.
 
     `emit(events, logs, step)` gets the events of the closing logs, and one row per log with the
     arrival position of its `last` event. It must write nothing twice if a step is repeated.

@@ -68,7 +68,12 @@ def follows_counts_stream(
 
 
 def deviation_alerts_stream(
-    spark: SparkSession, source: str, archive: str, alerts: str, checkpoint: str, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    archive: str,
+    alerts: str,
+    checkpoint: str,
+    pace: Pace = Pace(),
 ) -> None:
     """Add a row to the table `alerts` for each live event that its log's archive never showed.
 
@@ -113,7 +118,9 @@ def frequent_follows_stream(
 
     def handle(records: DataFrame, batch: int) -> None:
         steps = tails.link(records, batch).where("previous IS NOT NULL")
-        counts = steps.selectExpr("previous AS src", "activity AS dst", "1L approx_steps", "1L n_new")
+        counts = steps.selectExpr(
+            "previous AS src", "activity AS dst", "1L AS approx_steps", "1L AS n_new"
+        )
         previous, n_total = table.last_batch(before=batch), 0
         if previous is not None:
             counts = counts.unionByName(table.read([previous]), allowMissingColumns=True)

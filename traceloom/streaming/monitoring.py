@@ -1,7 +1,7 @@
 """Windowed views of a live feed, kept in Spark's state store behind a watermark on arrival time.
 
-`delay_ms` is how far a record may be delivered out of arrival order, such as when one partition lags
-another. No record is lost in silence: one that comes later still fails the job.
+`delay_ms` is how far a record may be delivered out of arrival order, such as when one partition
+lags another. No record is lost in silence: one that comes later still fails the job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,11 @@ from traceloom.sources.tables import KeyedTable
 from traceloom.streaming.runner import Pace, read_records, run_batches, session_settings
 
 # Sessions are merged within each task before the shuffle, so a hot case sends few rows.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_SESSIONS_EARLY = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
+# Updates are complete without a batch that only clears old state; the next batch clears it.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def hopping_counts_stream(
@@ -31,8 +35,8 @@ def hopping_counts_stream(
 ) -> None:
     """Count the entries and the malformed entries of each key in overlapping arrival windows.
 
-    Changed windows are upserted into the table `counts`, keyed by `msg_key` and `start_ms`. A window
-    leaves the state `delay_ms` after its end.
+    Changed windows are upserted into the table `counts`, keyed by `msg_key` and `start_ms`. A
+    window leaves the state `delay_ms` after its end.
     """
     records = read_records(spark, source, pace).where(non_empty("msg_key"))
     entries = records.withColumn("is_malformed", ~LOG_KEYED.is_well_formed())
@@ -50,7 +54,8 @@ def hopping_counts_stream(
         )
     )
     table = KeyedTable(spark, counts, ["msg_key", "start_ms"])
-    run_batches(windows, table.upsert, checkpoint, pace, mode="update")
+    with session_settings(spark, _NO_EMPTY_BATCHES):
+        run_batches(windows, table.upsert, checkpoint, pace, mode="update")
 
 
 def case_sessions_stream(

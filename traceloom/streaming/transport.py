@@ -121,7 +121,8 @@ def save_files_stream(
         )
         earlier = saved.read(before=batch)
         if earlier is not None:
-            newest = newest.join(earlier.selectExpr("msg_key", "arrival AS saved"), "msg_key", "left")
+            on_disk = earlier.selectExpr("msg_key", "arrival AS saved")
+            newest = newest.join(on_disk, "msg_key", "left")
             newest = newest.where("saved IS NULL OR saved < arrival").drop("saved")
         newest = materialize(newest)
         files.save(newest)
