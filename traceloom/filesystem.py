@@ -1,5 +1,6 @@
 """Small file operations, through the same Hadoop file systems that Spark reads and writes."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,11 +20,15 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def children(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
+    def numbered_children(self, prefix: str) -> list[int]:
+        """The numbers of the entries named `<prefix><number>` in this folder, ascending."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # Fetched as one text, `{path,path}`: asking for thousands one by one would take seconds.
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(-?[0-9]+)[,}}]", listing)))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -15,6 +15,11 @@ def day_start_ms(day: str) -> int:
     return (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MS
 
 
+def interval(ms: int) -> str:
+    """A duration as Spark's windows and watermarks take it."""
+    return f"{ms} milliseconds"
+
+
 def floor_to(ms: Column, size_ms: Column | int) -> Column:
     """The start of the span of `size_ms`, aligned to the epoch, that holds `ms`."""
     return ms - F.pmod(ms, size_ms)

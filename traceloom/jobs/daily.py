@@ -10,6 +10,7 @@ from traceloom.jobs.publish import publish_current
 from traceloom.jobs.screening import screen
 from traceloom.operators.alpha import discover_nets, nets_from_steps
 from traceloom.operators.logs import EventLogs
+from traceloom.operators.nets import with_facts
 from traceloom.operators.pictures import draw_nets
 from traceloom.operators.records import as_records
 from traceloom.operators.relations import step_table
@@ -104,7 +105,7 @@ def mine_and_draw(logs: EventLogs, drawing: str) -> DataFrame:
     nets = nets_from_steps(steps, logs.keys).withColumn("pnml", pnml_document())
     if drawing == "dot":
         return nets.withColumn("dot", dot_graph())
-    return nets.join(draw_nets(steps, logs.keys), list(logs.keys))
+    return with_facts(nets, draw_nets(steps, logs.keys), logs.keys)
 
 
 def save_documents(nets: DataFrame, drawing: str, folder: str) -> None:

@@ -18,9 +18,9 @@ def cluster_cases(
     Distances are then computed exactly, without hashing.
     """
     cases = events.groupBy("case_id").agg(F.expr("sort_array(collect_set(activity)) AS bag"))
-    cases = materialize(cases)
-    bags = cases.groupBy("bag").agg(F.count("*").alias("n_cases"))
-    bags, n_bags = materialize_measured(bags.sortWithinPartitions("bag"), F.count("*"))
+    cases = materialize(cases.withColumn("bag_id", F.md5(F.to_json("bag"))))
+    bags = cases.groupBy("bag_id", "bag").agg(F.count("*").alias("n_cases"))
+    bags, n_bags = materialize_measured(bags.sortWithinPartitions("bag_id"), F.count("*"))
     if min(n_bags, n_clusters) < 2:
         assigned = bags.withColumn("cluster_id", F.lit(0))
     else:
@@ -28,14 +28,14 @@ def cluster_cases(
         vectors = hashing.setOutputCol("features").transform(bags)
         kmeans = KMeans(k=n_clusters, weightCol="n_cases", predictionCol="cluster_id", seed=seed)
         assigned = materialize(kmeans.fit(vectors).transform(vectors).drop("features"))
-    return cases.join(materialize(_distances(assigned)), "bag").selectExpr(
+    return cases.join(materialize(_distances(assigned)), "bag_id").selectExpr(
         "case_id", "bigint(size(bag)) AS n_activities", "cluster_id", "distance"
     )
 
 
 def _distances(bags: DataFrame) -> DataFrame:
     """For a 0/1 vector x and a mean m, |x - m|^2 is |m|^2 plus (1 - 2m) over the ones of x."""
-    ones = bags.withColumn("activity", F.explode("bag"))
+    ones = bags.withColumn("activity", F.explode("bag")).drop("bag")
     sizes = bags.groupBy("cluster_id").agg(F.expr("sum(n_cases) AS cluster_size"))
     means = (
         ones.groupBy("cluster_id", "activity")
@@ -44,6 +44,7 @@ def _distances(bags: DataFrame) -> DataFrame:
         .selectExpr("cluster_id", "activity", "n_holding / cluster_size AS mean")
     )
     norms = means.groupBy("cluster_id").agg(F.expr("sum(mean * mean) AS norm"))
-    overlaps = ones.join(means, ["cluster_id", "activity"]).groupBy("bag", "cluster_id")
+    overlaps = ones.join(means, ["cluster_id", "activity"]).groupBy("bag_id", "cluster_id")
     overlaps = overlaps.agg(F.expr("sum(1 - 2 * mean) AS overlap")).join(norms, "cluster_id")
-    return overlaps.selectExpr("bag", "cluster_id", "sqrt(greatest(norm + overlap, 0)) AS distance")
+    distance = "sqrt(greatest(norm + overlap, 0)) AS distance"
+    return overlaps.selectExpr("bag_id", "cluster_id", distance)

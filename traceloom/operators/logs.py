@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class EventLogs:
     order: Sequence[str] = ("seq",)
 
     @classmethod
-    def from_archive(cls, rows: DataFrame) -> "EventLogs":
+    def from_archive(cls, rows: DataFrame) -> Self:
         """The archive rows that name their log, case and activity, in load order."""
         return cls(rows.where(non_empty("log_id", "case_id", "activity")))
 
@@ -38,7 +39,7 @@ class EventLogs:
         activity: str,
         order: Sequence[str],
         attributes: Sequence[str] = (),
-    ) -> "EventLogs":
+    ) -> Self:
         """Read any table as logs by naming its columns.
 
         Rows without a log, a case or an activity are left out. Events keep their `attributes`.
@@ -57,10 +58,10 @@ class EventLogs:
     def trace_keys(self) -> list[str]:
         return [*self.keys, "case_id"]
 
-    def with_events(self, events: DataFrame) -> "EventLogs":
+    def with_events(self, events: DataFrame) -> Self:
         return replace(self, events=events)
 
-    def classified(self, classifier: Classifier) -> "EventLogs":
+    def classified(self, classifier: Classifier) -> Self:
         """Replace each activity by its class. Events whose class is null or empty are left out.
 
         The classifier gets the activity, and may use other columns of the event as well.

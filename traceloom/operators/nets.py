@@ -19,6 +19,14 @@ def net_lists() -> list[Column]:
     return [*map(F.col, ["transitions", "starts", "ends"]), F.col("places.name").alias("places")]
 
 
+def with_facts(nets: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join one row of `facts` to each net.
+
+    Spark cannot tell the size of a net or its picture from its input, so neither is broadcast.
+    """
+    return nets.join(facts.hint("merge"), list(keys))
+
+
 def transition_id(activity: str) -> Column:
     """The id of a transition. Ids come from what a node is, so tables built apart agree."""
     return F.expr(f"'t' || md5({activity})")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.operators.logs import EventLogs
-from traceloom.scaling.groups import spread
+from traceloom.scaling.groups import join_tiles, spread
 from traceloom.scaling.limits import TILE_MEMBERS
 from traceloom.scaling.ordering import Following, GroupMin, Previous
 from traceloom.scaling.scratch import materialize
@@ -90,8 +90,7 @@ def footprint(logs: EventLogs) -> DataFrame:
     activities = activities.join(activities.groupBy(keys).agg(band_count), keys)
     rows = activities.selectExpr(*keys, "dst AS a", "explode(sequence(0, n_bands - 1)) AS band")
     columns = activities.selectExpr(*keys, "dst AS b", "pmod(xxhash64(dst), n_bands) AS band")
-    band = [*keys, "band"]
-    cells = spread(rows, band).join(spread(columns, band).hint("shuffle_hash"), band)
+    cells = join_tiles(rows, columns, [*keys, "band"])
     relation = """CASE WHEN forwards AND backwards THEN 'parallel'
                        WHEN forwards THEN 'causal'
                        WHEN backwards THEN 'reverse'
@@ -167,9 +166,13 @@ def eventually_follows(logs: EventLogs) -> DataFrame:
         F.expr(f"sort_array(flatten(collect_list({marks}))).mark AS outline")
     )
     outlines = outlines.groupBy(*keys, "outline").agg(F.expr("count(*) AS n_cases"))
-    firsts = outlines.select("*", F.posexplode("outline").alias("index", "mark"))
+    # A long outline is shared out to tasks in bands of marks.
+    width = TILE_MEMBERS.of(outlines)
+    bands = outlines.selectExpr("*", f"explode(sequence(0, size(outline) - 1, {width})) AS band")
+    in_band = f"posexplode(slice(outline, band + 1, {width})) AS (index, mark)"
+    firsts = spread(bands).selectExpr("*", in_band)
     # The pair with BOUNDARY counts the traces that hold `src` at all.
-    later = "filter(outline, (other, i) -> i > index AND NOT other.is_first).activity"
+    later = "filter(outline, (other, i) -> i > band + index AND NOT other.is_first).activity"
     pairs = firsts.where("mark.is_first").selectExpr(
         *keys,
         "n_cases",

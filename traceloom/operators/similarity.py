@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import BOUNDARY, step_table
 from traceloom.scaling.graphs import connected_components
-from traceloom.scaling.groups import look_up, spread
+from traceloom.scaling.groups import join_tiles, look_up, spread
 from traceloom.scaling.limits import TILE_MEMBERS
 from traceloom.scaling.scratch import materialize, materialize_measured
 
@@ -100,7 +100,8 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
     contested = look_up(entries, buckets.where("n_clusters > 1"), ["pair"])
     tiles = contested.groupBy(
         "pair", "n_tiles", "largest", "cluster", F.expr("pmod(xxhash64(profile), n_tiles) AS tile")
-    ).agg(F.expr("collect_list((profile, size, n_left)) AS members"))
+    )
+    tiles = materialize(tiles.agg(F.expr("collect_list((profile, size, n_left)) AS members")))
     visitors = tiles.where("cluster <> largest").selectExpr(
         "pair",
         "cluster AS other_cluster",
@@ -108,7 +109,7 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
         "explode(sequence(0, n_tiles - 1)) AS tile",
     )
     meet_once = "cluster = largest OR cluster < other_cluster"
-    met = tiles.join(visitors, ["pair", "tile"]).where(meet_once)
+    met = join_tiles(tiles, visitors, ["pair", "tile"]).where(meet_once)
     couples = met.selectExpr("explode(members) AS x", "other_members").selectExpr(
         "x", "explode(other_members) AS y"
     )

@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 from traceloom.functions.times import DAY_MS, day_start_ms
 from traceloom.functions.wire import LOG_KEYED
 from traceloom.operators.relations import count_steps
-from traceloom.scaling.groups import explode_range
+from traceloom.scaling.groups import explode_range, spread_small_scan
 from traceloom.scaling.ordering import Position, annotate, annotate_all
 from traceloom.scaling.scratch import materialize
 
+# Fields are separated by spaces, tabs and carriage returns. A variant line has a count, a label
+# and at least one activity.
+_GAP = r"[ \t\r]"
+_FIELD = r"[^ \t\r]+"
+_VARIANT_LINE = f"^{_GAP}*([0-9]{{1,6}})x?{_GAP}+{_FIELD}{_GAP}+{_FIELD}"
+
 # A line's events are spread over its day, up to the day's last whole second.
 _LAST_SECOND = 86_399
 
 
 def parse_variants(files: DataFrame) -> DataFrame:
-    """`file_name`, `line_no`, `n_cases`, `label` and `activities` of each variant line."""
-    variant_lines = _lines(files).where("n_cases > 0")
+    """`line_no`, `n_cases`, `label` and `activities` of each variant line, in place of its text."""
+    fields = F.regexp_extract_all("line_text", F.lit(_FIELD), 0)
+    variant_lines = _lines(files).where("n_cases > 0").withColumn("fields", fields)
     return variant_lines.selectExpr(
-        "file_name",
-        "line_no",
-        "n_cases",
+        "* EXCEPT (line_text, fields)",
         "get(fields, 1) AS label",
         "slice(fields, 3, size(fields)) AS activities",
     )
@@ -28,8 +33,8 @@ def parse_variants(files: DataFrame) -> DataFrame:
 
 def stray_lines(files: DataFrame) -> DataFrame:
     """The lines that are neither blank nor variant lines."""
-    stray = _lines(files).where("n_cases = 0 AND size(fields) > 0")
-    return stray.select("file_name", "line_no", "line_text")
+    others = _lines(files).where("n_cases = 0").drop("n_cases")
+    return others.where(F.col("line_text").rlike(_FIELD))
 
 
 def variant_steps(variants: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def expand_variants(files: DataFrame, first_day: str) -> DataFrame:
     """
     days = annotate_all(files.select("file_name"), ["file_name"], file_no=Position())
     days = days.selectExpr("file_name", "file_no - 1 AS day_no")
-    cases = explode_range(parse_variants(files).join(days, "file_name"), "n_cases", "case_no")
+    cases = explode_range(parse_variants(files.join(days, "file_name")), "n_cases", "case_no")
     second = f"{_LAST_SECOND} * (index + 1L) div size(activities)"
     return cases.select("*", F.posexplode("activities").alias("index", "activity")).selectExpr(
         "concat(day_no, '_', file_name) AS log_id",
@@ -74,13 +79,11 @@ def variant_feed(files: DataFrame, first_day: str) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Every line with its `fields`, and `n_cases`, which is 0 unless it is a variant line."""
+    """Every line with its number and `n_cases`, which is 0 unless it is a variant line."""
+    others = [name for name in files.columns if name != "file_text"]
     numbered = F.posexplode(F.split("file_text", "\n")).alias("index", "line_text")
-    lines = files.select("file_name", numbered).select(
-        "file_name",
-        F.expr("index + 1L AS line_no"),
-        "line_text",
-        F.array_remove(F.split("line_text", r"[ \t\r]+"), "").alias("fields"),
+    count = F.regexp_extract("line_text", _VARIANT_LINE, 1).try_cast("long")
+    lines = spread_small_scan(files).select(*others, numbered)
+    return lines.select(
+        *others, F.expr("index + 1L AS line_no"), "line_text", F.zeroifnull(count).alias("n_cases")
     )
-    count = F.regexp_extract(F.get("fields", 0), r"^([0-9]{1,6})x?\z", 1).try_cast("long")
-    return lines.withColumn("n_cases", F.zeroifnull(F.when(F.size("fields") >= 3, count)))

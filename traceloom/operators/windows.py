@@ -1,8 +1,6 @@
 """Ways to cut a feed into logs: by calendar day, by runs and pauses, and by arrival windows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +11,11 @@ from traceloom.functions.times import (
     HOUR_MS,
     day_of,
     floor_to,
+    interval,
     window_label,
     window_starts,
 )
+from traceloom.functions.wire import LOG_KEYED
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.records import ARRIVAL_ORDER, in_arrival_order
 from traceloom.operators.relations import count_steps
@@ -79,7 +79,7 @@ def cut_runs(
         reasons.append("previous_day <> day")
     if idle_gap_ms is not None:
         reasons.append(f"arrival_ms - previous_ms > {idle_gap_ms}")
-    opens_run = reduce(or_, map(F.expr, reasons))
+    opens_run = F.expr(" OR ".join(reasons))
     opening = F.struct("arrival_ms", "msg_offset", F.col(name_from).alias("name"))
     runs = (
         OrderedGroups.of(events, ["msg_partition"], ["arrival_ms", "msg_offset"])
@@ -161,6 +161,22 @@ def collect_entries(records: DataFrame, size_ms: int, advance_ms: int) -> DataFr
     )
 
 
+def count_entries(records: DataFrame, size_ms: int, advance_ms: int) -> DataFrame:
+    """Per key and window, its records and those not in the log-keyed format. Works on a stream."""
+    entries = records.where(non_empty("msg_key")).withColumn("is_bad", ~LOG_KEYED.is_well_formed())
+    window = F.window("arrival_ts", interval(size_ms), interval(advance_ms))
+    counts = entries.groupBy("msg_key", window).agg(
+        F.expr("count(*) AS n_entries"), F.expr("count_if(is_bad) AS n_malformed")
+    )
+    return counts.selectExpr(
+        "msg_key",
+        "unix_millis(window.start) AS start_ms",
+        "unix_millis(window.end) AS end_ms",
+        "n_entries",
+        "n_malformed",
+    )
+
+
 def holds_bar() -> Column:
     """Whether a value would fall apart when entries are joined by bars and split again."""
     return F.col("msg_value").contains("|")

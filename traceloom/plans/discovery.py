@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from traceloom.functions.text import leading_word
 from traceloom.functions.times import window_label
 from traceloom.jobs import archive, daily, incremental, publish
-from traceloom.operators import alpha, nets, structure, traces, variant_files, windows
+from traceloom.operators import alpha, mining, nets, structure, traces, windows
 from traceloom.operators.logs import EventLogs
 from traceloom.plans.dataset import Dataset, output_paths, table_path
 from traceloom.scaling.scratch import fresh_path, materialize
@@ -94,9 +94,9 @@ def export_dot(spark: SparkSession, data_dir: str) -> DataFrame:
 def discovery_by_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nets over activity classes that merge the spellings of a step."""
     logs = Dataset(spark, data_dir).archive()
-    mined = alpha.discover_nets(logs, classifier=leading_word)
     raw = traces.alphabet_sizes(logs).toDF("log_id", "n_raw_activities")
-    return mined.join(raw, "log_id").select("log_id", "n_raw_activities", *nets.net_lists())
+    mined = nets.with_facts(alpha.discover_nets(logs, classifier=leading_word), raw, logs.keys)
+    return mined.select("log_id", "n_raw_activities", *nets.net_lists())
 
 
 def event_time_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,21 +107,15 @@ def event_time_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_variant_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nets of the most common variants that cover 80% of each log's cases."""
-    logs = Dataset(spark, data_dir).archive()
-    kept = materialize(traces.frequent_variants(logs, percent=80))
-    examples = logs.with_events(logs.events.join(kept, logs.trace_keys, "left_semi"))
-    sizes = kept.groupBy("log_id").agg(F.sum("n_cases").alias("n_kept_cases"))
-    mined = alpha.discover_nets(examples).join(sizes, "log_id")
+    mined = mining.discover_mainstream(Dataset(spark, data_dir).archive(), percent=80)
     return mined.select("log_id", "n_kept_cases", *nets.net_lists())
 
 
 def variant_files_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """One net per variant file, mined from its lines without expanding them into cases."""
     files = read_variant_texts(spark, table_path(data_dir, "variant_files"))
-    variants = materialize(variant_files.parse_variants(files))
-    sizes = variants.groupBy("file_name").agg(F.sum("n_cases").alias("n_cases"))
-    mined = alpha.nets_from_steps(materialize(variant_files.variant_steps(variants)), ["file_name"])
-    return mined.join(sizes, "file_name").select("file_name", "n_cases", *nets.net_lists())
+    mined = mining.discover_from_variant_files(files)
+    return mined.select("file_name", "n_cases", *nets.net_lists())
 
 
 def user_journey_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

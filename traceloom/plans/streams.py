@@ -1,4 +1,7 @@
-"""Queries that drain a stored topic through a streaming job and return what it wrote."""
+"""Queries that drain a stored topic through a streaming job and return what it wrote.
+
+The files of a stored topic are in no particular order, so they are taken as one micro-batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -46,6 +46,14 @@ def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFrame:
+    """A many-to-many join within tiles of bounded size, spread over all cores.
+
+    Its result is far larger than its sides, so it is neither broadcast nor coalesced.
+    """
+    return spread(left, tile).join(spread(right, tile).hint("merge"), list(tile))
+
+
 def spread_small_scan(rows: DataFrame) -> DataFrame:
     """Like `spread`, but only for an input so small that its scan would not use all cores."""
     return spread(rows) if is_small(rows) else rows

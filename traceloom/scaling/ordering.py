@@ -12,6 +12,7 @@ interchangeable.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -180,10 +181,9 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     is_sliced: bool = False
-    is_derived: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Sample `rows` now and slice their hot groups.
 
         The rows are read more than once, so they should be a scan or a materialized table.
@@ -199,42 +199,42 @@ class OrderedGroups:
             cuts, _ = _choose_cuts(rows, keys, order, slice_rows)
         return cls(_assign_slices(rows, keys, order, cuts), keys, order, is_sliced=True)
 
-    def annotate(self, **measures: Measure) -> "OrderedGroups":
+    def annotate(self, **measures: Measure) -> Self:
         """Add one column per measure."""
         if self.is_sliced:
             rows = self._annotate_slices(measures)
         else:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             rows = self.rows.withColumns({name: m.local(window) for name, m in measures.items()})
-        return replace(self, rows=rows, is_derived=True)
+        return replace(self, rows=rows)
 
-    def subgroups(self, change: Callable[[DataFrame], DataFrame], keys: Sequence[str]):
+    def subgroups(self, change: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Self:
         """Filter, join or explode the rows and group them by `keys`, keeping the slices.
 
         `change` must keep all columns, and `keys` must include the keys that were first given.
         """
-        return replace(self, rows=change(self.rows), keys=keys, is_derived=True)
+        return replace(self, rows=change(self.rows), keys=keys)
 
     def result(self) -> DataFrame:
         """The rows, without the helper columns."""
         return self.rows.drop("_slice", "_is_hot", "_copy") if self.is_sliced else self.rows
 
     def _annotate_slices(self, measures: dict[str, Measure]) -> DataFrame:
-        rows = materialize(self.rows) if self.is_derived else self.rows
-        slice_keys = [*self.keys, "_slice"]
+        # With `_is_hot` among the window keys, a later pass can summarize the hot rows alone.
+        slice_keys = [*self.keys, "_is_hot", "_slice"]
         carried = {f"_carry_{name}": measure for name, measure in measures.items()}
         order = F.struct(*self.order)
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         carries = (
-            rows.where("_is_hot")
+            self.rows.where("_is_hot")
             .groupBy(*slice_keys)
             .agg(*(m.summary(order).alias(name) for name, m in carried.items()))
             .withColumns({name: m.carry(F.col(name), across) for name, m in carried.items()})
         )
         within = Window.partitionBy(*slice_keys).orderBy(*self.order)
         columns = {n: m.stitched(F.col(f"_carry_{n}"), within) for n, m in measures.items()}
-        joined = rows.join(materialize(carries), slice_keys, "left")
-        return joined.withColumns(columns).select(*rows.columns, *measures)
+        joined = self.rows.join(materialize(carries), slice_keys, "left")
+        return joined.withColumns(columns).select(*self.rows.columns, *measures)
 
 
 def annotate(

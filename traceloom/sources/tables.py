@@ -29,8 +29,7 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the batches written so far, ascending."""
-        names = Location(self.spark, self.path).children()
-        numbers = sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+        numbers = Location(self.spark, self.path).numbered_children("batch=")
         return [number for number in numbers if before is None or number < before]
 
     def last_batch(self, before: int | None = None) -> int | None:
@@ -69,9 +68,13 @@ class BatchTable:
         return batch
 
     def append_new(self, rows: DataFrame, ids: Sequence[str]) -> None:
-        """Append the rows whose `ids` are not in the table yet, so that loads may overlap."""
+        """Append the rows whose `ids` are not in the table yet, so that loads may overlap.
+
+        If the last id grows over time, as an offset does, the files of older loads are skipped.
+        """
         stored = self.read()
         if stored is not None:
+            stored = stored.where(F.col(ids[-1]) >= F.lit(rows.agg(F.min(ids[-1])).first()[0]))
             rows = rows.join(stored, list(ids), "left_anti").select(*rows.columns)
         self.append_if_any(rows)
 

@@ -14,6 +14,7 @@ from traceloom.jobs.screening import screen
 from traceloom.operators import windows
 from traceloom.operators.alpha import discover_nets, nets_from_steps
 from traceloom.operators.logs import EventLogs
+from traceloom.operators.nets import with_facts
 from traceloom.operators.records import ARRIVAL_ORDER, as_records, parse_events
 from traceloom.operators.traces import assemble_traces
 from traceloom.scaling.scratch import materialize
@@ -60,7 +61,7 @@ def daily_discovery_stream(
 
     def emit(events: DataFrame, logs: DataFrame, step: int) -> None:
         closed = mine_and_draw(EventLogs(events, keys, ARRIVAL_ORDER), drawing)
-        table.append(closed.join(logs, keys), step)
+        table.append(with_facts(closed, logs, keys), step)
         mined = table.read([step])
         last_of_day = mined.groupBy("day").agg(F.expr(f"max_by((pnml, {drawing}), last) AS net"))
 

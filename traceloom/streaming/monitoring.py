@@ -7,11 +7,10 @@ lags another. No record is lost in silence: one that comes later still fails the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceloom.functions.text import non_empty
-from traceloom.functions.times import DAY_MS, HOUR_MS
-from traceloom.functions.wire import CASE_KEYED, LOG_KEYED
+from traceloom.functions.times import DAY_MS, HOUR_MS, interval
+from traceloom.functions.wire import CASE_KEYED
 from traceloom.operators.records import ARRIVAL_ORDER, parse_events
-from traceloom.operators.windows import ADVANCE_MS, WINDOW_MS
+from traceloom.operators.windows import ADVANCE_MS, WINDOW_MS, count_entries
 from traceloom.sources.tables import KeyedTable
 from traceloom.streaming.runner import Pace, read_records, run_batches, session_settings
 
@@ -38,21 +37,8 @@ def hopping_counts_stream(
     Changed windows are upserted into the table `counts`, keyed by `msg_key` and `start_ms`. A
     window leaves the state `delay_ms` after its end.
     """
-    records = read_records(spark, source, pace).where(non_empty("msg_key"))
-    entries = records.withColumn("is_malformed", ~LOG_KEYED.is_well_formed())
-    window = F.window("arrival_ts", _interval(size_ms), _interval(advance_ms))
-    windows = (
-        entries.withWatermark("arrival_ts", _interval(delay_ms))
-        .groupBy("msg_key", window)
-        .agg(F.expr("count(*) AS n_entries"), F.expr("count_if(is_malformed) AS n_malformed"))
-        .selectExpr(
-            "msg_key",
-            "unix_millis(window.start) AS start_ms",
-            "unix_millis(window.end) AS end_ms",
-            "n_entries",
-            "n_malformed",
-        )
-    )
+    records = read_records(spark, source, pace).withWatermark("arrival_ts", interval(delay_ms))
+    windows = count_entries(records, size_ms, advance_ms)
     table = KeyedTable(spark, counts, ["msg_key", "start_ms"])
     with session_settings(spark, _NO_EMPTY_BATCHES):
         run_batches(windows, table.upsert, checkpoint, pace, mode="update")
@@ -77,8 +63,8 @@ def case_sessions_stream(
     # The aggregates are named as in the state store, so that both give the same columns.
     closed = (
         events.withColumn("arrival", F.timestamp_millis("arrival_ms"))
-        .withWatermark("arrival", _interval(delay_ms + 1))
-        .groupBy("case_id", F.session_window("arrival", _interval(gap_ms)))
+        .withWatermark("arrival", interval(delay_ms + 1))
+        .groupBy("case_id", F.session_window("arrival", interval(gap_ms)))
         .agg(F.count("*").alias("count"), F.min(event).alias("min"), F.max(event).alias("max"))
     )
     table = KeyedTable(spark, sessions, ["case_id", "start_ms"])
@@ -99,7 +85,3 @@ def _describe(sessions: DataFrame) -> DataFrame:
         "min.activity AS first_activity",
         "max.activity AS last_activity",
     )
-
-
-def _interval(ms: int) -> str:
-    return f"{ms} milliseconds"

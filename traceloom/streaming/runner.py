@@ -25,7 +25,8 @@ class Pace:
 
     By default it takes what the source holds and stops. With `idle_seconds` it keeps following the
     source until nothing has come for that long, which may be infinite. `batch_limit` is the most
-    files or offsets in one micro-batch.
+    files or offsets in one micro-batch. Within a batch, order is restored; from batch to batch,
+    jobs that follow traces count on the source to deliver records as they arrived.
     """
 
     idle_seconds: float | None = None
