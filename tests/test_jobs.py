@@ -105,7 +105,7 @@ def test_weekly_loads_resume_and_may_change_the_middle_of_a_trace(spark, tmp_pat
         source = write_rows(tmp_path / "in.parquet", rows[:n_rows], ARCHIVE_COLUMNS)
         return incremental.weekly_discovery(spark, source, **out)
 
-    assert run_interrupted(lambda: load(4), {4, 7}) == 2
+    assert run_interrupted(lambda: load(4), {4, 7, 9}) == 3
     assert rows_of(load(5), "week_start", "log_id", "places.name") == [
         ("1969-12-29", "log", ("([a],[c])",)),
         ("1969-12-29", "quiet", ()),

@@ -20,13 +20,15 @@ _STEP = ["log_id", "src", "dst"]
 class IncrementalMiner:
     """The events, step counts and current nets of an archive, kept in `folder`.
 
-    A load may add events anywhere in an old trace, which can also undo a step. So the steps of the
-    cases that it touches are counted without and with it, and the difference is added to the stored
-    counts. Only the logs that it touches are mined again, from those counts alone.
+    A load changes the step counts by a difference: the steps of the traces that it touches are
+    counted without it and with it. Where it only continues a case, the last event so far stands for
+    the old trace. Only a case that gets an event in its middle, which can undo a step, is read
+    again in full. The logs that the load touches are then mined from their counts alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._events = BatchTable(spark, f"{folder}/events")
+        self._cases = KeyedTable(spark, f"{folder}/cases", _TRACE)
         self._steps = KeyedTable(spark, f"{folder}/steps", _STEP)
         self.nets = KeyedTable(spark, f"{folder}/nets", ["log_id"])
 
@@ -35,6 +37,7 @@ class IncrementalMiner:
         load = self._events.last_batch()
         if load is not None and not self.nets.changes.has(load):
             with scratch_scope(self._events.spark):
+                self._update_cases(load)
                 self._steps.upsert(self._steps_after(load), load)
                 steps = self._steps.changes.read([load]).where("n_steps > 0")
                 self.nets.upsert(nets_from_steps(steps, ["log_id"]), load)
@@ -48,18 +51,40 @@ class IncrementalMiner:
         self._events.append(events.select(*_TRACE, "seq", "activity"), load)
         self.resume()
 
+    def _update_cases(self, load: int) -> None:
+        """Note each touched case's `last` event, and the one that was last `before` the load."""
+        cases = self._events.read([load]).groupBy(_TRACE)
+        cases = cases.agg(F.expr("min(seq) AS first_seq"), F.expr("max((seq, activity)) AS last"))
+        known = self._cases.read(before=load, matching=cases)
+        known = (cases.limit(0) if known is None else known).selectExpr(*_TRACE, "last AS before")
+        cases = cases.join(known, _TRACE, "left").selectExpr(
+            *_TRACE,
+            "before",
+            "greatest(last, before) AS last",
+            "first_seq < before.seq AS is_reordered",
+        )
+        self._cases.upsert(cases, load, any_reordered=F.max("is_reordered"))
+
+    def _continued_events(self, load: int) -> DataFrame:
+        """The earlier events on which the steps of a load depend."""
+        cases = self._cases.changes.read([load])
+        events = cases.where("NOT is_reordered").select(*_TRACE, "before.*")
+        if not self._cases.changes.note(load)["any_reordered"]:
+            return events
+        history = self._events.read(self._events.batches(before=load))
+        reordered = history.join(cases.where("is_reordered"), _TRACE, "left_semi")
+        return events.unionByName(materialize(reordered))
+
     def _steps_after(self, load: int) -> DataFrame:
         """The whole step table of each log in the load. Undone steps stay, with a count of 0."""
         new = self._events.read([load])
-        old = self._events.read(self._events.batches(before=load))
-        if old is None:
+        stored = self._steps.read(before=load, matching=new.select("log_id").distinct())
+        if stored is None:
             return step_table(EventLogs(new))
-        continued = old.join(new.select(_TRACE).distinct(), _TRACE, "left_semi")
-        continued = continued.withColumn("sign", F.explode(F.lit([-1, 1])))
+        continued = self._continued_events(load).withColumn("sign", F.explode(F.lit([-1, 1])))
         versions = continued.unionByName(new.withColumn("sign", F.lit(1)))
         changes = step_table(EventLogs(versions, ["log_id", "sign"]))
         changes = changes.selectExpr(*_STEP, "sign * n_steps AS n_steps", "sign * n_ends AS n_ends")
-        stored = self._steps.read(before=load, matching=new.select("log_id").distinct())
         merged = changes.unionByName(stored).groupBy(_STEP)
         return merged.agg(F.expr("sum(n_steps) AS n_steps"), F.expr("sum(n_ends) AS n_ends"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from traceloom.functions.times import DAY_MS, day_start_ms
 from traceloom.functions.wire import LOG_KEYED
 from traceloom.operators.relations import count_steps
-from traceloom.scaling.groups import explode_range, spread_small_scan
+from traceloom.scaling.groups import explode_range, spread, spread_small_scan
 from traceloom.scaling.ordering import Position, annotate, annotate_all
 from traceloom.scaling.scratch import materialize
 
@@ -58,7 +58,8 @@ def expand_variants(files: DataFrame, first_day: str) -> DataFrame:
     """
     days = annotate_all(files.select("file_name"), ["file_name"], file_no=Position())
     days = days.selectExpr("file_name", "file_no - 1 AS day_no")
-    cases = explode_range(parse_variants(files.join(days, "file_name")), "n_cases", "case_no")
+    variants = parse_variants(spread(files.join(days, "file_name")))
+    cases = explode_range(variants, "n_cases", "case_no")
     second = f"{_LAST_SECOND} * (index + 1L) div size(activities)"
     return cases.select("*", F.posexplode("activities").alias("index", "activity")).selectExpr(
         "concat(day_no, '_', file_name) AS log_id",

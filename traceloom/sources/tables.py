@@ -130,9 +130,9 @@ class KeyedTable:
         self._snapshots = BatchTable(spark, f"{path}/_snapshots")
         self._snapshot_every = snapshot_every
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def upsert(self, rows: DataFrame, batch: int, **measures: Column) -> None:
         """Make `rows`, one per key, the current ones. A batch applied twice changes nothing."""
-        self.changes.append(rows, batch)
+        self.changes.append(rows, batch, **measures)
         self._snapshot_if_due()
 
     def upsert_changed(self, rows: DataFrame) -> None:
