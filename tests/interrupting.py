@@ -13,14 +13,21 @@ class Interruption(Exception):
     pass
 
 
-def run_interrupted(job: Callable[[], object], failing_commits: Container[int]) -> int:
-    """Rerun `job` until it ends, while the given commits fail. Returns the number of failures."""
+def run_interrupted(
+    job: Callable[[], object], before: Container[int] = (), after: Container[int] = ()
+) -> int:
+    """Rerun `job` until it ends, and return the number of its failures.
+
+    Its attempts to commit a batch are numbered from 1; it fails just `before` or `after` some.
+    """
     commit, numbers = Location.rename, count(1)
 
     def unreliable(location: Location, path: str) -> None:
-        if next(numbers) in failing_commits:
+        number = next(numbers)
+        if number not in before:
+            commit(location, path)
+        if number in before or number in after:
             raise Interruption(path)
-        commit(location, path)
 
     with patch.object(Location, "rename", unreliable):
         for n_failures in count():

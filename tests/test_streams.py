@@ -66,33 +66,33 @@ def feed(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "job", "failing_commits", "delivery"),
+    ("name", "job", "before", "after", "delivery"),
     [
-        ("daily_discovery_stream", discovery.daily_discovery_stream, {9, 22}, [0, 1, 2]),
-        ("tumbling_discovery_stream", discovery.tumbling_discovery_stream, {5, 13}, [0, 1]),
-        ("hopping_discovery_stream", discovery.hopping_discovery_stream, {7}, [2, 0, 1]),
-        ("closed_daily_logs_stream", discovery.closed_daily_logs_stream, {4, 8}, [0, 1, 2]),
-        ("ingest_log_records", transport.ingest_log_records, {4}, [1, 0]),
-        ("drop_resends_stream", transport.drop_resends_stream, {4}, [0, 1, 2, 3, 4]),
-        ("latest_models_stream", transport.compact_stream, {2}, [2, 0, 1]),
-        ("save_image_files", transport.save_files_stream, {4}, [1, 2, 0]),
-        ("follows_counts_stream", follows.follows_counts_stream, {4}, [0, 1, 2]),
-        ("frequent_follows_stream", follows.frequent_follows_stream, {4}, [0, 1]),
-        ("deviation_alerts_stream", follows.deviation_alerts_stream, {4}, [0, 1]),
-        ("hopping_counts_stream", monitoring.hopping_counts_stream, {2}, [0, 1, 2]),
-        ("case_sessions_stream", monitoring.case_sessions_stream, {3, 6}, [0, 1, 2]),
+        ("daily_discovery_stream", discovery.daily_discovery_stream, {9}, {22}, [0, 1, 2]),
+        ("tumbling_discovery_stream", discovery.tumbling_discovery_stream, {13}, {4}, [0, 1]),
+        ("hopping_discovery_stream", discovery.hopping_discovery_stream, {7}, {9}, [2, 0, 1]),
+        ("closed_daily_logs_stream", discovery.closed_daily_logs_stream, {4}, {8}, [0, 1, 2]),
+        ("ingest_log_records", transport.ingest_log_records, {4}, {2}, [1, 0]),
+        ("drop_resends_stream", transport.drop_resends_stream, {4}, {7}, [0, 1, 2, 3, 4]),
+        ("latest_models_stream", transport.compact_stream, {2}, {3}, [2, 0, 1]),
+        ("save_image_files", transport.save_files_stream, {4}, {5}, [1, 2, 0]),
+        ("follows_counts_stream", follows.follows_counts_stream, {4}, {5}, [0, 1, 2]),
+        ("frequent_follows_stream", follows.frequent_follows_stream, {4}, {5}, [0, 1]),
+        ("deviation_alerts_stream", follows.deviation_alerts_stream, {4}, {2}, [0, 1]),
+        ("hopping_counts_stream", monitoring.hopping_counts_stream, {2}, {3}, [0, 1, 2]),
+        ("case_sessions_stream", monitoring.case_sessions_stream, {5}, {2}, [0, 1, 2]),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_batches_and_failures_change_nothing(
-    spark, tmp_path, monkeypatch, name, job, failing_commits, delivery
+    spark, tmp_path, monkeypatch, name, job, before, after, delivery
 ):
     outputs = {}
 
     def unreliable(*arguments, **out):
         outputs.update(out)
         attempt = partial(job, *arguments, pace=FILE_BY_FILE, **out)
-        assert run_interrupted(attempt, failing_commits) == len(failing_commits)
+        assert run_interrupted(attempt, before, after) == 2
 
     monkeypatch.setattr(f"{job.__module__}.{job.__name__}", unreliable)
     whole = write_odd_tables(tmp_path / "whole", seed=1)

@@ -2,14 +2,14 @@
 
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traceloom.functions.times import week_of
 from traceloom.operators.alpha import discover_nets, nets_from_steps
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import step_table
-from traceloom.scaling.scratch import scratch_scope
+from traceloom.scaling.scratch import materialize, scratch_scope
 from traceloom.sources.inputs import read_archive
 from traceloom.sources.tables import BatchTable, KeyedTable
 
@@ -39,8 +39,7 @@ class IncrementalMiner:
             with scratch_scope(self._events.spark):
                 self._update_cases(load)
                 self._steps.upsert(self._steps_after(load), load)
-                steps = self._steps.changes.read([load]).where("n_steps > 0")
-                self.nets.upsert(nets_from_steps(steps, ["log_id"]), load)
+                self.nets.upsert(self._nets_after(load), load)
         return load
 
     def apply(self, events: DataFrame, load: int) -> None:
@@ -88,6 +87,12 @@ class IncrementalMiner:
         merged = changes.unionByName(stored).groupBy(_STEP)
         return merged.agg(F.expr("sum(n_steps) AS n_steps"), F.expr("sum(n_ends) AS n_ends"))
 
+    def _nets_after(self, load: int) -> DataFrame:
+        # A continued case takes its end back on another row, so only an activity's total counts.
+        n_ends = F.sum("n_ends").over(Window.partitionBy("log_id", "dst"))
+        steps = self._steps.changes.read([load]).withColumn("n_ends", n_ends)
+        return nets_from_steps(steps.where("n_steps > 0"), ["log_id"])
+
 
 def weekly_discovery(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Load an archive week by week of arrival into `folder`, keeping a table of current nets.

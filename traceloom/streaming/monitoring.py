@@ -12,7 +12,7 @@ from traceloom.functions.wire import CASE_KEYED
 from traceloom.operators.records import ARRIVAL_ORDER, parse_events
 from traceloom.operators.windows import ADVANCE_MS, WINDOW_MS, count_entries
 from traceloom.sources.tables import KeyedTable
-from traceloom.streaming.runner import Pace, read_records, run_batches, session_settings
+from traceloom.streaming.runner import Pace, read_records, run_aggregation, session_settings
 
 # Sessions are merged within each task before the shuffle, so a hot case sends few rows.
 _MERGE_SESSIONS_EARLY = {
@@ -41,7 +41,7 @@ def hopping_counts_stream(
     windows = count_entries(records, size_ms, advance_ms)
     table = KeyedTable(spark, counts, ["msg_key", "start_ms"])
     with session_settings(spark, _NO_EMPTY_BATCHES):
-        run_batches(windows, table.upsert, checkpoint, pace, mode="update")
+        run_aggregation(windows, "update", table, checkpoint, pace)
 
 
 def case_sessions_stream(
@@ -69,7 +69,8 @@ def case_sessions_stream(
     )
     table = KeyedTable(spark, sessions, ["case_id", "start_ms"])
     with session_settings(spark, _MERGE_SESSIONS_EARLY):
-        run_batches(_describe(closed), lambda rows, n: table.upsert(rows, 2 * n), checkpoint, pace)
+        run_aggregation(_describe(closed), "append", table, checkpoint, pace, stride=2)
+    # Odd batch numbers are left for the sessions that are open when the input runs dry.
     last = table.changes.last_batch()
     if last is not None and last % 2 == 0:
         still_open = spark.read.format("statestore").load(f"{checkpoint}/query").select("value.*")

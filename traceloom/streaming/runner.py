@@ -2,14 +2,16 @@
 
 import math
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from traceloom.scaling.scratch import scratch_scope
+from traceloom.sources.tables import KeyedTable
 from traceloom.sources.topics import open_topic
 
 _POLL_SECONDS = 1
@@ -52,11 +54,7 @@ def run_writer(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
 
 
 def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    pace: Pace,
-    mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
 ) -> None:
     """Call `handle(rows, batch)` on each micro-batch, and clear its intermediate tables after."""
     spark = stream.sparkSession
@@ -65,7 +63,22 @@ def run_batches(
         with scratch_scope(spark):
             handle(rows, batch)
 
-    run_writer(stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope), checkpoint, pace)
+    run_writer(stream.writeStream.foreachBatch(handle_in_scope), checkpoint, pace)
+
+
+def run_aggregation(
+    stream: DataFrame, mode: str, table: KeyedTable, checkpoint: str, pace: Pace, stride: int = 1
+) -> None:
+    """Upsert what a stateful aggregation emits; micro-batch n becomes batch `stride` * n."""
+
+    def upsert(rows: DataFrame, batch: int) -> None:
+        if table.changes.has(stride * batch):
+            # Spark commits its state only if the batch is computed, also when it is a repeat.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(rows, stride * batch)
+
+    run_writer(stream.writeStream.outputMode(mode).foreachBatch(upsert), checkpoint, pace)
 
 
 @contextmanager
@@ -83,22 +96,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def _watch(query: StreamingQuery, idle_seconds: float) -> None:
     """Wait until the query ends or has been idle for long enough, and leave it stopped."""
-    seen, busy_at, has_ended = None, time.monotonic(), False
+    seen_batch, seen_rows = -1, 0
+    busy_at, has_ended = time.monotonic(), False
     try:
-        while not has_ended and time.monotonic() - busy_at <= idle_seconds:
+        while not has_ended:
             has_ended = query.awaitTermination(_POLL_SECONDS)
-            progress = query.lastProgress
-            if progress is None or query.status["isDataAvailable"]:
+            latest = query.lastProgress
+            is_new = latest and (latest.batchId, latest.numInputRows) != (seen_batch, seen_rows)
+            if is_new:
+                missed_some = latest.batchId > seen_batch + 1
+                _refuse_dropped_rows(query.recentProgress if missed_some else [latest])
+                seen_batch, seen_rows = latest.batchId, latest.numInputRows
+            if is_new or latest is None or query.status["isDataAvailable"]:
                 busy_at = time.monotonic()
-            if progress is not None and (progress.batchId, progress.numInputRows) != seen:
-                seen, busy_at = (progress.batchId, progress.numInputRows), time.monotonic()
-                _refuse_dropped_rows(query)
+            elif time.monotonic() - busy_at >= idle_seconds:
+                break
     finally:
         query.stop()
 
 
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
+def _refuse_dropped_rows(batches: Iterable[StreamingQueryProgress]) -> None:
+    for progress in batches:
         if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
             raise LateRecordsError(
                 f"batch {progress.batchId} held records behind the watermark, so its results are "

@@ -19,7 +19,7 @@ from traceloom.sources.files import MAX_NAME_LENGTH, FileFolder
 from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.sources.topics import open_topic
 from traceloom.streaming.buffers import EventBuffer
-from traceloom.streaming.runner import Pace, read_records, run_batches, run_writer
+from traceloom.streaming.runner import Pace, read_records, run_aggregation, run_batches, run_writer
 
 
 def relay_stream(
@@ -84,8 +84,7 @@ def compact_stream(
 ) -> None:
     """Keep the last record of each key of a topic in the table `latest`, keyed by `msg_key`."""
     newest = latest_per_key(read_records(spark, source, pace))
-    table = KeyedTable(spark, latest, ["msg_key"])
-    run_batches(newest, table.upsert, checkpoint, pace, mode="update")
+    run_aggregation(newest, "update", KeyedTable(spark, latest, ["msg_key"]), checkpoint, pace)
 
 
 def save_files_stream(
