@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import random_net
 from traceloom.operators import alignment, models, nets, replay, state_space
 from traceloom.operators.alpha import discover_nets
-from traceloom.scaling.limits import NET_MARKINGS, PIECE_EVENTS
+from traceloom.scaling.limits import ALIGNED_MARKINGS, PIECE_EVENTS
 
 ONE_STEP = {"a": (["Start"], ["End"])}
 
@@ -36,10 +36,11 @@ def test_invalid_models_are_told_apart(spark):
     assert dict(rows_of(invalid, "msg_value", "reason")) == reasons
 
 
-def test_encoding_namespace_graphics_and_repeated_arcs_make_no_difference(spark):
+@pytest.mark.parametrize("encoding", ["ISO-8859-1", "UTF-16", "Shift_JIS"])
+def test_encoding_namespace_graphics_and_repeated_arcs_make_no_difference(spark, encoding):
     extras = '\n <arc source="Start" target="t0"/> <graphics><position x="1"/></graphics>'
     document = pnml_of({" é & ": (["Start"], ["End"])}, extras).replace(">1<", ">1.5<")
-    document = '<?xml version="1.0" encoding="ISO-8859-1"?><pnml xmlns="urn:test">' + document[6:]
+    document = f'<?xml version="1.0" encoding="{encoding}"?><pnml xmlns="urn:test">' + document[6:]
     parsed = parse(spark, [document])
     assert rows_of(models.model_nodes(parsed), "name", "initial_tokens", "targets") == [
         (" é & ", 0, ("End",)),
@@ -94,7 +95,7 @@ class TestOnRandomNets:
     def test_alignment_in_pieces_and_by_joins(self, sample, set_limit):
         logs, published, traces, parsed = sample
         set_limit(PIECE_EVENTS, 2)
-        set_limit(NET_MARKINGS, 6)
+        set_limit(ALIGNED_MARKINGS, 6)
         expected = [
             (log, f"case-{n}", len(trace), by_definition.alignment_cost(parsed[log], trace))
             for log in traces

@@ -54,11 +54,12 @@ def test_on_empty_tables(spark, tmp_path, name):
         ("model_precision", SLICING),
         ("per_log_analysis", SLICING),
         ("footprint_matrix", {limits.TILE_MEMBERS: 2}),
+        ("eventually_follows", {limits.TILE_MEMBERS: 3}),
         ("similar_logs", {limits.TILE_MEMBERS: 2}),
         ("process_families", {limits.TILE_MEMBERS: 2}),
         ("workflow_net_check", {limits.GRAPH_EDGES: 6}),
         ("expected_remaining_steps", {limits.CHAIN_STATES: 6}),
-        ("net_soundness", {limits.NET_MARKINGS: 3}),
+        ("net_soundness", {limits.EXPLORED_MARKINGS: 3}),
     ],
     ids=lambda value: value if isinstance(value, str) else "lowered",
 )

@@ -33,6 +33,12 @@ def test_shortest_paths_equal_floyd_warshall(spark, set_limit, limit):
     assert rows_of(shortest_paths(graphs, ["g"])) == sorted((*key, n) for key, n in best.items())
 
 
+def test_the_origins_of_one_graph_are_shared_out(spark):
+    ring = spark.range(600).selectExpr("1 AS g", "string(id) src", "string((id + 1) % 600) dst")
+    paths = shortest_paths(ring, ["g"]).groupBy("distance").count()
+    assert rows_of(paths) == [(distance, 600) for distance in range(1, 601)]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(100, 164), 64)
     links = [*zip(chain, chain[1:]), *((50, n) for n in range(20)), (70, 71), (71, 70), (80, 80)]

@@ -7,9 +7,10 @@ many markings it is a shortest path in the product of trace and state space, bui
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from io import BytesIO
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ from traceloom.operators.state_space import (
 from traceloom.operators.traces import one_trace_per_variant, trace_summaries
 from traceloom.scaling.graphs import shortest_paths
 from traceloom.scaling.groups import expand_rows, look_up, spread
-from traceloom.scaling.limits import NET_MARKINGS, PIECE_EVENTS
+from traceloom.scaling.limits import ALIGNED_MARKINGS, PIECE_EVENTS
 from traceloom.scaling.ordering import GroupSum, Position
 from traceloom.scaling.scratch import materialize, materialize_measured
 
@@ -44,7 +45,7 @@ def alignment_costs(logs: EventLogs, models: DataFrame) -> DataFrame:
     markings = reachable_markings(models)
     nets = markings.groupBy("log_id").agg(
         F.expr(f"bool_or(marking = '{FINAL_MARKING}') AND NOT bool_or(overflows) AS can_align"),
-        F.expr(f"count(*) > {NET_MARKINGS.of(models)} AS is_large"),
+        F.expr(f"count(*) > {ALIGNED_MARKINGS.of(models)} AS is_large"),
     )
     nets, any_large = materialize_measured(nets.where("can_align"), F.max("is_large"))
 
@@ -125,15 +126,10 @@ def _align_bundle(moves: list[dict], pieces: list[dict]) -> Iterator[tuple]:
     """For each piece, the least cost from marking to marking; 0 is initial and 1 is final."""
     others = sorted({move["target"] for move in moves} - {INITIAL_MARKING, FINAL_MARKING})
     index = {name: i for i, name in enumerate([INITIAL_MARKING, FINAL_MARKING, *others])}
-    inserting = np.full((len(index), len(index)), np.inf)
     arcs = defaultdict(list)
     for move in moves:
-        arc = index[move["marking"]], index[move["target"]]
-        inserting[arc] = 1
-        arcs[move["activity"]].append(arc)
-    np.fill_diagonal(inserting, 0)
-    for via in range(len(index)):
-        np.minimum(inserting, inserting[:, via, None] + inserting[via], out=inserting)
+        arcs[move["activity"]].append((index[move["marking"]], index[move["target"]]))
+    inserting = _fewest_moves(len(index), chain(*arcs.values()))
 
     for piece in pieces:
         costs = inserting[:1] if piece["piece"] == 0 else inserting
@@ -143,6 +139,18 @@ def _align_bundle(moves: list[dict], pieces: list[dict]) -> Iterator[tuple]:
         yield _piece_result(piece["variant"], piece["piece"], piece["n_pieces"], costs)
 
 
+def _fewest_moves(n_markings: int, arcs: Iterable[tuple[int, int]]) -> np.ndarray:
+    """The distance from every marking to every other, found by lengthening paths at their front."""
+    src, dst = np.array(sorted(set(arcs))).T
+    sources, first_arcs = np.unique(src, return_index=True)
+    distances = np.where(np.eye(n_markings), 0, np.inf)
+    while True:
+        via_next = np.minimum.reduceat(distances[dst], first_arcs) + 1
+        if (via_next >= distances[sources]).all():
+            return distances
+        distances[sources] = np.minimum(distances[sources], via_next)
+
+
 def _multiply_pieces(variant: dict, piece: int, n_pieces: int, tables: list[bytes]) -> Iterator:
     def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return reduce(np.minimum, (left[:, via, None] + right[via] for via in range(len(right))))

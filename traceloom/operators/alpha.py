@@ -9,7 +9,6 @@ one unit. A log with many is split by the least input of the places to be found,
 units gets only the pairs around its own activities.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -136,33 +135,41 @@ def _search_unit(src: list[str], dst: list[str], is_own: list[bool]) -> Iterator
     vertex = {name: 2 * index for index, name in enumerate(names)}
     usable = (pair for pair in zip(src, dst, is_own) if pair[0] in vertex and pair[1] in vertex)
     follows = {(vertex[a], vertex[b]): own for a, b, own in usable}
-    all_inputs = (4 ** len(names) - 1) // 3
-    fits, seeds = defaultdict(int), []
-    for a in vertex.values():
-        fits[a], fits[a + 1] = all_inputs ^ (1 << a), (all_inputs ^ (1 << a)) << 1
+    all_inputs = sum(1 << v for v in vertex.values())
+    all_outputs = all_inputs << 1
+    fits = [(all_outputs if v % 2 else all_inputs) ^ (1 << v) for v in range(2 * len(names))]
+    seeds = []
     for (a, b), own in follows.items():
         for one, other in (a, b), (b, a), (a + 1, b + 1), (b + 1, a + 1):
             fits[one] &= ~(1 << other)
         if (b, a) not in follows:
-            fits[a] |= 2 << b
+            fits[a] |= 1 << (b + 1)
             fits[b + 1] |= 1 << a
-            seeds += [(a, b + 1)] * own
+            if own:
+                seeds.append((a, b + 1))
     for a, b in seeds:
-        lesser = all_inputs % (1 << a) | (all_inputs << 1) % (1 << b)
+        lesser = (all_inputs & ((1 << a) - 1)) | (all_outputs & ((1 << b) - 1))
         shared = fits[a] & fits[b]
         for clique in _maximal_cliques(fits, 1 << a | 1 << b, shared & ~lesser, shared & lesser):
             members = list(_bits(clique))
             yield tuple([names[v // 2] for v in members if v % 2 == side] for side in (0, 1))
 
 
-def _maximal_cliques(fits: dict[int, int], start: int, free: int, barred: int) -> Iterator[int]:
-    """The maximal cliques that extend `start` by `free` vertices (Bron-Kerbosch with a pivot)."""
+def _maximal_cliques(fits: list[int], start: int, free: int, barred: int) -> Iterator[int]:
+    """The maximal cliques that extend `start` by `free` vertices (Bron-Kerbosch with a pivot).
+
+    A clique that a `barred` vertex could extend is not maximal, or is found from another start.
+    """
     pending = [(start, free, barred)]
     while pending:
         clique, free, barred = pending.pop()
+        if any(fits[v] & free == free for v in _bits(barred)):
+            continue
+        # A vertex that fits all others is in every clique, so a wide choice takes a single pass.
+        for v in [v for v in _bits(free) if fits[v] & free == free ^ (1 << v)]:
+            clique, free, barred = clique | 1 << v, free & fits[v], barred & fits[v]
         if not free:
-            if not barred:
-                yield clique
+            yield clique
             continue
         pivot = max(_bits(free | barred), key=lambda v: (fits[v] & free).bit_count())
         for v in _bits(free & ~fits[pivot]):

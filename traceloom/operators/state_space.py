@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from traceloom.scaling.graphs import shortest_paths
 from traceloom.scaling.groups import expand_rows, look_up, spread, spread_small_scan
-from traceloom.scaling.limits import NET_MARKINGS
+from traceloom.scaling.limits import EXPLORED_MARKINGS
 from traceloom.scaling.scratch import materialize, materialize_measured
 
 INITIAL_MARKING = "1"
@@ -30,7 +30,7 @@ def reachable_markings(models: DataFrame) -> DataFrame:
     not explored to the end. One task explores the first markings of a net. If there are more, the
     frontier is dealt out to tasks, level by level.
     """
-    limit = NET_MARKINGS.of(models)
+    limit = EXPLORED_MARKINGS.of(models)
 
     def explore(nets: DataFrame, budget: int) -> DataFrame:
         helper = partial(_explore, budget=budget)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.scaling.groups import expand_rows, look_up, split_by_size, spread
-from traceloom.scaling.limits import GRAPH_EDGES
+from traceloom.scaling.limits import GRAPH_EDGES, TILE_MEMBERS
 from traceloom.scaling.scratch import materialize, materialize_measured
 
 
@@ -23,21 +23,34 @@ def shortest_paths(edges: DataFrame, keys: Sequence[str], origin: str | None = N
     weight = F.col("weight") if "weight" in edges.columns else F.lit(1)
     edges = materialize(edges.select(*keys, "src", "dst", weight.cast("long").alias("weight")))
     small, large = split_by_size(edges, keys, GRAPH_EDGES.of(edges))
-    edge_list = F.collect_list(F.struct("src", "dst", "weight")).alias("edges")
-    graphs = spread(small, keys).groupBy(*keys).agg(edge_list)
-    walk = partial(_walk_graph, origin=origin)
-    paths = expand_rows(graphs, keys, ["edges"], walk, "src string, dst string, distance long")
+    paths = _walk_in_tasks(small, keys, origin)
     if large is None:
         return paths
     return paths.unionByName(_relax_by_joins(materialize(large), keys, origin))
 
 
-def _walk_graph(edges: list[dict], origin: str | None) -> Iterator[tuple[str, str, int]]:
+def _walk_in_tasks(edges: DataFrame, keys: Sequence[str], origin: str | None) -> DataFrame:
+    """Walk small graphs. Where paths start at many nodes, these are shared out to several tasks."""
+    graphs = edges.groupBy(*keys).agg(F.expr("collect_list((src, dst, weight)) AS edges"))
+    n_origins = "size(array_distinct(edges.src))" if origin is None else "1"
+    n_shares = F.expr(f"ceil({n_origins} / {TILE_MEMBERS.of(edges)})")
+    shares = graphs.withColumn("n_shares", n_shares)
+    shares = shares.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+    return expand_rows(
+        spread(shares),
+        keys,
+        ["edges", "share", "n_shares"],
+        partial(_walk_graph, origin),
+        "src string, dst string, distance long",
+    )
+
+
+def _walk_graph(origin: str | None, edges: list[dict], share: int, n_shares: int) -> Iterator:
     """Dijkstra's algorithm on one small graph."""
     leaving = defaultdict(list)
     for edge in edges:
         leaving[edge["src"]].append((edge["weight"], edge["dst"]))
-    for start in list(leaving) if origin is None else [origin]:
+    for start in sorted(leaving)[share::n_shares] if origin is None else [origin]:
         queue, settled = sorted(leaving[start]), set()
         while queue:
             distance, node = heapq.heappop(queue)

@@ -29,11 +29,13 @@ SMALL_BYTES = Limit("spark.traceloom.smallBytes", 8 * 2**20)
 # Directly-follows pairs of one log that one task searches for places.
 SEARCH_PAIRS = Limit("spark.traceloom.searchPairs", 2_000)
 # Edges of one graph that one task walks for shortest paths.
-GRAPH_EDGES = Limit("spark.traceloom.graphEdges", 50_000)
+GRAPH_EDGES = Limit("spark.traceloom.graphEdges", 250_000)
 # Activities of one Markov chain that one task solves as a dense matrix.
 CHAIN_STATES = Limit("spark.traceloom.chainStates", 4_096)
-# Markings of one net that one task explores, or aligns traces against.
-NET_MARKINGS = Limit("spark.traceloom.netMarkings", 2_048)
+# Markings of one net that one task explores.
+EXPLORED_MARKINGS = Limit("spark.traceloom.exploredMarkings", 50_000)
+# Markings of one net against which one task aligns traces, with a table of their distances.
+ALIGNED_MARKINGS = Limit("spark.traceloom.alignedMarkings", 2_048)
 # Events of one trace that one task aligns in a piece.
 PIECE_EVENTS = Limit("spark.traceloom.pieceEvents", 10_000)
 # Members of one group that are joined with one another in a single tile.

@@ -10,7 +10,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from traceloom.filesystem import Location
@@ -159,13 +158,14 @@ class KafkaTopic(Topic):
         return self.to_messages(records).writeStream.format("kafka").options(**self.target_options)
 
     def to_records(self, messages: DataFrame) -> DataFrame:
-        """Rows of the Kafka connector as records."""
-        return messages.select(
-            F.col("offset").alias("msg_offset"),
-            F.col("partition").cast("long").alias("msg_partition"),
-            F.col("timestamp").alias("arrival_ts"),
-            F.col("key").cast("string").alias("msg_key"),
-            F.col("value").cast(self.value_type).alias("msg_value"),
+        """Rows of the Kafka connector as records. In text, invalid UTF-8 becomes U+FFFD."""
+        value = "make_valid_utf8(string(value))" if self.value_type == "string" else "value"
+        return messages.selectExpr(
+            "offset AS msg_offset",
+            "bigint(partition) AS msg_partition",
+            "timestamp AS arrival_ts",
+            "make_valid_utf8(string(key)) AS msg_key",
+            f"{value} AS msg_value",
         )
 
     @staticmethod
