@@ -96,6 +96,15 @@ def test_rows_that_a_format_cannot_carry_are_set_aside(spark, tmp_path, paths):
     assert set_aside == [(2, "log_keyed"), (3, "case_keyed"), (3, "log_keyed")]
 
 
+def test_values_with_a_bar_are_set_aside_instead_of_packed(spark, paths, write_feed):
+    out = paths("target", "quarantine")
+    source = write_feed([(0, "k", "a"), (0, "k", "b|c"), (1, "k", "d")])
+    publish.pack_entries(spark, source, size_ms=5, advance_ms=5, **out)
+    packed = open_topic(spark, out["target"]).read()
+    assert rows_of(packed, "msg_key", "msg_value") == [("k[0,5)", "a|d")]
+    assert rows_of(spark.read.parquet(out["quarantine"]), "msg_value") == [("b|c",)]
+
+
 def test_weekly_loads_resume_and_may_change_the_middle_of_a_trace(spark, tmp_path, paths):
     rows = [(1, "log", "c", "a", 0, 0), (3, "log", "c", "c", 0, 0), (4, "quiet", "c", "a", 0, 0)]
     rows += [(2, "log", "c", "b", 0, 7 * DAY_MS), (5, "new", "c", "a", 0, 8 * DAY_MS)]

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.building import ARCHIVE_COLUMNS, logs_of, write_rows
+from tests.building import ARCHIVE_COLUMNS, logs_of, numbered, record_columns, write_rows
 from tests.comparing import assert_same_rows, rows_of
 from traceloom.functions.times import DAY_MS
 from traceloom.jobs import learning
@@ -51,6 +51,15 @@ def test_a_saved_model_scores_new_cases_and_learns_nothing_from_the_test(spark,
     assert [guess for _, guess in rows_of(scored, "case_id", "predicted")] == [*"xycc"]
 
 
+def test_each_cluster_gets_a_net_of_its_own(spark, tmp_path):
+    cases = enumerate(["abc", "xy"] * 5)
+    messages = [(0, f"c{n}", f"0,{activity}") for n, trace in cases for activity in trace]
+    source = write_rows(tmp_path / "feed.parquet", numbered(messages), record_columns())
+    learning.cluster_and_mine(spark, source, str(tmp_path))
+    nets = spark.read.parquet(str(tmp_path / "nets"))
+    assert rows_of(nets, "transitions") == [(("a", "b", "c"),), (("x", "y"),)]
+
+
 def test_a_loop_that_is_rarely_left_is_solved_exactly(spark):
     steps = markov.expected_remaining_steps(logs_of(spark, {"log": ["ab" * 5_000 + "c"]}))
     assert_same_rows(steps.select("expected_steps").collect(), [(10_000,), (9_999,), (0,)])

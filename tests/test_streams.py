@@ -127,6 +127,15 @@ def test_a_later_log_of_a_day_replaces_its_files_and_pictures(spark, feed):
     assert [by_definition.read_png(picture).shape for picture in pictures] == [(800, 800)]
 
 
+def test_records_that_cannot_be_files_are_kept_with_a_reason(spark, feed):
+    feed.deliver((0, "", b"x"), (0, "k", None), (0, "é" * 42, b"x"), (0, "k", b""), binary=True)
+    out = feed.outputs("folder", "index", "quarantine")
+    transport.save_files_stream(spark, feed.path, **out)
+    assert os.listdir(out["folder"]) == ["k.png"]
+    reasons = rows_of(spark.read.parquet(out["quarantine"]), "reason")
+    assert reasons == [("file name too long",), ("no key",), ("no value",)]
+
+
 def test_a_future_date_closes_no_day_and_late_records_are_counted(spark, feed):
     feed.deliver((0, "c", "0,a"), (1, "wrong clock", f"{9_000 * DAY_MS},a"))
     feed.deliver((DAY_MS + HOUR_MS, "c", "0,b"), (DAY_MS + 2 * HOUR_MS, "c", "0,late"))

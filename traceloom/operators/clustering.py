@@ -5,34 +5,38 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traceloom.scaling.scratch import materialize, materialize_measured
+from traceloom.scaling.scratch import materialize
 
+_HASHED_FEATURES = 2**12
 
-def cluster_cases(
-    events: DataFrame, n_clusters: int = 8, n_features: int = 2**12, seed: int = 0
-) -> DataFrame:
+
+def cluster_cases(events: DataFrame, n_clusters: int = 8, seed: int = 0) -> DataFrame:
     """Per case: `n_activities`, `cluster_id`, and the `distance` to the mean of its cluster.
 
     A case is a 0/1 vector over activities. K-means runs on the distinct vectors, weighted by their
-    cases and hashed to `n_features`, which bounds the centres for any number of activities.
+    cases and hashed to a fixed length, which bounds the centres for any number of activities.
     Distances are then computed exactly, without hashing.
     """
     cases = events.groupBy("case_id").agg(F.expr("sort_array(collect_set(activity)) AS bag"))
     cases = materialize(cases.withColumn("bag_id", F.md5(F.to_json("bag"))))
     bags = cases.groupBy("bag_id", "bag").agg(F.count("*").alias("n_cases"))
-    bags, n_bags = materialize_measured(bags.sortWithinPartitions("bag_id"), F.count("*"))
-    if min(n_bags, n_clusters) < 2:
-        assigned = bags.withColumn("cluster_id", F.lit(0))
-    else:
-        hashing = HashingTF(numFeatures=n_features, binary=True, inputCol="bag")
-        vectors = hashing.setOutputCol("features").transform(bags)
-        kmeans = KMeans(k=n_clusters, weightCol="n_cases", predictionCol="cluster_id", seed=seed)
-        assigned = materialize(kmeans.fit(vectors).transform(vectors).drop("features"))
+    assigned = _assign_clusters(materialize(bags.sortWithinPartitions("bag_id")), n_clusters, seed)
     return cases.join(materialize(_distances(assigned)), "bag_id").selectExpr(
         "case_id", "bigint(size(bag)) AS n_activities", "cluster_id", "distance"
     )
 
 
+def _assign_clusters(bags: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    hashing = HashingTF(numFeatures=_HASHED_FEATURES, binary=True, inputCol="bag")
+    vectors = hashing.setOutputCol("features").transform(bags)
+    k = vectors.select("features").distinct().limit(n_clusters).count()
+    if k < 2:
+        return bags.withColumn("cluster_id", F.lit(0))
+    # K-means fails if its start finds fewer than k centres. Each step of the start adds some.
+    kmeans = KMeans(k=k, initSteps=k, weightCol="n_cases", predictionCol="cluster_id", seed=seed)
+    return materialize(kmeans.fit(vectors).transform(vectors).drop("features"))
+
+
 def _distances(bags: DataFrame) -> DataFrame:
     """For a 0/1 vector x and a mean m, |x - m|^2 is |m|^2 plus (1 - 2m) over the ones of x."""
     ones = bags.withColumn("activity", F.explode("bag")).drop("bag")

@@ -43,7 +43,9 @@ class EventLogs:
         """Read any table as logs by naming its columns.
 
         Rows without a log, a case or an activity are left out. Events keep their `attributes`.
+        Ties in `order` are broken by activity, so that no result depends on the order of rows.
         """
+        order = [*order, activity]
         ranks = [f"order_{index}" for index in range(len(order))]
         events = table.dropna(subset=[*log, case]).select(
             *log,

@@ -1,6 +1,6 @@
 """DuckDB SQL that the statements of the queries share: common table expressions and fragments."""
 
-# Times are rounded down to milliseconds, whereas `epoch_ms` would round to the nearest.
+# Times are rounded down to milliseconds, whereas `epoch_ms` would give the nearest.
 ARRIVAL_MS = "floor(epoch_us(arrival_ts) / 1000)::BIGINT"
 EVENT_MS = "floor(epoch_us(event_ts) / 1000)::BIGINT"
 

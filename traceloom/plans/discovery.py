@@ -128,7 +128,7 @@ def user_journey_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
         log=["user_group", "day"],
         case="user_id",
         activity="event_type",
-        order=["event_id", "ts", "event_type"],
+        order=["event_id", "ts"],
     )
     return alpha.discover_places(journeys)
 

@@ -30,7 +30,10 @@ def relay_stream(
     binary: bool = False,
     pace: Pace = Pace(),
 ) -> None:
-    """Copy the keys and values of one topic to another, unchanged."""
+    """Copy the keys and values of one topic to another, unchanged.
+
+    A Parquet target gets only these two columns, with no positions or arrival times.
+    """
     records = read_records(spark, source, pace, binary)
     run_writer(open_topic(spark, target, binary).stream_writer(records), checkpoint, pace)
 
