@@ -53,6 +53,27 @@ def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(is_first))
 
 
+def sorted_distinct(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each sequence and their number. Sorts `values` in place."""
+    for sequence in np.split(values, np.cumsum(lengths)):
+        sequence.sort()
+    owners = owners_of(lengths)
+    distinct, _ = runs_of(values, owners)
+    return values[distinct], np.bincount(owners[distinct], minlength=len(lengths))
+
+
+def find_hashes(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the `hashes` that are in the sorted array `known`, and where they are."""
+    # A table of low bits rules most of them out, far more cheaply than a binary search.
+    mask = 2 ** (len(known).bit_length() + 4) - 1
+    is_used = np.zeros(mask + 1, bool)
+    is_used[known.view(np.int64) & mask] = True
+    positions = np.flatnonzero(is_used.take(hashes.view(np.int64) & mask))
+    places = np.minimum(np.searchsorted(known, hashes[positions]), len(known) - 1)
+    is_found = known[places] == hashes[positions]
+    return positions[is_found], places[is_found]
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow list array."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
