@@ -3,7 +3,8 @@
 Unlabelled examples are a mixture in which the share `prior` is positive. The loss of calling the
 true negatives negative is therefore that of the unlabelled examples less `prior` times that of the
 positives. A flexible model can drive this estimate below zero, which is pure overfitting, so it is
-held at zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
+then pushed back (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator",
+2017). This is done on each side of the decision boundary, so that one cannot mask the other.
 """
 
 from dataclasses import dataclass
@@ -34,25 +35,28 @@ def fit_logistic(
     is_positive: np.ndarray,
     is_unlabelled: np.ndarray,
     prior: float,
+    expected: np.ndarray,
     penalty: float = 0.02,
     n_steps: int = 400,
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and the bias of a logistic model. A row may be in both samples.
 
-    `penalty` is the precision of a normal prior on the weights.
+    The loss is the squared error of the probability. Unlike the logistic loss it is bounded, so a
+    slightly wrong prior does little harm. The `penalty` draws the weights towards a learned multiple
+    of `expected`, which lets rare features borrow strength from the others.
     """
-    positive_share = prior * is_positive / max(is_positive.sum(), 1)
-    negative_share = is_unlabelled / max(is_unlabelled.sum(), 1) - positive_share
-    weights, bias = np.zeros(features.shape[1]), np.array([np.log(prior / (1 - prior))])
-    optimizer, by_feature = Adam([weights, bias], rate=0.1), features.transposed()
+    positive_share = prior * is_positive / is_positive.sum()
+    negative_share = is_unlabelled / is_unlabelled.sum() - positive_share
+    multiple, offsets = np.zeros(1), np.zeros(features.shape[1])
+    bias = np.array([np.log(prior / (1 - prior))])
+    optimizer, by_feature = Adam([multiple, offsets, bias], rate=0.1), features.transposed()
     for _ in range(n_steps):
-        logits = features.times(weights) + bias
-        scores = sigmoid(logits)
-        if negative_share @ np.logaddexp(0, logits) >= 0:
-            slopes = positive_share * (scores - 1) + negative_share * scores
-        else:
-            slopes = -negative_share * scores
-        decay = penalty / features.shape[0] * weights
-        optimizer.step([by_feature.times(slopes) + decay, slopes.sum(keepdims=True)])
-        np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+        scores = sigmoid(features.times(multiple * expected + offsets) + bias)
+        sides = (scores >= 0.5).astype(int)
+        is_overfitted = np.bincount(sides, negative_share * scores**2)[sides] < 0
+        descent = positive_share * (scores - 1) + negative_share * scores
+        slopes = np.where(is_overfitted, -negative_share * scores, descent) * scores * (1 - scores)
+        by_weight, decay = by_feature.times(slopes), penalty / len(scores) * offsets
+        optimizer.step([by_weight @ expected, by_weight + decay, slopes.sum()])
+        np.maximum(offsets, -multiple * expected, out=offsets)
+    return multiple * expected + offsets, float(bias[0])

@@ -29,7 +29,7 @@ _STEM_BYTES = (5, 7, None)
 # A term has its full weight where it occurs at least once in this many words.
 _SATURATING_WORDS = 100
 # A term is used if, by this many standard errors, it closes this share of the gap from prior to 1.
-_STANDARD_ERRORS = 3
+_STANDARD_ERRORS = 2.5
 _MIN_LIFT = 0.2
 
 
@@ -81,8 +81,8 @@ def train_toxicity(
     )
     if not all(sizes):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.log(prior / (1 - prior)))
-    terms = _telling_terms(sample, prior, prior * sizes[1] / sizes[0], max_terms)
-    return ToxicityModel(terms, *fit_logistic(*_training_rows(sample, terms), prior))
+    terms, shares = _telling_terms(sample, prior, prior * sizes[1] / sizes[0], max_terms)
+    return ToxicityModel(terms, *fit_logistic(*_training_rows(sample, terms), prior, shares**2))
 
 
 def score_toxicity(
@@ -120,8 +120,10 @@ def _features(texts: pa.Array, known_terms: np.ndarray) -> SparseRows:
     return SparseRows(rows, columns, values, (len(texts), len(known_terms)))
 
 
-def _telling_terms(sample: DataFrame, prior: float, scale: float, max_terms: int) -> np.ndarray:
-    """The terms whose documents are clearly more often toxic than others.
+def _telling_terms(
+    sample: DataFrame, prior: float, scale: float, max_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms whose documents are clearly more often toxic than others, and how often.
 
     A confirmed document stands for `scale` toxic ones in the unlabelled sample. That gives the toxic
     share of a term's documents, which is judged by the lower end of its Wilson interval.
@@ -137,8 +139,10 @@ def _telling_terms(sample: DataFrame, prior: float, scale: float, max_terms: int
     share, slack = n_toxic / n_all, _STANDARD_ERRORS**2 * max(scale, 1) / n_all
     lowest = (share + slack / 2 - F.sqrt(slack * share * (1 - share) + slack**2 / 4)) / (1 + slack)
     telling = counts.dropna().where(lowest > prior + _MIN_LIFT * (1 - prior))
-    chosen = telling.orderBy(lowest.desc(), "term").limit(max_terms).toArrow()
-    return np.sort(chosen["term"].to_numpy().view(np.uint64))
+    ranked = telling.select("term", lowest.alias("share")).orderBy(F.desc("share"), "term")
+    terms, shares = (column.to_numpy() for column in ranked.limit(max_terms).toArrow().columns)
+    order = np.argsort(terms.view(np.uint64))
+    return terms.view(np.uint64)[order], shares[order]
 
 
 def _training_rows(
