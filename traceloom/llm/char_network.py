@@ -67,7 +67,7 @@ class CharNetwork:
         examples: Sequence[Sequence[str]],
         labels: np.ndarray,
         rng: np.random.Generator,
-        n_steps: int = 800,
+        n_steps: int = 1_600,
         batch_size: int = 32,
     ) -> "CharNetwork":
         """Minimize the logistic loss on random batches."""

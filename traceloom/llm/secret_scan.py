@@ -24,6 +24,8 @@ from traceloom.llm.descent import sigmoid
 from traceloom.llm.ragged import starts_of
 
 CONTEXT_CHARS = 32
+# The characters just before a candidate usually name it, so they are pooled on their own.
+_NAME_CHARS = 12
 LEARNED = "learned"
 
 _SECRETS = "secrets array<struct<kind: string, start: long, end: long, probability: double>>"
@@ -96,7 +98,8 @@ class SecretModel:
 
     def probabilities(self, examples: Sequence[tuple[str, str, str]]) -> np.ndarray:
         """For each text before, candidate and text after: the chance that it is a secret."""
-        return sigmoid(self.slope * self.network.logits(examples).astype(float) + self.offset)
+        logits = self.network.logits([_segments(*example) for example in examples])
+        return sigmoid(self.slope * logits.astype(float) + self.offset)
 
 
 def train_secret_model(
@@ -126,8 +129,8 @@ def train_secret_model(
         raise ValueError("at least four true and four false findings are needed")
     is_held_out = np.where(labels, np.cumsum(labels), np.cumsum(~labels)) % 4 == 0
 
-    def examples(chosen: np.ndarray) -> list[tuple[str, str, str]]:
-        return [rows[index][:3] for index in np.flatnonzero(chosen)]
+    def examples(chosen: np.ndarray) -> list[tuple[str, ...]]:
+        return [_segments(*rows[index][:3]) for index in np.flatnonzero(chosen)]
 
     rng = np.random.default_rng(seed)
     network = CharNetwork.fit(examples(~is_held_out), labels[~is_held_out], rng)
@@ -148,6 +151,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text") ->
     return docs.withColumns(text_columns(text_col, lambda texts: [_scan(texts, model)], _SECRETS))
 
 
+def _segments(before: str, candidate: str, after: str) -> tuple[str, ...]:
+    return before[:-_NAME_CHARS], before[-_NAME_CHARS:], candidate, after
+
+
 class _Candidate(NamedTuple):
     row: int
     kind: str
