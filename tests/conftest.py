@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.feeds import Feed
 from tests.odd_tables import write_odd_tables
 from traceloom.session import build_session
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -41,6 +44,11 @@ def odd_folder(tmp_path_factory) -> Path:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def feed(tmp_path) -> Feed:
+    return Feed(tmp_path)
+
+
 @pytest.fixture
 def set_limit(spark):
     """Lower a per-task limit for one test, so that small inputs take the plan for large ones."""

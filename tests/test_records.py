@@ -8,7 +8,7 @@ from tests.comparing import rows_of
 from traceloom.functions.wire import CASE_KEYED, LOG_KEYED
 from traceloom.operators import records, windows
 from traceloom.sources.inputs import read_archive
-from traceloom.sources.topics import open_topic
+from traceloom.sources.topics import KAFKA_SETTINGS, KafkaTopic, open_topic
 
 
 def case_events(spark, arrivals_and_times):
@@ -102,3 +102,26 @@ def test_kafka_rows_map_to_records_and_back(spark):
     assert topic.to_messages(feed).first().asDict() == {"key": "é", "value": "5,a"}
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         open_topic(spark, "kafka://one.invalid:9092")
+
+
+def test_kafka_clients_take_options_from_the_address_and_the_session(spark):
+    # The broker and the client's names are made up.
+    spark.conf.set(f"{KAFKA_SETTINGS}security.protocol", "SSL")
+    try:
+        options = "kafka.client.id=miner%201&kafka.group.id=nets&startingOffsets=latest"
+        topic = open_topic(spark, f"kafka://one.invalid:9092/feed?{options}")
+    finally:
+        spark.conf.unset(f"{KAFKA_SETTINGS}security.protocol")
+    client = {"kafka.client.id": "miner 1", "kafka.security.protocol": "SSL"}
+    consumer = {"kafka.group.id": "nets", "startingOffsets": "latest", "subscribe": "feed"}
+    assert topic.source_options.items() >= (client | consumer).items()
+    assert topic.target_options.items() >= client.items()
+
+
+def test_a_record_that_is_sent_again_has_the_same_id(spark):
+    nets = spark.range(2).selectExpr("'k' AS msg_key", "'same net' AS msg_value", "id AS start_ms")
+    first, again, later = (
+        {row.headers[0].value for row in KafkaTopic.to_identified_messages(*sent).collect()}
+        for sent in ((nets, batch, ["start_ms"]) for batch in (4, 4, 5))
+    )
+    assert first == again and len(first | later) == 4

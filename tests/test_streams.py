@@ -1,130 +1,181 @@
-"""Streams give the same results for any batch boundaries, and across failures and restarts."""
+"""When streaming jobs publish, what they leave in their outputs, and what a batch costs them."""
 
 import os
 import threading
-from functools import partial
-from pathlib import Path
+import time
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import by_definition
-from tests.building import numbered, record_columns, write_rows
 from tests.comparing import rows_of
-from tests.expectations import verify
-from tests.interrupting import run_interrupted
-from tests.odd_tables import write_odd_tables
+from tests.feeds import FILE_BY_FILE, Feed
+from tests.measuring import RowsRead
 from traceloom.functions.times import DAY_MS, HOUR_MS
+from traceloom.operators.per_log import LogAnalysis
+from traceloom.operators.records import RECORD_ID
+from traceloom.operators.windows import RUN_KEYS
 from traceloom.sources.tables import BatchTable, KeyedTable
-from traceloom.sources.topics import open_topic
 from traceloom.streaming import discovery, follows, monitoring, transport
-from traceloom.streaming.runner import LateRecordsError, Pace
+from traceloom.streaming.progress import END_OF_INPUT, run_steps
+from traceloom.streaming.runner import Pace
 
-FILE_BY_FILE = Pace(batch_limit=1)
+DAILY_OUTPUTS = "model_target", "image_target", "folder", "nets", "quarantine"
 
 
-def in_parts(source: Path, target: Path, delivery: list[int]) -> Path:
-    """Copy a data folder, cutting each topic by arrival into files that land in the given order."""
-    for path in source.iterdir():
-        table = pq.read_table(path)
-        (target / path.name).mkdir(parents=True)
-        if not path.stem.endswith("_records"):
-            pq.write_table(table, target / path.name / "all.parquet")
-            continue
-        ms = table["arrival_ts"].cast("int64").to_numpy() // 1000
-        order = [(name, "ascending") for name in ("ms", "msg_partition", "msg_offset")]
-        table = table.append_column("ms", [ms]).sort_by(order).drop_columns("ms")
-        size = len(table) // len(delivery) + 1
-        for turn, part in enumerate(delivery):
-            file = target / path.name / f"{part}.parquet"
-            pq.write_table(table.slice(part * size, size), file)
-            os.utime(file, (turn + 1, turn + 1))
-    return target
-
-
-class Feed:
-    """A topic folder to which a test delivers one file of records at a time."""
-
-    def __init__(self, folder: Path):
-        self.folder, self.path, self._n_records = folder, str(folder / "feed"), 0
-
-    def deliver(self, *messages, binary: bool = False) -> None:
-        rows = numbered(messages, self._n_records)
-        self._n_records += len(rows)
-        draft = write_rows(self.folder / "feed/_draft", rows, record_columns(binary))
-        os.utime(draft, (self._n_records, self._n_records))
-        os.rename(draft, f"{self.path}/{self._n_records}.parquet")
-
-    def outputs(self, *names: str) -> dict[str, str]:
-        return {name: str(self.folder / name) for name in [*names, "checkpoint"]}
-
-
-@pytest.fixture
-def feed(tmp_path):
-    return Feed(tmp_path)
-
-
-@pytest.mark.parametrize(
-    ("name", "job", "before", "after", "delivery"),
-    [
-        ("daily_discovery_stream", discovery.daily_discovery_stream, {9}, {22}, [0, 1, 2]),
-        ("tumbling_discovery_stream", discovery.tumbling_discovery_stream, {13}, {4}, [0, 1]),
-        ("hopping_discovery_stream", discovery.hopping_discovery_stream, {7}, {9}, [2, 0, 1]),
-        ("closed_daily_logs_stream", discovery.closed_daily_logs_stream, {4}, {8}, [0, 1, 2]),
-        ("ingest_log_records", transport.ingest_log_records, {4}, {2}, [1, 0]),
-        ("drop_resends_stream", transport.drop_resends_stream, {4}, {7}, [0, 1, 2, 3, 4]),
-        ("latest_models_stream", transport.compact_stream, {2}, {3}, [2, 0, 1]),
-        ("save_image_files", transport.save_files_stream, {4}, {5}, [1, 2, 0]),
-        ("follows_counts_stream", follows.follows_counts_stream, {4}, {5}, [0, 1, 2]),
-        ("frequent_follows_stream", follows.frequent_follows_stream, {4}, {5}, [0, 1]),
-        ("deviation_alerts_stream", follows.deviation_alerts_stream, {4}, {2}, [0, 1]),
-        ("hopping_counts_stream", monitoring.hopping_counts_stream, {2}, {3}, [0, 1, 2]),
-        ("case_sessions_stream", monitoring.case_sessions_stream, {5}, {2}, [0, 1, 2]),
-    ],
-    ids=lambda value: value if isinstance(value, str) else "",
-)
-def test_batches_and_failures_change_nothing(
-    spark, tmp_path, monkeypatch, name, job, before, after, delivery
-):
-    outputs = {}
-
-    def unreliable(*arguments, **out):
-        outputs.update(out)
-        attempt = partial(job, *arguments, pace=FILE_BY_FILE, **out)
-        assert run_interrupted(attempt, before, after) == 2
-
-    monkeypatch.setattr(f"{job.__module__}.{job.__name__}", unreliable)
-    whole = write_odd_tables(tmp_path / "whole", seed=1)
-    verify(spark, name, in_parts(whole, tmp_path / "cut", delivery))
-    for topic in outputs.keys() & {"target", "model_target", "image_target"}:
-        n_nets = BatchTable(spark, outputs["nets"]).read().count()
-        assert open_topic(spark, outputs[topic]).read().count() == n_nets
+def test_a_horizon_waits_for_backlogs_also_of_partitions_not_yet_seen(spark, feed):
+    feed.deliver((10, "k", "v"), (500, "k", "v", 1))
+    feed.deliver((20, "k", "v"))
+    feed.deliver((5, "k", "v", 2))
+    seen, checkpoint = [], feed.outputs()["checkpoint"]
+    run_steps(spark, feed.path, lambda step: seen.append(step.horizons), checkpoint, FILE_BY_FILE)
+    done = END_OF_INPUT
+    assert seen == [{0: 10, 1: done, 2: 5}, {0: done, 1: done, 2: 5}, {0: done, 1: done, 2: done}]
 
 
 def test_a_window_is_published_when_the_feed_has_passed_it(spark, feed):
     feed.deliver((1_000, "k", "c,0,a"))
     feed.deliver((9_999, "k", "c,0,b"), (12_000, "k", "c,0,c"))
+    feed.deliver((13_000, "k", "c,0,d"))
     out = feed.outputs("target", "nets", "quarantine")
     for _ in range(2):
         discovery.tumbling_discovery_stream(spark, feed.path, pace=FILE_BY_FILE, **out)
     published = spark.read.parquet(out["target"])
-    assert rows_of(published, "batch", "msg_key", "start_ms") == [(2, "k", 0), (3, "k", 10_000)]
-
-
-def test_a_later_log_of_a_day_replaces_its_files_and_pictures(spark, feed):
-    out = feed.outputs("model_target", "image_target", "folder", "nets", "quarantine")
-    for messages in [(0, "c", "0,a")], [(1, "c", "0,b"), (60_000, "c", "0,c")]:
+    assert rows_of(published, "batch", "msg_key", "start_ms") == [(1, "k", 0), (2, "k", 10_000)]
+
+
+def test_a_log_split_over_two_partitions_gives_its_net_once_and_is_analysed_whole(spark, feed):
+    traces = "abef abecdbf abcedbf abcdebf aebcdbf".split()
+    entries = [f"{case},0,{activity}" for case, trace in enumerate(traces) for activity in trace]
+    for partition in 0, 1:
+        messages = [(ms, "k", entry, partition) for ms, entry in enumerate(entries)]
+        feed.deliver(*messages[partition::2])
+    spell = LogAnalysis(
+        "text string",
+        lambda log: {"text": ["".join(name for part in log for name in part["activity"].tolist())]},
+    )
+    out = feed.outputs("target", "nets", "quarantine", "findings")
+    discovery.tumbling_discovery_stream(
+        spark, feed.path, pace=FILE_BY_FILE, classifier=F.upper, analysis=spell, **out
+    )
+    places = "([A, D],[B])", "([A],[E])", "([B],[C, F])", "([C],[D])", "([E],[F])"
+    assert rows_of(spark.read.parquet(out["nets"]), "places.name") == [(places,)]
+    assert rows_of(spark.read.parquet(out["findings"]), "text") == [("".join(traces).upper(),)]
+
+
+def test_a_log_is_published_after_a_silence_while_the_job_runs_on(spark, feed):
+    feed.deliver((0, "c", "0,a"), (1, "c", "0,b"))
+    out, seen_running = feed.outputs(*DAILY_OUTPUTS), []
+
+    def stop_once_published():
+        deadline = time.monotonic() + 120
+        while not (feed.folder / "folder/1970-01-01.pnml").exists() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            seen_running.append(time.monotonic() < deadline)
+            query.stop()
+
+    threading.Thread(target=stop_once_published, daemon=True).start()
+    endless = Pace(idle_seconds=float("inf"))
+    discovery.daily_discovery_stream(spark, feed.path, idle_gap_ms=4_000, pace=endless, **out)
+    assert seen_running == [True]
+    assert rows_of(spark.read.parquet(out["nets"]), "batch", "places.name") == [(1, ("([a],[b])",))]
+
+
+def test_a_later_run_completes_a_log_and_a_later_log_replaces_the_files(spark, feed):
+    out = feed.outputs(*DAILY_OUTPUTS)
+    runs = [(0, "c", "0,a")], [(1, "c", "0,b"), (60_000, "c", "0,c")], [(9, "c", "0,x", 1)]
+    for messages in runs:
         feed.deliver(*messages)
         discovery.daily_discovery_stream(spark, feed.path, drawing="png", **out)
-    assert rows_of(spark.read.parquet(out["nets"]), "first_offset") == [(0,), (1,), (2,)]
+    nets = KeyedTable(spark, out["nets"], RUN_KEYS).read()
+    assert rows_of(nets, "transitions") == [(("a", "b"),), (("c",),), (("x",),)]
     saved = by_definition.read_pnml((feed.folder / "folder/1970-01-01.pnml").read_text())
     assert list(saved.transitions.values()) == ["c"]
 
     copies = Feed(feed.folder / "copies").outputs("folder", "index", "quarantine")
     transport.save_files_stream(spark, out["image_target"], **copies)
-    pictures = {path.read_bytes() for path in feed.folder.rglob("1970-01-01.png")}
-    assert [by_definition.read_png(picture).shape for picture in pictures] == [(800, 800)]
+    pictures = [path.read_bytes() for path in feed.folder.rglob("1970-01-01.png")]
+    assert [by_definition.read_png(picture).shape for picture in pictures] == [(800, 800)] * 2
+
+
+@pytest.mark.parametrize(
+    ("job", "outputs", "keys", "runs", "expected"),
+    [
+        (
+            discovery.closed_daily_logs_stream,
+            ["traces", "late"],
+            ["day", "case_id"],
+            [[(1, "c", "0,a"), (1, "d", "0,z")], [(2, "c", "0,b")]],
+            [("1970-01-01", "c", 2, ("a", "b")), ("1970-01-01", "d", 1, ("z",))],
+        ),
+        (
+            follows.follows_counts_stream,
+            ["counts"],
+            follows.PAIR_KEYS,
+            [[(1, "k", "c,0,a"), (3, "k", "c,0,c")], [(2, "k", "c,0,b", 1)]],
+            [("k", "a", "b", 1, 2, 2), ("k", "b", "c", 1, 3, 3)],
+        ),
+        (
+            transport.drop_resends_stream,
+            ["events"],
+            RECORD_ID,
+            [[(2, "k", "c,0,a")], [(1, "k", "c,0,a", 1)]],
+            [(1, 1, 1, "k", "c", 0, "a")],
+        ),
+        (
+            monitoring.case_sessions_stream,
+            ["sessions"],
+            monitoring.SESSION_KEYS,
+            [
+                [(0, "c", "0,a"), (2 * DAY_MS, "c", "0,c"), (3 * DAY_MS, "c", "0,d")],
+                [(DAY_MS, "c", "0,b")],
+            ],
+            [("c", 0, 3 * DAY_MS, 4, "a", "d")],
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_record_that_comes_after_the_end_of_the_input_replaces_whole_rows(
+    spark, feed, job, outputs, keys, runs, expected
+):
+    out = feed.outputs(*outputs)
+    for messages in runs:
+        feed.deliver(*messages)
+        job(spark, feed.path, **out)
+    current = KeyedTable(spark, out[outputs[0]], keys).read()
+    assert rows_of(current.drop("first", "last")) == expected
+
+
+def test_a_record_that_is_two_days_late_is_counted_also_after_a_restart(spark, feed):
+    out = feed.outputs("counts")
+    for arrivals in [0, 2 * DAY_MS, 3 * DAY_MS, 1], [2]:
+        for arrival in arrivals:
+            feed.deliver((arrival, "k", "c,0,a"))
+        monitoring.hopping_counts_stream(spark, feed.path, pace=FILE_BY_FILE, **out)
+    counts = KeyedTable(spark, out["counts"], ["msg_key", "start_ms"]).read()
+    assert rows_of(counts.where("start_ms = 0"), "n_entries") == [(3,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "outputs"),
+    [
+        (discovery.hopping_discovery_stream, ["target", "nets", "quarantine"]),
+        (transport.drop_resends_stream, ["events"]),
+        (follows.frequent_follows_stream, ["counters"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_reads_no_more_as_history_grows(spark, feed, job, outputs):
+    out, rows_read = feed.outputs(*outputs), []
+    for day in range(6):
+        messages = [(day * DAY_MS + n, "k", f"{day}-{n % 100},{n},a") for n in range(300)]
+        feed.deliver(*messages, *[(0, "old", "5-0,0,a")] * (day == 5))
+        with RowsRead(spark) as counter:
+            job(spark, feed.path, **out)
+        rows_read.append(counter.total)
+    assert rows_read[4] == rows_read[2] and rows_read[5] < rows_read[2] + 300
 
 
 def test_records_that_cannot_be_files_are_kept_with_a_reason(spark, feed):
@@ -164,23 +215,6 @@ def test_a_relay_follows_its_source_until_idle_and_resumes(spark, feed):
     assert rows_of(spark.read.parquet(out["target"])) == [(None, "1"), (None, "1"), ("", None)]
 
 
-def test_a_session_that_a_later_run_extends_replaces_its_row(spark, feed):
-    out = feed.outputs("sessions")
-    for message in (0, "c", "0,a"), (DAY_MS, "c", "0,b"):
-        feed.deliver(message)
-        monitoring.case_sessions_stream(spark, feed.path, **out)
-    sessions = KeyedTable(spark, out["sessions"], ["case_id", "start_ms"]).read()
-    assert rows_of(sessions) == [("c", 0, DAY_MS, 2, "a", "b")]
-
-
-def test_a_record_behind_the_watermark_fails_the_job(spark, feed):
-    for arrival in DAY_MS, 2 * DAY_MS, 60_000:
-        feed.deliver((arrival, "k", "c,0,a"))
-    out = feed.outputs("counts")
-    with pytest.raises(LateRecordsError):
-        monitoring.hopping_counts_stream(spark, feed.path, pace=FILE_BY_FILE, **out)
-
-
 def test_a_strict_stream_fails_on_a_malformed_record(spark, feed):
     feed.deliver((0, "k", "c,0,a"), (0, "k", "made-up junk"))
     out = feed.outputs("events", "quarantine")

@@ -1,4 +1,7 @@
-"""The command line: one subcommand per job, with one option per argument of its function."""
+"""The command line: one subcommand per job, with one option per argument of its function.
+
+Keyword-only arguments take Python code, and have no option.
+"""
 
 import argparse
 import inspect
@@ -75,7 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_option(command, parameter)
     return parser
 
 

@@ -52,6 +52,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Create the file so that it is there whole or not at all."""
+        draft = Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid4().hex}")
+        draft.write_text(text)
+        draft.rename(self._path.toString())
+
     def rename(self, path: str) -> None:
         """Move to a path that is still free."""
         target = Location(self._spark, path)

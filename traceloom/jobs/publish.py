@@ -1,6 +1,6 @@
 """Turn lines, variant files, archives and nets into records on a topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceloom.functions.wire import CASE_KEYED, LOG_KEYED, WireFormat
@@ -54,7 +54,7 @@ def publish_variant_logs(
 def publish_archive(
     spark: SparkSession, source: str, case_target: str, log_target: str, quarantine: str
 ) -> None:
-    """Replay an event archive as records in both wire formats, each key's in load order.
+    """Replay an event archive as records in both wire formats, each case's in load order.
 
     A row that a format cannot carry goes to the table `quarantine`, with that format's name.
     """
@@ -62,13 +62,13 @@ def publish_archive(
     refusals = (F.when(~wire.can_carry(), wire.name) for wire in (CASE_KEYED, LOG_KEYED))
     set_aside = rows.withColumn("wire_format", F.explode(F.array_compact(F.array(*refusals))))
 
-    def publish(wire: WireFormat, target: str) -> None:
-        open_topic(spark, target).publish_load(records.encode_events(rows, wire), ["seq"])
+    def publish(wire: WireFormat, target: str, case: Column | None = None) -> None:
+        open_topic(spark, target).publish_load(records.encode_events(rows, wire), ["seq"], case)
 
     fan_out(
         spark,
         lambda: publish(CASE_KEYED, case_target),
-        lambda: publish(LOG_KEYED, log_target),
+        lambda: publish(LOG_KEYED, log_target, F.substring_index("msg_value", ",", 1)),
         lambda: BatchTable(spark, quarantine).append_load(set_aside),
     )
 

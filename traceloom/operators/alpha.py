@@ -32,8 +32,7 @@ def discover_nets(logs: EventLogs, classifier: Classifier | None = None) -> Data
     A net has `n_events`, the sorted lists `transitions`, `starts` and `ends`, and `places`: structs
     of `name`, `inputs` and `outputs`, sorted by name. The places Start and End are implied.
     """
-    logs = logs if classifier is None else logs.classified(classifier)
-    return nets_from_steps(materialize(step_table(logs)), logs.keys)
+    return nets_from_steps(materialize(step_table(logs.classified(classifier))), logs.keys)
 
 
 def discover_places(logs: EventLogs) -> DataFrame:

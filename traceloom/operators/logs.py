@@ -63,11 +63,13 @@ class EventLogs:
     def with_events(self, events: DataFrame) -> Self:
         return replace(self, events=events)
 
-    def classified(self, classifier: Classifier) -> Self:
+    def classified(self, classifier: Classifier | None) -> Self:
         """Replace each activity by its class. Events whose class is null or empty are left out.
 
         The classifier gets the activity, and may use other columns of the event as well.
         """
+        if classifier is None:
+            return self
         events = self.events.withColumn("activity", classifier(F.col("activity")).cast("string"))
         return self.with_events(events.where(non_empty("activity")))
 

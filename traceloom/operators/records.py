@@ -22,6 +22,13 @@ def in_arrival_order(*columns: str) -> Column:
     return F.struct(arrival_ms(), *RECORD_ID, *columns)
 
 
+def partition_spans(records: DataFrame) -> DataFrame:
+    """Per partition, the `arrival_ms` and `msg_offset` of its `first` and its `last` record."""
+    position = F.struct(arrival_ms(), "msg_offset")
+    ends = F.min(position).alias("first"), F.max(position).alias("last")
+    return records.groupBy("msg_partition").agg(*ends)
+
+
 def parse_events(records: DataFrame, wire: WireFormat) -> DataFrame:
     """The events in the well-formed records, each with its record's position and `arrival_ms`."""
     return records.where(wire.is_well_formed()).select(*RECORD_ID, arrival_ms(), *wire.decode())

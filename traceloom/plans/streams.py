@@ -1,15 +1,13 @@
-"""Queries that drain a stored topic through a streaming job and return what it wrote.
-
-The files of a stored topic are in no particular order, so they are taken as one micro-batch.
-"""
+"""Queries that drain a stored topic through a streaming job and return what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from traceloom.operators.nets import net_lists
-from traceloom.operators.records import KEY_AND_VALUE
+from traceloom.operators.records import KEY_AND_VALUE, RECORD_ID
+from traceloom.operators.windows import RUN_KEYS, WINDOW_KEYS
 from traceloom.plans.dataset import ingestion_outcome, output_paths, table_path
 from traceloom.sources.files import FileFolder
-from traceloom.sources.tables import BatchTable, KeyedTable
+from traceloom.sources.tables import KeyedTable
 from traceloom.sources.topics import open_topic
 from traceloom.streaming import discovery, follows, monitoring, transport
 
@@ -19,7 +17,7 @@ def daily_discovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = ["model_target", "image_target", "folder", "nets", "quarantine", "checkpoint"]
     out = output_paths(spark, "daily-stream", *outputs)
     discovery.daily_discovery_stream(spark, table_path(data_dir, "case_records"), **out)
-    nets = BatchTable(spark, out["nets"]).read()
+    nets = KeyedTable(spark, out["nets"], RUN_KEYS).read()
     return nets.select("msg_partition", "first_offset", "day", "n_events", *net_lists(), "pnml")
 
 
@@ -27,7 +25,7 @@ def tumbling_discovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One net per key and fixed ten-second window, published when the window closes."""
     out = output_paths(spark, "tumbling-stream", "target", "nets", "quarantine", "checkpoint")
     discovery.tumbling_discovery_stream(spark, table_path(data_dir, "log_records"), **out)
-    nets = BatchTable(spark, out["nets"]).read().withColumnRenamed("log_id", "msg_key")
+    nets = KeyedTable(spark, out["nets"], WINDOW_KEYS).read().withColumnRenamed("log_id", "msg_key")
     return nets.select("msg_key", "start_ms", "n_events", *net_lists(), "pnml")
 
 
@@ -43,7 +41,7 @@ def closed_daily_logs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's traces, emitted two hours after the day ends, without the late records."""
     out = output_paths(spark, "closed-days", "traces", "late", "checkpoint")
     discovery.closed_daily_logs_stream(spark, table_path(data_dir, "case_records"), **out)
-    return BatchTable(spark, out["traces"]).read()
+    return KeyedTable(spark, out["traces"], ["day", "case_id"]).read()
 
 
 def relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,7 @@ def drop_resends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the log-keyed feed, without the copies resent within an hour."""
     out = output_paths(spark, "resends", "events", "checkpoint")
     transport.drop_resends_stream(spark, table_path(data_dir, "log_records"), **out)
-    return BatchTable(spark, out["events"]).read().drop("arrival_ms")
+    return KeyedTable(spark, out["events"], RECORD_ID).read().drop("arrival_ms")
 
 
 def latest_models_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +93,14 @@ def case_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's stretches of activity, emitted once it has been silent for a day."""
     out = output_paths(spark, "sessions", "sessions", "checkpoint")
     monitoring.case_sessions_stream(spark, table_path(data_dir, "case_records"), **out)
-    return KeyedTable(spark, out["sessions"], ["case_id", "start_ms"]).read()
+    return KeyedTable(spark, out["sessions"], monitoring.SESSION_KEYS).read().drop("first", "last")
 
 
 def follows_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log's directly-follows counts over the whole feed, with no case cut apart."""
     out = output_paths(spark, "follows", "counts", "checkpoint")
     follows.follows_counts_stream(spark, table_path(data_dir, "log_records"), **out)
-    return KeyedTable(spark, out["counts"], ["log_id", "src", "dst"]).read()
+    return KeyedTable(spark, out["counts"], follows.PAIR_KEYS).read()
 
 
 def frequent_follows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +115,4 @@ def deviation_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_paths(spark, "alerts", "alerts", "checkpoint")
     source, archive = table_path(data_dir, "log_records"), table_path(data_dir, "process_events")
     follows.deviation_alerts_stream(spark, source, archive, **out)
-    return BatchTable(spark, out["alerts"]).read()
+    return KeyedTable(spark, out["alerts"], RECORD_ID).read()

@@ -8,6 +8,8 @@ time, and its file system must rename folders atomically.
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,17 +17,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from traceloom.filesystem import Location, OwnFolder
+from traceloom.scaling.scratch import materialize
 
 _NOTE_FILE = "_batch.json"
+_WITHDRAWN = "is_withdrawn"
+
+# Closed ranges of the values in a table's index column.
+Ranges = Sequence[tuple[Any, Any]]
 
 
 class BatchTable:
-    """An append-only table that takes each numbered batch once."""
+    """An append-only table that takes each numbered batch once.
+
+    The bounds of the column `index` are noted with each batch, so that reads can skip batches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        index: str | None = None,
+    ):
+        self.spark, self.path, self.index = spark, path, index
         self._partition_by = list(partition_by)
+        self._notes: dict[int, dict[str, Any]] = {}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the batches written so far, ascending."""
@@ -43,13 +59,32 @@ class BatchTable:
 
     def note(self, batch: int) -> dict[str, Any]:
         """The `schema` and `n_rows` of a batch, and what else was measured as it was written."""
-        return json.loads(Location(self.spark, f"{self._folder(batch)}/{_NOTE_FILE}").read_text())
+        if batch not in self._notes:
+            note = Location(self.spark, f"{self._folder(batch)}/{_NOTE_FILE}")
+            self._notes[batch] = json.loads(note.read_text())
+        return self._notes[batch]
+
+    def bounds(self, batch: int) -> tuple[Any, Any]:
+        """The least and the greatest value of the index in a batch; both None if it is empty."""
+        return self.note(batch)["low"], self.note(batch)["high"]
+
+    def overlapping(self, batches: Sequence[int], ranges: Ranges | None) -> list[int]:
+        """Those of the `batches` whose index may have a value in the `ranges`, if any are given."""
+
+        def overlap(one: tuple, other: tuple) -> bool:
+            return None not in (*one, *other) and one[0] <= other[1] and other[0] <= one[1]
 
-    def append(self, rows: DataFrame, batch: int, **measures: Column) -> None:
-        """Write `rows` as `batch` unless it is there, and note the aggregates `measures`."""
+        if ranges is None:
+            return list(batches)
+        return [n for n in batches if any(overlap(self.bounds(n), wanted) for wanted in ranges)]
+
+    def append(self, rows: DataFrame, batch: int, **measures: Column) -> DataFrame:
+        """Write `rows` as `batch` unless it is there, and return it. Notes the given aggregates."""
         if not self.has(batch):
-            staged, _ = self._stage(rows, measures)
+            staged, note = self._stage(rows, measures)
             staged.rename(self._folder(batch))
+            self._notes[batch] = note
+        return self.read([batch])
 
     def append_load(self, rows: DataFrame, content: Sequence[str] = ()) -> int:
         """Append `rows` unless an earlier load had the very same ones, and return their batch.
@@ -93,7 +128,9 @@ class BatchTable:
         batches = self.batches() if batches is None else batches
         if not batches:
             return None
-        schema = StructType.fromJson(self.note(batches[-1])["schema"]).add("batch", "long")
+        schemas = (self.note(batch)["schema"] for batch in reversed(batches))
+        fields = {field["name"]: field for schema in schemas for field in schema["fields"]}
+        schema = StructType.fromJson({"fields": fields.values()}).add("batch", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         columns = schema.fieldNames() if with_batch else schema.fieldNames()[:-1]
         return reader.parquet(*map(self._folder, batches)).select(*columns)
@@ -105,6 +142,8 @@ class BatchTable:
         staged = OwnFolder(self.spark, self.path, "_staging")
         observation = Observation()
         measures = {"n_rows": F.count("*"), **measures}
+        if self.index:
+            measures |= {"low": F.min(self.index), "high": F.max(self.index)}
         if self._partition_by:
             # Few files per partition, while a hot partition is still written by many tasks.
             rows = rows.hint("rebalance", *self._partition_by)
@@ -118,22 +157,43 @@ class BatchTable:
 class KeyedTable:
     """A table with one current row per key: the one in the latest batch that has the key.
 
-    An upsert writes only the rows it is given. After every `snapshot_every` upserts the current
-    rows are also written as a snapshot, so that a read never merges more batches than that.
+    An upsert writes only the rows it is given. A row that `is_withdrawn` takes its key out. After
+    `snapshot_every` upserts the current rows are also written as a snapshot, but only once the
+    changes outweigh the last one, so snapshots cost no more than the upserts themselves.
+
+    A key's value in the column `index` must never fall from one version to the next.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 32,
+        index: str | None = None,
     ):
         self.keys = list(keys)
-        self.changes = BatchTable(spark, path)
-        self._snapshots = BatchTable(spark, f"{path}/_snapshots")
+        self.changes = BatchTable(spark, path, index=index)
+        self._snapshots = BatchTable(spark, f"{path}/_snapshots", index=index)
         self._snapshot_every = snapshot_every
 
-    def upsert(self, rows: DataFrame, batch: int, **measures: Column) -> None:
-        """Make `rows`, one per key, the current ones. A batch applied twice changes nothing."""
-        self.changes.append(rows, batch, **measures)
+    def upsert(
+        self, rows: DataFrame, batch: int, withdrawn: DataFrame | None = None, **measures: Column
+    ) -> DataFrame:
+        """Make `rows`, one per key, the current ones, and return them as stored.
+
+        Keys of `withdrawn` that are not among them are taken out. A batch applied twice changes
+        nothing.
+        """
+        if withdrawn is not None:
+            rows = materialize(rows)
+            known = [name for name in rows.columns if name in withdrawn.columns]
+            gone = withdrawn.join(rows, self.keys, "left_anti")
+            gone = gone.select(*known, F.lit(True).alias(_WITHDRAWN))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        stored = self.changes.append(rows, batch, **measures)
         self._snapshot_if_due()
+        return _standing(stored)
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert the rows that differ from the current ones, so a rerun writes nothing."""
@@ -142,34 +202,50 @@ class KeyedTable:
         self._snapshot_if_due()
 
     def read(
-        self, before: int | None = None, matching: DataFrame | None = None
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        ranges: Ranges | None = None,
     ) -> DataFrame | None:
-        """The rows that were current before a batch, by default now; None if there is no batch.
+        """The rows that were current before a batch, by default now; None if no batch is read.
 
-        With `matching`, which has some or all of the key columns, only its keys are read.
+        With `matching`, which has some or all of the key columns, only its keys are read. With
+        `ranges`, only rows whose index lies in one; unless it is a key, they must have no end.
         """
         snapshot, later = self._since_snapshot(before)
-        if snapshot is None and not later:
+        snapshot = self._snapshots.overlapping(snapshot, ranges)
+        later = self.changes.overlapping(later, ranges)
+        chosen = [(self.changes, later), (self._snapshots, snapshot)]
+        parts = [table.read(batches, with_batch=True) for table, batches in chosen if batches]
+        if not parts:
             return None
-        parts = [self.changes.read(later, with_batch=True)] if later else []
-        if snapshot is not None:
-            parts.append(self._snapshots.read([snapshot], with_batch=True))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        columns = rows.columns[:-1]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        columns = rows.drop("batch").columns
+        if ranges is not None:
+            rows = rows.where(reduce(or_, (rows[self.changes.index].between(*r) for r in ranges)))
         if matching is not None:
             shared = [key for key in self.keys if key in matching.columns]
-            rows = rows.join(matching.select(shared), shared, "left_semi")
-        if len(later) + (snapshot is not None) > 1:
+            rows = rows.join(matching.select(shared).distinct(), shared, "left_semi")
+        if len(later) + len(snapshot) > 1:
             newest = F.max_by(F.struct(*columns), "batch").alias("row")
             rows = rows.groupBy(*self.keys).agg(newest).select("row.*")
-        return rows.select(*columns)
+        return _standing(rows.select(*columns))
 
-    def _since_snapshot(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        snapshot = self._snapshots.last_batch(before)
-        batches = self.changes.batches(before)
-        return snapshot, [batch for batch in batches if snapshot is None or batch > snapshot]
+    def _since_snapshot(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the batches after it."""
+        snapshot = self._snapshots.batches(before)[-1:]
+        return snapshot, [batch for batch in self.changes.batches(before) if [batch] > snapshot]
 
     def _snapshot_if_due(self) -> None:
-        _, later = self._since_snapshot()
-        if len(later) >= self._snapshot_every:
-            self._snapshots.append(self.read(), later[-1])
+        def n_rows(table: BatchTable, batches: list[int]) -> int:
+            return sum(table.note(batch)["n_rows"] + 1 for batch in batches)
+
+        snapshot, later = self._since_snapshot()
+        is_time = len(later) >= self._snapshot_every
+        if is_time and n_rows(self.changes, later) >= n_rows(self._snapshots, snapshot):
+            rows, index = self.read(), self.changes.index
+            self._snapshots.append(rows.orderBy(index) if index else rows, later[-1])
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_WITHDRAWN)).drop(_WITHDRAWN) if _WITHDRAWN in rows.columns else rows

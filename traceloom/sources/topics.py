@@ -1,24 +1,36 @@
 """Topics: feeds of keyed records, kept in Kafka or in Parquet files.
 
-Jobs name a topic by an address: `kafka://host:port[,host:port]/name`, or any other path for
-Parquet. Both kinds are read as `msg_offset`, `msg_partition`, `arrival_ts`, `msg_key` and
-`msg_value`, and are published to as `msg_key` and `msg_value`.
+Jobs name a topic by an address: `kafka://host:port[,host:port]/name[?option=value&...]`, or any
+other path for Parquet. Both kinds are read as `msg_offset`, `msg_partition`, `arrival_ts`,
+`msg_key` and `msg_value`, and are published to as `msg_key` and `msg_value`.
 """
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from traceloom.filesystem import Location
-from traceloom.operators.records import KEY_AND_VALUE, RECORD_COLUMNS, latest_per_key
+from traceloom.operators.records import (
+    KEY_AND_VALUE,
+    RECORD_COLUMNS,
+    latest_per_key,
+    partition_spans,
+)
 from traceloom.sources.tables import BatchTable
 
 # Spark numbers the rows of one task below this value, so it also spaces the offsets of batches.
 _OFFSETS_PER_BATCH = 2**33
 
+# Session settings that begin so are given to every Kafka client, which suits credentials.
+KAFKA_SETTINGS = "spark.traceloom.kafka."
+# A record that is sent again after a failure has the same value in this header.
+RECORD_ID_HEADER = "record-id"
+
 
 class Topic(ABC):
     """A source or target of records whose values are text, or bytes if `binary`."""
@@ -44,13 +56,22 @@ class Topic(ABC):
         """Add records, those of each key along the columns `order`, as `batch` or as a new one."""
 
     @abstractmethod
-    def publish_load(self, records: DataFrame, order: Sequence[str]) -> None:
-        """Add a load of records that a rerun may bring again."""
+    def publish_load(
+        self, records: DataFrame, order: Sequence[str], strand: Column | None = None
+    ) -> None:
+        """Add a load of records that a rerun may bring again.
+
+        With `strand`, order is needed only among the records of a key that agree in it.
+        """
 
     @abstractmethod
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that adds just the keys and values of a stream."""
 
+    def spans(self, since_ms: int | None = None) -> list[Row]:
+        """The `partition_spans` of the records from `since_ms` on, if they are cheap to tell."""
+        return []
+
     def publish_changes(self, records: DataFrame) -> None:
         """Make `records`, one per key, the last of their keys; skip those that already are."""
         if self.exists():
@@ -80,6 +101,10 @@ class ParquetTopic(Topic):
     def read(self):
         return self.spark.read.schema(self._schema).parquet(self._path).select(*RECORD_COLUMNS)
 
+    def spans(self, since_ms=None):
+        is_recent = "true" if since_ms is None else f"arrival_ts >= timestamp_millis({since_ms})"
+        return partition_spans(self.read().where(is_recent)).collect()
+
     def read_stream(self, batch_limit=None):
         reader = self.spark.readStream.schema(self._schema)
         # By default a file stream passes over files that are a week older than its newest one.
@@ -96,7 +121,7 @@ class ParquetTopic(Topic):
         batch = self._table.next_batch() if batch is None else batch
         self._table.append(self._stamped(records, batch, order), batch)
 
-    def publish_load(self, records, order):
+    def publish_load(self, records, order, strand=None):
         stamped = self._stamped(records, self._table.next_batch(), order)
         self._table.append_load(stamped, [*KEY_AND_VALUE, *order])
 
@@ -125,13 +150,28 @@ class ParquetTopic(Topic):
 
 
 class KafkaTopic(Topic):
-    """A topic on Kafka brokers. It needs Spark's Kafka connector, and delivers at least once."""
-
-    def __init__(self, spark: SparkSession, servers: str, name: str, binary: bool = False):
+    """A topic on Kafka brokers. It needs Spark's Kafka connector, which gets the `options`.
+
+    Delivery is at least once. Published records carry a header by which repeats can be dropped.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        binary: bool = False,
+        options: Mapping[str, str] | None = None,
+    ):
         super().__init__(spark, binary)
-        brokers = {"kafka.bootstrap.servers": servers}
-        self.source_options = {**brokers, "subscribe": name, "startingOffsets": "earliest"}
-        self.target_options = {**brokers, "topic": name}
+        client = {
+            "kafka." + setting.removeprefix(KAFKA_SETTINGS): value
+            for setting, value in spark.conf.getAll.items()
+            if setting.startswith(KAFKA_SETTINGS)
+        }
+        client |= {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.source_options = {"subscribe": name, "startingOffsets": "earliest", **client}
+        self.target_options = {"topic": name, **client}
 
     def exists(self):
         return True
@@ -146,13 +186,10 @@ class KafkaTopic(Topic):
         return self.to_records(reader.load())
 
     def publish(self, records, batch=None, order=()):
-        if order:
-            # A broker keeps a key's order only if one producer sends all its records.
-            records = records.repartition("msg_key").sortWithinPartitions("msg_key", *order)
-        self.to_messages(records).write.save(format="kafka", **self.target_options)
+        self._send(self.to_identified_messages(records, batch, order))
 
-    def publish_load(self, records, order):
-        self.publish(records, order=order)
+    def publish_load(self, records, order, strand=None):
+        self._send(self.to_identified_messages(records, None, order, strand))
 
     def stream_writer(self, records):
         return self.to_messages(records).writeStream.format("kafka").options(**self.target_options)
@@ -173,12 +210,30 @@ class KafkaTopic(Topic):
         """Records as rows for the Kafka connector."""
         return records.selectExpr("msg_key AS key", "msg_value AS value")
 
+    @staticmethod
+    def to_identified_messages(
+        records: DataFrame, batch: int | None, order: Sequence[str], strand: Column | None = None
+    ) -> DataFrame:
+        """Like `to_messages`, in sending order and with the header `RECORD_ID_HEADER`."""
+        if order:
+            # A broker keeps the order of records only if one producer sends them all.
+            sender = ["msg_key"] if strand is None else ["msg_key", strand]
+            records = records.repartition(*sender).sortWithinPartitions("msg_key", *order)
+        identity = F.struct(F.lit(batch).cast("long").alias("batch"), *KEY_AND_VALUE, *order)
+        record_id = F.md5(F.to_json(identity)).cast("binary")
+        header = F.struct(F.lit(RECORD_ID_HEADER).alias("key"), record_id.alias("value"))
+        return records.select(*KEY_AND_VALUE, F.array(header)).toDF("key", "value", "headers")
+
+    def _send(self, messages: DataFrame) -> None:
+        messages.write.save(format="kafka", **self.target_options)
+
 
 def open_topic(spark: SparkSession, address: str, binary: bool = False) -> Topic:
     """The topic at `address`."""
     if not address.startswith("kafka://"):
         return ParquetTopic(spark, address, binary)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    location, _, options = address.removeprefix("kafka://").partition("?")
+    servers, _, name = location.partition("/")
     if not servers or not name:
-        raise ValueError(f"expected kafka://host:port/topic, not {address}")
-    return KafkaTopic(spark, servers, name, binary)
+        raise ValueError(f"expected kafka://host:port/topic, not kafka://{location}")
+    return KafkaTopic(spark, servers, name, binary, dict(parse_qsl(options, True)))

@@ -1,9 +1,14 @@
 """Streaming jobs.
 
-Each takes a `checkpoint` folder on shared storage and resumes from it. Aggregations whose order
-does not matter live in Spark's state store. Work that follows the order of a trace runs the batch
-operators on each micro-batch, so that a hot case is sliced over tasks, and keeps what the next
-batch needs in tables beside the checkpoint. Every write is named after its batch, so a batch that
-runs again after a failure adds nothing twice. For the same reason an output belongs to one
-checkpoint: a job that starts from a new checkpoint needs new outputs.
+Each takes a `checkpoint` folder on shared storage and resumes from it. None drops a record for
+being late. Aggregations whose order does not matter live in Spark's state store. The other jobs
+append each micro-batch to a table and run the batch operators on the logs that are complete, so a
+hot case or partition is sliced over tasks as it is in a batch job.
+
+Whatever the order in which records are delivered, a job's tables end up equal to the batch result.
+If each partition is delivered in its own order, however far it lags, every result is also written
+and published just once. Otherwise it is replaced whole.
+
+Every write is numbered, so work that is repeated after a failure adds nothing twice. For the same
+reason an output belongs to one checkpoint: a job that starts from a new one needs new outputs.
 """

@@ -1,32 +1,40 @@
-"""Live discovery: cut a feed into logs as it arrives, and publish a net for each."""
+"""Live discovery: cut a feed into logs as it arrives, and publish a net for each.
+
+The three mining jobs take a `classifier` for the activities, and the caller's own `analysis`. That
+gets the logs that are mined in a step, and its rows are added to the table `findings`. For an
+analysis in Python, see `operators.per_log`.
+"""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceloom.functions.documents import pnml_document
-from traceloom.functions.times import window_label
+from traceloom.functions.times import floor_to, window_label
 from traceloom.functions.wire import CASE_KEYED, LOG_KEYED
 from traceloom.jobs.daily import mine_and_draw, save_documents
 from traceloom.jobs.fan_out import fan_out
 from traceloom.jobs.screening import screen
 from traceloom.operators import windows
 from traceloom.operators.alpha import discover_nets, nets_from_steps
-from traceloom.operators.logs import EventLogs
+from traceloom.operators.logs import Classifier, EventLogs
 from traceloom.operators.nets import with_facts
 from traceloom.operators.records import ARRIVAL_ORDER, as_records, parse_events
 from traceloom.operators.traces import assemble_traces
+from traceloom.operators.windows import RUN_KEYS, WINDOW_KEYS
 from traceloom.scaling.scratch import materialize
 from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.sources.topics import open_topic
-from traceloom.streaming.buffers import EventBuffer, OpenLogs
+from traceloom.streaming.progress import Step, run_steps
 from traceloom.streaming.runner import Pace, read_records, run_batches
+from traceloom.streaming.runs import LiveRuns
+from traceloom.streaming.waiting import WaitingRows, events_around
 
 logger = logging.getLogger(__name__)
 
-# How far one partition may lag behind the others without a log being closed too soon.
-DELAY_MS = 2_000
+Analysis = Callable[[EventLogs], DataFrame]
 
 
 def daily_discovery_stream(
@@ -40,44 +48,59 @@ def daily_discovery_stream(
     checkpoint: str,
     time_zone: str = "UTC",
     idle_gap_ms: int = windows.IDLE_GAP_MS,
-    delay_ms: int = DELAY_MS,
     drawing: str = "dot",
     strict: bool = False,
     pace: Pace = Pace(),
+    *,
+    classifier: Classifier | None = None,
+    analysis: Analysis | None = None,
+    findings: str | None = None,
 ) -> None:
     """Mine a case-keyed feed, closing a partition's log when its day changes or it goes quiet.
 
-    Each net is added to the table `nets` and published under its day as PNML and as a drawing: a
-    `dot` graph or a `png` picture. `folder` holds both documents of the last log of each day.
+    Each net goes to the table `nets`, keyed by `msg_partition` and `first_offset`, and is published
+    under its day as PNML and as a drawing: a `dot` graph or a `png` picture. `folder` holds both
+    documents of the last log of each day.
     """
-    keys = [*windows.RUN_KEYS, "day"]
-    table = BatchTable(spark, nets)
-
-    def label(records: DataFrame, batch: int) -> DataFrame:
-        events = screen(records, CASE_KEYED, quarantine, strict, batch)
-        events = windows.by_day(events, time_zone).events
-        runs = _continue_runs(events, open_logs.open_before(batch), idle_gap_ms)
-        return runs.withColumn("closes_ms", F.col("arrival_ms") + idle_gap_ms + 1)
-
-    def emit(events: DataFrame, logs: DataFrame, step: int) -> None:
-        closed = mine_and_draw(EventLogs(events, keys, ARRIVAL_ORDER), drawing)
-        table.append(with_facts(closed, logs, keys), step)
-        mined = table.read([step])
-        last_of_day = mined.groupBy("day").agg(F.expr(f"max_by((pnml, {drawing}), last) AS net"))
-
-        def publish(document: str, target: str) -> None:
-            records = mined.selectExpr("day AS msg_key", f"{document} AS msg_value", "last")
-            open_topic(spark, target, binary=document == "png").publish(records, step, ["last"])
-
-        fan_out(
-            spark,
-            lambda: publish("pnml", model_target),
-            lambda: publish(drawing, image_target),
-            lambda: save_documents(last_of_day.select("day", "net.*"), drawing, folder),
-        )
-
-    open_logs = OpenLogs(spark, checkpoint, keys, emit, delay_ms, lane=["msg_partition"])
-    open_logs.run(read_records(spark, source, pace), label, pace)
+    keys, table = [*RUN_KEYS, "day"], KeyedTable(spark, nets, RUN_KEYS)
+    saved = KeyedTable(spark, f"{checkpoint}/saved", ["day"])
+    runs, analyse = LiveRuns(spark, checkpoint, idle_gap_ms), _analyser(spark, analysis, findings)
+
+    def handle(step: Step) -> int | None:
+        events = screen(step.records, CASE_KEYED, quarantine, strict, step.number)
+        published = table.read(before=step.number) if step.setbacks else None
+        disturbed = None if published is None else materialize(runs.disturbed(published, step))
+        closing = runs.extend(windows.by_day(events, time_zone).events, step, disturbed)
+        if runs.waiting.has_output(step.number) or disturbed is not None:
+            logs = EventLogs(runs.events_of(closing, step.number), keys, ARRIVAL_ORDER)
+            logs = logs.classified(classifier)
+            ends = closing.select(*keys, "first", "last")
+            mined = with_facts(mine_and_draw(logs, drawing), ends, keys)
+            if disturbed is None:
+                mined = table.upsert(mined, step.number)
+            else:
+                changed = mined.join(disturbed, [*keys, "last", "n_events"], "left_anti")
+                mined = table.upsert(changed, step.number, runs.vanished(disturbed, step.number))
+            fan_out(
+                spark,
+                lambda: publish(mined, "pnml", model_target, step.number),
+                lambda: publish(mined, drawing, image_target, step.number),
+                lambda: save_last_of_day(mined, step.number),
+                lambda: analyse(logs, step.number),
+            )
+        return runs.waiting.wait_ms(step.number)
+
+    def publish(mined: DataFrame, document: str, target: str, step: int) -> None:
+        records = mined.selectExpr("day AS msg_key", f"{document} AS msg_value", "last")
+        open_topic(spark, target, binary=document == "png").publish(records, step, ["last"])
+
+    def save_last_of_day(mined: DataFrame, step: int) -> None:
+        ends, earlier = mined.select("day", "last"), saved.read(before=step, matching=mined)
+        ends = ends if earlier is None else ends.unionByName(earlier)
+        latest = saved.upsert(ends.groupBy("day").agg(F.max("last").alias("last")), step)
+        save_documents(mined.join(latest, ["day", "last"], "left_semi"), drawing, folder)
+
+    run_steps(spark, source, handle, checkpoint, pace)
 
 
 def tumbling_discovery_stream(
@@ -88,29 +111,40 @@ def tumbling_discovery_stream(
     quarantine: str,
     checkpoint: str,
     size_ms: int = windows.WINDOW_MS,
-    delay_ms: int = DELAY_MS,
     strict: bool = False,
     pace: Pace = Pace(),
+    *,
+    classifier: Classifier | None = None,
+    analysis: Analysis | None = None,
+    findings: str | None = None,
 ) -> None:
-    """Mine a log-keyed feed in fixed arrival windows, publishing each net once under the bare key.
+    """Mine a log-keyed feed in fixed arrival windows, publishing each net under the bare key.
 
-    The nets are also added to the table `nets`, there with their window's `start_ms`.
+    A window closes when every partition has passed its end. The nets also go to the table `nets`,
+    keyed by `log_id` and `start_ms`.
     """
-    table = BatchTable(spark, nets)
-
-    def label(records: DataFrame, batch: int) -> DataFrame:
-        events = screen(records, LOG_KEYED, quarantine, strict, batch)
-        events = windows.by_tumbling_window(events, size_ms).events
-        return events.withColumn("closes_ms", F.col("start_ms") + size_ms)
-
-    def emit(events: DataFrame, _logs: DataFrame, step: int) -> None:
-        mined = discover_nets(EventLogs(events, windows.WINDOW_KEYS, ARRIVAL_ORDER))
-        table.append(mined.withColumn("pnml", pnml_document()), step)
-        records = table.read([step]).selectExpr("log_id msg_key", "pnml msg_value", "start_ms")
-        open_topic(spark, target).publish(records, step, order=["start_ms"])
-
-    open_logs = OpenLogs(spark, checkpoint, windows.WINDOW_KEYS, emit, delay_ms)
-    open_logs.run(read_records(spark, source, pace), label, pace)
+    table, analyse = KeyedTable(spark, nets, WINDOW_KEYS), _analyser(spark, analysis, findings)
+    history = BatchTable(spark, f"{checkpoint}/events", index="start_ms")
+    open_windows = WaitingRows(spark, f"{checkpoint}/windows")
+
+    def handle(step: Step) -> int | None:
+        events = screen(step.records, LOG_KEYED, quarantine, strict, step.number)
+        logs = windows.by_tumbling_window(events, size_ms).classified(classifier)
+        events = history.append(logs.events, step.number)
+        touched = events.select(*WINDOW_KEYS, (F.col("start_ms") + size_ms).alias("due_ms"))
+        touched = open_windows.carried_into(step.number, touched).distinct()
+        closing = open_windows.settle(touched, step.number, step.horizon)
+        if open_windows.has_output(step.number):
+            near = events_around(history, step.number, closing.select(*WINDOW_KEYS, "start_ms"))
+            logs = logs.with_events(near.join(closing, WINDOW_KEYS, "left_semi").drop("batch"))
+            mined = discover_nets(logs).withColumn("pnml", pnml_document())
+            mined = table.upsert(mined, step.number)
+            records = mined.selectExpr("log_id AS msg_key", "pnml AS msg_value", "start_ms")
+            open_topic(spark, target).publish(records, step.number, order=["start_ms"])
+            analyse(logs, step.number)
+        return open_windows.wait_ms(step.number)
+
+    run_steps(spark, source, handle, checkpoint, pace)
 
 
 def hopping_discovery_stream(
@@ -124,25 +158,43 @@ def hopping_discovery_stream(
     advance_ms: int = windows.ADVANCE_MS,
     strict: bool = False,
     pace: Pace = Pace(),
+    *,
+    classifier: Classifier | None = None,
+    analysis: Analysis | None = None,
+    findings: str | None = None,
 ) -> None:
     """Mine a log-keyed feed in overlapping arrival windows, again whenever a window grows.
 
     A window's whole net is published under `key[start,end)` and upserted into the table `nets`,
-    keyed by that `model_key`. Records may be delivered in any order and however late.
+    keyed by that `model_key`.
     """
-    table = KeyedTable(spark, nets, ["model_key"])
-    buffer = EventBuffer(spark, f"{checkpoint}/events")
-    keys = windows.WINDOW_KEYS
+    table, analyse = KeyedTable(spark, nets, ["model_key"]), _analyser(spark, analysis, findings)
+    history = BatchTable(spark, f"{checkpoint}/events", index="arrival_ms")
+    # A window is made of the stretches between one start and the next.
+    hops = f"explode(sequence(start_ms, start_ms + {size_ms - 1}, {advance_ms}L)) AS hop"
 
     def handle(records: DataFrame, batch: int) -> None:
-        new = buffer.add(screen(records, LOG_KEYED, quarantine, strict, batch), batch)
-        steps = windows.hopping_steps(buffer.with_history(batch, size_ms), size_ms, advance_ms)
-        grown = windows.by_hopping_window(new, size_ms, advance_ms).events.select(keys).distinct()
-        mined = nets_from_steps(materialize(steps.join(grown, keys, "left_semi")), keys)
+        events = screen(records, LOG_KEYED, quarantine, strict, batch)
+        new = history.append(windows.by_log(events).classified(classifier).events, batch)
+        grown = windows.by_hopping_window(new, size_ms, advance_ms).events.select(WINDOW_KEYS)
+        grown = materialize(grown.distinct())
+        wanted = grown.select(*WINDOW_KEYS, F.col("start_ms") + size_ms - 1)
+        earlier = (
+            events_around(history, batch, wanted)
+            .where(F.col("batch") < batch)
+            .withColumn("hop", floor_to(F.col("arrival_ms"), advance_ms))
+            .join(grown.selectExpr("log_id", hops), ["log_id", "hop"], "left_semi")
+        )
+        events = new.unionByName(earlier.select(new.columns))
+        steps = windows.hopping_steps(events, size_ms, advance_ms)
+        steps = materialize(steps.join(grown, WINDOW_KEYS, "left_semi"))
+        mined = nets_from_steps(steps, WINDOW_KEYS)
         model_key = window_label(F.col("log_id"), F.col("start_ms"), size_ms)
-        table.upsert(mined.withColumns({"model_key": model_key, "pnml": pnml_document()}), batch)
-        published = as_records(table.changes.read([batch]), "model_key", "pnml")
+        mined = mined.withColumns({"model_key": model_key, "pnml": pnml_document()})
+        published = as_records(table.upsert(mined, batch), "model_key", "pnml")
         open_topic(spark, target).publish(published, batch)
+        logs = windows.by_hopping_window(events, size_ms, advance_ms)
+        analyse(logs.with_events(logs.events.join(grown, WINDOW_KEYS, "left_semi")), batch)
 
     run_batches(read_records(spark, source, pace), handle, checkpoint, pace)
 
@@ -154,37 +206,49 @@ def closed_daily_logs_stream(
     late: str,
     checkpoint: str,
     grace_ms: int = windows.DAY_GRACE_MS,
-    delay_ms: int = DELAY_MS,
     pace: Pace = Pace(),
 ) -> int:
     """Add each UTC day's traces to the table `traces` once, `grace_ms` after the day has ended.
 
-    Lateness goes by arrival time, so a wrong clock closes no day. Events that come too late go to
-    the table `late`. Returns how many that table holds.
+    That table is keyed by `day` and `case_id`. Lateness goes by arrival time, so a wrong clock
+    closes no day. Events that arrive too late go to the table `late`. Returns how many it holds.
     """
-    trace_table, late_table = BatchTable(spark, traces), BatchTable(spark, late)
-
-    def label(records: DataFrame, batch: int) -> DataFrame:
-        events = windows.by_day(parse_events(records, CASE_KEYED)).events
-        events = events.withColumn("closes_ms", windows.day_deadline(grace_ms))
-        late_table.append(events.where("arrival_ms >= closes_ms"), batch)
-        logger.info("batch %d: %d late records", batch, late_table.note(batch)["n_rows"])
-        return events.where("arrival_ms < closes_ms")
+    trace = ["day", "case_id"]
+    trace_table, late_table = KeyedTable(spark, traces, trace), BatchTable(spark, late)
+    history = BatchTable(spark, f"{checkpoint}/events", ["due_ms"], index="due_ms")
+    open_days = WaitingRows(spark, f"{checkpoint}/days")
+
+    def handle(step: Step) -> int | None:
+        logs = windows.by_day(parse_events(step.records, CASE_KEYED))
+        events = logs.events.withColumn("due_ms", windows.day_deadline(grace_ms))
+        late_table.append(events.where("arrival_ms >= due_ms"), step.number)
+        logger.info("step %d: %d late records", step.number, late_table.note(step.number)["n_rows"])
+        events = history.append(events.where("arrival_ms < due_ms"), step.number)
+
+        days = events.select("day", "due_ms", F.lit(step.number).alias("since"))
+        days = open_days.carried_into(step.number, days).groupBy("day", "due_ms")
+        days = days.agg(F.min("since").alias("since"))
+        closing = open_days.settle(days, step.number, step.horizon)
+        if open_days.has_output(step.number):
+            events = events_around(history, step.number, closing.select("day", "due_ms", "due_ms"))
+            # If a day closes a second time, only the cases that have grown since are written.
+            grown = events.join(closing, ["day", "due_ms"]).where("batch >= since")
+            logs = logs.with_events(events.join(grown.select(trace).distinct(), trace, "left_semi"))
+            trace_table.upsert(assemble_traces(logs).drop("events"), step.number)
+        return open_days.wait_ms(step.number)
+
+    run_steps(spark, source, handle, checkpoint, pace)
+    return sum(late_table.note(batch)["n_rows"] for batch in late_table.batches())
 
-    def emit(events: DataFrame, _logs: DataFrame, step: int) -> None:
-        closed = assemble_traces(EventLogs(events, ["day"], ARRIVAL_ORDER))
-        trace_table.append(closed.drop("events"), step)
 
-    open_logs = OpenLogs(spark, checkpoint, ["day"], emit, delay_ms)
-    open_logs.run(read_records(spark, source, pace), label, pace)
-    return sum(late_table.note(batch)["n_rows"] for batch in late_table.batches())
+def _analyser(
+    spark: SparkSession, analysis: Analysis | None, findings: str | None
+) -> Callable[[EventLogs, int], None]:
+    if (analysis is None) != (findings is None):
+        raise ValueError("an analysis and a table for its findings go together")
 
+    def analyse(logs: EventLogs, step: int) -> None:
+        if analysis is not None:
+            BatchTable(spark, findings).append(analysis(logs), step)
 
-def _continue_runs(events: DataFrame, open_runs: DataFrame | None, idle_gap_ms: int) -> DataFrame:
-    """Cut a batch into runs. A stand-in for the last event of each open run lets that run go on."""
-    events = events.withColumn("run_name", F.col("msg_offset"))
-    if open_runs is not None:
-        stand_ins = open_runs.selectExpr("last.*", "day", "first_offset AS run_name")
-        events = events.unionByName(stand_ins, allowMissingColumns=True)
-    runs = windows.cut_runs(events, idle_gap_ms=idle_gap_ms, name_from="run_name")
-    return runs.where("activity IS NOT NULL").drop("run_no", "run_name")
+    return analyse

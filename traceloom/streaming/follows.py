@@ -3,68 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceloom.functions.wire import LOG_KEYED
-from traceloom.operators.records import RECORD_ID, parse_events
+from traceloom.operators.records import RECORD_ID
 from traceloom.operators.relations import BOUNDARY, step_table
 from traceloom.operators.windows import by_log
-from traceloom.scaling.ordering import Following, Previous
+from traceloom.scaling.ordering import Previous
 from traceloom.scaling.scratch import materialize, materialize_measured
 from traceloom.sources.inputs import read_logs
 from traceloom.sources.tables import BatchTable, KeyedTable
-from traceloom.streaming.runner import Pace, read_records, run_batches
+from traceloom.streaming.linking import TRACE, LiveTraces
+from traceloom.streaming.progress import Step, run_steps
+from traceloom.streaming.runner import Pace
 
-_TRACE = ["log_id", "case_id"]
-
-
-class CaseTails:
-    """The last activity of every case, which links its trace across batches and restarts."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        self._tails = KeyedTable(spark, f"{checkpoint}/tails", _TRACE)
-
-    def link(self, records: DataFrame, batch: int) -> DataFrame:
-        """The events of a batch, each with the `previous` activity of its case, if there is one."""
-        logs = by_log(parse_events(records, LOG_KEYED))
-        events = logs.annotate(previous=Previous("activity"), next=Following("activity"))
-        events = materialize(events.withColumn("is_last", F.col("next").isNull()).drop("next"))
-        self._tails.upsert(events.where("is_last").selectExpr(*_TRACE, "activity AS tail"), batch)
-        heads = events.where("previous IS NULL")
-        tails = self._tails.read(before=batch, matching=heads)
-        if tails is None:
-            return events
-        heads = heads.drop("previous").join(tails.toDF(*_TRACE, "previous"), _TRACE, "left")
-        return events.where("previous IS NOT NULL").unionByName(heads)
+PAIR_KEYS = ["log_id", "src", "dst"]
 
 
 def follows_counts_stream(
     spark: SparkSession, source: str, counts: str, checkpoint: str, pace: Pace = Pace()
 ) -> None:
-    """Keep each log's directly-follows counts in the table `counts`, keyed by log, src and dst."""
-    tails = CaseTails(spark, checkpoint)
-    table = KeyedTable(spark, counts, ["log_id", "src", "dst"])
-
-    def add_up(steps: DataFrame) -> DataFrame:
-        return steps.groupBy(table.keys).agg(
-            F.expr("sum(n_steps) AS n_steps"),
-            F.expr("min(first_seen_ms) AS first_seen_ms"),
-            F.expr("max(last_seen_ms) AS last_seen_ms"),
-        )
+    """Keep each log's directly-follows counts in the table `counts`, keyed by log, src and dst.
 
-    def handle(records: DataFrame, batch: int) -> None:
-        steps = tails.link(records, batch).where("previous IS NOT NULL")
-        steps = steps.selectExpr(
-            "log_id",
-            "previous AS src",
-            "activity AS dst",
-            "1L AS n_steps",
-            "arrival_ms AS first_seen_ms",
-            "arrival_ms AS last_seen_ms",
-        )
-        new = add_up(steps)
-        earlier = table.read(before=batch, matching=new)
-        table.upsert(new if earlier is None else add_up(new.unionByName(earlier)), batch)
-
-    run_batches(read_records(spark, source, pace), handle, checkpoint, pace)
+    An event that lands between two that are already counted has its log counted anew.
+    """
+    traces, table = LiveTraces(spark, checkpoint), KeyedTable(spark, counts, PAIR_KEYS)
+
+    def handle(step: Step) -> int | None:
+        linked, any_undone = traces.extend(step)
+        earlier, outdated = table.read(before=step.number, matching=linked), None
+        if any_undone:
+            logs = linked.where("NOT is_new").select("log_id").distinct()
+            events = traces.released(range(step.number + 1)).join(logs, "log_id", "left_semi")
+            anew = by_log(materialize(events)).annotate(previous=Previous("activity"))
+            linked = anew.unionByName(linked.join(logs, "log_id", "left_anti").select(anew.columns))
+            outdated, earlier = (earlier.join(logs, "log_id", how) for how in ("semi", "anti"))
+        pairs = _add_up(_single_steps(linked))
+        if earlier is not None:
+            pairs = _add_up(pairs.unionByName(earlier.join(pairs, PAIR_KEYS, "left_semi")))
+        table.upsert(pairs, step.number, withdrawn=outdated)
+        return traces.waiting.wait_ms(step.number)
+
+    run_steps(spark, source, handle, checkpoint, pace)
+
+
+def _single_steps(linked: DataFrame) -> DataFrame:
+    return linked.where("previous IS NOT NULL").selectExpr(
+        "log_id",
+        "previous AS src",
+        "activity AS dst",
+        "1L AS n_steps",
+        "arrival_ms AS first_seen_ms",
+        "arrival_ms AS last_seen_ms",
+    )
+
+
+def _add_up(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(PAIR_KEYS).agg(
+        F.expr("sum(n_steps) AS n_steps"),
+        F.expr("min(first_seen_ms) AS first_seen_ms"),
+        F.expr("max(last_seen_ms) AS last_seen_ms"),
+    )
 
 
 def deviation_alerts_stream(
@@ -78,26 +74,29 @@ def deviation_alerts_stream(
     """Add a row to the table `alerts` for each live event that its log's archive never showed.
 
     The `reason` is `new_activity`, `new_start` or `new_step`. Logs without an archive raise none.
+    The table is keyed by the record, which is judged again if an event still lands right before it.
     """
-    tails, table = CaseTails(spark, checkpoint), BatchTable(spark, alerts)
+    traces, table = LiveTraces(spark, checkpoint), KeyedTable(spark, alerts, RECORD_ID)
     known = materialize(step_table(read_logs(spark, archive)))
     activities = materialize(known.selectExpr("log_id", "dst", "true AS is_known").distinct())
+    columns = [*RECORD_ID, *TRACE, "previous AS previous_activity", "activity"]
     reason = """CASE WHEN is_known IS NULL THEN 'new_activity'
                      WHEN previous IS NULL THEN 'new_start'
                      ELSE 'new_step' END AS reason"""
 
-    def handle(records: DataFrame, batch: int) -> None:
-        events = tails.link(records, batch)
+    def handle(step: Step) -> int | None:
+        linked, any_undone = traces.extend(step)
         unseen = (
-            events.selectExpr("*", f"coalesce(previous, '{BOUNDARY}') AS src", "activity AS dst")
-            .join(known, ["log_id", "src", "dst"], "left_anti")
+            linked.selectExpr("*", f"coalesce(previous, '{BOUNDARY}') AS src", "activity AS dst")
+            .join(known, PAIR_KEYS, "left_anti")
             .join(activities.select("log_id").distinct(), "log_id", "left_semi")
             .join(activities, ["log_id", "dst"], "left")
         )
-        columns = [*RECORD_ID, *_TRACE, "previous AS previous_activity", "activity", reason]
-        table.append(unseen.selectExpr(*columns), batch)
+        rejudged = linked.where("NOT is_new").select(RECORD_ID) if any_undone else None
+        table.upsert(unseen.selectExpr(*columns, reason), step.number, withdrawn=rejudged)
+        return traces.waiting.wait_ms(step.number)
 
-    run_batches(read_records(spark, source, pace), handle, checkpoint, pace)
+    run_steps(spark, source, handle, checkpoint, pace)
 
 
 def frequent_follows_stream(
@@ -114,27 +113,28 @@ def frequent_follows_stream(
     beyond the limit is taken off all of them. A count is never too high, and too low by at most
     `n_total` / `n_counters`. The last batch of the table `counters` is the current summary.
     """
-    tails, table = CaseTails(spark, checkpoint), BatchTable(spark, counters)
-
-    def handle(records: DataFrame, batch: int) -> None:
-        steps = tails.link(records, batch).where("previous IS NOT NULL")
-        counts = steps.selectExpr(
-            "previous AS src", "activity AS dst", "1L AS approx_steps", "1L AS n_new"
-        )
-        previous, n_total = table.last_batch(before=batch), 0
-        if previous is not None:
-            counts = counts.unionByName(table.read([previous]), allowMissingColumns=True)
-            n_total = table.note(previous)["n_total"]
+    traces, table = LiveTraces(spark, checkpoint), BatchTable(spark, counters)
+    # A step that a later event has undone is taken off again.
+    signed = "stack(2, previous, 1L, if(is_new, null, formerly), -1L) AS (src, n_new)"
+
+    def handle(step: Step) -> int | None:
+        linked, _ = traces.extend(step)
+        counts = linked.selectExpr("activity AS dst", signed).where("src IS NOT NULL")
+        counts, n_total = counts.withColumn("approx_steps", F.col("n_new")), 0
+        if step.number:
+            counts = counts.unionByName(table.read([step.number - 1]), allowMissingColumns=True)
+            n_total = table.note(step.number - 1)["n_total"]
         counts = counts.groupBy("src", "dst").agg(
             F.expr("sum(approx_steps) AS approx_steps"), F.expr("sum(n_new) AS n_new")
         )
         counts, n_new = materialize_measured(counts, F.expr("coalesce(sum(n_new), 0)"))
         beyond = counts.orderBy(F.desc("approx_steps")).offset(n_counters).first()
-        lowered = F.col("approx_steps") - (beyond["approx_steps"] if beyond else 0)
+        lowered = F.col("approx_steps") - (max(beyond["approx_steps"], 0) if beyond else 0)
         kept = counts.select("src", "dst", lowered.alias("approx_steps")).where("approx_steps > 0")
-        table.append(kept, batch, n_total=F.lit(n_total + n_new))
+        table.append(kept, step.number, n_total=F.lit(n_total + n_new))
+        return traces.waiting.wait_ms(step.number)
 
-    run_batches(read_records(spark, source, pace), handle, checkpoint, pace)
+    run_steps(spark, source, handle, checkpoint, pace)
 
 
 def frequent_follows(spark: SparkSession, counters: str, min_share: float = 0.0015) -> DataFrame:

@@ -1,25 +1,22 @@
-"""Windowed views of a live feed, kept in Spark's state store behind a watermark on arrival time.
+"""Windowed views of a live feed. Neither has a watermark, so no record is too late for them."""
 
-`delay_ms` is how far a record may be delivered out of arrival order, such as when one partition
-lags another. No record is lost in silence: one that comes later still fails the job.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
-from traceloom.functions.times import DAY_MS, HOUR_MS, interval
+from traceloom.functions.times import DAY_MS, floor_to
 from traceloom.functions.wire import CASE_KEYED
 from traceloom.operators.records import ARRIVAL_ORDER, parse_events
 from traceloom.operators.windows import ADVANCE_MS, WINDOW_MS, count_entries
+from traceloom.scaling.scratch import materialize_measured
 from traceloom.sources.tables import KeyedTable
-from traceloom.streaming.runner import Pace, read_records, run_aggregation, session_settings
+from traceloom.streaming.progress import END_OF_INPUT, Step, run_steps
+from traceloom.streaming.runner import Pace, read_records, run_aggregation
+from traceloom.streaming.waiting import WaitingRows
+
+SESSION_KEYS = ["case_id", "start_ms"]
 
-# Sessions are merged within each task before the shuffle, so a hot case sends few rows.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-# Updates are complete without a batch that only clears old state; the next batch clears it.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STRETCH = ["case_id", "n_events", "first", "last"]
 
 
 def hopping_counts_stream(
@@ -29,19 +26,15 @@ def hopping_counts_stream(
     checkpoint: str,
     size_ms: int = WINDOW_MS,
     advance_ms: int = ADVANCE_MS,
-    delay_ms: int = HOUR_MS,
     pace: Pace = Pace(),
 ) -> None:
     """Count the entries and the malformed entries of each key in overlapping arrival windows.
 
-    Changed windows are upserted into the table `counts`, keyed by `msg_key` and `start_ms`. A
-    window leaves the state `delay_ms` after its end.
+    Changed windows are upserted into the table `counts`, keyed by `msg_key` and `start_ms`. Every
+    window stays in Spark's state store, so a long-running job should use the RocksDB provider.
     """
-    records = read_records(spark, source, pace).withWatermark("arrival_ts", interval(delay_ms))
-    windows = count_entries(records, size_ms, advance_ms)
-    table = KeyedTable(spark, counts, ["msg_key", "start_ms"])
-    with session_settings(spark, _NO_EMPTY_BATCHES):
-        run_aggregation(windows, "update", table, checkpoint, pace)
+    windows = count_entries(read_records(spark, source, pace), size_ms, advance_ms)
+    run_aggregation(windows, KeyedTable(spark, counts, ["msg_key", "start_ms"]), checkpoint, pace)
 
 
 def case_sessions_stream(
@@ -50,39 +43,69 @@ def case_sessions_stream(
     sessions: str,
     checkpoint: str,
     gap_ms: int = DAY_MS,
-    delay_ms: int = HOUR_MS,
     pace: Pace = Pace(),
 ) -> None:
     """Add each stretch of a case to the table `sessions` once it has been silent for `gap_ms`.
 
-    The table is keyed by `case_id` and `start_ms`. When the input runs dry, the sessions still open
-    are added as they stand; if a later run extends one, its new row replaces that one.
+    The table is keyed by `case_id` and `start_ms`. When the input runs dry, the open sessions are
+    closed. A record that still belongs to closed sessions takes them back and joins them.
     """
-    events = parse_events(read_records(spark, source, pace), CASE_KEYED)
+    table = KeyedTable(spark, sessions, SESSION_KEYS, index="end_ms")
+    open_sessions = WaitingRows(spark, f"{checkpoint}/sessions")
+    due_ms = F.col("last.arrival_ms") + gap_ms + 1
+
+    def handle(step: Step) -> int | None:
+        new = _stretches(parse_events(step.records, CASE_KEYED), gap_ms)
+        new, first_ms = materialize_measured(new, F.min("first.arrival_ms"))
+        reach = [] if first_ms is None else [(first_ms - gap_ms, END_OF_INPUT)]
+        reopened = table.read(before=step.number, matching=new, ranges=reach)
+        if reopened is not None:
+            reopened = _within_gap(reopened, new, gap_ms)
+            new = new.unionByName(reopened.select(_STRETCH))
+        stretches = open_sessions.carried_into(step.number, new.withColumn("due_ms", due_ms))
+        joined = _join_stretches(stretches, gap_ms).withColumn("due_ms", due_ms)
+        closing = open_sessions.settle(joined, step.number, step.horizon)
+        table.upsert(_describe(closing), step.number, withdrawn=reopened)
+        return open_sessions.wait_ms(step.number)
+
+    run_steps(spark, source, handle, checkpoint, pace)
+
+
+def _stretches(events: DataFrame, gap_ms: int) -> DataFrame:
+    """Sum up each case per span of `gap_ms`, which no pause can cut. A hot case leaves few rows."""
     event = F.struct(*ARRIVAL_ORDER, "activity")
-    # The aggregates are named as in the state store, so that both give the same columns.
-    closed = (
-        events.withColumn("arrival", F.timestamp_millis("arrival_ms"))
-        .withWatermark("arrival", interval(delay_ms + 1))
-        .groupBy("case_id", F.session_window("arrival", interval(gap_ms)))
-        .agg(F.count("*").alias("count"), F.min(event).alias("min"), F.max(event).alias("max"))
-    )
-    table = KeyedTable(spark, sessions, ["case_id", "start_ms"])
-    with session_settings(spark, _MERGE_SESSIONS_EARLY):
-        run_aggregation(_describe(closed), "append", table, checkpoint, pace, stride=2)
-    # Odd batch numbers are left for the sessions that are open when the input runs dry.
-    last = table.changes.last_batch()
-    if last is not None and last % 2 == 0:
-        still_open = spark.read.format("statestore").load(f"{checkpoint}/query").select("value.*")
-        table.upsert(_describe(still_open), last + 1)
+    single = events.withColumns({"n_events": F.lit(1), "first": event, "last": event})
+    return _add_up(single.groupBy("case_id", floor_to(F.col("arrival_ms"), max(gap_ms, 1))))
+
+
+def _join_stretches(stretches: DataFrame, gap_ms: int) -> DataFrame:
+    in_order = Window.partitionBy("case_id").orderBy("first")
+    busy_until = F.max("last.arrival_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    cut = stretches.withColumn("is_cut", F.col("first.arrival_ms") - busy_until > gap_ms)
+    numbered = cut.withColumn("session", F.count_if("is_cut").over(in_order))
+    return _add_up(numbered.groupBy("case_id", "session"))
+
+
+def _add_up(stretches: GroupedData) -> DataFrame:
+    sums = F.expr("sum(n_events) n_events"), F.expr("min(first) first"), F.expr("max(last) last")
+    return stretches.agg(*sums).select(_STRETCH)
+
+
+def _within_gap(sessions: DataFrame, stretches: DataFrame, gap_ms: int) -> DataFrame:
+    others = stretches.selectExpr("struct(*) AS other")
+    is_near = f"""case_id = other.case_id AND other.first.arrival_ms - end_ms <= {gap_ms}
+                  AND start_ms - other.last.arrival_ms <= {gap_ms}"""
+    return sessions.join(others, F.expr(is_near), "left_semi")
 
 
 def _describe(sessions: DataFrame) -> DataFrame:
     return sessions.selectExpr(
         "case_id",
-        "min.arrival_ms AS start_ms",
-        "max.arrival_ms AS end_ms",
-        "count AS n_events",
-        "min.activity AS first_activity",
-        "max.activity AS last_activity",
+        "first.arrival_ms AS start_ms",
+        "last.arrival_ms AS end_ms",
+        "n_events",
+        "first.activity AS first_activity",
+        "last.activity AS last_activity",
+        "first",
+        "last",
     )

@@ -1,14 +1,11 @@
 """Run a streaming query until its input runs dry."""
 
-import math
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from traceloom.scaling.scratch import scratch_scope
 from traceloom.sources.tables import KeyedTable
@@ -17,40 +14,43 @@ from traceloom.sources.topics import open_topic
 _POLL_SECONDS = 1
 
 
-class LateRecordsError(RuntimeError):
-    """Records were delivered so far out of arrival order that Spark's watermark had passed them."""
-
-
 @dataclass(frozen=True)
 class Pace:
     """How a streaming job takes its input.
 
     By default it takes what the source holds and stops. With `idle_seconds` it keeps following the
     source until nothing has come for that long, which may be infinite. `batch_limit` is the most
-    files or offsets in one micro-batch. Within a batch, order is restored; from batch to batch,
-    jobs that follow traces count on the source to deliver records as they arrived.
+    files or offsets in one micro-batch.
     """
 
     idle_seconds: float | None = None
     batch_limit: int | None = None
 
-    @property
-    def is_single_batch(self) -> bool:
-        return self.idle_seconds is None and self.batch_limit is None
-
 
 def read_records(spark: SparkSession, source: str, pace: Pace, binary: bool = False) -> DataFrame:
     """The records of the topic `source` as a stream."""
     return open_topic(spark, source, binary).read_stream(pace.batch_limit)
 
 
-def run_writer(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
-    """Run a query from its checkpoint. On return, every batch that was begun is complete."""
+def run_writer(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    pace: Pace,
+    on_idle: Callable[[], None] = lambda: None,
+) -> None:
+    """Run a query from its checkpoint. On return, every batch that was begun is complete.
+
+    While a source that is being followed has nothing new, `on_idle` is called every second.
+    """
     writer = writer.option("checkpointLocation", f"{checkpoint}/query")
     if pace.idle_seconds is not None:
-        _watch(writer.start(), pace.idle_seconds)
+        _follow(writer.start(), pace.idle_seconds, on_idle)
     # Stopping can interrupt a batch that has only just begun; this pass then finishes it.
-    _watch(writer.trigger(availableNow=True).start(), math.inf)
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def run_batches(
@@ -66,59 +66,31 @@ def run_batches(
     run_writer(stream.writeStream.foreachBatch(handle_in_scope), checkpoint, pace)
 
 
-def run_aggregation(
-    stream: DataFrame, mode: str, table: KeyedTable, checkpoint: str, pace: Pace, stride: int = 1
-) -> None:
-    """Upsert what a stateful aggregation emits; micro-batch n becomes batch `stride` * n."""
+def run_aggregation(stream: DataFrame, table: KeyedTable, checkpoint: str, pace: Pace) -> None:
+    """Upsert the rows of a stateful aggregation whenever they change."""
 
     def upsert(rows: DataFrame, batch: int) -> None:
-        if table.changes.has(stride * batch):
+        if table.changes.has(batch):
             # Spark commits its state only if the batch is computed, also when it is a repeat.
             rows.write.format("noop").mode("append").save()
         else:
-            table.upsert(rows, stride * batch)
-
-    run_writer(stream.writeStream.outputMode(mode).foreachBatch(upsert), checkpoint, pace)
-
+            table.upsert(rows, batch)
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    run_writer(stream.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, pace)
 
 
-def _watch(query: StreamingQuery, idle_seconds: float) -> None:
-    """Wait until the query ends or has been idle for long enough, and leave it stopped."""
-    seen_batch, seen_rows = -1, 0
-    busy_at, has_ended = time.monotonic(), False
+def _follow(query: StreamingQuery, idle_seconds: float, on_idle: Callable[[], None]) -> None:
+    """Wait until the query has been idle for long enough, and leave it stopped."""
+    seen, busy_at = None, time.monotonic()
     try:
-        while not has_ended:
-            has_ended = query.awaitTermination(_POLL_SECONDS)
+        while not query.awaitTermination(_POLL_SECONDS):
             latest = query.lastProgress
-            is_new = latest and (latest.batchId, latest.numInputRows) != (seen_batch, seen_rows)
-            if is_new:
-                missed_some = latest.batchId > seen_batch + 1
-                _refuse_dropped_rows(query.recentProgress if missed_some else [latest])
-                seen_batch, seen_rows = latest.batchId, latest.numInputRows
-            if is_new or latest is None or query.status["isDataAvailable"]:
-                busy_at = time.monotonic()
+            reached = latest and (latest.batchId + bool(latest.numInputRows))
+            if latest is None or reached != seen or query.status["isDataAvailable"]:
+                seen, busy_at = reached, time.monotonic()
             elif time.monotonic() - busy_at >= idle_seconds:
                 break
+            else:
+                on_idle()
     finally:
         query.stop()
-
-
-def _refuse_dropped_rows(batches: Iterable[StreamingQueryProgress]) -> None:
-    for progress in batches:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            raise LateRecordsError(
-                f"batch {progress.batchId} held records behind the watermark, so its results are "
-                "incomplete; run the job anew with a longer delay"
-            )

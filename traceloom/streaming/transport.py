@@ -7,19 +7,15 @@ from traceloom.functions.text import non_empty, safe_file_name
 from traceloom.functions.times import HOUR_MS
 from traceloom.functions.wire import LOG_KEYED
 from traceloom.jobs.screening import screen
-from traceloom.operators.records import (
-    ARRIVAL_ORDER,
-    in_arrival_order,
-    latest_per_key,
-    parse_events,
-)
-from traceloom.scaling.ordering import Previous, annotate
+from traceloom.operators.records import RECORD_ID, in_arrival_order, latest_per_key
 from traceloom.scaling.scratch import materialize
 from traceloom.sources.files import MAX_NAME_LENGTH, FileFolder
 from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.sources.topics import open_topic
-from traceloom.streaming.buffers import EventBuffer
+from traceloom.streaming.linking import link, release_events
+from traceloom.streaming.progress import Step, run_steps
 from traceloom.streaming.runner import Pace, read_records, run_aggregation, run_batches, run_writer
+from traceloom.streaming.waiting import WaitingRows, events_around
 
 
 def relay_stream(
@@ -66,20 +62,25 @@ def drop_resends_stream(
 ) -> None:
     """Add the events of a log-keyed feed to the table `events`, except for resent copies.
 
-    A copy is a resend if the copy before it, kept or not, arrived at most `within_ms` earlier.
+    A copy is a resend if the copy before it, kept or not, arrived at most `within_ms` earlier. The
+    table is keyed by the record, which is withdrawn if an earlier copy still turns up.
     """
-    table = BatchTable(spark, events)
-    buffer = EventBuffer(spark, f"{checkpoint}/events")
+    table = KeyedTable(spark, events, RECORD_ID)
+    waiting = WaitingRows(spark, f"{checkpoint}/events", index="arrival_ms")
     same_event = ["log_id", "case_id", "event_ms", "activity"]
+    is_resend = F.expr(f"previous IS NOT NULL AND arrival_ms - previous <= {within_ms}")
 
-    def handle(records: DataFrame, batch: int) -> None:
-        new = buffer.add(parse_events(records, LOG_KEYED), batch)
-        recent = buffer.with_history(batch, within_ms)
-        copies = annotate(recent, same_event, ARRIVAL_ORDER, previous_ms=Previous("arrival_ms"))
-        is_fresh = f"previous_ms IS NULL OR arrival_ms - previous_ms > {within_ms}"
-        table.append(copies.where(f"batch = {batch} AND ({is_fresh})").select(new.columns), batch)
+    def handle(step: Step) -> int | None:
+        new = release_events(waiting, step)
+        wanted = new.selectExpr("log_id", f"arrival_ms - {within_ms}", f"arrival_ms + {within_ms}")
+        near = events_around(waiting.table, step.number, wanted)
+        earlier = near.where(f"is_due AND batch < {step.number}").join(new, same_event, "left_semi")
+        copies = materialize(link(new, earlier, same_event, "arrival_ms"))
+        kept = copies.where(F.col("is_new") & ~is_resend).select(new.columns)
+        table.upsert(kept, step.number, withdrawn=copies.where(~F.col("is_new") & is_resend))
+        return waiting.wait_ms(step.number)
 
-    run_batches(read_records(spark, source, pace), handle, checkpoint, pace)
+    run_steps(spark, source, handle, checkpoint, pace)
 
 
 def compact_stream(
@@ -87,7 +88,7 @@ def compact_stream(
 ) -> None:
     """Keep the last record of each key of a topic in the table `latest`, keyed by `msg_key`."""
     newest = latest_per_key(read_records(spark, source, pace))
-    run_aggregation(newest, "update", KeyedTable(spark, latest, ["msg_key"]), checkpoint, pace)
+    run_aggregation(newest, KeyedTable(spark, latest, ["msg_key"]), checkpoint, pace)
 
 
 def save_files_stream(
