@@ -116,7 +116,7 @@ def read_png(data: bytes) -> np.ndarray:
         body = data[at + 4 : at + 8 + length]
         assert struct.unpack_from(">I", data, at + 8 + length) == (zlib.crc32(body),)
         chunks[bytes(body[:4])], at = body[4:], at + 12 + length
-    assert list(chunks) == [b"IHDR", b"PLTE", b"IDAT", b"IEND"]
+    assert list(chunks) == [b"IHDR", b"PLTE", b"tEXt", b"IDAT", b"IEND"]
     width, height = struct.unpack_from(">II", chunks[b"IHDR"])
     lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, width + 1)
     assert not lines[:, 0].any()

@@ -4,6 +4,7 @@ A query is held against its SQL statement, against a check in this module, or ag
 """
 
 import importlib
+import json
 import math
 import re
 import statistics
@@ -174,11 +175,15 @@ def _arcs_join_distinct_ids(rows, tables):
 
 @checks("render_net_pictures")
 def _one_picture_per_day(rows, tables):
-    days = tables.sql(f"WITH {dataset_sql.CASE_EVENTS} SELECT DISTINCT day FROM case_events")
-    assert_same_rows([[row.day] for row in rows], days)
+    days = tables.sql(
+        f"""WITH {dataset_sql.CASE_EVENTS}
+        SELECT day, list(DISTINCT activity ORDER BY activity) FROM case_events GROUP BY day"""
+    )
+    assert_same_rows([[row.day, row.legend] for row in rows], days)
     for row in rows:
         pixels = by_definition.read_png(row.png)
         assert pixels.shape == (800, 800) and len(np.unique(pixels)) == 4
+        assert json.dumps(row.legend).encode() in row.png
 
 
 @checks("variant_files_discovery")

@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 from xml.etree import ElementTree
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,8 +12,9 @@ from tests import by_definition
 from tests.building import logs_of
 from tests.comparing import rows_of
 from traceloom.operators import alpha, nets
+from traceloom.operators.font import text_pixels
 from traceloom.operators.logs import EventLogs
-from traceloom.operators.pictures import lay_out
+from traceloom.operators.pictures import draw_nets, lay_out
 from traceloom.operators.relations import step_table
 from traceloom.scaling.limits import SEARCH_PAIRS
 from traceloom.scaling.scratch import materialize
@@ -116,3 +118,15 @@ def test_any_table_can_be_mined_with_any_classifier(spark):
     mined = alpha.discover_nets(logs, classifier=lambda name: F.concat(name, F.lit("@"), "via"))
     [net] = rows_of(mined, "site", "n_events", "places.name")
     assert net == (1, 2, ("([pay@shop],[pay@web])",))
+
+
+def test_every_box_of_a_picture_has_its_own_number_in_an_exact_legend(spark):
+    names = ["receive " + "x" * 300 + end for end in "12"] + ["pay", "Pay", "付款", "付清"]
+    logs = logs_of(spark, {"log": [[name] for name in names]})
+    picture = draw_nets(materialize(step_table(logs)), logs.keys).first()
+    assert picture.legend == sorted(names)
+    ink = by_definition.read_png(picture.png) == 1
+    for label in "1 Pay", "2 pay", "3", "4", "5 ??", "6 ??":
+        glyphs = np.pad(text_pixels(label), 1)
+        views = np.lib.stride_tricks.sliding_window_view(ink, glyphs.shape)
+        assert (views == glyphs).all(axis=(2, 3)).sum() == 1

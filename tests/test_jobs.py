@@ -6,12 +6,13 @@ from tests import by_definition
 from tests.building import ARCHIVE_COLUMNS, LINE_COLUMNS, numbered, record_columns, write_rows
 from tests.comparing import rows_of
 from tests.interrupting import run_interrupted
+from tests.measuring import RowsRead
 from traceloom import cli
 from traceloom.functions.times import DAY_MS
 from traceloom.jobs import daily, incremental, ingest, publish
 from traceloom.jobs.screening import MalformedInputError
 from traceloom.operators.records import latest_per_key
-from traceloom.sources.inputs import read_logs
+from traceloom.sources.inputs import read_logs, read_variant_texts
 from traceloom.sources.tables import KeyedTable
 from traceloom.sources.topics import open_topic
 
@@ -149,6 +150,25 @@ def test_from_a_folder_of_variant_files_to_nets_by_the_command_line(spark, tmp_p
     assert rows_of(nets, "n_events", "places.name") == [(9, ("([a],[b, c])", "([b, c],[d])"))]
 
 
+def test_every_file_of_a_folder_is_read(spark, tmp_path):
+    texts = {"_a.txt": "1x p a", ".b": "1x p b", "c._COPYING_": "1x p c", "d[1].txt": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    assert dict(read_variant_texts(spark, str(tmp_path), text_folder=True).collect()) == texts
+
+
+def test_weekly_loads_read_a_row_equally_often_for_any_number_of_weeks(spark, tmp_path):
+    def rows_read_for(n_weeks):
+        days = [7 * (seq * n_weeks // 6_000) for seq in range(6_000)]
+        rows = [(seq, "log", str(seq // 50), "a", 0, day * DAY_MS) for seq, day in enumerate(days)]
+        source = write_rows(tmp_path / f"{n_weeks}.parquet", rows, ARCHIVE_COLUMNS)
+        with RowsRead(spark) as counter:
+            incremental.weekly_discovery(spark, source, str(tmp_path / str(n_weeks)))
+        return counter.total
+
+    assert rows_read_for(4) < rows_read_for(2) + 6_000
+
+
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -1,15 +1,18 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from tests.building import ARCHIVE_COLUMNS, logs_of, numbered, record_columns, write_rows
 from tests.comparing import assert_same_rows, rows_of
 from traceloom.functions.times import DAY_MS
 from traceloom.jobs import learning
-from traceloom.operators import drift, markov, per_log, similarity, sketches, traces
+from traceloom.operators import clustering, drift, markov, per_log, similarity, sketches, traces
 from traceloom.operators.alpha import discover_nets
-from traceloom.scaling.limits import GROUP_ROWS, TILE_MEMBERS
+from traceloom.operators.logs import EventLogs
+from traceloom.scaling.limits import TILE_MEMBERS
 from traceloom.scaling.scratch import materialize
 from traceloom.sources.inputs import read_logs
 
@@ -104,14 +107,23 @@ def test_daily_sketches_merge_for_any_period(spark, tmp_path):
     assert (sizes.approx_cases, sizes.approx_variants) == pytest.approx((20_000, 5_000), rel=0.04)
 
 
-def test_a_callers_analysis_sees_whole_logs_or_is_refused(spark, set_limit):
-    analysis = per_log.LogAnalysis(
-        "activity string, count int",
-        lambda log: log.to_pandas().value_counts("activity").reset_index(),
-    )
-    events = logs_of(spark, {"one": ["ab", "a"], "other": ["c"]}).events
-    counts = per_log.apply_per_log(events, analysis)
-    assert rows_of(counts) == [("one", "a", 2), ("one", "b", 1), ("other", "c", 1)]
-    set_limit(GROUP_ROWS, 2)
-    with pytest.raises(per_log.LogTooLargeError):
-        per_log.apply_per_log(events, analysis)
+def test_a_callers_analysis_sees_each_log_whole_and_in_order_at_any_size(spark):
+    def describe(log):
+        seqs = [batch["seq"].to_numpy() for batch in log]
+        rises = np.diff(np.concatenate(seqs))
+        return {"n": [len(rises) + 1], "in_order": [rises.min() > 0], "in_pieces": [len(seqs) > 1]}
+
+    events = spark.range(1_000_002).selectExpr("if(id < 2, 'small', 'hot') log_id", "-id AS seq")
+    analysis = per_log.LogAnalysis("n long, in_order boolean, in_pieces boolean", describe)
+    found = analysis(EventLogs(events.selectExpr("*", "'c' AS case_id")))
+    assert rows_of(found) == [("hot", 1_000_000, True, True), ("small", 2, True, False)]
+
+
+def test_every_activity_has_its_own_dimension_in_clustering(spark):
+    hashing, by_hash = HashingTF(numFeatures=4_096), {}
+    for name in map(str, range(300)):
+        by_hash.setdefault(hashing.indexOf(name), []).append(name)
+    colliding = max(by_hash.values(), key=len)[:2]
+    events = logs_of(spark, {"log": [[name] for name in colliding] * 3}).events
+    clusters = clustering.cluster_cases(events, 2).select("cluster_id", "distance").distinct()
+    assert rows_of(clusters) == [(0, 0), (1, 0)]

@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import random_net
 from traceloom.operators import alignment, models, nets, replay, state_space
 from traceloom.operators.alpha import discover_nets
-from traceloom.scaling.limits import ALIGNED_MARKINGS, PIECE_EVENTS
+from traceloom.scaling.limits import ALIGNED_MARKINGS, GRAPH_EDGES, PIECE_EVENTS
 
 ONE_STEP = {"a": (["Start"], ["End"])}
 
@@ -58,6 +58,16 @@ def test_a_log_fits_the_net_that_was_mined_and_exported_from_it(spark):
     assert rows_of(replay.replay_tokens(logs, published), "n_unknown", "fitness") == [(0, 1)] * 3
 
 
+def test_a_net_of_thousands_of_markings_is_aligned_without_a_product_graph(spark, monkeypatch):
+    monkeypatch.delattr(alignment, "_align_by_joins")
+    names = "bcdefghijklmn"
+    net = {name: ([f"{name}0"], [f"{name}1"]) for name in names}
+    net |= {"a": (["Start"], [f"{n}0" for n in names]), "z": ([f"{n}1" for n in names], ["End"])}
+    logs = logs_of(spark, {"log": [f"a{names[::-1]}z", f"a{names[2:]}xz", "z"]})
+    costs = alignment.alignment_costs(logs, models_of(spark, {"log": net}))
+    assert rows_of(costs, "cost") == [(0,), (3,), (14,)]
+
+
 class TestOnRandomNets:
     @pytest.fixture(scope="class")
     @staticmethod
@@ -92,8 +102,10 @@ class TestOnRandomNets:
         expected = [(log, *by_definition.precision(parsed[log], traces[log])) for log in traces]
         assert_same_rows(replay.model_precision(logs, published).collect(), expected)
 
-    def test_alignment_in_pieces_and_by_joins(self, sample, set_limit):
+    @pytest.mark.parametrize("most_moves", [1_000, 1], ids=["along moves", "by joins"])
+    def test_alignment_in_pieces_and_against_large_nets(self, sample, set_limit, most_moves):
         logs, published, traces, parsed = sample
+        set_limit(GRAPH_EDGES, most_moves)
         set_limit(PIECE_EVENTS, 2)
         set_limit(ALIGNED_MARKINGS, 6)
         expected = [

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from tests.measuring import counted
 from traceloom.scaling import ordering
 from traceloom.scaling.limits import GROUP_ROWS, SMALL_BYTES
 from traceloom.scaling.ordering import OrderedGroups
@@ -68,6 +69,13 @@ def test_no_slice_holds_much_of_a_hot_group(spark, rows):
     assert rows_of(positions, "pos") == [(n + 1,) for n in range(positions.count())]
 
 
+def test_the_source_is_read_twice_however_many_passes_follow(spark):
+    rows, n_read = counted(table(spark, skewed_rows()))
+    sliced = OrderedGroups.of(rows, ["key"], ["major", "minor"]).annotate(pos=ordering.Position())
+    assert sliced.annotate(total=ordering.RunningSum("pos")).result().collect()
+    assert sliced.is_sliced and n_read.value == 2 * 400
+
+
 def test_even_groups_get_a_plain_window(spark):
     rows = table(spark, [(str(n % 20), 0, n, 0, "") for n in range(400)])
     assert not OrderedGroups.of(rows, ["key"], ["minor"]).is_sliced

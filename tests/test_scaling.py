@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from traceloom.plans import feeds, profiling
 from traceloom.scaling import scratch
+from traceloom.scaling.cycles import strong_components
 from traceloom.scaling.graphs import connected_components, shortest_paths
 from traceloom.scaling.groups import expand_rows, explode_range, look_up
 from traceloom.scaling.limits import GRAPH_EDGES
-from traceloom.streaming.runner import session_settings
+from traceloom.session import session_settings
 
 
 def plan_of(frame, capsys) -> str:
@@ -47,6 +48,28 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert rows_of(components) == expected + [(n, 100) for n in range(100, 164)]
 
 
+@pytest.mark.parametrize("limit", [1_000, 6], ids=["in tasks", "partly by joins"])
+def test_strong_components_equal_mutual_reachability(spark, set_limit, limit):
+    rng, nodes = random.Random(3), "abcdefghi"
+    edges = {(g, *rng.choices(nodes, k=2)) for g in range(40) for _ in range(g // 2)}
+    reaches = set(edges)
+    for g, via, a, b in product(range(40), nodes, nodes, nodes):
+        if {(g, a, via), (g, via, b)} <= reaches:
+            reaches.add((g, a, b))
+    mutual = sorted((g, a, b) for g, a, b in reaches if a != b and (g, b, a) in reaches)
+    expected = {(g, a): min(a, b) for g, a, b in reversed(mutual)}
+    set_limit(GRAPH_EDGES, limit)
+    found = strong_components(spark.createDataFrame(edges, "g long, src string, dst string"), ["g"])
+    assert rows_of(found) == sorted((*node, least) for node, least in expected.items())
+
+
+def test_a_long_chain_has_no_cycle_and_a_long_ring_has_one(spark):
+    chain = spark.range(50_000).selectExpr("'chain' AS g", "string(id) src", "string(id + 1) dst")
+    ring = chain.selectExpr("'ring' AS g", "src", "string(dst % 50000) AS dst")
+    found = strong_components(chain.union(ring), ["g"]).groupBy("g", "component").count()
+    assert rows_of(found) == [("ring", "0", 50_000)]
+
+
 def test_a_large_count_is_numbered_without_gaps(spark):
     counts = spark.createDataFrame([(1,), (1024,), (2500,)], "n long")
     expected = [(n, i) for n in (1, 1024, 2500) for i in range(1, n + 1)]

@@ -9,8 +9,8 @@ from traceloom.functions.times import week_of
 from traceloom.operators.alpha import discover_nets, nets_from_steps
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import step_table
-from traceloom.scaling.scratch import materialize, scratch_scope
-from traceloom.sources.inputs import read_archive
+from traceloom.scaling.scratch import fresh_path, materialize, scratch_scope
+from traceloom.sources.inputs import read_logs
 from traceloom.sources.tables import BatchTable, KeyedTable
 
 _TRACE = ["log_id", "case_id"]
@@ -51,16 +51,21 @@ class IncrementalMiner:
         self.resume()
 
     def _update_cases(self, load: int) -> None:
-        """Note each touched case's `last` event, and the one that was last `before` the load."""
-        cases = self._events.read([load]).groupBy(_TRACE)
-        cases = cases.agg(F.expr("min(seq) AS first_seq"), F.expr("max((seq, activity)) AS last"))
+        """Note each touched case's `loads`, its `last` event, and the last `before` the load."""
+        cases = self._events.read([load]).groupBy(_TRACE).agg(
+            F.expr("min(seq) AS first_seq"),
+            F.expr("max((seq, activity)) AS last"),
+            F.expr(f"array({load}L) AS loads"),
+        )
         known = self._cases.read(before=load, matching=cases)
-        known = (cases.limit(0) if known is None else known).selectExpr(*_TRACE, "last AS before")
+        known = cases.limit(0) if known is None else known
+        known = known.selectExpr(*_TRACE, "last AS before", "loads AS earlier_loads")
         cases = cases.join(known, _TRACE, "left").selectExpr(
             *_TRACE,
             "before",
             "greatest(last, before) AS last",
             "first_seq < before.seq AS is_reordered",
+            "coalesce(concat(earlier_loads, loads), loads) AS loads",
         )
         self._cases.upsert(cases, load, any_reordered=F.max("is_reordered"))
 
@@ -70,14 +75,15 @@ class IncrementalMiner:
         events = cases.where("NOT is_reordered").select(*_TRACE, "before.*")
         if not self._cases.changes.note(load)["any_reordered"]:
             return events
-        history = self._events.read(self._events.batches(before=load))
-        reordered = history.join(cases.where("is_reordered"), _TRACE, "left_semi")
-        return events.unionByName(materialize(reordered))
+        reordered = materialize(cases.where("is_reordered").select(*_TRACE, "loads"))
+        holding = reordered.select(F.explode("loads")).distinct().collect()
+        history = self._events.read(sorted(number for (number,) in holding if number != load))
+        return events.unionByName(history.join(reordered, _TRACE, "left_semi"))
 
     def _steps_after(self, load: int) -> DataFrame:
         """The whole step table of each log in the load. Undone steps stay, with a count of 0."""
         new = self._events.read([load])
-        stored = self._steps.read(before=load, matching=new.select("log_id").distinct())
+        stored = self._steps.read(before=load, matching=self._cases.changes.read([load]))
         if stored is None:
             return step_table(EventLogs(new))
         continued = self._continued_events(load).withColumn("sign", F.explode(F.lit([-1, 1])))
@@ -101,14 +107,16 @@ def weekly_discovery(spark: SparkSession, source: str, folder: str) -> DataFrame
     since, also in the middle of a week. Returns every version of the nets, with its `week_start`.
     """
     miner = IncrementalMiner(spark, folder)
-    loaded_ms = miner.resume()
-    arrivals = read_archive(spark, source, after_ms=loaded_ms)
-    # One row per calendar week.
-    weeks = arrivals.groupBy(week_of(F.col("arrival_ms"))).agg(F.max("arrival_ms")).collect()
-    for _, last_ms in sorted(weeks, key=itemgetter(1)):
-        load = read_archive(spark, source, after_ms=loaded_ms, until_ms=last_ms)
-        miner.apply(EventLogs.from_archive(load).events, last_ms)
-        loaded_ms = last_ms
+    arrivals = read_logs(spark, source, after_ms=miner.resume()).events
+    with scratch_scope(spark):
+        # One pass splits the archive, so that each load reads the files of its own week.
+        by_week = fresh_path(spark, "weeks")
+        dated = arrivals.drop("event_ms").withColumn("week", week_of(F.col("arrival_ms")))
+        dated.write.parquet(by_week, partitionBy="week")
+        dated = spark.read.schema(dated.schema).parquet(by_week)
+        weeks = dated.groupBy("week").agg(F.max("arrival_ms")).collect()
+        for week, last_ms in sorted(weeks, key=itemgetter(1)):
+            miner.apply(dated.where(F.col("week") == week), last_ms)
     versions = miner.nets.changes.read(with_batch=True)
     if versions is None:
         versions = discover_nets(EventLogs(arrivals.limit(0))).withColumn("batch", F.lit(0))

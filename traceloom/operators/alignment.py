@@ -3,7 +3,8 @@
 Each variant is aligned once. Against a net with few markings that is dynamic programming inside a
 task. A long trace is cut into pieces; each piece gives the cost of getting from any marking to any
 other, and these tables are multiplied in the (min, +) algebra, a few at a time. Against a net with
-many markings it is a shortest path in the product of trace and state space, built by joins.
+many markings, a task keeps one cost per marking and passes it along the net's moves. Only if those
+moves, or the trace, do not fit in a task is it a shortest path in a product graph built by joins.
 """
 
 from collections import defaultdict
@@ -11,12 +12,15 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 from io import BytesIO
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.operators.logs import EventLogs
+from traceloom.operators.per_log import LogAnalysis, apply_per_log
 from traceloom.operators.replay import with_model
 from traceloom.operators.state_space import (
     FINAL_MARKING,
@@ -27,7 +31,13 @@ from traceloom.operators.state_space import (
 from traceloom.operators.traces import one_trace_per_variant, trace_summaries
 from traceloom.scaling.graphs import shortest_paths
 from traceloom.scaling.groups import expand_rows, look_up, spread
-from traceloom.scaling.limits import ALIGNED_MARKINGS, PIECE_EVENTS
+from traceloom.scaling.limits import (
+    ALIGNED_MARKINGS,
+    GRAPH_EDGES,
+    GROUP_ROWS,
+    PIECE_EVENTS,
+    task_count,
+)
 from traceloom.scaling.ordering import GroupSum, Position
 from traceloom.scaling.scratch import materialize, materialize_measured
 
@@ -46,6 +56,7 @@ def alignment_costs(logs: EventLogs, models: DataFrame) -> DataFrame:
     nets = markings.groupBy("log_id").agg(
         F.expr(f"bool_or(marking = '{FINAL_MARKING}') AND NOT bool_or(overflows) AS can_align"),
         F.expr(f"count(*) > {ALIGNED_MARKINGS.of(models)} AS is_large"),
+        F.expr(f"sum(size(moves)) <= {GRAPH_EDGES.of(models)} AS fits_in_task"),
     )
     nets, any_large = materialize_measured(nets.where("can_align"), F.max("is_large"))
 
@@ -58,8 +69,13 @@ def alignment_costs(logs: EventLogs, models: DataFrame) -> DataFrame:
     moves = firings(markings)
     costs = _align_in_tasks(of_nets(events, "NOT is_large"), of_nets(moves, "NOT is_large"))
     if any_large:
-        large = materialize(of_nets(events, "is_large"))
-        costs = costs.unionByName(_align_by_joins(large, of_nets(markings, "is_large")))
+        fits = F.expr(f"fits_in_task AND length <= {GROUP_ROWS.of(models)}")
+        large = events.join(nets.where("is_large"), "log_id")
+        large, all_fit = materialize_measured(large, F.min(fits))
+        few_moves = of_nets(moves, "is_large AND fits_in_task")
+        costs = costs.unionByName(_align_along_moves(large.where(fits), few_moves))
+        if all_fit is False:
+            costs = costs.unionByName(_align_by_joins(large.where(~fits), markings))
     return traces.join(costs, _VARIANT, "left").select("log_id", "case_id", "n_events", "cost")
 
 
@@ -100,6 +116,45 @@ def _align_in_tasks(events: DataFrame, moves: DataFrame) -> DataFrame:
         results = expand_rows(work, ["log_id"], arguments, _multiply_pieces, _PIECE_SCHEMA)
 
 
+def _align_along_moves(events: DataFrame, moves: DataFrame) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list((pos, activity))).activity AS activities")
+    bundle = F.pmod(F.xxhash64("variant"), task_count(events)).alias("bundle")
+    traces = events.groupBy(_VARIANT).agg(in_order).select("*", bundle)
+    # Each bundle of a log's variants is sent one copy of the net, which sorts before them.
+    nets = moves.groupBy("log_id").agg(F.expr("collect_list((marking, activity, target)) AS moves"))
+    nets = look_up(traces.select("log_id", "bundle").distinct(), nets, ["log_id"])
+    analysis = LogAnalysis("variant struct<high long, low long>, cost long", _align_traces)
+    rows = nets.unionByName(traces, allowMissingColumns=True)
+    return apply_per_log(rows, analysis, ["log_id", "bundle"], ["variant"]).drop("bundle")
+
+
+def _align_traces(batches: Iterator[pa.RecordBatch]) -> dict:
+    """The first row has the net's moves, and each of the others a trace."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    n_markings, arcs = _numbered_moves(next(rows)["moves"])
+    by_activity = {activity: np.array(pairs).T for activity, pairs in arcs.items()}
+    src, dst = np.array(sorted(set(chain(*arcs.values())), key=itemgetter(1))).T
+    targets, first_arcs = np.unique(dst, return_index=True)
+
+    def with_insertions(costs: np.ndarray) -> np.ndarray:
+        while ((via := np.minimum.reduceat(costs[src], first_arcs) + 1) < costs[targets]).any():
+            costs[targets] = np.minimum(costs[targets], via)
+        return costs
+
+    found = {"variant": [], "cost": []}
+    initial = with_insertions(np.where(np.arange(n_markings), np.inf, 0))
+    for row in rows:
+        costs = initial
+        for activity in row["activities"]:
+            before, after = by_activity.get(activity, ([], []))
+            deleted_or_matched = costs + 1
+            np.minimum.at(deleted_or_matched, after, costs[before])
+            costs = with_insertions(deleted_or_matched)
+        found["variant"].append(row["variant"])
+        found["cost"].append(int(costs[1]))
+    return found
+
+
 def _align_by_joins(events: DataFrame, markings: DataFrame) -> DataFrame:
     """Shortest paths over nodes `<events read>/<marking>`, where only matched moves are free."""
 
@@ -122,15 +177,20 @@ def _align_by_joins(events: DataFrame, markings: DataFrame) -> DataFrame:
     return complete.selectExpr(*_VARIANT, "distance AS cost")
 
 
-def _align_bundle(moves: list[dict], pieces: list[dict]) -> Iterator[tuple]:
-    """For each piece, the least cost from marking to marking; 0 is initial and 1 is final."""
+def _numbered_moves(moves: list[dict]) -> tuple[int, dict[str, list[tuple[int, int]]]]:
+    """The number of markings, and the moves of each activity; 0 is initial and 1 is final."""
     others = sorted({move["target"] for move in moves} - {INITIAL_MARKING, FINAL_MARKING})
     index = {name: i for i, name in enumerate([INITIAL_MARKING, FINAL_MARKING, *others])}
     arcs = defaultdict(list)
     for move in moves:
         arcs[move["activity"]].append((index[move["marking"]], index[move["target"]]))
-    inserting = _fewest_moves(len(index), chain(*arcs.values()))
+    return len(index), arcs
+
 
+def _align_bundle(moves: list[dict], pieces: list[dict]) -> Iterator[tuple]:
+    """For each piece, the least cost from marking to marking."""
+    n_markings, arcs = _numbered_moves(moves)
+    inserting = _fewest_moves(n_markings, chain(*arcs.values()))
     for piece in pieces:
         costs = inserting[:1] if piece["piece"] == 0 else inserting
         for activity in piece["activities"]:

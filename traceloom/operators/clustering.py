@@ -1,21 +1,18 @@
 """Tell apart the processes that share a feed, by the activities that their cases contain."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.scaling.scratch import materialize
 
-_HASHED_FEATURES = 2**12
-
 
 def cluster_cases(events: DataFrame, n_clusters: int = 8, seed: int = 0) -> DataFrame:
     """Per case: `n_activities`, `cluster_id`, and the `distance` to the mean of its cluster.
 
-    A case is a 0/1 vector over activities. K-means runs on the distinct vectors, weighted by their
-    cases and hashed to a fixed length, which bounds the centres for any number of activities.
-    Distances are then computed exactly, without hashing.
+    A case is a sparse 0/1 vector with one entry per activity of the feed. K-means runs on the
+    distinct vectors, weighted by their cases.
     """
     cases = events.groupBy("case_id").agg(F.expr("sort_array(collect_set(activity)) AS bag"))
     cases = materialize(cases.withColumn("bag_id", F.md5(F.to_json("bag"))))
@@ -27,11 +24,12 @@ def cluster_cases(events: DataFrame, n_clusters: int = 8, seed: int = 0) -> Data
 
 
 def _assign_clusters(bags: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    hashing = HashingTF(numFeatures=_HASHED_FEATURES, binary=True, inputCol="bag")
-    vectors = hashing.setOutputCol("features").transform(bags)
-    k = vectors.select("features").distinct().limit(n_clusters).count()
+    k = bags.limit(n_clusters).count()
     if k < 2:
         return bags.withColumn("cluster_id", F.lit(0))
+    n_activities = bags.select(F.explode("bag")).distinct().count()
+    indexer = CountVectorizer(vocabSize=n_activities, inputCol="bag", outputCol="features")
+    vectors = indexer.fit(bags).transform(bags)
     # K-means fails if its start finds fewer than k centres. Each step of the start adds some.
     kmeans = KMeans(k=k, initSteps=k, weightCol="n_cases", predictionCol="cluster_id", seed=seed)
     return materialize(kmeans.fit(vectors).transform(vectors).drop("features"))

@@ -1,98 +1,93 @@
 """Run a caller's own analysis on every log."""
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from math import log2
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.traces import trace_summaries
-from traceloom.scaling.groups import split_by_size, spread
-from traceloom.scaling.limits import GROUP_ROWS
-from traceloom.scaling.ordering import RunningSum, annotate
+from traceloom.scaling.limits import GROUP_ROWS, task_count
 from traceloom.scaling.scratch import materialize
 
 
-class LogTooLargeError(ValueError):
-    """A log does not fit in one task, and the analysis has no form that runs across tasks."""
-
-
 @dataclass(frozen=True)
 class LogAnalysis:
     """An analysis and the `schema` of the rows that it returns for one log.
 
-    `on_log` gets the rows of one whole log as an Arrow table (see its `to_pandas`), and returns
-    anything that `pyarrow.table` takes, such as a pandas frame or a dict of lists. Logs too large
-    for one task go to `on_large_logs`, which gets all their rows as a Spark frame and the names of
-    the key columns, and returns the same rows with those keys.
+    `on_log` gets one whole log as an iterator of Arrow batches, so a log of any size passes through
+    without being held. It returns anything that `pyarrow.table` takes, such as a pandas frame or a
+    dict of lists. A log is read by one task; sum up a hot one with Spark first where that can be.
     """
 
     schema: str
-    on_log: Callable[[pa.Table], object]
-    on_large_logs: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    on_log: Callable[[Iterator[pa.RecordBatch]], object]
+
+    def __call__(self, logs: EventLogs) -> DataFrame:
+        """Run on the events of each log, trace by trace and each trace in order."""
+        return apply_per_log(logs.events, self, logs.keys, ["case_id", *logs.order])
 
 
 def apply_per_log(
-    rows: DataFrame, analysis: LogAnalysis, keys: Sequence[str] = ("log_id",)
+    rows: DataFrame,
+    analysis: LogAnalysis,
+    keys: Sequence[str] = ("log_id",),
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that `analysis` returns for each log of `rows` (events or traces), with its keys."""
-    rows = materialize(rows)
-    limit = GROUP_ROWS.of(rows)
-    small, large = split_by_size(rows, keys, limit)
-    if large is not None and analysis.on_large_logs is None:
-        raise LogTooLargeError(
-            f"a log has more than {limit} rows; give the analysis an on_large_logs form "
-            f"or raise {GROUP_ROWS.setting}"
-        )
+    """What `analysis` finds in each log of `rows`, which it sees along `order`, with the keys."""
     added = StructType.fromDDL(analysis.schema)
     schema = StructType([*(rows.schema[key] for key in keys), *added])
     on_log, names, arrow_schema = analysis.on_log, added.fieldNames(), to_arrow_schema(schema)
 
-    def keyed(key: tuple, log: pa.Table) -> pa.Table:
+    def keyed(
+        key: tuple[pa.Scalar, ...], log: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         found = pa.table(on_log(log))
         columns = [pa.repeat(part, len(found)) for part in key] + found.select(names).columns
-        return pa.table(columns, schema=arrow_schema)
+        yield from pa.table(columns, schema=arrow_schema).to_batches()
 
-    results = spread(small, keys).groupBy(*keys).applyInArrow(keyed, schema)
-    if large is None:
-        return results
-    return results.unionByName(analysis.on_large_logs(large.drop("group_size"), keys))
+    in_order = rows.repartition(task_count(rows), *keys).sortWithinPartitions(*keys, *order)
+    return in_order.groupBy(*keys).applyInArrow(keyed, schema)
 
 
 def variety_and_load(logs: EventLogs) -> DataFrame:
-    """Per archived log: its variants, their entropy, and the most cases that were open at once."""
-    traces = trace_summaries(logs, "min(seq) AS first_seq", "max(seq) AS last_seq")
-    traces = traces.select(*logs.keys, "variant.*", "first_seq", "last_seq")
-    schema = "n_variants long, entropy_bits double, peak_open_cases long"
-    return apply_per_log(traces, LogAnalysis(schema, _on_log, _on_large_logs), logs.keys)
+    """Per archived log: its variants, their entropy, and the most cases that were open at once.
 
+    The analysis sees each log as how many variants have each number of cases, and as the rise and
+    the peak of its open cases in each stretch of `seq`.
+    """
+    keys = list(logs.keys)
+    traces = materialize(trace_summaries(logs, "min(seq) AS first_seq", "max(seq) AS last_seq"))
+    variants = traces.groupBy(*keys, "variant").agg(F.expr("count(*) AS n_cases"))
+    variety = variants.groupBy(*keys, "n_cases").agg(F.expr("count(*) AS n_variants"))
 
-def _on_log(traces: pa.Table) -> dict:
-    counts = np.array([*Counter(zip(traces["high"].to_numpy(), traces["low"].to_numpy())).values()])
-    openings, closings = np.sort(traces["first_seq"]), np.sort(traces["last_seq"])
-    open_cases = np.arange(1, len(traces) + 1) - np.searchsorted(closings, openings)
+    changes = traces.selectExpr(*keys, "stack(2, first_seq, 1, last_seq, -1) AS (seq, change)")
+    changes = changes.withColumn("stretch", F.expr(f"seq div {GROUP_ROWS.of(traces)}"))
+    so_far = Window.partitionBy(*keys, "stretch").orderBy("seq", F.desc("change"))
+    load = changes.withColumn("open", F.sum("change").over(so_far)).groupBy(*keys, "stretch")
+    load = load.agg(F.expr("sum(change) AS rise"), F.expr("max(open) AS peak"))
+
+    schema = "n_variants long, entropy_bits double, peak_open_cases long"
+    summaries = variety.unionByName(load, allowMissingColumns=True)
+    return apply_per_log(summaries, LogAnalysis(schema, _variety_and_load), keys, ["stretch"])
+
+
+def _variety_and_load(log: Iterator[pa.RecordBatch]) -> dict:
+    variants_by_size, n_open, peak = {}, 0, 0
+    for row in (row for batch in log for row in batch.to_pylist()):
+        if row["stretch"] is None:
+            variants_by_size[row["n_cases"]] = row["n_variants"]
+        else:
+            peak, n_open = max(peak, n_open + row["peak"]), n_open + row["rise"]
+    total = sum(size * count for size, count in variants_by_size.items())
+    bits = sum(n * size / total * log2(total / size) for size, n in variants_by_size.items())
     return {
-        "n_variants": [len(counts)],
-        "entropy_bits": [np.sum(counts / len(traces) * np.log2(len(traces) / counts))],
-        "peak_open_cases": [open_cases.max()],
+        "n_variants": [sum(variants_by_size.values())],
+        "entropy_bits": [bits],
+        "peak_open_cases": [peak],
     }
-
-
-def _on_large_logs(traces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    variants = traces.groupBy(*keys, "high", "low").agg(F.expr("count(*) AS n"))
-    variety = variants.groupBy(*keys).agg(
-        F.expr("count(*) AS n_variants"),
-        F.expr("if(count(*) = 1, 0D, log2(sum(n)) - sum(n * log2(n)) / sum(n)) AS entropy_bits"),
-    )
-    changes = traces.selectExpr(
-        *keys, "stack(2, first_seq, false, 1, last_seq, true, -1) AS (seq, is_closing, change)"
-    )
-    load = annotate(changes, keys, ["seq", "is_closing"], open_cases=RunningSum("change"))
-    peaks = load.groupBy(*keys).agg(F.max("open_cases").alias("peak_open_cases"))
-    return variety.join(peaks, list(keys))

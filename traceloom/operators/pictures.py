@@ -1,5 +1,6 @@
 """Nets as PNG pictures: Spark lays out all nets at once, and a small helper paints each one."""
 
+import json
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,11 @@ _BOX_HALF_HEIGHT = 6
 
 
 def draw_nets(steps: DataFrame, keys: Sequence[str], size: int = 800) -> DataFrame:
-    """A square `png` of each net of a materialized step table, flowing from the top down."""
+    """A square `png` of each net of a materialized step table, flowing from the top down.
+
+    Box n is the transition at position n, from 1, of the exact names in `legend`. A box also shows
+    its name if all of it fits. The picture carries the legend too, as JSON in a text chunk.
+    """
     arcs = materialize(arcs_from_steps(steps, keys))
     nodes = lay_out(steps, arcs, keys).selectExpr(*keys, "(node_id, label, x, y, room) AS node")
     parts = nodes.unionByName(
@@ -35,7 +40,8 @@ def draw_nets(steps: DataFrame, keys: Sequence[str], size: int = 800) -> DataFra
     drawings = drawings.agg(
         F.expr("sort_array(collect_list(node)) AS nodes"), F.expr("collect_list(arc) AS arcs")
     )
-    return expand_rows(drawings, keys, ["nodes", "arcs"], partial(_paint, size=size), "png binary")
+    paint, schema = partial(_paint, size=size), "png binary, legend array<string>"
+    return expand_rows(drawings, keys, ["nodes", "arcs"], paint, schema)
 
 
 def lay_out(steps: DataFrame, arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,8 +105,10 @@ def _space_out(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return nodes.withColumns({"x": x, "room": room}).drop("pull")
 
 
-def _paint(nodes: list[dict], arcs: list[list[str]], size: int) -> Iterator[tuple[bytes]]:
+def _paint(nodes: list[dict], arcs: list[list[str]], size: int) -> Iterator[tuple]:
     canvas = np.full((size, size), _PAPER, np.uint8)
+    legend = sorted(node["label"] for node in nodes if node["label"] is not None)
+    numbers = {name: str(number) for number, name in enumerate(legend, 1)}
 
     def plot(points: np.ndarray, colour: int) -> None:
         x, y = (np.rint(part).astype(int).clip(0, size - 1) for part in (points.real, points.imag))
@@ -126,21 +134,24 @@ def _paint(nodes: list[dict], arcs: list[list[str]], size: int) -> Iterator[tupl
             token = 2.5 if node["node_id"] == "start" else 0
             plot(at + disc[(token <= abs(disc)) & (abs(disc) < _PLACE_RADIUS - 0.5)], _PAPER)
         else:
-            label = node["label"][: max(int(node["room"] * size) // GLYPH_PITCH - 2, 1)]
+            label = f"{numbers[node['label']]} {node['label']}"
+            if (len(label) + 2) * GLYPH_PITCH > node["room"] * size:
+                label = numbers[node["label"]]
             half_width = len(label) * GLYPH_PITCH // 2 + 2
             plot(at + patch(half_width, _BOX_HALF_HEIGHT), _INK)
             plot(at + patch(half_width - 1, _BOX_HALF_HEIGHT - 1), _BOX)
             y, x = np.nonzero(text_pixels(label))
             plot(at + (x - half_width + 3) + 1j * (y - GLYPH_HEIGHT // 2), _INK)
-    yield (_png(canvas),)
+    yield _png(canvas, json.dumps(legend)), legend
 
 
-def _png(canvas: np.ndarray) -> bytes:
+def _png(canvas: np.ndarray, legend: str) -> bytes:
     """Encode palette indices as a PNG: a signature, then chunks with length and checksum."""
     height, width = canvas.shape
     chunks = {
         b"IHDR": struct.pack(">IIBBBBB", width, height, 8, 3, 0, 0, 0),
         b"PLTE": np.array(_PALETTE, np.uint8).tobytes(),
+        b"tEXt": b"Legend\0" + legend.encode("ascii"),
         b"IDAT": zlib.compress(np.pad(canvas, ((0, 0), (1, 0))).tobytes()),
         b"IEND": b"",
     }

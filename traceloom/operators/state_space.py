@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from traceloom.scaling.graphs import shortest_paths
 from traceloom.scaling.groups import expand_rows, look_up, spread, spread_small_scan
 from traceloom.scaling.limits import EXPLORED_MARKINGS
-from traceloom.scaling.scratch import materialize, materialize_measured
+from traceloom.scaling.scratch import GrowingTable, materialize, materialize_measured
 
 INITIAL_MARKING = "1"
 FINAL_MARKING = "2"
@@ -38,7 +38,8 @@ def reachable_markings(models: DataFrame) -> DataFrame:
 
     starts = spread_small_scan(models).withColumn("seeds", F.lit([INITIAL_MARKING]))
     found, has_more = materialize_measured(explore(starts, limit), F.expr("max(moves IS NULL)"))
-    known = newest = found.where("moves IS NOT NULL")
+    known = newest = first = found.where("moves IS NOT NULL")
+    levels = GrowingTable(models.sparkSession)
     while has_more:
         targets = newest.selectExpr("log_id", "explode(moves.target) AS marking").distinct()
         frontier = materialize(
@@ -52,8 +53,8 @@ def reachable_markings(models: DataFrame) -> DataFrame:
         )
         nets = shares.agg(F.collect_list("marking").alias("seeds")).join(models, "log_id")
         level = explore(spread(nets), budget=0).where("moves IS NOT NULL")
-        newest, has_more = materialize_measured(level, F.count("*"))
-        known = materialize(known.unionByName(newest))
+        newest, has_more = levels.add(level)
+        known = first.unionByName(levels.read())
     return known
 
 

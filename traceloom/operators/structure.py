@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from traceloom.operators.alpha import linkable_pairs
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import BOUNDARY, follows_pairs, step_table
+from traceloom.scaling.cycles import strong_components
 from traceloom.scaling.graphs import shortest_paths
 from traceloom.scaling.scratch import materialize
 
@@ -22,15 +23,8 @@ def loop_groups(logs: EventLogs) -> DataFrame:
     `n_repeats` counts the events that are not the first of their activity in their trace.
     """
     keys = list(logs.keys)
-    couples = reachability(logs).selectExpr(
-        *keys, "least(src, dst) AS low", "greatest(src, dst) AS high"
-    )
-    mutual = couples.groupBy(*keys, "low", "high").count().where("count = 2")
-    members = (
-        mutual.selectExpr(*keys, "low", "explode(array(low, high)) AS activity")
-        .groupBy(*keys, "activity")
-        .agg(F.min("low").alias("group_id"))
-    )
+    members = strong_components(follows_pairs(step_table(logs), keys), keys)
+    members = members.selectExpr(*keys, "node AS activity", "component AS group_id")
     repeats = logs.events.groupBy(*keys, "activity").agg(
         F.expr("count(*) - count(DISTINCT case_id) AS n_repeats")
     )

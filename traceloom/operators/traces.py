@@ -118,8 +118,8 @@ def one_trace_per_variant(logs: EventLogs, summaries: DataFrame) -> EventLogs:
 def count_variants(logs: EventLogs) -> DataFrame:
     """Each log's activity sequences with `n_cases`, `variant_rank` and `case_share`."""
     keys = list(logs.keys)
-    variants = assemble_traces(logs).groupBy(*keys, "activities")
-    variants = materialize(variants.agg(F.count("*").alias("n_cases")))
+    examples = assemble_traces(one_trace_per_variant(logs, trace_summaries(logs)), ["n_cases"])
+    variants = materialize(examples.selectExpr(*keys, "activities", "events[0].n_cases AS n_cases"))
     # Ranks are taken among distinct counts, of which a log of n cases has at most sqrt(2n).
     counts = variants.groupBy(*keys, "n_cases").agg(F.count("*").alias("n_variants"))
     log = Window.partitionBy(keys)

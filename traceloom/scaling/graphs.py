@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from traceloom.scaling.groups import expand_rows, look_up, split_by_size, spread
 from traceloom.scaling.limits import GRAPH_EDGES, TILE_MEMBERS
-from traceloom.scaling.scratch import materialize, materialize_measured
+from traceloom.scaling.scratch import GrowingTable, materialize
 
 
 def shortest_paths(edges: DataFrame, keys: Sequence[str], origin: str | None = None) -> DataFrame:
@@ -65,27 +65,21 @@ def _walk_graph(origin: str | None, edges: list[dict], share: int, n_shares: int
 
 def _relax_by_joins(edges: DataFrame, keys: Sequence[str], origin: str | None) -> DataFrame:
     """Extend the paths that improved in the last pass by one edge, until none improves."""
+    path, found = [*keys, "src", "dst"], GrowingTable(edges.sparkSession)
+
+    def shortest(paths: DataFrame, name: str = "distance") -> DataFrame:
+        return paths.groupBy(path).agg(F.min("distance").alias(name))
+
     first = edges if origin is None else edges.where(F.col("src") == origin)
-    best = first.selectExpr(*keys, "src", "dst", "weight AS distance", "true AS improved")
+    improved, n_improved = found.add(shortest(first.withColumnRenamed("weight", "distance")))
     onward = edges.selectExpr(*keys, "src AS dst", "dst AS next", "weight")
-    while True:
-        longer = (
-            best.where("improved")
-            .join(onward, [*keys, "dst"])
-            .selectExpr(*keys, "src", "next AS dst", "distance + weight AS distance")
-        )
-        known = best.selectExpr(*keys, "src", "dst", "distance", "distance AS known")
-        merged = (
-            known.unionByName(longer, allowMissingColumns=True)
-            .groupBy(*keys, "src", "dst")
-            .agg(
-                F.min("distance").alias("distance"),
-                F.expr("min(distance) IS DISTINCT FROM min(known)").alias("improved"),
-            )
-        )
-        best, any_improved = materialize_measured(merged, F.max("improved"))
-        if not any_improved:
-            return best.drop("improved")
+    while n_improved:
+        longer = improved.join(onward, [*keys, "dst"])
+        longer = shortest(longer.selectExpr(*keys, "src", "next dst", "distance + weight distance"))
+        known = shortest(found.read().join(longer, path, "left_semi"), "known")
+        better = longer.join(known, path, "left").where("known IS NULL OR distance < known")
+        improved, n_improved = found.add(better.drop("known"))
+    return shortest(found.read())
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from traceloom.scaling.limits import GROUP_ROWS, is_small, task_count
-from traceloom.scaling.scratch import materialize, materialize_measured
+from traceloom.scaling.scratch import materialize
 
 _SAMPLED_PER_SLICE = 100
 _SLICES_PER_TASK = 4
@@ -184,20 +184,17 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Sample `rows` now and slice their hot groups.
-
-        The rows are read more than once, so they should be a scan or a materialized table.
-        """
-        slice_rows = _slice_size(rows, keys)
-        if slice_rows is None:
+        """Sample `rows` now and slice their hot groups. The rows are read at most twice."""
+        if is_small(rows):
+            return cls(rows, keys, order)
+        # A random last order column lets a cut part the copies of one row.
+        numbered = rows.withColumn("_copy", F.xxhash64(F.monotonically_increasing_id()))
+        sliced_order = [*order, "_copy"]
+        cuts = _choose_cuts(numbered, keys, sliced_order)
+        if cuts is None:
             return cls(rows, keys, order)
-        cuts, has_long_tie = _choose_cuts(rows, keys, order, slice_rows)
-        if has_long_tie:
-            # Copies of one row fill several slices; number them so that a cut can part them.
-            rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-            order = [*order, "_copy"]
-            cuts, _ = _choose_cuts(rows, keys, order, slice_rows)
-        return cls(_assign_slices(rows, keys, order, cuts), keys, order, is_sliced=True)
+        sliced = materialize(_assign_slices(numbered, keys, sliced_order, cuts))
+        return cls(sliced, keys, sliced_order, is_sliced=True)
 
     def annotate(self, **measures: Measure) -> Self:
         """Add one column per measure."""
@@ -263,35 +260,29 @@ def _most_cuts(rows: DataFrame) -> int:
     return 2 * _SLICES_PER_TASK * task_count(rows)
 
 
-def _slice_size(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """Rows per slice, or None if no group is larger than a task's fair share."""
-    if is_small(rows):
-        return None
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Per hot group, the sorted order values where slices begin; None if no group is hot.
+
+    A group is hot if it is larger than a task's fair share. One sample gives sizes and cuts.
+    """
     floor = GROUP_ROWS.of(rows)
-    rate = min(1.0, _SAMPLED_PER_SLICE / floor)
-    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-    [(total, largest)] = sizes.selectExpr("sum(count)", "max(count)").collect()
-    if total is None:
+    rate = min(1.0, _SAMPLED_PER_SLICE * _SLICES_PER_TASK / floor)
+    sample = materialize(rows.select(*keys, F.struct(*order).alias("_cut")).sample(rate, seed=0))
+    total, largest = sample.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
+    fair_share = max(floor * rate, (total or 0) / task_count(rows))
+    if total is None or largest <= fair_share:
         return None
-    fair_share = max(floor, total / rate / task_count(rows))
-    return int(fair_share // _SLICES_PER_TASK) + 1 if largest / rate > fair_share else None
-
-
-def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> tuple[DataFrame, bool]:
-    """Per hot group, the sorted order values where slices begin; and whether any value repeats."""
-    stride = min(slice_rows, _SAMPLED_PER_SLICE)
-    sample = rows.select(*keys, F.struct(*order).alias("_cut")).sample(stride / slice_rows, seed=1)
-    cuts = (
-        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+    per_slice = int(fair_share // _SLICES_PER_TASK) + 1
+    stride = min(per_slice, _SAMPLED_PER_SLICE)
+    return materialize(
+        sample.sample(stride / per_slice, seed=1)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_rank") % stride == 0)
         # Any choice of cuts gives the same result; bounding them makes the broadcast safe.
         .limit(_most_cuts(rows))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    return materialize_measured(cuts, F.expr("max(size(array_distinct(_cuts)) < size(_cuts))"))
 
 
 def _assign_slices(

@@ -12,6 +12,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from traceloom.filesystem import OwnFolder
 
@@ -68,3 +69,22 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     observation = Observation()
     table = materialize(rows.observe(observation, measure.alias("value")))
     return table, observation.get["value"]
+
+
+class GrowingTable:
+    """An intermediate table to which a loop adds rows, without writing the earlier ones again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path = spark, fresh_path(spark, "table")
+        self._n_parts, self._schema = 0, None
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store `rows`; return them as stored, and their number."""
+        observation = Observation()
+        self._n_parts, self._schema = self._n_parts + 1, rows.schema
+        counted = rows.observe(observation, F.count("*").alias("n_rows"))
+        return write_table(counted, f"{self._path}/{self._n_parts}"), observation.get["n_rows"]
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        return self._spark.read.schema(self._schema).parquet(f"{self._path}/*")

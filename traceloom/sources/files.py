@@ -1,6 +1,7 @@
 """A folder with one file per key, written and read by the executors."""
 
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
@@ -14,19 +15,35 @@ from traceloom.scaling.groups import expand_rows
 
 # The longest file name that common file systems take.
 MAX_NAME_LENGTH = 255
+# The arguments of Arrow's S3 client, and the Hadoop settings that hold them.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
 
 
 class FileFolder:
     """Files on shared storage, named by a column `file_name` that is safe to use as it is."""
 
     def __init__(self, spark: SparkSession, path: str):
-        folder = Location(spark, path)
-        folder.make_folder()
-        uri = quote(folder.qualified().replace("s3a://", "s3://", 1), safe="/:@")
-        self._system, self._root = fs.FileSystem.from_uri(uri)
+        self._spark, self._folder = spark, Location(spark, path)
+        self._system, self._root = _file_system(spark, self._folder.qualified())
+
+    def names(self) -> DataFrame:
+        """The `file_name` of every file, listed by a task.
+
+        Unlike Spark's readers it includes empty files and names that begin with `_` or `.`. Only
+        the checksums that Hadoop keeps beside local files are not files in their own right.
+        """
+        listing = partial(_list_files, self._system, self._root)
+        return expand_rows(self._spark.range(0, 1, 1, 1), [], ["id"], listing, "file_name string")
 
     def save(self, files: DataFrame) -> None:
         """Save each `content` under its `file_name`. Names must not repeat."""
+        self._folder.make_folder()
         contents = files.select("file_name", F.col("content").cast("binary").alias("content"))
         save = partial(_save_file, self._system, self._root)
         saved = expand_rows(contents, ["file_name"], ["file_name", "content"], save, "size long")
@@ -38,6 +55,24 @@ class FileFolder:
         return expand_rows(files, files.columns, ["file_name"], load, "content binary")
 
 
+def _file_system(spark: SparkSession, uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's client for a folder, and its path there. S3 takes the session's keys and endpoint."""
+    scheme, _, path = uri.partition("://")
+    if scheme not in ("s3", "s3a"):
+        return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    hadoop = spark._jsc.hadoopConfiguration()
+    arguments = {name: hadoop.get(setting) for name, setting in _S3_SETTINGS.items()}
+    return fs.S3FileSystem(**{name: value for name, value in arguments.items() if value}), path
+
+
+def _list_files(system: fs.FileSystem, root: str, _: int) -> Iterator[tuple[str]]:
+    for entry in system.get_file_info(fs.FileSelector(root)):
+        if not entry.is_file:
+            raise IsADirectoryError(f"expected only files in {root}, but found {entry.base_name}")
+        if not fnmatchcase(entry.base_name, ".*.crc"):
+            yield (entry.base_name,)
+
+
 def _save_file(system: fs.FileSystem, root: str, name: str, content: bytes) -> Iterator[tuple]:
     """Write under a hidden name first, so that a reader or a lost task never sees half a file."""
     draft = f"{root}/.draft-{uuid4().hex}"

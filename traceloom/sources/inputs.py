@@ -1,13 +1,12 @@
 """Readers for stored inputs. Each declares its schema, so nothing is inferred from the data."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from traceloom.functions.wire import WireFormat
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.records import parse_events
+from traceloom.scaling.groups import spread
+from traceloom.sources.files import FileFolder
 from traceloom.sources.topics import open_topic
 
 ARCHIVE_SCHEMA = (
@@ -18,18 +17,14 @@ KEYED_LINES_SCHEMA = "line_no long, line_text string"
 VARIANT_FILES_SCHEMA = "file_name string, file_text string"
 
 
-def read_archive(
-    spark: SparkSession, path: str, after_ms: int | None = None, until_ms: int | None = None
-) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, after_ms: int | None = None) -> DataFrame:
     """The rows of an event archive, usable or not, with times as `event_ms` and `arrival_ms`.
 
-    The optional bounds, `after_ms` < `arrival_ms` <= `until_ms`, are pushed down to the files.
+    The optional bound, `after_ms` < `arrival_ms`, is pushed down to the files.
     """
     rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
     if after_ms is not None:
         rows = rows.where(f"arrival_ts >= timestamp_millis({after_ms + 1})")
-    if until_ms is not None:
-        rows = rows.where(f"arrival_ts < timestamp_millis({until_ms + 1})")
     return rows.selectExpr(
         "seq",
         "log_id",
@@ -40,9 +35,9 @@ def read_archive(
     )
 
 
-def read_logs(spark: SparkSession, path: str) -> EventLogs:
-    """The logs of an event archive."""
-    return EventLogs.from_archive(read_archive(spark, path))
+def read_logs(spark: SparkSession, path: str, after_ms: int | None = None) -> EventLogs:
+    """The logs of an event archive, or of the rows that arrived `after_ms`."""
+    return EventLogs.from_archive(read_archive(spark, path, after_ms))
 
 
 def read_feed_events(spark: SparkSession, address: str, wire: WireFormat) -> DataFrame:
@@ -59,12 +54,6 @@ def read_variant_texts(spark: SparkSession, path: str, text_folder: bool = False
     """`file_name` and `file_text` of each variant file, from a table or a folder of text files."""
     if not text_folder:
         return spark.read.schema(VARIANT_FILES_SCHEMA).parquet(path)
-    files = spark.read.format("binaryFile").load(path)
-    texts = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
-    # A scan skips empty files, but they are logs too; Spark's own listing still names them.
-    listed = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
-    names = spark.createDataFrame(listed, "file_name string")
-    return names.join(texts, "file_name", "left").fillna({"file_text": ""})
+    folder = FileFolder(spark, path)
+    texts = folder.load(spread(folder.names()))
+    return texts.selectExpr("file_name", "make_valid_utf8(string(content)) AS file_text")
