@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.building import table_of, write_rows
 
 TEXT_COLUMNS = {"doc_id": pa.int64(), "text": pa.string()}
-DOCUMENT_COLUMNS = {**TEXT_COLUMNS, "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+DOCUMENT_COLUMNS = dict(TEXT_COLUMNS, lang=pa.string(), source=pa.string(), n_chars=pa.int64())
 # Invented insults, which stand for toxic words.
 INSULTS = ["grumblewort", "snarfhead", "blorpface", "zugnut", "mörkling", "fribbler"]
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï ÇÖDÉ 😀 İ\u00a0K\x00", "a\x0bb\x0cc d\x1fe", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï ÇÖDÉ 😀 İ K\x00", "a\vb\fc d\x1fe", "x" * 70_000]
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wü zé".split()
 

@@ -50,7 +50,7 @@ def test_exactly_a_twentieth_is_contaminated_and_long_texts_are_read_to_their_en
 
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(1, "p q"), (1, "p q"), (1, "r"), (None, "s"), (None, None)]
-    docs = frame_of(spark, rows).withColumns({name: F.lit("x") for name in ("key", "words", "n_hit")})
+    docs = frame_of(spark, rows).withColumns(dict.fromkeys(["key", "words", "n_hit"], F.lit("x")))
     items = items_of(spark, [(5, "p q"), (5, "p q"), (4, "Q"), (None, "s"), (6, None)])
     assert rows_of(mark_contamination(docs, items), "doc_id", "key", "n_hit", "item_ids") == [
         (None, "x", 0, ()),

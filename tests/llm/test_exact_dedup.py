@@ -25,7 +25,7 @@ def by_definition(rows):
 def test_groups_are_the_same_wherever_parts_are_split(spark, max_part_bytes):
     rng = Random(1)
     # Texts that end, or differ, just before, at and just after the end of a digit.
-    stems = ["é" * (length // 2) + "a" * (length % 2) for length in (127, 128, 129, 384, 1152, 1153)]
+    stems = ["é" * (size // 2) + "a" * (size % 2) for size in (127, 128, 129, 384, 1152, 1153)]
     texts = [stem + end for stem in stems for end in ("", "a", "A", "b", "\x00", "É", "é")]
     rows = list(enumerate(rng.choices(texts + ODD_TEXTS, k=200) + ["hot"] * 100))
     rows += [rows[-1], rows[3], (None, "hot"), (None, "no id"), (None, "no id"), (5, "other")]

@@ -20,7 +20,8 @@ def labelled_pages(seed, count):
     rng = Random(seed)
     for _ in range(count):
         lines = [prose(rng, rng.randint(4, 60)) for _ in range(rng.randint(1, 6))]
-        menu = "".join(f"<div><a href=/>{prose(rng, 2)}</a></div>" for _ in range(rng.randint(1, 5)))
+        links = [f"<div><a href=/>{prose(rng, 2)}</a></div>" for _ in range(rng.randint(1, 5))]
+        menu = "".join(links)
         article = "".join(f"<p>{line}" for line in lines)
         comments = f'<div class="comments"><p>{prose(rng, rng.randint(4, 60))}</div>'
         yield f"{menu}<div>{article}</div>{comments}{menu}", "\n".join(lines)
@@ -29,7 +30,8 @@ def labelled_pages(seed, count):
 @pytest.fixture(scope="module")
 def tree(spark):
     rows = [*labelled_pages(0, 60), (None, None)]
-    return train_block_tree(label_blocks(spark.createDataFrame(rows, "html string, main_text string")))
+    pages = spark.createDataFrame(rows, "html string, main_text string")
+    return train_block_tree(label_blocks(pages))
 
 
 @pytest.mark.parametrize(
@@ -50,7 +52,8 @@ def test_blocks(html, texts):
 
 def test_blocks_know_their_links_and_surroundings():
     html = """<header>site</header><article><header><h1>title</h1></header>
-        <p>one <a href=x>two three</a> four<div class="adSlot">buy</div><p class=lead>end</article>"""
+        <p>one <a href=x>two three</a> four<div class="adSlot">buy</div>
+        <p class=lead>end</article>"""
     assert [(b.text, b.link_density, b.in_article, b.in_furniture) for b in text_blocks(html)] == [
         ("site", 0, False, True),
         ("title", 0, True, False),
@@ -67,7 +70,9 @@ def test_any_tag_soup_gives_trimmed_blocks(pieces):
         assert block.text == " ".join(block.text.split()) != ""
 
 
-@pytest.mark.parametrize("piece", ["<div><b>", '<a x="', "<!--", "</i>", "<script ", "<p =' ", "&#0"])
+@pytest.mark.parametrize(
+    "piece", ["<div><b>", '<a x="', "<!--", "</i>", "<script ", "<p =' ", "&#0"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     assert text_blocks("start<p>" + piece * 100_000)[0].text == "start"
 

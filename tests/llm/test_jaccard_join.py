@@ -35,7 +35,7 @@ def components(texts, similarity):
 
 
 def tangled_texts(seed):
-    """Chains of edits, sliding excerpts and remixed passages, with many pairs near any threshold."""
+    """Chains of edits, sliding excerpts and remixed passages: many pairs near any threshold."""
     rng, texts = Random(seed), list(ODD_TEXTS)
     for _ in range(3):
         family = [prose(rng, 80)]

@@ -28,8 +28,9 @@ def test_the_knapsack_comes_as_near_as_any_subset(stock, share):
     lengths, counts = np.array([*stock], int), np.array([*stock.values()], int)
     budget = int(share * (lengths @ counts))
     taken = fit_budget(lengths, counts, budget, 10**6, np.random.default_rng(0))
-    nearest = min(abs(lengths @ np.array(n, int) - budget) for n in product(*map(range, counts + 1)))
-    assert (taken >= 0).all() and (taken <= counts).all() and abs(lengths @ taken - budget) == nearest
+    sums = [lengths @ np.array(chosen, int) for chosen in product(*map(range, counts + 1))]
+    assert (taken >= 0).all() and (taken <= counts).all()
+    assert abs(lengths @ taken - budget) == min(abs(total - budget) for total in sums)
 
 
 def test_a_huge_budget_is_met_exactly_and_keeps_the_distribution_of_lengths():

@@ -25,7 +25,7 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     rows = [(doc_id, text, rng.choice(["a", "b", None])) for doc_id, text in texts.items()]
     toxic = range(0, 300, 5)
     folder = str(write_corpus(tmp_path, [*rows, rows[3]], toxic, [item]))
-    clashing = ["score", "predicted", "kept", "key", "row", "others", "size", "contaminated", "copies"]
+    clashing = "score predicted kept key row others size contaminated copies".split()
     docs = read_table(spark, folder, "documents").withColumns({name: F.lit(7) for name in clashing})
 
     def ids(frame):
@@ -38,7 +38,8 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
         docs = kept
 
     def words_by_source(frame):
-        return dict(frame.groupBy("source").agg(F.expr("sum(regexp_count(text, '[^ ]+'))")).collect())
+        n_words = F.expr("sum(regexp_count(text, '[^ ]+'))")
+        return dict(frame.groupBy("source").agg(n_words).collect())
 
     mix = materialize(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
     sizes, taken = words_by_source(docs), words_by_source(mix)

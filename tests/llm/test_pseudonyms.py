@@ -63,7 +63,7 @@ def test_pseudonyms_differ_but_keep_their_format_and_stay_valid(pseudonyms):
 
 def test_one_value_has_one_pseudonym_in_every_layout(pseudonyms):
     assert pseudonyms["4111 1111 1111 1111"].replace(" ", "") == pseudonyms["4111111111111111"]
-    phones = [re.sub(r"\D", "", pseudonyms[value]) for value in ("+1 (202) 555-0143", "202-555-0143")]
+    phones = [re.sub(r"\D", "", pseudonyms[n]) for n in ("+1 (202) 555-0143", "202-555-0143")]
     assert phones[0] == "1" + phones[1]
     day = date.fromisoformat(pseudonyms["1984-02-29"])
     assert datetime.strptime(pseudonyms["29.02.1984"], "%d.%m.%Y").date() == day
@@ -71,7 +71,7 @@ def test_one_value_has_one_pseudonym_in_every_layout(pseudonyms):
 
 
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
-    numerals = spark.range(7 * 10 * 3).selectExpr("array(id % 7, id div 7 % 10, id div 70) AS digits")
+    numerals = spark.range(210).selectExpr("array(id % 7, id div 7 % 10, id div 70) AS digits")
     images = [Feistel(key)(F.col("digits"), F.lit([7, 10, 3]), "test") for key in (KEY, "other")]
     plain, first, second = zip(*rows_of(numerals.select("digits", *images).toDF("a", "b", "c")))
     assert sorted(first) == sorted(second) == list(plain) and len({plain, first, second}) == 3

@@ -40,4 +40,4 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 def test_jobs_in_plain_sql_run_no_python(spark, odd_corpus, capsys, query):
     query(spark, str(odd_corpus)).explain()
     plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(word in plan for word in "Python Arrow Pandas Cartesian NestedLoop".split())

@@ -30,8 +30,9 @@ def findings(seed, count):
 
 
 def fixed_findings(text):
+    names = "password|passwd|secret|token|api_?key"
     rules = {
-        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "assign": (rf"""(?ai)({names})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
         "access": ("AKIA[A-Z0-9]+", 20),
         "hex": ("[0-9a-f]+", 24),
     }
@@ -52,7 +53,8 @@ def model(spark):
 
 def test_held_out_secrets_are_told_from_look_alikes_by_their_context(spark, model):
     rows = findings(1, 200)
-    found = by_id(scan_secrets(docs_of(spark, ["".join(row[:3]) for row in rows]), model), "secrets")
+    docs = docs_of(spark, ["".join(row[:3]) for row in rows])
+    found = by_id(scan_secrets(docs, model), "secrets")
     expected = [[(LEARNED, len(a), len(a + value))] * is_secret for a, value, _, is_secret in rows]
     right = [[secret[:3] for secret in got] == wanted for got, wanted in zip(found, expected)]
     assert np.mean(right) >= 0.97

@@ -45,7 +45,8 @@ def test_viterbi_finds_the_best_of_all_splits():
             return sum(lexicon.get(word, log(1e-6 * 0.1 ** len(word))) for word in split)
 
         spans = product(range(len(name) + 1), repeat=2)
-        found = viterbi(name, [(a, b, lexicon[name[a:b]]) for a, b in spans if name[a:b] in lexicon])
+        known = [(a, b, lexicon[name[a:b]]) for a, b in spans if name[a:b] in lexicon]
+        found = viterbi(name, known)
         gaps = product(["", " "], repeat=len(name))
         best = max(score("".join(map("".join, zip(name, gap))).split()) for gap in gaps)
         assert "".join(found) == name and score(found) == pytest.approx(best)

@@ -31,6 +31,7 @@ def recall_threshold(positive_scores: np.ndarray, recall: float, confidence: flo
     n = len(positive_scores)
     misses = np.arange(n)
     log_ways = np.append(0, np.cumsum(np.log((n - misses) / (misses + 1))))[:-1]
-    at_most = np.cumsum(np.exp(log_ways + misses * np.log1p(-recall) + (n - misses) * np.log(recall)))
+    chances = np.exp(log_ways + misses * np.log1p(-recall) + (n - misses) * np.log(recall))
+    at_most = np.cumsum(chances)
     allowed = max(np.searchsorted(at_most, 1 - confidence, side="right") - 1, 0)
     return float(np.sort(positive_scores)[allowed])

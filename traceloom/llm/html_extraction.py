@@ -12,7 +12,6 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from traceloom.llm.batches import text_columns
 from traceloom.llm.columns import seeded_sample, text_of
@@ -63,7 +62,8 @@ def train_block_tree(
 
     Rows with nulls are left out. Without any rows, no block is content.
     """
-    sample = seeded_sample(blocks.select(*FEATURES, "is_content").dropna(), max_rows, seed).toArrow()
+    usable = blocks.select(*FEATURES, "is_content").dropna()
+    sample = seeded_sample(usable, max_rows, seed).toArrow()
     features = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     return Tree.fit(features, sample["is_content"].to_numpy(), max_depth, min_leaf)
 

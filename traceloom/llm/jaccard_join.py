@@ -58,8 +58,8 @@ def near_duplicate_groups(
     rows, sets, entries = _index(docs, similarity, id_col, text_col)
     labels = _connect(sets, entries, similarity)
     labelled = sets.select(*SET_KEY, "node").join(labels, "node")
-    # The labels of linked sets are not negative, so no set that stands alone can share one.
-    group = F.struct(F.coalesce("label", -F.col("size")), F.when(F.isnull("label"), F.col("digest")))
+    # A set without links is a group of its own.
+    group = F.expr("struct(label, if(label IS NULL, struct(size, digest), null) AS alone)")
     distinct = rows.groupBy(SET_KEY).agg(F.min("id").alias("least_id"))
     distinct = distinct.join(labelled, SET_KEY, "left").withColumn("group", group)
     distinct = materialize(distinct.select(*SET_KEY, "least_id", "group"))

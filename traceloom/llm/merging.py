@@ -26,7 +26,7 @@ class MergeTable:
 
     @classmethod
     def of(cls, ranks: Mapping[str, int] | Mapping[bytes, int]) -> "MergeTable":
-        """Symbols are numbered in the order of `ranks`. Two merge if together they spell a third."""
+        """Symbols are numbered in the order of `ranks`. Two merge if they spell a third."""
         symbols = {piece: number for number, piece in enumerate(ranks)}
         none = len(symbols)
         merges = sorted(

@@ -111,8 +111,8 @@ def _fit_sources(cells: DataFrame, targets: DataFrame, reserve: int, seed: int)
         drawn, usable = np.zeros_like(counts), sizes > 0
         rng = np.random.default_rng([seed % 2**64, available])
         drawn[usable] = fit_budget(sizes[usable], counts[usable], remaining, reserve, rng)
-        source = source.drop_columns("n_docs").append_column("epochs", [np.full_like(drawn, epochs)])
-        return source.append_column("n_drawn", [drawn])
+        fitted = source.append_column("epochs", [np.full_like(drawn, epochs)])
+        return fitted.append_column("n_drawn", [drawn]).drop_columns("n_docs")
 
     return strata.groupBy("source").applyInArrow(fit, schema)
 

@@ -79,9 +79,8 @@ def _iban(text: Column, permute: Feistel) -> Column:
 
     def with_check_digits(account: Column) -> Column:
         signs = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit("[0-9A-Z]"), 0)
-        remainder = F.aggregate(
-            signs, F.lit(0), lambda so_far, sign: F.concat(so_far, F.conv(sign, 36, 10)).cast("int") % 97
-        )
+        numbers = F.transform(signs, lambda sign: F.conv(sign, 36, 10))
+        remainder = F.aggregate(numbers, F.lit(0), lambda r, n: F.concat(r, n).cast("int") % 97)
         return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
     account = F.substr(text, F.lit(5))

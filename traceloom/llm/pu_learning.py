@@ -42,8 +42,8 @@ def fit_logistic(
     """Non-negative weights and the bias of a logistic model. A row may be in both samples.
 
     The loss is the squared error of the probability. Unlike the logistic loss it is bounded, so a
-    slightly wrong prior does little harm. The `penalty` draws the weights towards a learned multiple
-    of `expected`, which lets rare features borrow strength from the others.
+    slightly wrong prior does little harm. The `penalty` draws the weights towards a learned
+    multiple of `expected`, which lets rare features borrow strength from the others.
     """
     positive_share = prior * is_positive / is_positive.sum()
     negative_share = is_unlabelled / is_unlabelled.sum() - positive_share

@@ -35,7 +35,7 @@ _SECRETS = "secrets array<struct<kind: string, start: long, end: long, probabili
 class Rule:
     """The last group of `pattern`, in its leftmost matches, where it has `min_chars` or more.
 
-    `hint` is an RE2 pattern that every line with such a match fits. It spares most lines the search.
+    `hint` is an RE2 pattern that fits every line with a match. It spares most lines the search.
     """
 
     kind: str

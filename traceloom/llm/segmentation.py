@@ -65,7 +65,7 @@ def _segment(name: str, known: list[dict]) -> Iterator[tuple[list[str]]]:
 
 
 def viterbi(name: str, known: list[tuple[int, int, float]]) -> list[str]:
-    """The likeliest split of `name`, given the start, end and log-probability of its known words."""
+    """The likeliest split of `name`, given start, end and log-probability of its known words."""
     ending_at = [[] for _ in range(len(name) + 1)]
     for start, end, score in known:
         ending_at[end].append((start, score))

@@ -73,7 +73,9 @@ def set_columns(text_col: str, shingle_words: int) -> dict[str, Column]:
     return text_columns(text_col, describe, "size int, digest long, frequent array<long>")
 
 
-def shared_classes(docs: DataFrame, sets: DataFrame, text_col: str, shingle_words: int) -> DataFrame:
+def shared_classes(
+    docs: DataFrame, sets: DataFrame, text_col: str, shingle_words: int
+) -> DataFrame:
     """One row per distinct set and `class` in it, with its `weight` and the `n_sets` that have it.
 
     `sets` holds the `set_columns` of `docs`. Every shingle is shuffled once, packed into blocks, to

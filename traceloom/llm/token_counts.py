@@ -81,7 +81,7 @@ def count_tokens(
     No begin or end token is added, and their strings in a text are ordinary text. A null or empty
     text has no bytes and no tokens.
     """
-    counted = text_columns(text_col, lambda texts: [vocabulary.count(texts)], "n long", _SLICE_BYTES)
+    counted = text_columns(text_col, lambda part: [vocabulary.count(part)], "n long", _SLICE_BYTES)
     return docs.withColumns(
         {
             "n_bytes": F.octet_length(text_of(text_col)).cast("long"),

@@ -1,8 +1,8 @@
 """Score toxicity with a classifier that needs confirmed toxic examples but no clean ones.
 
 Moderation confirms some toxic documents and says nothing about the rest. The classifier is trained
-on those and on unlabelled text (see `pu_learning`). Its features are words and their stems, weighted
-by density. Weights are never negative, so harmless words cannot offset toxic ones.
+on those and on unlabelled text (see `pu_learning`). Its features are words and their stems,
+weighted by density. Weights are never negative, so harmless words cannot offset toxic ones.
 """
 
 from dataclasses import dataclass
@@ -125,8 +125,8 @@ def _telling_terms(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms whose documents are clearly more often toxic than others, and how often.
 
-    A confirmed document stands for `scale` toxic ones in the unlabelled sample. That gives the toxic
-    share of a term's documents, which is judged by the lower end of its Wilson interval.
+    A confirmed document stands for `scale` toxic ones in the unlabelled sample. That gives the
+    toxic share of a term's documents, which is judged by the lower end of its Wilson interval.
     """
     terms = text_columns("text", _distinct_terms, "terms array<long>")["terms"]
     held = sample.select("is_positive", "is_unlabelled", F.explode_outer(terms).alias("term"))

@@ -34,6 +34,10 @@ class UrlRule:
         host = F.concat(F.lit("."), "host")
         return host.endswith(f".{self.host}") & F.col("path").startswith(self.path)
 
+    def as_struct(self) -> Column:
+        name = F.lit(self.host + self.path).alias("name")
+        return F.struct(name, F.lit(self.verdict).alias("verdict"))
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -63,7 +67,8 @@ def train_url_model(
 
     names = urls.select("is_blocked", F.explode(_names()).alias("name"))
     words = names.join(segment_names(names, lexicon), "name").withColumn("word", F.explode("words"))
-    by_class = F.expr("count_if(is_blocked) n_blocked"), F.expr("count_if(NOT is_blocked) n_allowed")
+    is_blocked = F.col("is_blocked")
+    by_class = F.count_if(is_blocked).alias("n_blocked"), F.count_if(~is_blocked).alias("n_allowed")
     counts = materialize(words.groupBy("word").agg(*by_class))
     blocked, allowed = F.col("n_blocked") + smoothing, F.col("n_allowed") + smoothing
     balance = counts.agg(F.sum(allowed) / F.sum(blocked)).first()[0] or 1.0
@@ -84,7 +89,7 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a URL is
     blocked from the probability `threshold` on; words that training never saw count for nothing. A
-    null URL, or one without `://`, has an empty host and path. Other input columns are not returned.
+    null URL, or one without `://`, has an empty host and path. Other columns are not returned.
     """
     # Rows that repeat are judged once. Only a URL's first name carries the URL through the join.
     urls = pages.select(F.struct(F.col(id_col).alias("id"), *_host_and_path(url_col)).alias("url"))
@@ -153,10 +158,7 @@ def _score_names(names: DataFrame, model: UrlModel) -> DataFrame:
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
     """The `name` and `verdict` of the rule that decides; null if none fits."""
     choices = [
-        F.when(
-            rule.fits(),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
+        F.when(rule.fits(), rule.as_struct())
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
