@@ -1,4 +1,4 @@
-"""From raw documents to a training mix: filter, deduplicate, decontaminate, then weight the sources.
+"""From raw documents to a training mix: filter, deduplicate, decontaminate, weight the sources.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder.
 """
@@ -17,13 +17,13 @@ from traceloom.scaling.scratch import fresh_path, scratch_scope, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the folder's toxicity model accepts, null and empty texts included."""
+    """Keep the documents that the folder's toxicity model accepts. Empty texts score lowest."""
     scored = score_toxicity(_set_aside(docs), toxicity_model(spark, sf_dir))
     return _restored(scored.where("predicted = 0"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep one row with the largest id."""
     return _restored(mark_exact_duplicates(_set_aside(docs)).where("kept"), docs)
 
 
@@ -76,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, with all columns in `others`, where no operator's result replaces them."""
+    """`doc_id` and `text`, and the rest in `others`, where no operator's result replaces it."""
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     return docs.select("doc_id", "text", others)
 
