@@ -1,12 +1,14 @@
 from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, edited, frame_of, prose, words
-from traceloom.llm import jaccard_join
+from traceloom.llm import jaccard_join, shingle_classes
 from traceloom.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
 from traceloom.scaling import limits
 
@@ -89,6 +91,16 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(n_compared) < 3 * 600
 
 
+def test_neither_copies_nor_a_common_passage_overload_a_shard():
+    rng = Random(4)
+    passage = prose(rng, 6)
+    texts = [prose(rng, 6)] * 3_000 + [f"{passage} {prose(rng, 9)}" for _ in range(3_000)]
+    hot = shingle_classes.ShingleSets.of(pa.array([passage]), 5).shingles
+    [blocks] = shingle_classes._pack_blocks(5, hot, 100, [pa.record_batch({"text": texts})])
+    sizes = [len(block) for block in blocks["shingles"].to_pylist()]
+    assert max(sizes) < 2 * np.median(sizes)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a b"), (7, "a b"), (7, "a b"), (7, "c"), (None, "d"), (None, None), (2, "")]
     docs = frame_of(spark, rows).withColumns({name: F.lit(1) for name in ("size", "id", "digest")})

@@ -231,7 +231,7 @@ def _pairs_across_labels(
     A large bucket is dealt over tiles, and the entries outside its main label visit every tile.
     """
     n_tiles = f"ceil(n_entries / {TILE_MEMBERS.of(entries)})"
-    entries = entries.join(buckets, _BUCKET).where("max_size >= min_size")
+    entries = look_up(entries, buckets, _BUCKET).where("max_size >= min_size")
     hosts = entries.selectExpr(
         *_BUCKET,
         f"pmod(xxhash64(node), {n_tiles}) AS tile",

@@ -64,11 +64,11 @@ def sorted_distinct(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray
 
 def find_hashes(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the `hashes` that are in the sorted array `known`, and where they are."""
-    # A table of low bits rules most of them out, far more cheaply than a binary search.
-    mask = 2 ** (len(known).bit_length() + 4) - 1
-    is_used = np.zeros(mask + 1, bool)
-    is_used[known.view(np.int64) & mask] = True
-    positions = np.flatnonzero(is_used.take(hashes.view(np.int64) & mask))
+    # A table of leading bits rules most of them out, far more cheaply than a binary search.
+    n_bits = len(known).bit_length() + 4
+    is_used = np.zeros(2**n_bits, bool)
+    is_used[known >> (64 - n_bits)] = True
+    positions = np.flatnonzero(is_used.take((hashes >> (64 - n_bits)).view(np.int64)))
     places = np.minimum(np.searchsorted(known, hashes[positions]), len(known) - 1)
     is_found = known[places] == hashes[positions]
     return positions[is_found], places[is_found]

@@ -29,7 +29,8 @@ _IS_WORD_BYTE = ~ragged.byte_class(b" \t\n\v\f\r")
 _HOLDER = np.dtype([("digest", "<i8"), ("size", "<i4"), ("n_shingles", "<i4")])
 _SHINGLES_PER_SHARD = 2**21
 _SHINGLES_PER_BLOCK = 2**20
-# A shingle in this many texts of one slice may be hot. At most `_MAX_HOT` are sent to the tasks.
+_REMEMBERED_SETS = 2**18
+# A shingle in this many sets of one slice may be hot. At most `_MAX_HOT` are sent to the tasks.
 _HOT_IN_SLICE = 8
 _MAX_HOT = 2**18
 
@@ -59,13 +60,21 @@ class ShingleSets:
     def digests(self) -> np.ndarray:
         return ragged.sums_of(self.shingles, self.sizes).view(np.int64)
 
+    def unseen(self, seen: set[tuple[int, int]]) -> "ShingleSets":
+        """The sets that are not yet in `seen`, once each. They are added to it."""
+        is_new = np.zeros(len(self.sizes), bool)
+        for number, key in enumerate(zip(self.sizes.tolist(), self.digests().tolist())):
+            is_new[number] = key not in seen
+            seen.add(key)
+        return ShingleSets(self.shingles[np.repeat(is_new, self.sizes)], self.sizes[is_new])
+
 
 def set_columns(text_col: str, shingle_words: int) -> dict[str, Column]:
     """The `size` and `digest` of each text's set, and shingles that are `frequent` around it."""
 
     def describe(texts: pa.Array) -> tuple:
         sets = ShingleSets.of(texts, shingle_words)
-        shingles, counts = np.unique(sets.shingles, return_counts=True)
+        shingles, counts = np.unique(sets.unseen(set()).shingles, return_counts=True)
         frequent = shingles[counts >= _HOT_IN_SLICE].view(np.int64)
         all_in_first_row = len(frequent) * (np.arange(len(texts)) == 0)
         return sets.sizes, sets.digests(), ragged.to_lists(frequent, all_in_first_row)
@@ -80,7 +89,8 @@ def shared_classes(
 
     `sets` holds the `set_columns` of `docs`. Every shingle is shuffled once, packed into blocks, to
     a shard of bounded size. Hot shingles would overload their shard, so each of them is a class of
-    its own, with a null `n_sets`, and is spread by set. Any choice of them gives the same overlaps.
+    its own, with a null `n_sets`, and is spread over all shards. Any choice of them gives the same
+    overlaps.
     """
     reports = sets.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
     hottest = reports.orderBy(F.desc("count"), "shingle").limit(_MAX_HOT).toArrow()
@@ -109,9 +119,12 @@ def shared_classes(
 def _pack_blocks(
     shingle_words: int, hot: np.ndarray, n_shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pending, n_pending = [], 0
+    """A task sends each set once, so a large group of copies weighs on no shard."""
+    pending, n_pending, seen = [], 0, set()
     for texts in chain.from_iterable(text_slices(batch[0]) for batch in batches):
-        pending.append(ShingleSets.of(texts, shingle_words))
+        if len(seen) > _REMEMBERED_SETS:
+            seen.clear()
+        pending.append(ShingleSets.of(texts, shingle_words).unseen(seen))
         n_pending += len(pending[-1].shingles) + len(texts)
         if n_pending >= _SHINGLES_PER_BLOCK:
             yield _pack(pending, hot, n_shards)
@@ -127,7 +140,7 @@ def _pack(parts: list[ShingleSets], hot: np.ndarray, n_shards: int) -> pa.Record
     digests, owners = ShingleSets(shingles, sizes).digests(), ragged.owners_of(sizes)
     shards = (shingles % n_shards).astype(np.min_scalar_type(n_shards))
     is_hot, _ = ragged.find_hashes(hot, shingles)
-    shards[is_hot] = digests[owners[is_hot]] % n_shards
+    shards[is_hot] = (shingles[is_hot] ^ digests.view(np.uint64)[owners[is_hot]]) % n_shards
 
     by_shard = np.argsort(shards, kind="stable")
     shards, owners = shards[by_shard], owners[by_shard]
