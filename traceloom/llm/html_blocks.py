@@ -11,6 +11,8 @@ _BLOCK_TAGS = frozenset(
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main "
     "menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Those of them that gather blocks into a family. Lists, quotes and paragraphs do not.
+_FAMILY_TAGS = frozenset("article aside body div footer form header main nav td".split())
 # Elements without an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose start tag ends an open one of these.
@@ -26,7 +28,6 @@ _ENDED_BY = {
 _RAW_TAGS = "script|style|title|textarea|iframe|noembed|noframes"
 _UNSEEN_TAGS = frozenset("noscript template svg select datalist object canvas audio video".split())
 # Tags, and words in a class, id or role, that announce the article or the furniture around it.
-_ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -36,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     "promo related replies reply respond search share side sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
+# A class such as `has-sidebar` or `tag-social` describes an element, and does not say what it is.
+_DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
@@ -51,30 +54,28 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """A run of text, with the `tag` around it and the number of that element's `parent`.
+    """A run of text, with the `tag` around it. Blocks of one `family` are siblings.
 
-    `in_furniture` says that an enclosing element is marked as page furniture, with no article
-    element between the two.
+    The markup says that it lies `in_article`, or `in_furniture` such as a menu or an advert.
     """
 
     text: str
     n_words: int
     link_density: float
     tag: str
-    parent: int
+    family: int
     in_article: bool
     in_furniture: bool
 
 
 class _Element(NamedTuple):
-    """An open element, with what holds for the text inside it."""
+    """An open element. `furniture` is the innermost tag around it that is marked as such."""
 
     name: str
     block_depth: int = 0
-    number: int = 0
-    parent: int = 0
+    family: int = 0
     in_article: bool = False
-    in_furniture: bool = False
+    furniture: str = ""
     in_link: bool = False
     is_unseen: bool = False
 
@@ -113,7 +114,7 @@ class _Page:
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
             holder, density = self._holder(), min(self._n_linked_words / len(words), 1.0)
-            place = holder.name, holder.parent, holder.in_article, holder.in_furniture
+            place = holder.name, holder.family, holder.in_article, bool(holder.furniture)
             self.blocks.append(Block(" ".join(words), len(words), density, *place))
         self._pieces, self._n_linked_words = [], 0
 
@@ -125,14 +126,16 @@ class _Page:
         if name in _VOID_TAGS or (attribute_text.endswith("/") and name in _UNSEEN_TAGS):
             return
         attributes = {key.lower(): value for key, value in _ATTRIBUTE.findall(attribute_text)}
-        outer = self._open[-1]
-        is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
-        place = outer[1:6]
+        _, block_depth, family, in_article, furniture, in_link, is_unseen = self._open[-1]
         if name in _BLOCK_TAGS:
-            place = len(self._open), number, outer.number, *self._region(name, attributes)
-        in_link = outer.in_link or (name == "a" and "href" in attributes)
-        is_unseen = outer.is_unseen or name in _UNSEEN_TAGS or bool(is_hidden)
-        self._open.append(_Element(name, *place, in_link, is_unseen))
+            block_depth, family = len(self._open), number if name in _FAMILY_TAGS else family
+            in_article, furniture = _region(name, attributes, in_article, furniture)
+        in_link |= name == "a" and "href" in attributes
+        is_unseen |= name in _UNSEEN_TAGS or "hidden" in attributes
+        is_unseen |= "style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"]))
+        self._open.append(
+            _Element(name, block_depth, family, in_article, furniture, in_link, is_unseen)
+        )
         self._n_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -147,19 +150,24 @@ class _Page:
     def _holder(self) -> _Element:
         return self._open[self._open[-1].block_depth]
 
-    def _region(self, name: str, attributes: dict[str, str]) -> tuple[bool, bool]:
-        """Whether the inside of a new block element is in the article, and in furniture."""
-        outer = self._open[-1]
-        if name in ("html", "body"):
-            return False, False
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        # The header of an article holds its title, and is not the header of the page.
-        is_header = name == "header" or "header" in words
-        is_furniture = not outer.in_article if is_header else name in _FURNITURE_TAGS
-        if name == "main" or "main" in attributes.get("role", ""):
-            return True, False
-        if is_furniture or words & _FURNITURE_WORDS:
-            return outer.in_article, True
-        is_article = name in _ARTICLE_TAGS or bool(words & _ARTICLE_WORDS)
-        return outer.in_article or is_article, outer.in_furniture
+
+def _region(
+    name: str, attributes: dict[str, str], in_article: bool, furniture: str
+) -> tuple[bool, str]:
+    """Whether a block element is in the article, and in which furniture, given its parent's."""
+    if name in ("html", "body"):
+        return False, ""
+    if name == "main" or "main" in attributes.get("role", ""):
+        return True, ""
+    words = set()
+    for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+        parts = {word.lower() for word in _NAME_WORD.findall(label)}
+        words |= set() if parts & _DESCRIBING_WORDS else parts
+    # The header of an article holds its title, and is not the header of the page.
+    is_header = name == "header" or "header" in words
+    if (not in_article if is_header else name in _FURNITURE_TAGS) or words & _FURNITURE_WORDS:
+        return in_article, name
+    if name == "article" or words & _ARTICLE_WORDS:
+        # Some sites wrap the whole page in a form.
+        return True, "" if furniture == "form" else furniture
+    return in_article, furniture

@@ -7,7 +7,7 @@ like prose, so the tree also sees what the markup says of a block's surroundings
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, dropwhile
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,10 @@ FEATURES = (
     "next_link_density",
     "is_heading",
     "is_paragraph",
-    "in_article",
-    "in_furniture",
-    "page_has_article",
-    "page_has_open_text",
-    "sibling_share",
+    "markup_hint",
+    "family_share",
+    "family_link_density",
+    "families_from_title",
 )
 
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
@@ -56,7 +55,7 @@ def label_blocks(pages: DataFrame) -> DataFrame:
 
 
 def train_block_tree(
-    blocks: DataFrame, max_depth: int = 10, min_leaf: int = 5, max_rows: int = 50_000, seed: int = 0
+    blocks: DataFrame, max_depth: int = 9, min_leaf: int = 20, max_rows: int = 50_000, seed: int = 0
 ) -> Tree:
     """Fit a tree to a seeded sample of at most `max_rows` distinct rows like `label_blocks`'.
 
@@ -87,14 +86,17 @@ def extract_main_text(pages: DataFrame, tree: Tree, html_col: str = "html") -> D
 def _features(blocks: list[Block]) -> Iterator[tuple]:
     """The `FEATURES` of each block of a page.
 
-    Open text is what is neither linked nor in furniture. `sibling_share` compares the open text of
-    a block and its siblings with that of the richest such family on the page.
+    Open text is what is neither linked nor in furniture. `family_share` compares the open text of a
+    block and its siblings with that of the richest family on the page.
     """
-    open_words = Counter()
+    all_words, linked_words, open_words = Counter(), Counter(), Counter()
     for block in blocks:
+        all_words[block.family] += block.n_words
+        linked_words[block.family] += block.n_words * block.link_density
         if not block.in_furniture:
-            open_words[block.parent] += block.n_words * (1 - block.link_density)
+            open_words[block.family] += block.n_words * (1 - block.link_density)
     richest = max(open_words.values(), default=0)
+    distances = _distances_from_title(blocks, open_words)
     has_article = any(block.in_article and not block.in_furniture for block in blocks)
     for previous, block, following in zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK]):
         yield (
@@ -106,9 +108,30 @@ def _features(blocks: list[Block]) -> Iterator[tuple]:
             following.link_density,
             block.tag in _HEADINGS,
             block.tag == "p",
-            block.in_article,
-            block.in_furniture,
-            has_article,
-            richest > 0,
-            open_words[block.parent] / (richest or 1),
+            _markup_hint(block, has_article) if richest else 0,
+            open_words[block.family] / (richest or 1),
+            linked_words[block.family] / all_words[block.family],
+            distances[block.family],
         )
+
+
+def _markup_hint(block: Block, page_has_article: bool) -> int:
+    """1 in the article, -1 outside it, -2 in furniture, and 0 where the markup does not tell."""
+    if block.in_furniture:
+        return -2
+    return 1 if block.in_article else -page_has_article
+
+
+def _distances_from_title(blocks: list[Block], open_words: Counter) -> dict[int, int]:
+    """Each family's place, counted from the first paragraph below the title, or the richest."""
+    numbers = {family: n for n, family in enumerate(dict.fromkeys(b.family for b in blocks))}
+    open_blocks = (block for block in blocks if not block.in_furniture)
+    below_title = dropwhile(lambda block: block.tag != "h1", open_blocks)
+    richest = max(open_words, key=open_words.get, default=None)
+    lead = next((block.family for block in below_title if _is_prose(block)), richest)
+    return {family: number - numbers.get(lead, 0) for family, number in numbers.items()}
+
+
+def _is_prose(block: Block) -> bool:
+    is_running_text = block.n_words >= 10 and block.link_density < 0.5
+    return block.tag == "p" or (is_running_text and block.tag not in _HEADINGS)
