@@ -1,8 +1,11 @@
+from base64 import b64decode
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, docs_of, words
-from traceloom.llm.token_counts import PieceVocabulary, count_tokens
+from traceloom.llm.token_counts import ByteVocabulary, PieceVocabulary, count_tokens
 
 FRAGMENTS = [" ", "  ", "\u2581", "\n", "\r", "a", "e", "th", "ing", "=", "-", "1", "<s>", "é", "😀"]
 
@@ -38,6 +41,17 @@ def test_runs_and_very_long_words_count_as_in_the_library(vocabulary, library_co
     assert vocabulary.count(pa.array(texts)).tolist() == library_counts(texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_byte_level_ranks_count_as_in_their_library(vocabulary_path, name):
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    path, rng = Path(vocabulary_path).with_name(name), Random(1)
+    ranks = {b64decode(a): int(b) for a, b in map(bytes.split, path.read_bytes().splitlines())}
+    library = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(rng.choices(FRAGMENTS + words(rng, 9), k=n)) for n in range(200)] + ["=" * 999]
+    counts = ByteVocabulary.load(str(path), pattern).count(pa.array(texts))
+    assert counts.tolist() == [len(library.encode_ordinary(text)) for text in texts]
+
+
 def test_documents_with_odd_rows_and_clashing_columns(spark, data_root, vocabulary, library_counts):
     sample = pq.read_table(data_root / "sf0.001/documents.parquet")["text"].to_pylist()
     texts = [*ODD_TEXTS, *sample]

@@ -4,11 +4,15 @@ Texts are cut into pre-tokens that no piece can span. The distinct pre-tokens of
 together (see `merging`), and each text adds up the symbols that survive of its own.
 """
 
+from abc import ABC, abstractmethod
+from base64 import b64decode
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,10 +29,57 @@ _PROBES = ["  Ｗide ﬁ\u00a0and\ttabs  ", "\x00\U0010fffd", "unbelievabilityis
 
 
 @dataclass(frozen=True)
-class PieceVocabulary:
-    """A SentencePiece byte-pair model: its merges, and the symbol of every code point."""
+class Vocabulary(ABC):
+    """The merges of a tokenizer, and its way of cutting texts into sequences of symbols."""
 
     merges: MergeTable
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        pre_tokens, per_text = self._pre_tokens(texts)
+        encoded = pre_tokens.dictionary_encode()
+        counts = self._count_pre_tokens(encoded.dictionary)
+        return ragged.sums_of(counts[encoded.indices.to_numpy()], per_text)
+
+    @abstractmethod
+    def _pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts, and how many each text has."""
+
+    @abstractmethod
+    def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of tokens in each pre-token."""
+
+
+@dataclass(frozen=True)
+class ByteVocabulary(Vocabulary):
+    """A byte-level model: the `pattern` of its pre-tokens, and the symbol of every byte."""
+
+    pattern: str
+    symbols: np.ndarray
+
+    @classmethod
+    def load(cls, path: str, pattern: str) -> "ByteVocabulary":
+        """Read a rank file, which has a piece in base 64 and its rank on each line."""
+        lines = (line.split() for line in Path(path).read_bytes().splitlines())
+        ranks = {b64decode(piece): int(rank) for piece, rank in lines}
+        numbers = {piece: number for number, piece in enumerate(ranks)}
+        symbols = np.int32([numbers[bytes([value])] for value in range(256)])
+        return cls(MergeTable.of(ranks), pattern, symbols)
+
+    def _pre_tokens(self, texts):
+        by_text = map(regex.compile(self.pattern).findall, texts.to_pylist())
+        found = pa.array(by_text, pa.list_(pa.string()))
+        return found.flatten(), found.value_lengths().to_numpy()
+
+    def _count_pre_tokens(self, pre_tokens):
+        data, lengths = ragged.from_binaries(pre_tokens)
+        return self.merges.count_survivors(self.symbols[data], lengths)
+
+
+@dataclass(frozen=True)
+class PieceVocabulary(Vocabulary):
+    """A SentencePiece byte-pair model, with the `symbols` of the `code_points` that it knows."""
+
     code_points: np.ndarray
     symbols: np.ndarray
 
@@ -52,14 +103,18 @@ class PieceVocabulary:
             raise ValueError(f"{path} is not a plain byte-pair model with byte fallback")
         return vocabulary
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens in each text."""
-        pre_tokens, per_text = _pre_tokens(texts)
-        encoded = pre_tokens.dictionary_encode()
-        counts = self._count_pre_tokens(encoded.dictionary)
-        return ragged.sums_of(counts[encoded.indices.to_numpy()], per_text)
-
-    def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
+    def _pre_tokens(self, texts):
+        """Every run of spaces, with the word after it."""
+        spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
+        data, sizes = ragged.from_binaries(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        is_space = data == ord(" ")
+        begins = is_space > np.roll(is_space, 1)
+        begins[ragged.starts_of(sizes)[sizes > 0]] = True
+        starts = np.flatnonzero(begins)
+        per_text = np.diff(np.searchsorted(starts, np.cumsum(sizes)), prepend=0)
+        return ragged.to_binaries(data, np.diff(starts, append=len(data))), per_text
+
+    def _count_pre_tokens(self, pre_tokens):
         lengths = pc.utf8_length(pre_tokens.view(pa.large_string())).to_numpy()
         joined = ragged.from_binaries(pre_tokens)[0].tobytes().decode()
         code_points = np.frombuffer(joined.encode("utf-32-le"), "<i4")
@@ -74,7 +129,7 @@ class PieceVocabulary:
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: PieceVocabulary, limit: int = 4_096, text_col: str = "text"
+    docs: DataFrame, vocabulary: Vocabulary, limit: int = 4_096, text_col: str = "text"
 ) -> DataFrame:
     """Add `n_bytes` in UTF-8, `n_tokens`, and whether these are `over_limit`. Nothing is shuffled.
 
@@ -89,15 +144,3 @@ def count_tokens(
             "over_limit": counted["n"] > limit,
         }
     )
-
-
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Every run of spaces with the word after it, and the number of these in each text."""
-    spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
-    data, sizes = ragged.from_binaries(pc.if_else(pc.equal(texts, ""), texts, spaced))
-    is_space = data == ord(" ")
-    begins = is_space > np.roll(is_space, 1)
-    begins[ragged.starts_of(sizes)[sizes > 0]] = True
-    starts = np.flatnonzero(begins)
-    per_text = np.diff(np.searchsorted(starts, np.cumsum(sizes)), prepend=0)
-    return ragged.to_binaries(data, np.diff(starts, append=len(data))), per_text
