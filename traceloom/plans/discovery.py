@@ -21,7 +21,7 @@ def daily_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_net_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each day's net as an 800 by 800 PNG, published under the day."""
+    """Draw each day's net as an 800 by 800 PNG with a legend, published under the day."""
     source, target = table_path(data_dir, "case_records"), fresh_path(spark, "pictures")
     return daily.daily_pictures(spark, source, target)
 
