@@ -52,7 +52,7 @@ def tangled_texts(seed):
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 50, 1), Similarity(1, 90, 5)])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 50, 1, 1), Similarity(1, 90)])
 def test_groups_equal_brute_force(spark, set_limit, similarity):
     set_limit(limits.TILE_MEMBERS, 3)
     texts = tangled_texts(similarity.percent)
@@ -96,7 +96,8 @@ def test_neither_copies_nor_a_common_passage_overload_a_shard():
     passage = prose(rng, 6)
     texts = [prose(rng, 6)] * 3_000 + [f"{passage} {prose(rng, 9)}" for _ in range(3_000)]
     hot = shingle_classes.ShingleSets.of(pa.array([passage]), 5).shingles
-    [blocks] = shingle_classes._pack_blocks(5, hot, 100, [pa.record_batch({"text": texts})])
+    wave = shingle_classes._Wave(0, 100, 100, hot)
+    [blocks] = shingle_classes._pack_blocks(5, wave, [pa.record_batch({"text": texts})])
     sizes = [len(block) for block in blocks["shingles"].to_pylist()]
     assert max(sizes) < 2 * np.median(sizes)
 

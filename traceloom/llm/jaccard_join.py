@@ -8,7 +8,7 @@ which merely share a passage seldom pass them all. Candidates are verified by th
 Copies are collapsed first, and the work is done on classes of shingles (see `shingle_classes`).
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -29,16 +29,18 @@ _COMPARISONS_PER_ENTRY = 8
 class Similarity:
     """Two texts link if their sets of `shingle_words` words overlap by `percent` of their union.
 
-    Words are runs of characters other than ASCII white space, with A to Z lower-cased. `n_orders`
-    trades filtering for verification and does not affect the result.
+    Words are runs of characters other than ASCII white space, with A to Z lower-cased. The other
+    two fields do not affect the result: more orders leave fewer pairs to verify, and more waves
+    need less disk but read the texts more often.
     """
 
     shingle_words: int = 5
     percent: int = 75
     n_orders: int = 3
+    n_waves: int = 3
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.percent <= 100 or not 0 < self.n_orders < 32:
+        if min(astuple(self)) < 1 or self.percent > 100 or self.n_orders > 31:
             raise ValueError(f"out of range: {self}")
 
 
@@ -119,7 +121,7 @@ def _index(
     columns = [column.alias(name) for name, column in described.items()]
     rows = materialize(docs.select(F.col(id_col).alias("id"), *columns))
     sets = materialize(
-        shared_classes(docs, rows, text_col, similarity.shingle_words)
+        shared_classes(docs, rows, text_col, similarity.shingle_words, similarity.n_waves)
         .groupBy(SET_KEY)
         .agg(
             F.expr("collect_list(struct(class, n_sets, weight)) AS classes"),

@@ -22,11 +22,16 @@ from traceloom.llm import ragged
 from traceloom.llm.batches import text_columns, text_slices
 from traceloom.llm.columns import text_of
 from traceloom.scaling.limits import task_count
+from traceloom.scaling.scratch import GrowingTable
+from traceloom.session import session_settings
 
 SET_KEY = ["size", "digest"]
 
 _IS_WORD_BYTE = ~ragged.byte_class(b" \t\n\v\f\r")
 _HOLDER = np.dtype([("digest", "<i8"), ("size", "<i4"), ("n_shingles", "<i4")])
+_BLOCKS = "shard int, holders binary, shingles binary"
+_CLASSES = "size int, digest long, class long, n_sets long, weight long"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SHINGLES_PER_SHARD = 2**21
 _SHINGLES_PER_BLOCK = 2**20
 _REMEMBERED_SETS = 2**18
@@ -82,42 +87,58 @@ def set_columns(text_col: str, shingle_words: int) -> dict[str, Column]:
     return text_columns(text_col, describe, "size int, digest long, frequent array<long>")
 
 
+@dataclass(frozen=True)
+class _Wave:
+    """The shards from `first` on, `count` of `n_shards` in all, and the `hot` shingles."""
+
+    first: int
+    count: int
+    n_shards: int
+    hot: np.ndarray
+
+    def shards_of(self, shingles: np.ndarray, digests: np.ndarray) -> np.ndarray:
+        """The shard of each shingle, counted from `first`; `count` or more if in another wave."""
+        keys = shingles.copy()
+        is_hot, _ = ragged.find_hashes(self.hot, shingles)
+        keys[is_hot] ^= digests.view(np.uint64)[is_hot]
+        return keys % self.n_shards - self.first
+
+
 def shared_classes(
-    docs: DataFrame, sets: DataFrame, text_col: str, shingle_words: int
+    docs: DataFrame, sets: DataFrame, text_col: str, shingle_words: int, n_waves: int
 ) -> DataFrame:
     """One row per distinct set and `class` in it, with its `weight` and the `n_sets` that have it.
 
     `sets` holds the `set_columns` of `docs`. Every shingle is shuffled once, packed into blocks, to
-    a shard of bounded size. Hot shingles would overload their shard, so each of them is a class of
-    its own, with a null `n_sets`, and is spread over all shards. Any choice of them gives the same
-    overlaps.
+    a shard of bounded size. The shards are done in `n_waves`, each of which reads the texts again
+    and frees its shuffle files before the next begins.
+
+    Hot shingles would overload their shard, so each of them is a class of its own, with a null
+    `n_sets`, and is spread over all shards. Any choice of them gives the same overlaps.
     """
     reports = sets.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
     hottest = reports.orderBy(F.desc("count"), "shingle").limit(_MAX_HOT).toArrow()
     hot = np.sort(hottest["shingle"].to_numpy().astype(np.int64).view(np.uint64))
-    n_shingles = sets.agg(F.sum("size")).first()[0] or 0
-    n_shards = max(task_count(docs), n_shingles // _SHINGLES_PER_SHARD)
-
-    blocks = docs.select(text_of(text_col)).mapInArrow(
-        partial(_pack_blocks, shingle_words, hot, n_shards),
-        "shard long, holders binary, shingles binary",
-    )
+    spark, n_shingles = docs.sparkSession, sets.agg(F.sum("size")).first()[0] or 0
+    count = max(spark.sparkContext.defaultParallelism, n_shingles // _SHINGLES_PER_SHARD // n_waves)
 
     def classify(shard: pa.Table) -> pa.Table:
         return _classify(shard, hot)
 
-    return (
-        blocks.repartition(task_count(docs), "shard")
-        .groupBy("shard")
-        .applyInArrow(classify, "size int, digest long, class long, n_sets long, weight long")
-        .repartition(*SET_KEY)
-        .groupBy(*SET_KEY, "class", "n_sets")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    found = GrowingTable(spark)
+    for number in range(n_waves):
+        wave = _Wave(number * count, count, n_waves * count, hot)
+        pack = partial(_pack_blocks, shingle_words, wave)
+        blocks = docs.select(text_of(text_col)).mapInArrow(pack, _BLOCKS)
+        shards = blocks.repartitionById(min(count, task_count(docs)), "shard").groupBy("shard")
+        with session_settings(spark, _FREE_SHUFFLE_FILES):
+            found.add(shards.applyInArrow(classify, _CLASSES))
+    by_set = found.read().repartition(*SET_KEY).groupBy(*SET_KEY, "class", "n_sets")
+    return by_set.agg(F.sum("weight").alias("weight"))
 
 
 def _pack_blocks(
-    shingle_words: int, hot: np.ndarray, n_shards: int, batches: Iterator[pa.RecordBatch]
+    shingle_words: int, wave: _Wave, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task sends each set once, so a large group of copies weighs on no shard."""
     pending, n_pending, seen = [], 0, set()
@@ -127,35 +148,35 @@ def _pack_blocks(
         pending.append(ShingleSets.of(texts, shingle_words).unseen(seen))
         n_pending += len(pending[-1].shingles) + len(texts)
         if n_pending >= _SHINGLES_PER_BLOCK:
-            yield _pack(pending, hot, n_shards)
+            yield _pack(pending, wave)
             pending, n_pending = [], 0
     if pending:
-        yield _pack(pending, hot, n_shards)
+        yield _pack(pending, wave)
 
 
-def _pack(parts: list[ShingleSets], hot: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def _pack(parts: list[ShingleSets], wave: _Wave) -> pa.RecordBatch:
     """One row per shard: its shingles set by set, and for each of these sets a holder record."""
     shingles = np.concatenate([part.shingles for part in parts])
     sizes = np.concatenate([part.sizes for part in parts])
     digests, owners = ShingleSets(shingles, sizes).digests(), ragged.owners_of(sizes)
-    shards = (shingles % n_shards).astype(np.min_scalar_type(n_shards))
-    is_hot, _ = ragged.find_hashes(hot, shingles)
-    shards[is_hot] = (shingles[is_hot] ^ digests.view(np.uint64)[owners[is_hot]]) % n_shards
+    shards = wave.shards_of(shingles, digests[owners])
+    chosen = np.flatnonzero(shards < wave.count)
+    chosen = chosen[shards[chosen].astype(np.min_scalar_type(wave.count)).argsort(kind="stable")]
+    shards, owners = shards[chosen], owners[chosen]
 
-    by_shard = np.argsort(shards, kind="stable")
-    shards, owners = shards[by_shard], owners[by_shard]
     starts, counts = ragged.runs_of(shards, owners)
     holders = np.empty(len(starts), _HOLDER)
     holders["digest"], holders["size"] = digests[owners[starts]], sizes[owners[starts]]
     holders["n_shingles"] = counts
     firsts, n_holders = ragged.runs_of(shards[starts])
-    columns = {
-        "shard": shards[starts[firsts]].astype(np.int64),
-        "holders": ragged.to_binaries(holders, n_holders),
-        "shingles": ragged.to_binaries(shingles[by_shard], ragged.sums_of(counts, n_holders)),
-    }
-    schema = pa.schema({"shard": pa.int64(), "holders": pa.binary(), "shingles": pa.binary()})
-    return pa.record_batch(columns).cast(schema)
+    packed = ragged.to_binaries(shingles[chosen], ragged.sums_of(counts, n_holders))
+    return pa.record_batch(
+        {
+            "shard": shards[starts[firsts]].astype(np.int32),
+            "holders": ragged.to_binaries(holders, n_holders).cast(pa.binary()),
+            "shingles": packed.cast(pa.binary()),
+        }
+    )
 
 
 def _classify(shard: pa.Table, hot: np.ndarray) -> pa.Table:
