@@ -91,6 +91,14 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(n_compared) < 3 * 600
 
 
+def test_texts_that_share_most_but_not_enough_are_never_compared(spark, monkeypatch):
+    monkeypatch.delattr(jaccard_join, "_pairs_across_labels")
+    rng = Random(5)
+    notice = prose(rng, 84)
+    texts = [f"{notice} own{number} {prose(rng, 19)}" for number in range(500)]
+    assert by_id(near_duplicate_groups(docs_of(spark, texts)), "component_id") == list(range(500))
+
+
 def test_neither_copies_nor_a_common_passage_overload_a_shard():
     rng = Random(4)
     passage = prose(rng, 6)

@@ -21,6 +21,9 @@ from traceloom.scaling.limits import TILE_MEMBERS
 from traceloom.scaling.scratch import materialize, materialize_measured
 
 _BUCKET = ["order_no", "class"]
+# The smaller set of a similar pair has the first common class so early that it would suit a
+# partner of its own size. So two entries that are not early need never meet.
+_IS_EARLY = "size <= max_size"
 # Anchors are tried until at most this many comparisons per prefix entry are left.
 _COMPARISONS_PER_ENTRY = 8
 
@@ -140,10 +143,10 @@ def _prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     which bounds the size of the partner by `max_size`.
     """
     percent = similarity.percent
-    # Each order scales a class's frequency by its own factor between 1 and 16. Hot classes go last.
-    rank = "coalesce(log2(c.n_sets), 64) + 2 * (xxhash64(c.class, order_no) / pow(2, 63) + 1)"
+    # Each order scales a class's frequency by its own factor between 1 and 16.
+    rank = "log2(c.n_sets) + 2 * (xxhash64(c.class, order_no) / pow(2, 63) + 1)"
     ranked = f"sort_array(transform(classes, c -> struct({rank} AS rank, c.class, c.weight)))"
-    typicality = "aggregate(classes, 0D, (sum, c) -> sum + c.weight * coalesce(log2(c.n_sets), 64))"
+    typicality = "aggregate(classes, 0D, (sum, c) -> sum + c.weight * log2(c.n_sets))"
     before = "sum(weight) OVER (PARTITION BY node, order_no ORDER BY place) - weight"
     return (
         sets.selectExpr("*", f"float({typicality} / size) AS typicality")
@@ -180,7 +183,7 @@ def _connect(sets: DataFrame, entries: DataFrame, similarity: Similarity) -> Dat
         labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
         n_before = n_open
         buckets, n_open = materialize_measured(
-            _mixed_buckets(labelled), F.expr("zeroifnull(sum(double(n_others) * n_entries))")
+            _mixed_buckets(labelled), F.zeroifnull(F.sum("n_comparisons"))
         )
         if n_open <= _COMPARISONS_PER_ENTRY * n_entries or (attempt and n_open > 0.9 * n_before):
             break
@@ -214,34 +217,42 @@ def _pairs_with_anchors(entries: DataFrame, merit: Column, similarity: Similarit
 
 
 def _mixed_buckets(entries: DataFrame) -> DataFrame:
-    """Buckets with several labels: the `main_label`, `n_entries`, and the `n_others` outside it."""
-    by_label = entries.groupBy(*_BUCKET, "label").agg(F.count("*").alias("n"), F.min("size"))
+    """The buckets in which labels may still meet, and a bound on their `n_comparisons`."""
+    by_label = entries.groupBy(*_BUCKET, "label").agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"count_if({_IS_EARLY}) AS n_early"),
+        F.expr(f"min(size) FILTER (WHERE {_IS_EARLY}) AS min_size"),
+    )
     buckets = by_label.groupBy(_BUCKET).agg(
         F.expr("max_by(label, struct(n, label)) AS main_label"),
-        F.expr("sum(n) AS n_entries"),
-        F.expr("sum(n) - max(n) AS n_others"),
-        F.min("min(size)").alias("min_size"),
+        F.expr("sum(n_early) AS n_early"),
+        F.expr("sum(n - n_early) AS n_late"),
+        F.expr("min(min_size) AS min_size"),
+        F.expr("least(sum(n) - max(n), 2 * sum(n_early)) * double(sum(n)) AS n_comparisons"),
     )
-    return buckets.where("n_others > 0")
+    return buckets.where("n_comparisons > 0")
 
 
 def _pairs_across_labels(
     entries: DataFrame, buckets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """All candidates whose labels differ. The main label of a bucket never meets itself.
+    """All candidates whose labels differ.
 
-    A large bucket is dealt over tiles, and the entries outside its main label visit every tile.
+    A bucket is dealt over tiles, its early entries apart from its late ones. Only entries outside
+    its main label visit tiles, and a late entry visits only those of early ones.
     """
-    n_tiles = f"ceil(n_entries / {TILE_MEMBERS.of(entries)})"
+    members = TILE_MEMBERS.of(entries)
+    early_tiles, late_tiles = f"ceil(n_early / {members})", f"ceil(n_late / {members})"
     entries = look_up(entries, buckets, _BUCKET).where("max_size >= min_size")
     hosts = entries.selectExpr(
         *_BUCKET,
-        f"pmod(xxhash64(node), {n_tiles}) AS tile",
+        f"""if({_IS_EARLY}, pmod(xxhash64(node), {early_tiles}),
+               -1 - pmod(xxhash64(node), {late_tiles})) AS tile""",
         "struct(node, label, size, max_size, label = main_label AS is_main) AS other",
     )
-    visitors = entries.where("label <> main_label").selectExpr(
-        *_BUCKET, f"explode(sequence(0, {n_tiles} - 1)) tile", "node", "label", "size", "max_size"
-    )
+    visited = f"explode(sequence(if({_IS_EARLY}, -{late_tiles}, 0), {early_tiles} - 1)) AS tile"
+    visitors = entries.where("label <> main_label")
+    visitors = visitors.selectExpr(*_BUCKET, visited, "node", "label", "size", "max_size")
     meetings = visitors.join(hosts.hint("merge"), [*_BUCKET, "tile"])
     meetings = meetings.where("label <> other.label AND (other.is_main OR node < other.node)")
     return _in_all_orders(meetings, similarity, is_directed=False)

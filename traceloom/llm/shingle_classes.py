@@ -30,7 +30,7 @@ SET_KEY = ["size", "digest"]
 _IS_WORD_BYTE = ~ragged.byte_class(b" \t\n\v\f\r")
 _HOLDER = np.dtype([("digest", "<i8"), ("size", "<i4"), ("n_shingles", "<i4")])
 _BLOCKS = "shard int, holders binary, shingles binary"
-_CLASSES = "size int, digest long, class long, n_sets long, weight long"
+_CLASSES = "size int, digest long, class long, n_sets double, weight long"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SHINGLES_PER_SHARD = 2**21
 _SHINGLES_PER_BLOCK = 2**20
@@ -113,17 +113,16 @@ def shared_classes(
     a shard of bounded size. The shards are done in `n_waves`, each of which reads the texts again
     and frees its shuffle files before the next begins.
 
-    Hot shingles would overload their shard, so each of them is a class of its own, with a null
-    `n_sets`, and is spread over all shards. Any choice of them gives the same overlaps.
+    Hot shingles would overload their shard, so each of them is a class of its own and is spread
+    over all shards. Its `n_sets` only ranks it, above all others. Any choice of hot shingles gives
+    the same overlaps.
     """
-    reports = sets.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
-    hottest = reports.orderBy(F.desc("count"), "shingle").limit(_MAX_HOT).toArrow()
-    hot = np.sort(hottest["shingle"].to_numpy().astype(np.int64).view(np.uint64))
-    spark, n_shingles = docs.sparkSession, sets.agg(F.sum("size")).first()[0] or 0
+    spark, (hot, n_reports) = docs.sparkSession, _hot_shingles(sets)
+    n_rows, n_shingles = sets.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     count = max(spark.sparkContext.defaultParallelism, n_shingles // _SHINGLES_PER_SHARD // n_waves)
 
     def classify(shard: pa.Table) -> pa.Table:
-        return _classify(shard, hot)
+        return _classify(shard, hot, n_reports * float(n_rows))
 
     found = GrowingTable(spark)
     for number in range(n_waves):
@@ -137,6 +136,15 @@ def shared_classes(
     return by_set.agg(F.sum("weight").alias("weight"))
 
 
+def _hot_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shingles that were frequent in the most slices, and in how many."""
+    reports = sets.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
+    hottest = reports.orderBy(F.desc("count"), "shingle").limit(_MAX_HOT).toArrow()
+    shingles = hottest["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], hottest["count"].to_numpy()[order]
+
+
 def _pack_blocks(
     shingle_words: int, wave: _Wave, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -179,7 +187,7 @@ def _pack(parts: list[ShingleSets], wave: _Wave) -> pa.RecordBatch:
     )
 
 
-def _classify(shard: pa.Table, hot: np.ndarray) -> pa.Table:
+def _classify(shard: pa.Table, hot: np.ndarray, hot_ranks: np.ndarray) -> pa.Table:
     """Name each shared shingle of a shard by the sets that hold it, and count these per set."""
     holders = np.frombuffer(b"".join(shard["holders"].to_pylist()), _HOLDER)
     shingles = np.frombuffer(b"".join(shard["shingles"].to_pylist()), np.uint64)
@@ -194,19 +202,19 @@ def _classify(shard: pa.Table, hot: np.ndarray) -> pa.Table:
     numbers, owners = np.divmod(_distinct(numbers * len(marks) + set_of_holder[owners]), len(marks))
     starts, n_sets = ragged.runs_of(numbers)
 
-    names = ragged.sums_of(marks[owners], n_sets)
-    is_hot = np.isin(repeated[numbers[starts]], hot, assume_unique=True)
-    names[is_hot] = repeated[numbers[starts[is_hot]]]
-    shared = np.flatnonzero(is_hot | (n_sets > 1))
+    names, frequencies = ragged.sums_of(marks[owners], n_sets), n_sets.astype(float)
+    is_hot, places = ragged.find_hashes(hot, repeated[numbers[starts]])
+    names[is_hot], frequencies[is_hot] = hot[places], hot_ranks[places]
+    shared = np.flatnonzero(frequencies > 1)
     names, example, weights = np.unique(names[shared], return_index=True, return_counts=True)
-    starts, n_sets, is_hot = (values[shared[example]] for values in (starts, n_sets, is_hot))
+    starts, n_sets = starts[shared[example]], n_sets[shared[example]]
     members = holders[first_holder[owners[ragged.ranges(starts, n_sets)]]]
     return pa.table(
         {
             "size": members["size"],
             "digest": members["digest"],
             "class": np.repeat(names, n_sets).view(np.int64),
-            "n_sets": pa.array(np.repeat(n_sets, n_sets), mask=np.repeat(is_hot, n_sets)),
+            "n_sets": np.repeat(frequencies[shared[example]], n_sets),
             "weight": np.repeat(weights, n_sets),
         }
     )
