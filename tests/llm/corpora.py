@@ -56,7 +56,7 @@ def by_id(frame: DataFrame, column: str) -> list:
 
 def write_corpus(folder: Path, documents, toxic_ids=(), items=()) -> Path:
     """A data folder from `(doc_id, text, source)` rows. Every third id is left without a label."""
-    rows = [(doc_id, text, "xx", source, text and len(text)) for doc_id, text, source in documents]
+    rows = [(doc_id, text, "xx", source, len(text or "")) for doc_id, text, source in documents]
     write_rows(folder / "documents.parquet", rows, DOCUMENT_COLUMNS)
     labels = [(row[0], int(row[0] in toxic_ids)) for row in rows if (row[0] or 0) % 3]
     labels += [(None, 1), (1, None)] * bool(rows)

@@ -42,7 +42,8 @@ def test_hits_equal_brute_force_on_a_tiny_vocabulary(spark, rule):
 
 def test_exactly_a_twentieth_is_contaminated_and_long_texts_are_read_to_their_end(spark):
     texts = ["x " * count + "Quiz!" for count in (19, 20, 100_000)]
-    marked = mark_contamination(docs_of(spark, texts), items_of(spark, [(1, "quiz")]))
+    items = items_of(spark, enumerate(["quiz", "x y", "x x y", "x x x x y"]))
+    marked = mark_contamination(docs_of(spark, texts), items)
     assert rows_of(marked, "n_words", "n_hit", "contaminated") == [
         (20, 1, True), (21, 1, False), (100_001, 1, False)
     ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from traceloom.llm.columns import lower_ascii, text_of
 from traceloom.llm.segmentation import letter_runs, segment_names, word_shares
+from traceloom.scaling.groups import look_up
 from traceloom.scaling.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -91,29 +92,18 @@ def judge_urls(
     blocked from the probability `threshold` on; words that training never saw count for nothing. A
     null URL, or one without `://`, has an empty host and path. Other columns are not returned.
     """
-    # Rows that repeat are judged once. Only a URL's first name carries the URL through the join.
-    urls = pages.select(F.struct(F.col(id_col).alias("id"), *_host_and_path(url_col)).alias("url"))
-    names = urls.select("url", "url.*").select(
-        F.unhex(F.md5(F.to_json("url"))).alias("key"),
-        "url",
-        F.posexplode_outer(_names()).alias("place", "name"),
-    )
-    names = names.withColumn("url", F.when(F.zeroifnull("place") == 0, F.col("url")))
-    scored = (
-        names.join(materialize(_score_names(names, model)), "name", "left")
-        .groupBy("key")
-        .agg(
-            F.expr("any_value(url, true) AS url"),
-            F.expr("count(url) AS n_rows"),
-            F.expr("sort_array(collect_set(struct(place, words, log_odds))) AS names"),
-        )
-    )
+    urls = pages.select(F.col(id_col).alias("id"), *_host_and_path(url_col))
+    urls = urls.withColumn("key", F.unhex(F.md5(F.concat("host", "path"))))
+    names = urls.select("key", F.posexplode_outer(_names()).alias("place", "name"))
+    scored = names.join(materialize(_score_names(names, model)), "name", "left").groupBy("key")
+    scored = scored.agg(F.expr("sort_array(collect_set(struct(place, words, log_odds))) AS names"))
+
     known = F.filter("names", lambda name: name["words"].isNotNull())
     log_odds = F.aggregate(known["log_odds"], F.lit(model.prior_log_odds), lambda sum_, x: sum_ + x)
     probability = (1 + F.tanh(log_odds / 2)) / 2
     rule = _longest_fitting(rules)
     learned = F.when(probability >= threshold, "block").otherwise("allow")
-    return scored.selectExpr("url.*", "names", "explode(sequence(1, n_rows))").select(
+    return look_up(urls, scored, ["key"]).select(
         F.col("id").alias(id_col),
         "host",
         "path",
