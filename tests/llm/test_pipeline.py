@@ -4,7 +4,8 @@ from random import Random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import edited, insulting, prose, write_corpus
+from tests.comparing import rows_of
+from tests.llm.corpora import edited, frame_of, insulting, prose, write_corpus
 from traceloom.llm.queries import read_table
 from traceloom.scaling.scratch import materialize
 
@@ -47,5 +48,11 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert taken != sizes and all(taken[source] <= 3 * size for source, size in sizes.items())
 
 
+def test_one_near_copy_stays_also_if_ids_are_null_or_rows_repeat(spark):
+    rows = [(None, "a b"), (4, "a  b"), (4, "a  b"), (4, "c"), (None, "d"), (5, None), (6, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, frame_of(spark, rows), "unused")
+    assert rows_of(kept) == [(None, "d"), (4, "a  b"), (4, "c"), (5, None), (6, "")]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(write_corpus(tmp_path, []))).collect() == []

@@ -37,7 +37,7 @@ def test_any_text_counts_as_in_the_library(vocabulary, library_counts, texts):
 
 def test_runs_and_very_long_words_count_as_in_the_library(vocabulary, library_counts):
     texts = [sign * count for sign in (" ", "=", "ha") for count in (*range(40), 255, 256, 30_000)]
-    texts.append("".join(words(Random(0), 20_000)))
+    texts += ["".join(words(Random(0), 20_000)), "没有空格的句子，12345。\n" * 500]
     assert vocabulary.count(pa.array(texts)).tolist() == library_counts(texts)
 
 
@@ -52,6 +52,11 @@ def test_byte_level_ranks_count_as_in_their_library(vocabulary_path, name):
     assert counts.tolist() == [len(library.encode_ordinary(text)) for text in texts]
 
 
+def test_invalid_bytes_count_as_the_replacement_character(spark, vocabulary, library_counts):
+    counted = count_tokens(spark.sql("SELECT string(X'61FF62') AS text"), vocabulary)
+    assert [counted.select("n_tokens").first()[0]] == library_counts(["a\ufffdb"])
+
+
 def test_documents_with_odd_rows_and_clashing_columns(spark, data_root, vocabulary, library_counts):
     sample = pq.read_table(data_root / "sf0.001/documents.parquet")["text"].to_pylist()
     texts = [*ODD_TEXTS, *sample]

@@ -15,6 +15,11 @@ from traceloom.llm.columns import text_of
 SLICE_BYTES = 2**20
 
 
+def arrow_text(column: str | Column) -> Column:
+    """A text column as array code needs it: never null, and with U+FFFD for invalid UTF-8."""
+    return F.make_valid_utf8(text_of(column))
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices that hold at most `slice_bytes` plus one text. No text is cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -46,5 +51,5 @@ def text_columns(
         parts = [to_struct(compute(part)) for part in text_slices(texts, slice_bytes)]
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
-    computed = compute_in_slices(text_of(text))
+    computed = compute_in_slices(arrow_text(text))
     return {name: computed[name] for name in result.fieldNames()}

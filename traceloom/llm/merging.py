@@ -3,6 +3,7 @@
 import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,11 +19,13 @@ class MergeTable:
     """Which pairs of symbols merge into which, and the rank of every merged symbol.
 
     The symbol `len(ranks) - 1` stands for "none": it merges with nothing and has no rank.
+    `neighbours` are the pairs of single symbols that stand side by side in any piece.
     """
 
     pairs: np.ndarray
     products: np.ndarray
     ranks: np.ndarray
+    neighbours: np.ndarray
 
     @classmethod
     def of(cls, ranks: Mapping[str, int] | Mapping[bytes, int]) -> "MergeTable":
@@ -36,7 +39,10 @@ class MergeTable:
             if piece[:cut] in symbols and piece[cut:] in symbols
         )
         pairs, products = np.array([*merges, ((none + 1) ** 2, none)]).T
-        return cls(pairs.copy(), products.astype(np.int32), np.int32([*ranks.values(), _NO_RANK]))
+        spellings = ([symbols.get(p[n : n + 1], none) for n in range(len(p))] for p in symbols)
+        neighbours = [a * (none + 1) + b for spelling in spellings for a, b in pairwise(spelling)]
+        all_ranks = np.int32([*ranks.values(), _NO_RANK])
+        return cls(pairs.copy(), products.astype(np.int32), all_ranks, np.unique(neighbours))
 
     @property
     def none(self) -> int:
@@ -50,6 +56,17 @@ class MergeTable:
 
     def count_survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The symbols left of each sequence once no pair merges. No sequence may be empty."""
+        # Long sequences, as in scripts without spaces, are cut wherever no piece could span.
+        inner = np.flatnonzero(np.repeat(lengths > _LONGEST_IN_ROUNDS, lengths))
+        seams = symbols[inner - 1].astype(np.int64) * len(self.ranks) + symbols[inner]
+        begins = np.zeros(len(symbols), bool)
+        begins[inner] = ~np.isin(seams, self.neighbours, kind="sort")
+        begins[ragged.starts_of(lengths)] = True
+        starts = np.flatnonzero(begins)
+        survivors = self._count_in_parts(symbols, np.diff(starts, append=len(symbols)))
+        return ragged.sums_of(survivors, ragged.counts_within(starts, lengths))
+
+    def _count_in_parts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         is_long = lengths > _LONGEST_IN_ROUNDS
         survivors = lengths.copy()
         short = symbols[np.repeat(~is_long, lengths)]

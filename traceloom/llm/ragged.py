@@ -43,6 +43,11 @@ def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.diff(running[np.cumsum(lengths)], prepend=running[:1])
 
 
+def counts_within(positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many of the sorted `positions` fall into each sequence."""
+    return np.diff(np.searchsorted(positions, np.cumsum(lengths)), prepend=0)
+
+
 def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of rows that are equal in all columns."""
     is_first = np.zeros(len(columns[0]), bool)
@@ -117,8 +122,7 @@ class Words:
         in_word = is_word_byte.take(data)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
-        per_text = np.diff(np.searchsorted(starts, np.cumsum(sizes)), prepend=0)
-        return cls(data, starts, ends - starts, per_text)
+        return cls(data, starts, ends - starts, counts_within(starts, sizes))
 
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first `max_bytes`."""

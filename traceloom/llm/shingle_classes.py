@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.llm import ragged
-from traceloom.llm.batches import text_columns, text_slices
-from traceloom.llm.columns import text_of
+from traceloom.llm.batches import arrow_text, text_columns, text_slices
 from traceloom.scaling.limits import task_count
 from traceloom.scaling.scratch import GrowingTable
 from traceloom.session import session_settings
@@ -128,7 +127,7 @@ def shared_classes(
     for number in range(n_waves):
         wave = _Wave(number * count, count, n_waves * count, hot)
         pack = partial(_pack_blocks, shingle_words, wave)
-        blocks = docs.select(text_of(text_col)).mapInArrow(pack, _BLOCKS)
+        blocks = docs.select(arrow_text(text_col)).mapInArrow(pack, _BLOCKS)
         shards = blocks.repartitionById(min(count, task_count(docs)), "shard").groupBy("shard")
         with session_settings(spark, _FREE_SHUFFLE_FILES):
             found.add(shards.applyInArrow(classify, _CLASSES))

@@ -111,7 +111,7 @@ class PieceVocabulary(Vocabulary):
         begins = is_space > np.roll(is_space, 1)
         begins[ragged.starts_of(sizes)[sizes > 0]] = True
         starts = np.flatnonzero(begins)
-        per_text = np.diff(np.searchsorted(starts, np.cumsum(sizes)), prepend=0)
+        per_text = ragged.counts_within(starts, sizes)
         return ragged.to_binaries(data, np.diff(starts, append=len(data))), per_text
 
     def _count_pre_tokens(self, pre_tokens):
