@@ -3,6 +3,8 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from traceloom.llm.mixing import plan_mix, repeat_copies
 from traceloom.llm.queries import read_table, rotating_weights, toxicity_model
 from traceloom.llm.toxicity import score_toxicity
 from traceloom.scaling.scratch import fresh_path, scratch_scope, write_table
+from traceloom.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +33,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id; a null id comes last.
 
-    Texts without words all stay. A hash of the text settles ties between equal ids, so only rows
-    that are equal in both stay together, and the stage before leaves none of those.
+    Texts without words link with nothing. A hash of the text settles ties between equal ids, and
+    rows that are equal in both count as one.
     """
     text_hash = F.xxhash64(text_of("text")).alias("text_hash")
     key = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", text_hash)
-    keyed = _set_aside(docs).withColumn("key", key)
+    keyed = _set_aside(docs).withColumn("key", key).dropDuplicates(["key"])
     surplus = near_duplicate_groups(keyed, id_col="key").where("key <> component_id")
     return _restored(keyed.join(surplus.select("key"), "key", "left_anti"), docs)
 
@@ -75,6 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark tables")
+    parser.add_argument("target", help="the new Parquet table for the mix")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, options.data_dir).write.parquet(options.target)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text`, and the rest in `others`, where no operator's result replaces it."""
     others = F.struct("*").withField("text", F.lit("")).alias("others")
@@ -85,3 +98,7 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows with exactly the columns of `docs` again."""
     columns = (rows.text if name == "text" else rows.others[name] for name in docs.columns)
     return rows.select(*columns).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
