@@ -1,7 +1,7 @@
 """A mined net as a PNML document or a DOT graph.
 
 The expressions read a row with `transitions`, `starts`, `ends` and `places`. A place's id is its
-position and a transition's the digest of its name, so the same net always gives the same text.
+position and a transition's the hash of its name, so the same net always gives the same text.
 """
 
 from pyspark.sql import Column
@@ -15,9 +15,11 @@ _ALL_PLACES = """concat(
           named_struct('name', 'End', 'inputs', ends, 'outputs', array())),
     places)"""
 
+_TRANSITION_ID = "hex(xxhash64(item))"
+
 _ARCS = f"""flatten(transform({_ALL_PLACES}, (place, i) -> concat(
-    transform(place.inputs, activity -> struct('t' || md5(activity) AS source, 'p' || i AS target)),
-    transform(place.outputs, activity -> struct('p' || i AS source, 't' || md5(activity) AS target))
+    transform(place.inputs, item -> struct('t' || {_TRANSITION_ID} AS source, 'p' || i AS target)),
+    transform(place.outputs, item -> struct('p' || i AS source, 't' || {_TRANSITION_ID} AS target))
 )))"""
 
 # The layout of a PNML core model (ISO/IEC 15909-2) and of its elements.
@@ -63,7 +65,7 @@ def pnml_document() -> Column:
     return _document(
         _PNML,
         place=_fill(_PNML_PLACE, "i", _xml_text("item.name"), marking),
-        transition=_fill(_PNML_TRANSITION, "md5(item)", _xml_text("item")),
+        transition=_fill(_PNML_TRANSITION, _TRANSITION_ID, _xml_text("item")),
         arc=_fill(_PNML_ARC, "i", "item.source", "item.target"),
     )
 
@@ -73,7 +75,7 @@ def dot_graph() -> Column:
     return _document(
         _DOT,
         place=_fill(_DOT_PLACE, "i", replace_each("item.name", _DOT_ESCAPES)),
-        transition=_fill(_DOT_TRANSITION, "md5(item)", replace_each("item", _DOT_ESCAPES)),
+        transition=_fill(_DOT_TRANSITION, _TRANSITION_ID, replace_each("item", _DOT_ESCAPES)),
         arc=_fill(_DOT_ARC, "item.source", "item.target"),
     )
 

@@ -170,35 +170,44 @@ def hopping_discovery_stream(
     """
     table, analyse = KeyedTable(spark, nets, ["model_key"]), _analyser(spark, analysis, findings)
     history = BatchTable(spark, f"{checkpoint}/events", index="arrival_ms")
-    # A window is made of the stretches between one start and the next.
-    hops = f"explode(sequence(start_ms, start_ms + {size_ms - 1}, {advance_ms}L)) AS hop"
 
     def handle(records: DataFrame, batch: int) -> None:
         events = screen(records, LOG_KEYED, quarantine, strict, batch)
-        new = history.append(windows.by_log(events).classified(classifier).events, batch)
-        grown = windows.by_hopping_window(new, size_ms, advance_ms).events.select(WINDOW_KEYS)
-        grown = materialize(grown.distinct())
-        wanted = grown.select(*WINDOW_KEYS, F.col("start_ms") + size_ms - 1)
-        earlier = (
-            events_around(history, batch, wanted)
-            .where(F.col("batch") < batch)
-            .withColumn("hop", floor_to(F.col("arrival_ms"), advance_ms))
-            .join(grown.selectExpr("log_id", hops), ["log_id", "hop"], "left_semi")
-        )
-        events = new.unionByName(earlier.select(new.columns))
-        steps = windows.hopping_steps(events, size_ms, advance_ms)
-        steps = materialize(steps.join(grown, WINDOW_KEYS, "left_semi"))
-        mined = nets_from_steps(steps, WINDOW_KEYS)
+        history.append(windows.by_log(events).classified(classifier).events, batch)
+        events, in_grown_windows = _growing_windows(history, batch, size_ms, advance_ms)
+        steps = in_grown_windows(windows.hopping_steps(events, size_ms, advance_ms))
+        mined = nets_from_steps(materialize(steps), WINDOW_KEYS)
         model_key = window_label(F.col("log_id"), F.col("start_ms"), size_ms)
         mined = mined.withColumns({"model_key": model_key, "pnml": pnml_document()})
         published = as_records(table.upsert(mined, batch), "model_key", "pnml")
         open_topic(spark, target).publish(published, batch)
         logs = windows.by_hopping_window(events, size_ms, advance_ms)
-        analyse(logs.with_events(logs.events.join(grown, WINDOW_KEYS, "left_semi")), batch)
+        analyse(logs.with_events(in_grown_windows(logs.events)), batch)
 
     run_batches(read_records(spark, source, pace), handle, checkpoint, pace)
 
 
+def _growing_windows(
+    history: BatchTable, batch: int, size_ms: int, advance_ms: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """All events of the windows that a batch adds to, and a filter for rows of just those."""
+    new, (first_ms, last_ms) = history.read([batch]), history.bounds(batch)
+    reach = [] if first_ms is None else [(first_ms - size_ms, last_ms + size_ms)]
+    if not history.overlapping(range(batch), reach):
+        return new, lambda rows: rows
+    grown = windows.by_hopping_window(new, size_ms, advance_ms).events.select(WINDOW_KEYS)
+    grown = materialize(grown.distinct())
+    # A window is made of the stretches between one start and the next.
+    hops = f"explode(sequence(start_ms, start_ms + {size_ms - 1}, {advance_ms}L)) AS hop"
+    earlier = (
+        events_around(history, batch - 1, grown.select("*", F.col("start_ms") + size_ms - 1))
+        .withColumn("hop", floor_to(F.col("arrival_ms"), advance_ms))
+        .join(grown.selectExpr("log_id", hops), ["log_id", "hop"], "left_semi")
+    )
+    events = new.unionByName(earlier.select(new.columns))
+    return events, lambda rows: rows.join(grown, WINDOW_KEYS, "left_semi")
+
+
 def closed_daily_logs_stream(
     spark: SparkSession,
     source: str,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from traceloom.operators.records import ARRIVAL_ORDER
 from traceloom.operators.windows import RUN_KEYS, cut_runs
-from traceloom.scaling.groups import look_up
+from traceloom.scaling.ordering import GroupMax, annotate
 from traceloom.scaling.scratch import materialize
 from traceloom.sources.tables import BatchTable
 from traceloom.streaming.progress import END_OF_INPUT, Step, by_partition
@@ -13,10 +13,12 @@ from traceloom.streaming.waiting import WaitingRows, events_around
 
 
 class LiveRuns:
-    """A run is a row with its `day` and the positions of its `first` and `last` event.
+    """Events are stored with the `first_offset` of their run.
 
-    It closes by the clock of its own partition alone. The latest run of a partition is carried on
-    even then, so that a record which continues it makes the whole run close again.
+    A run is a row with its `day`, the positions of its `first` and `last` event, and the step
+    `since` which its events are stored. It closes by the clock of its own partition alone. The
+    latest run of a partition is carried on even then, so that a record which continues it makes the
+    whole run close again.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, idle_gap_ms: int):
@@ -30,62 +32,73 @@ class LiveRuns:
 
     def extend(self, events: DataFrame, step: Step, disturbed: DataFrame | None) -> DataFrame:
         """Add the dated events of a step, and return the runs that close."""
-        events, latest = self._events.append(events, step.number), None
+        latest = None
         if step.number:
             latest = self.waiting.table.read([step.number - 1]).where("is_latest")
         if disturbed is not None:
-            is_in_order = by_partition(step.setbacks).isNull()
-            repeated = self._events_to_cut_again(step, events, latest, disturbed)
-            events = events.where(is_in_order).unionByName(repeated)
-            latest = latest.where(is_in_order)
+            events = events.unionByName(self._events_to_cut_again(step, latest, disturbed))
+            latest = latest.where(by_partition(step.setbacks).isNull())
+        events = self._events.append(self._labelled(events, latest), step.number)
 
         position = F.struct(*ARRIVAL_ORDER)
-        due_ms = (F.col("arrival_ms") + self._gap_ms + 1).alias("due_ms")
-        pieces = events.select(*ARRIVAL_ORDER, "day", position.alias("first"), due_ms)
-        if latest is not None:
-            # A run stands in as its last event. One that has closed is not due again by itself.
-            carried = latest.selectExpr("last.*", "day", "first", "if(is_due, null, due_ms) due_ms")
-            pieces = pieces.unionByName(carried)
-        runs = cut_runs(pieces, idle_gap_ms=self._gap_ms).groupBy("msg_partition", "run_no", "day")
-        runs = runs.agg(
-            F.expr("min(first) AS first"), F.max(position).alias("last"), F.expr("max(due_ms) due")
-        )
-        counts = runs.groupBy("msg_partition").agg(F.max("run_no").alias("n_runs"))
-        runs = look_up(runs, counts, ["msg_partition"]).selectExpr(
-            "msg_partition",
-            "first.msg_offset AS first_offset",
+        pieces = events.select(
+            *RUN_KEYS,
             "day",
-            "first",
-            "last",
-            "run_no = n_runs AS is_latest",
-            "if(is_latest OR due IS NULL, due, last.arrival_ms) AS due_ms",
+            position.alias("first"),
+            position.alias("last"),
+            F.lit(step.number).alias("since"),
+            (F.col("arrival_ms") + self._gap_ms + 1).alias("due_ms"),
         )
-        return self.waiting.settle(runs, step.number, by_partition(step.horizons))
+        if latest is not None:
+            # A run that has closed does not come due again by itself.
+            carried = latest.withColumn("due_ms", F.expr("if(is_due, null, due_ms)"))
+            pieces = pieces.unionByName(carried.select(pieces.columns))
+        return self.waiting.settle(_joined(pieces), step.number, by_partition(step.horizons))
 
     def events_of(self, runs: DataFrame, step: int) -> DataFrame:
-        """The events of the runs that close in a step, each with the `first_offset` of its run."""
-        ends = F.expr("min(first) AS first"), F.expr("max(last) AS last")
-        spans = runs.groupBy("msg_partition").agg(*ends)
-        return cut_runs(self._between(spans, step), idle_gap_ms=self._gap_ms).drop("run_no")
+        """The events of the runs that close in a step."""
+        wanted = runs.select("msg_partition", "first.arrival_ms", "last.arrival_ms")
+        near = events_around(self._events, step, wanted)
+        events = near.join(runs.select(*RUN_KEYS, "since"), RUN_KEYS)
+        return events.where("batch >= since").drop("batch", "since")
 
     def vanished(self, disturbed: DataFrame, step: int) -> DataFrame:
         """The `disturbed` runs whose first event no longer opens a run."""
         return disturbed.join(self.waiting.table.read([step]), RUN_KEYS, "left_anti")
 
-    def _between(self, spans: DataFrame, step: int) -> DataFrame:
-        wanted = spans.select("msg_partition", "first.arrival_ms", "last.arrival_ms")
-        near = events_around(self._events, step, wanted).drop("batch")
-        is_inside = F.struct(*ARRIVAL_ORDER).between(F.col("first"), F.col("last"))
-        return look_up(near, spans, ["msg_partition"]).where(is_inside).select(near.columns)
+    def _labelled(self, events: DataFrame, latest: DataFrame | None) -> DataFrame:
+        """Cut events into runs. A stand-in for the last event of a latest run lets it go on."""
+        events = events.withColumn("run_name", F.col("msg_offset"))
+        if latest is not None:
+            stand_ins = latest.selectExpr("last.*", "day", "first_offset AS run_name")
+            events = events.unionByName(stand_ins, allowMissingColumns=True)
+        runs = cut_runs(events, idle_gap_ms=self._gap_ms, name_from="run_name")
+        return runs.where("activity IS NOT NULL").drop("run_no", "run_name")
 
     def _events_to_cut_again(
-        self, step: Step, events: DataFrame, latest: DataFrame, disturbed: DataFrame
+        self, step: Step, latest: DataFrame, disturbed: DataFrame
     ) -> DataFrame:
-        """Of each partition with a setback, all events from its first disturbed run on."""
-        firsts = events.select("msg_partition", F.struct(*ARRIVAL_ORDER).alias("first"))
-        for runs in latest, disturbed:
-            firsts = firsts.unionByName(runs.select(firsts.columns))
-        firsts = firsts.where(by_partition(step.setbacks).isNotNull()).groupBy("msg_partition")
-        endless = F.min("first").withField("arrival_ms", F.lit(END_OF_INPUT))
-        spans = firsts.agg(F.min("first").alias("first"), endless.alias("last"))
-        return materialize(self._between(spans, step.number))
+        """Of each partition with a setback, the stored events from its first disturbed run on."""
+        runs = latest.unionByName(disturbed, allowMissingColumns=True)
+        runs = runs.where(by_partition(step.setbacks).isNotNull())
+        firsts = materialize(runs.groupBy("msg_partition").agg(F.min("first").alias("first")))
+        wanted = firsts.select("msg_partition", "first.arrival_ms", F.lit(END_OF_INPUT))
+        near = events_around(self._events, step.number - 1, wanted).join(firsts, "msg_partition")
+        later = near.where(F.struct(*ARRIVAL_ORDER) >= F.col("first"))
+        # An event that was cut again before is stored more than once.
+        return materialize(later.drop("batch", "first", "first_offset").distinct())
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Whole runs from their pieces. All but the latest of a partition are due at once."""
+    runs = pieces.groupBy(*RUN_KEYS, "day").agg(
+        F.expr("min(first) AS first"),
+        F.expr("max(last) AS last"),
+        F.expr("min(since) AS since"),
+        F.expr("max(due_ms) AS due_ms"),
+    )
+    return annotate(runs, ["msg_partition"], ["first_offset"], newest=GroupMax("last")).selectExpr(
+        "* EXCEPT (newest, due_ms)",
+        "last = newest AS is_latest",
+        "if(is_latest OR due_ms IS NULL, due_ms, last.arrival_ms) AS due_ms",
+    )
