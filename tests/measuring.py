@@ -1,7 +1,12 @@
 """Count the rows that a piece of work reads."""
 
+from collections.abc import Callable
+from unittest.mock import patch
+
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from traceloom.sources.tables import BatchTable
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
@@ -16,18 +21,15 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(passing, rows.schema), n_read
 
 
-class RowsRead:
-    """The `total` of rows that all stages within a block read from files."""
-
-    def __init__(self, spark: SparkSession):
-        self._context, self.total = spark.sparkContext._jsc.sc(), None
+def rows_opened(job: Callable[[], object]) -> int:
+    """The rows in all the stored batches that `job` opens, as often as it opens them."""
+    read, counts = BatchTable.read, []
 
-    def __enter__(self):
-        self._first_stage = self._context.dagScheduler().nextStageId()
-        return self
+    def counting(table, batches=None, with_batch=False):
+        opened = table.batches() if batches is None else batches
+        counts.extend(table.note(batch)["n_rows"] for batch in opened)
+        return read(table, batches, with_batch)
 
-    def __exit__(self, *failure):
-        self._context.listenerBus().waitUntilEmpty()
-        stages = range(self._first_stage, self._context.dagScheduler().nextStageId())
-        store = self._context.statusStore()
-        self.total = sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    with patch.object(BatchTable, "read", counting):
+        job()
+    return sum(counts)

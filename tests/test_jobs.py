@@ -6,13 +6,13 @@ from tests import by_definition
 from tests.building import ARCHIVE_COLUMNS, LINE_COLUMNS, numbered, record_columns, write_rows
 from tests.comparing import rows_of
 from tests.interrupting import run_interrupted
-from tests.measuring import RowsRead
+from tests.measuring import counted
 from traceloom import cli
 from traceloom.functions.times import DAY_MS
 from traceloom.jobs import daily, incremental, ingest, publish
 from traceloom.jobs.screening import MalformedInputError
 from traceloom.operators.records import latest_per_key
-from traceloom.sources.inputs import read_logs, read_variant_texts
+from traceloom.sources.inputs import read_archive, read_logs, read_variant_texts
 from traceloom.sources.tables import KeyedTable
 from traceloom.sources.topics import open_topic
 
@@ -157,16 +157,13 @@ def test_every_file_of_a_folder_is_read(spark, tmp_path):
     assert dict(read_variant_texts(spark, str(tmp_path), text_folder=True).collect()) == texts
 
 
-def test_weekly_loads_read_a_row_equally_often_for_any_number_of_weeks(spark, tmp_path):
-    def rows_read_for(n_weeks):
-        days = [7 * (seq * n_weeks // 6_000) for seq in range(6_000)]
-        rows = [(seq, "log", str(seq // 50), "a", 0, day * DAY_MS) for seq, day in enumerate(days)]
-        source = write_rows(tmp_path / f"{n_weeks}.parquet", rows, ARCHIVE_COLUMNS)
-        with RowsRead(spark) as counter:
-            incremental.weekly_discovery(spark, source, str(tmp_path / str(n_weeks)))
-        return counter.total
-
-    assert rows_read_for(4) < rows_read_for(2) + 6_000
+def test_weekly_loads_scan_the_archive_once(spark, tmp_path, monkeypatch):
+    rows = [(seq, "log", str(seq // 7), "a", 0, seq * DAY_MS) for seq in range(15)]
+    source = write_rows(tmp_path / "in.parquet", rows, ARCHIVE_COLUMNS)
+    archive, n_read = counted(read_archive(spark, source))
+    monkeypatch.setattr("traceloom.sources.inputs.read_archive", lambda *_: archive)
+    assert incremental.weekly_discovery(spark, source, str(tmp_path / "out")).count() == 3
+    assert n_read.value == len(rows)
 
 
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)

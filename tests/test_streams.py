@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import by_definition
 from tests.comparing import rows_of
 from tests.feeds import FILE_BY_FILE, Feed
-from tests.measuring import RowsRead
+from tests.measuring import rows_opened
 from traceloom.functions.times import DAY_MS, HOUR_MS
 from traceloom.operators.per_log import LogAnalysis
 from traceloom.operators.records import RECORD_ID
@@ -172,10 +172,9 @@ def test_a_batch_reads_no_more_as_history_grows(spark, feed, job, outputs):
     for day in range(6):
         messages = [(day * DAY_MS + n, "k", f"{day}-{n % 100},{n},a") for n in range(300)]
         feed.deliver(*messages, *[(0, "old", "5-0,0,a")] * (day == 5))
-        with RowsRead(spark) as counter:
-            job(spark, feed.path, **out)
-        rows_read.append(counter.total)
-    assert rows_read[4] == rows_read[2] and rows_read[5] < rows_read[2] + 300
+        rows_read.append(rows_opened(lambda: job(spark, feed.path, **out)))
+    # The old record opens the batch of its own day, and none of those in between.
+    assert rows_read[4] == rows_read[2] and rows_read[5] < rows_read[2] + 2 * 300
 
 
 def test_records_that_cannot_be_files_are_kept_with_a_reason(spark, feed):
