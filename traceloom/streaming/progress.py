@@ -102,7 +102,7 @@ class _Run:
         self._spark, self._handle, self._checkpoint, self._pace = spark, handle, checkpoint, pace
         self._topic = open_topic(spark, source)
         self._stream = self._topic.read_stream(pace.batch_limit)
-        self._has_surveyed = False
+        self._has_probed = False
         # Micro-batches run in Spark's thread, and steps of silence in the caller's.
         self._turn = Lock()
         written = Location(spark, f"{checkpoint}/steps").numbered_children("begun=")
@@ -122,7 +122,7 @@ class _Run:
         with self._turn:
             if batch != self._note.batch:
                 setbacks = self._take_in(records)
-                self._survey_backlog()
+                self._probe_backlog()
                 self._begin_step(batch, setbacks, is_silence=False, has_ended=False)
             self._finish_step(records)
 
@@ -146,18 +146,18 @@ class _Run:
             partition.reached, partition.heard_at = max(partition.reached, list(last)), time.time()
         return setbacks
 
-    def _survey_backlog(self) -> None:
+    def _probe_backlog(self) -> None:
         """See what the source holds: at first, and again when limited batches have caught up."""
         partitions = self._note.partitions.values()
         has_caught_up = not any(partition.has_backlog() for partition in partitions)
         may_grow = self._pace.idle_seconds is not None and self._pace.batch_limit is not None
-        if self._has_surveyed and not (has_caught_up and may_grow):
+        if self._has_probed and not (has_caught_up and may_grow):
             return
         reached = [partition.reached[0] for partition in partitions]
         since_ms = min(reached, default=None) if self._number >= 0 else None
         for number, first, last in self._topic.spans(since_ms):
             self._partition(number, first).end = list(last)
-        self._has_surveyed = True
+        self._has_probed = True
 
     def _partition(self, number: int, first: tuple[int, int]) -> _Partition:
         unread = _Partition([first[0], first[1] - 1], time.time())
