@@ -54,12 +54,13 @@ def test_blocks_know_their_links_and_surroundings():
     html = """<header>site</header><article><header><h1>title</h1></header>
         <p>one <a href=x>two three</a> four<div class="adSlot">buy</div>
         <p class=lead>end</article>"""
-    assert [(b.text, b.link_density, b.in_article, b.in_furniture) for b in text_blocks(html)] == [
-        ("site", 0, False, True),
-        ("title", 0, True, False),
-        ("one two three four", 0.5, True, False),
-        ("buy", 0, True, True),
-        ("end", 0, True, False),
+    blocks = text_blocks(html)
+    assert [(b.text, b.link_density, b.article_level, b.in_furniture) for b in blocks] == [
+        ("site", 0, 0, True),
+        ("title", 0, 2, False),
+        ("one two three four", 0.5, 2, False),
+        ("buy", 0, 2, True),
+        ("end", 0, 2, False),
     ]
 
 
@@ -91,7 +92,8 @@ def test_held_out_pages_are_extracted_exactly(spark, tree):
 
 def test_odd_pages_and_clashing_columns(spark, tree):
     long = " ".join(["wörd😀"] * 100_000)
-    pages = docs_of(spark, [None, "", "<p> </p>", f"<p>{long}"]).toDF("page_id", "html")
+    htmls = [None, "", "<footer><p>no article on this page at all", f"<p>{long}"]
+    pages = docs_of(spark, htmls).toDF("page_id", "html")
     extracted = extract_main_text(pages.union(pages).withColumn("text", F.lit(1)), tree)
     assert rows_of(extracted, "text", "n_chars") == [("", 0)] * 6 + [(long, len(long))] * 2
 

@@ -12,7 +12,7 @@ _BLOCK_TAGS = frozenset(
     "menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Those of them that gather blocks into a family. Lists, quotes and paragraphs do not.
-_FAMILY_TAGS = frozenset("article aside body div footer form header main nav td".split())
+_FAMILY_TAGS = frozenset("article aside body div footer form header main nav".split())
 # Elements without an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose start tag ends an open one of these.
@@ -28,7 +28,7 @@ _ENDED_BY = {
 _RAW_TAGS = "script|style|title|textarea|iframe|noembed|noframes"
 _UNSEEN_TAGS = frozenset("noscript template svg select datalist object canvas audio video".split())
 # Tags, and words in a class, id or role, that announce the article or the furniture around it.
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_LEVELS = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
@@ -56,7 +56,8 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Block(NamedTuple):
     """A run of text, with the `tag` around it. Blocks of one `family` are siblings.
 
-    The markup says that it lies `in_article`, or `in_furniture` such as a menu or an advert.
+    `article_level` is 2 within an element that is marked as an article, 1 within one marked as main
+    content, and else 0. `in_furniture` holds within anything marked as a menu, advert or such.
     """
 
     text: str
@@ -64,7 +65,7 @@ class Block(NamedTuple):
     link_density: float
     tag: str
     family: int
-    in_article: bool
+    article_level: int
     in_furniture: bool
 
 
@@ -74,7 +75,7 @@ class _Element(NamedTuple):
     name: str
     block_depth: int = 0
     family: int = 0
-    in_article: bool = False
+    article_level: int = 0
     furniture: str = ""
     in_link: bool = False
     is_unseen: bool = False
@@ -114,7 +115,7 @@ class _Page:
     def end_block(self) -> None:
         if words := "".join(self._pieces).split():
             holder, density = self._holder(), min(self._n_linked_words / len(words), 1.0)
-            place = holder.name, holder.family, holder.in_article, bool(holder.furniture)
+            place = holder.name, holder.family, holder.article_level, bool(holder.furniture)
             self.blocks.append(Block(" ".join(words), len(words), density, *place))
         self._pieces, self._n_linked_words = [], 0
 
@@ -126,16 +127,16 @@ class _Page:
         if name in _VOID_TAGS or (attribute_text.endswith("/") and name in _UNSEEN_TAGS):
             return
         attributes = {key.lower(): value for key, value in _ATTRIBUTE.findall(attribute_text)}
-        _, block_depth, family, in_article, furniture, in_link, is_unseen = self._open[-1]
+        _, block_depth, family, level, furniture, in_link, is_unseen = self._open[-1]
         if name in _BLOCK_TAGS:
-            block_depth, family = len(self._open), number if name in _FAMILY_TAGS else family
-            in_article, furniture = _region(name, attributes, in_article, furniture)
+            # Within main content a table holds data; elsewhere its cells lay out the page.
+            opens_family = name in _FAMILY_TAGS or (name == "td" and level == 0)
+            block_depth, family = len(self._open), number if opens_family else family
+            level, furniture = _region(name, attributes, level, furniture)
         in_link |= name == "a" and "href" in attributes
         is_unseen |= name in _UNSEEN_TAGS or "hidden" in attributes
         is_unseen |= "style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"]))
-        self._open.append(
-            _Element(name, block_depth, family, in_article, furniture, in_link, is_unseen)
-        )
+        self._open.append(_Element(name, block_depth, family, level, furniture, in_link, is_unseen))
         self._n_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -151,23 +152,20 @@ class _Page:
         return self._open[self._open[-1].block_depth]
 
 
-def _region(
-    name: str, attributes: dict[str, str], in_article: bool, furniture: str
-) -> tuple[bool, str]:
-    """Whether a block element is in the article, and in which furniture, given its parent's."""
+def _region(name: str, attributes: dict[str, str], level: int, furniture: str) -> tuple[int, str]:
+    """The article level and the furniture of a block element, given those of its parent."""
     if name in ("html", "body"):
-        return False, ""
+        return 0, ""
     if name == "main" or "main" in attributes.get("role", ""):
-        return True, ""
+        return max(level, 1), ""
     words = set()
     for label in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         parts = {word.lower() for word in _NAME_WORD.findall(label)}
         words |= set() if parts & _DESCRIBING_WORDS else parts
     # The header of an article holds its title, and is not the header of the page.
     is_header = name == "header" or "header" in words
-    if (not in_article if is_header else name in _FURNITURE_TAGS) or words & _FURNITURE_WORDS:
-        return in_article, name
-    if name == "article" or words & _ARTICLE_WORDS:
-        # Some sites wrap the whole page in a form.
-        return True, "" if furniture == "form" else furniture
-    return in_article, furniture
+    if (level == 0 if is_header else name in _FURNITURE_TAGS) or words & _FURNITURE_WORDS:
+        return level, name
+    marked = max(_ARTICLE_LEVELS.get(word, 0) for word in (name, *words))
+    # Some sites wrap the whole page in a form.
+    return max(level, marked), "" if marked and furniture == "form" else furniture

@@ -35,7 +35,7 @@ FEATURES = (
 )
 
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
-_NO_BLOCK = Block("", 0, 0.0, "", 0, False, False)
+_NO_BLOCK = Block("", 0, 0.0, "", 0, 0, False)
 
 
 def label_blocks(pages: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def _features(blocks: list[Block]) -> Iterator[tuple]:
     """The `FEATURES` of each block of a page.
 
     Open text is what is neither linked nor in furniture. `family_share` compares the open text of a
-    block and its siblings with that of the richest family on the page.
+    block and its siblings with that of the richest family on the page. All of a marked article
+    counts as the richest family, and as next to the title.
     """
     all_words, linked_words, open_words = Counter(), Counter(), Counter()
     for block in blocks:
@@ -97,8 +98,9 @@ def _features(blocks: list[Block]) -> Iterator[tuple]:
             open_words[block.family] += block.n_words * (1 - block.link_density)
     richest = max(open_words.values(), default=0)
     distances = _distances_from_title(blocks, open_words)
-    has_article = any(block.in_article and not block.in_furniture for block in blocks)
+    top_level = max((block.article_level for block in blocks if not block.in_furniture), default=0)
     for previous, block, following in zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK]):
+        hint = _markup_hint(block, top_level)
         yield (
             block.n_words,
             block.link_density,
@@ -108,18 +110,18 @@ def _features(blocks: list[Block]) -> Iterator[tuple]:
             following.link_density,
             block.tag in _HEADINGS,
             block.tag == "p",
-            _markup_hint(block, has_article) if richest else 0,
-            open_words[block.family] / (richest or 1),
+            hint,
+            1 if hint == 2 else open_words[block.family] / (richest or 1),
             linked_words[block.family] / all_words[block.family],
-            distances[block.family],
+            0 if hint == 2 else distances[block.family],
         )
 
 
-def _markup_hint(block: Block, page_has_article: bool) -> int:
-    """1 in the article, -1 outside it, -2 in furniture, and 0 where the markup does not tell."""
+def _markup_hint(block: Block, top_level: int) -> int:
+    """-2 in furniture, -1 outside what the page marks best as its article, else that level."""
     if block.in_furniture:
         return -2
-    return 1 if block.in_article else -page_has_article
+    return top_level if block.article_level == top_level else -1
 
 
 def _distances_from_title(blocks: list[Block], open_words: Counter) -> dict[int, int]:
