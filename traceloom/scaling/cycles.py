@@ -21,12 +21,15 @@ def strong_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     edges = materialize(edges.where("src <> dst").select(*keys, "src", "dst"))
     small, large = split_by_size(edges, keys, GRAPH_EDGES.of(edges))
     graphs = spread(small, keys).groupBy(*keys).agg(F.expr("collect_list(array(src, dst)) edges"))
-    found = expand_rows(graphs, keys, ["edges"], _tarjan, "node string, component string")
+    found = expand_rows(graphs, keys, ["edges"], tarjan, "node string, component string")
     return found if large is None else found.unionByName(_by_labels(large.drop("group_size"), keys))
 
 
-def _tarjan(edges: list[list[str]]) -> Iterator[tuple[str, str]]:
-    """Tarjan's depth-first search, with its own stack so that a long chain is no problem."""
+def tarjan(edges: list[list[str]]) -> Iterator[tuple[str, str]]:
+    """Each node of a component of two or more, and its least node, by Tarjan's depth-first search.
+
+    The search has its own stack, so that a long chain is no problem.
+    """
     leaving = defaultdict(list)
     for src, dst in edges:
         leaving[src].append(dst)
