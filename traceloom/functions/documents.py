@@ -40,6 +40,7 @@ _PNML_ARC = (
 # The characters that XML 1.0 forbids, and those that text must escape to be read back unchanged.
 _XML_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_XML_ATTRIBUTE_ESCAPES = {**_XML_ESCAPES, '"': "&quot;", "\t": "&#9;", "\n": "&#10;"}
 
 # The layout of a DOT graph and of its statements, and what a quoted label must escape.
 _DOT = "digraph net {\n  rankdir=LR;\n{}{}{}}\n"
@@ -80,6 +81,14 @@ def dot_graph() -> Column:
     )
 
 
+def xml_attribute_value(text: Column) -> Column:
+    """`text` as it may stand between double quotes. Characters that XML forbids become U+FFFD."""
+    text = F.regexp_replace(F.make_valid_utf8(text), _XML_FORBIDDEN, "�")
+    for sign, reference in _XML_ATTRIBUTE_ESCAPES.items():
+        text = F.replace(text, F.lit(sign), F.lit(reference))
+    return text
+
+
 def _document(layout: str, place: str, transition: str, arc: str) -> Column:
     """Fill a layout's three sections, each given as SQL for the text of `item` number `i`."""
 

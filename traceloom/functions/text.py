@@ -33,6 +33,15 @@ def safe_file_name(key: str, suffix: str) -> Column:
     return F.concat(F.expr(encoded), F.lit(suffix))
 
 
+def short_file_name(key: str, suffix: str) -> Column:
+    """A readable start of the column `key`, a digest of the whole key, and `suffix`.
+
+    Unlike `safe_file_name` it suits keys of any length, and file systems that ignore case.
+    """
+    readable = F.regexp_replace(F.substring(key, 1, 80), "[^A-Za-z0-9]+", "-")
+    return F.concat(readable, F.lit("-"), F.substring(F.sha2(key, 256), 1, 32), F.lit(suffix))
+
+
 def leading_word(activity: Column) -> Column:
     """A classifier that merges spellings: the leading ASCII letters in lower case, if any."""
     letters = F.regexp_extract(activity, "^[A-Za-z]+", 0)

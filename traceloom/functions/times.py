@@ -42,6 +42,17 @@ def day_of(ms: Column, time_zone: str = "UTC") -> Column:
     return day_text(day_number(ms))
 
 
+def instant_text(ms: Column) -> Column:
+    """`ms` in ISO 8601, like 2024-03-11T08:05:00.250+00:00."""
+
+    def field(before: str, unit_ms: int, n_units: int) -> Column:
+        number = F.floor(F.pmod(ms, unit_ms * n_units) / unit_ms)
+        return F.concat(F.lit(before), F.lpad(number.cast("string"), len(str(n_units - 1)), "0"))
+
+    clock = field("T", HOUR_MS, 24), field(":", 60 * SECOND_MS, 60), field(":", SECOND_MS, 60)
+    return F.concat(day_of(ms), *clock, field(".", 1, SECOND_MS), F.lit("+00:00"))
+
+
 def week_of(ms: Column) -> Column:
     """The Monday that opens the UTC week of `ms`, as yyyy-MM-dd. Day 0 was a Thursday."""
     day = day_number(ms)

@@ -1,10 +1,11 @@
-"""Derive tables from an event archive. Each job writes a new table and returns it."""
+"""Derive new tables and files from an event archive. Each job returns what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traceloom.operators import nets, sketches, traces
+from traceloom.operators import nets, sketches, traces, xes
 from traceloom.operators.relations import step_table
 from traceloom.scaling.scratch import materialize, write_table
+from traceloom.sources.files import FileFolder
 from traceloom.sources.inputs import read_logs
 
 
@@ -34,3 +35,13 @@ def write_net_arcs(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Mine every log, and write the arcs of its net, with the ids of the node table."""
     logs = read_logs(spark, source)
     return write_table(nets.arcs_from_steps(materialize(step_table(logs)), logs.keys), target)
+
+
+def export_xes(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Save every log as one XES file in `folder`, in place of the file of an earlier run.
+
+    Returns one row per trace, with its `file_name` and its element.
+    """
+    written = materialize(xes.xes_traces(read_logs(spark, source)))
+    FileFolder(spark, folder).save_pieces(xes.xes_pieces(written), ["section", "case_id"])
+    return written

@@ -1,17 +1,18 @@
 """A folder with one file per key, written and read by the executors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceloom.filesystem import Location
-from traceloom.scaling.groups import expand_rows
+from traceloom.scaling.groups import expand_rows, spread
 
 # The longest file name that common file systems take.
 MAX_NAME_LENGTH = 255
@@ -49,6 +50,23 @@ class FileFolder:
         saved = expand_rows(contents, ["file_name"], ["file_name", "content"], save, "size long")
         saved.write.format("noop").mode("append").save()
 
+    def save_pieces(self, pieces: DataFrame, order: Sequence[str]) -> None:
+        """Save the `content` of all pieces with one `file_name` as that file, along `order`.
+
+        A file is streamed by one task, so it may be larger than any task's memory.
+        """
+        self._folder.make_folder()
+        system, root = self._system, self._root
+
+        def save(key: tuple[pa.Scalar], file: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chunks = (b"".join(batch["content"].to_pylist()) for batch in file)
+            yield pa.record_batch({"size": [_write_file(system, root, key[0].as_py(), chunks)]})
+
+        pieces = pieces.select("file_name", *order, F.col("content").cast("binary"))
+        in_order = spread(pieces, ["file_name"]).sortWithinPartitions("file_name", *order)
+        saved = in_order.groupBy("file_name").applyInArrow(save, "size long")
+        saved.write.format("noop").mode("append").save()
+
     def load(self, files: DataFrame) -> DataFrame:
         """The rows of `files`, each with the `content` now saved under its `file_name`."""
         load = partial(_load_file, self._system, self._root)
@@ -74,12 +92,16 @@ def _list_files(system: fs.FileSystem, root: str, _: int) -> Iterator[tuple[str]
 
 
 def _save_file(system: fs.FileSystem, root: str, name: str, content: bytes) -> Iterator[tuple]:
+    yield (_write_file(system, root, name, [content]),)
+
+
+def _write_file(system: fs.FileSystem, root: str, name: str, chunks: Iterable[bytes]) -> int:
     """Write under a hidden name first, so that a reader or a lost task never sees half a file."""
     draft = f"{root}/.draft-{uuid4().hex}"
     with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        size = sum(stream.write(chunk) for chunk in chunks)
     system.move(draft, f"{root}/{name}")
-    yield (len(content),)
+    return size
 
 
 def _load_file(system: fs.FileSystem, root: str, name: str) -> Iterator[tuple]:
