@@ -1,5 +1,6 @@
 """When streaming jobs publish, what they leave in their outputs, and what a batch costs them."""
 
+import json
 import os
 import threading
 import time
@@ -17,7 +18,8 @@ from traceloom.operators.per_log import LogAnalysis
 from traceloom.operators.records import RECORD_ID
 from traceloom.operators.windows import RUN_KEYS
 from traceloom.sources.tables import BatchTable, KeyedTable
-from traceloom.streaming import discovery, follows, monitoring, transport
+from traceloom.sources.topics import open_topic, with_client
+from traceloom.streaming import analysis, discovery, follows, monitoring, transport
 from traceloom.streaming.progress import END_OF_INPUT, run_steps
 from traceloom.streaming.runner import Pace
 
@@ -220,3 +222,28 @@ def test_a_strict_stream_fails_on_a_malformed_record(spark, feed):
     with pytest.raises(StreamingQueryException, match="MalformedInputError"):
         transport.ingest_log_records(spark, feed.path, strict=True, **out)
     assert BatchTable(spark, out["events"]).read() is None
+
+
+def test_a_callers_analysis_is_published_by_local_day_and_again_if_its_log_grows(spark, feed):
+    repeats = LogAnalysis(
+        "name string",
+        lambda log: {"name": [name for part in log for name in part["activity"].tolist()][1:]},
+    )
+    own = {"analysis": repeats, "schema": repeats.schema, "classifier": F.upper}
+    out = feed.outputs("target", "results", "quarantine")
+    for messages in [(0, "c", "0,a"), (0, "c", "made-up junk")], [(1, "c", "0,b"), (2, "c", "0,c")]:
+        feed.deliver(*messages)
+        analysis.log_analysis_stream(spark, feed.path, time_zone="America/Lima", **own, **out)
+    published = rows_of(spark.read.parquet(out["target"]), "batch", "msg_key", "msg_value")
+    first, second = (json.loads(value) for _, day, value in published if day == "1969-12-31")
+    assert first["findings"] == [] and second["findings"] == [{"name": "B"}, {"name": "C"}]
+    assert first["first_offset"] == second["first_offset"] and first["version"] < second["version"]
+    assert rows_of(analysis.read_findings(spark, out["results"]), "name") == [("B",), ("C",)]
+    assert rows_of(spark.read.parquet(out["quarantine"]), "msg_value") == [("made-up junk",)]
+
+
+def test_client_and_group_join_the_other_options_of_an_address(spark):
+    address = with_client("kafka://broker:9092/events?failOnDataLoss=false", "a&b", "readers")
+    wanted = {"failOnDataLoss": "false", "kafka.client.id": "a&b", "kafka.group.id": "readers"}
+    assert open_topic(spark, address).source_options.items() >= wanted.items()
+    assert with_client("some/folder", "a") == "some/folder"

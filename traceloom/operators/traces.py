@@ -20,6 +20,8 @@ XES_EXTENSIONS = ["time", "lifecycle", "concept"]
 XES_CLASSIFIER = "concept:name"
 XES_TRANSITION = "complete"
 
+TOP_VARIANT_SCHEMA = "n_events long, n_cases long, n_variants long, top_variant array<string>"
+
 
 def assemble_traces(logs: EventLogs, attributes: Sequence[str] = ()) -> DataFrame:
     """One row per trace: `n_events`, its ordered `events` and just their `activities`.
@@ -134,6 +136,29 @@ def count_variants(logs: EventLogs) -> DataFrame:
     return ranked.select(*keys, "activities", "n_cases", "variant_rank", "case_share")
 
 
+def top_variants(logs: EventLogs) -> DataFrame:
+    """Per log, the columns `TOP_VARIANT_SCHEMA`: its size, and the variant with the most traces.
+
+    Ties go to the variant seen first. Only one trace of each log is collected.
+    """
+    keys = list(logs.keys)
+    traces = trace_summaries(logs, f"min(struct({', '.join(logs.order)}, case_id)) AS opening")
+    variants = traces.groupBy(*keys, "variant").agg(
+        F.expr("sum(n_events) AS n_events"),
+        F.expr("count(*) AS n_traces"),
+        F.expr("min(opening) AS opening"),
+    )
+    sizes = variants.groupBy(keys).agg(
+        F.expr("sum(n_events) AS n_events"),
+        F.expr("sum(n_traces) AS n_cases"),
+        F.expr("count(*) AS n_variants"),
+        F.expr("min_by(opening.case_id, struct(-n_traces, opening)) AS case_id"),
+    )
+    sizes = materialize(sizes)
+    tops = assemble_traces(logs.with_events(logs.events.join(sizes, logs.trace_keys, "left_semi")))
+    return sizes.drop("case_id").join(tops.selectExpr(*keys, "activities AS top_variant"), keys)
+
+
 def frequent_variants(logs: EventLogs, percent: int = 80) -> DataFrame:
     """The fewest most common variants that hold `percent` of each archived log's traces.
 

@@ -8,7 +8,7 @@ other path for Parquet. Both kinds are read as `msg_offset`, `msg_partition`, `a
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from urllib.parse import parse_qsl
+from urllib.parse import parse_qsl, urlencode
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -228,6 +228,15 @@ class KafkaTopic(Topic):
         messages.write.save(format="kafka", **self.target_options)
 
 
+def with_client(address: str, client_id: str = "", group_id: str = "") -> str:
+    """`address` with the given Kafka client and consumer group. A path stays as it is."""
+    named = {"kafka.client.id": client_id, "kafka.group.id": group_id}
+    options = urlencode({option: value for option, value in named.items() if value})
+    if not options or not address.startswith("kafka://"):
+        return address
+    return f"{address}{'&' if '?' in address else '?'}{options}"
+
+
 def open_topic(spark: SparkSession, address: str, binary: bool = False) -> Topic:
     """The topic at `address`."""
     if not address.startswith("kafka://"):

@@ -20,8 +20,7 @@ from traceloom.jobs.screening import screen
 from traceloom.operators import windows
 from traceloom.operators.alpha import discover_nets, nets_from_steps
 from traceloom.operators.logs import Classifier, EventLogs
-from traceloom.operators.nets import with_facts
-from traceloom.operators.records import ARRIVAL_ORDER, as_records, parse_events
+from traceloom.operators.records import as_records, parse_events
 from traceloom.operators.traces import assemble_traces
 from traceloom.operators.windows import RUN_KEYS, WINDOW_KEYS
 from traceloom.scaling.scratch import materialize
@@ -62,34 +61,26 @@ def daily_discovery_stream(
     under its day as PNML and as a drawing: a `dot` graph or a `png` picture. `folder` holds both
     documents of the last log of each day.
     """
-    keys, table = [*RUN_KEYS, "day"], KeyedTable(spark, nets, RUN_KEYS)
+    table = KeyedTable(spark, nets, RUN_KEYS)
     saved = KeyedTable(spark, f"{checkpoint}/saved", ["day"])
     runs, analyse = LiveRuns(spark, checkpoint, idle_gap_ms), _analyser(spark, analysis, findings)
 
     def handle(step: Step) -> int | None:
         events = screen(step.records, CASE_KEYED, quarantine, strict, step.number)
-        published = table.read(before=step.number) if step.setbacks else None
-        disturbed = None if published is None else materialize(runs.disturbed(published, step))
-        closing = runs.extend(windows.by_day(events, time_zone).events, step, disturbed)
-        if runs.waiting.has_output(step.number) or disturbed is not None:
-            logs = EventLogs(runs.events_of(closing, step.number), keys, ARRIVAL_ORDER)
-            logs = logs.classified(classifier)
-            ends = closing.select(*keys, "first", "last")
-            mined = with_facts(mine_and_draw(logs, drawing), ends, keys)
-            if disturbed is None:
-                mined = table.upsert(mined, step.number)
-            else:
-                changed = mined.join(disturbed, [*keys, "last", "n_events"], "left_anti")
-                mined = table.upsert(changed, step.number, runs.vanished(disturbed, step.number))
+        closed = runs.close(windows.by_day(events, time_zone).events, step, table, mine)
+        if closed:
             fan_out(
                 spark,
-                lambda: publish(mined, "pnml", model_target, step.number),
-                lambda: publish(mined, drawing, image_target, step.number),
-                lambda: save_last_of_day(mined, step.number),
-                lambda: analyse(logs, step.number),
+                lambda: publish(closed.rows, "pnml", model_target, step.number),
+                lambda: publish(closed.rows, drawing, image_target, step.number),
+                lambda: save_last_of_day(closed.rows, step.number),
+                lambda: analyse(closed.logs.classified(classifier), step.number),
             )
         return runs.waiting.wait_ms(step.number)
 
+    def mine(logs: EventLogs) -> DataFrame:
+        return mine_and_draw(logs.classified(classifier), drawing)
+
     def publish(mined: DataFrame, document: str, target: str, step: int) -> None:
         records = mined.selectExpr("day AS msg_key", f"{document} AS msg_value", "last")
         open_topic(spark, target, binary=document == "png").publish(records, step, ["last"])

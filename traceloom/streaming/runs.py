@@ -1,17 +1,29 @@
 """Cut each partition of a live feed into runs that end at a change of day or at a pause."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traceloom.operators.logs import EventLogs
+from traceloom.operators.nets import with_facts
 from traceloom.operators.records import ARRIVAL_ORDER
 from traceloom.operators.windows import RUN_KEYS, cut_runs
 from traceloom.scaling.ordering import GroupMax, annotate
 from traceloom.scaling.scratch import materialize
-from traceloom.sources.tables import BatchTable
+from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.streaming.progress import END_OF_INPUT, Step, by_partition
 from traceloom.streaming.waiting import WaitingRows, events_around
 
 
+class ClosedRuns(NamedTuple):
+    """The `logs` of the runs that closed in a step, and the `rows` that were stored for them."""
+
+    logs: EventLogs
+    rows: DataFrame
+
+
 class LiveRuns:
     """Events are stored with the `first_offset` of their run.
 
@@ -26,11 +38,37 @@ class LiveRuns:
         self._events = BatchTable(spark, f"{checkpoint}/events", index="arrival_ms")
         self._gap_ms = idle_gap_ms
 
-    def disturbed(self, closed: DataFrame, step: Step) -> DataFrame:
+    def close(
+        self,
+        events: DataFrame,
+        step: Step,
+        table: KeyedTable,
+        summarize: Callable[[EventLogs], DataFrame],
+    ) -> ClosedRuns | None:
+        """Add the dated events of a step, and store a row in `table` for each run that closes.
+
+        `summarize` makes those rows, with `n_events`. The row of a run that a late record changes
+        is replaced or withdrawn. Returns None if there is nothing to store.
+        """
+        keys = [*RUN_KEYS, "day"]
+        stored = table.read(before=step.number) if step.setbacks else None
+        disturbed = None if stored is None else materialize(self._disturbed(stored, step))
+        closing = self._extend(events, step, disturbed)
+        if disturbed is None and not self.waiting.has_output(step.number):
+            return None
+        logs = EventLogs(self._events_of(closing, step.number), keys, ARRIVAL_ORDER)
+        rows = with_facts(summarize(logs), closing.select(*keys, "first", "last"), keys)
+        if disturbed is None:
+            return ClosedRuns(logs, table.upsert(rows, step.number))
+        changed = rows.join(disturbed, [*keys, "last", "n_events"], "left_anti")
+        vanished = self._vanished(disturbed, step.number)
+        return ClosedRuns(logs, table.upsert(changed, step.number, vanished))
+
+    def _disturbed(self, closed: DataFrame, step: Step) -> DataFrame:
         """Those `closed` runs that records behind their own partition may have changed."""
         return closed.where(F.col("last.arrival_ms") + self._gap_ms >= by_partition(step.setbacks))
 
-    def extend(self, events: DataFrame, step: Step, disturbed: DataFrame | None) -> DataFrame:
+    def _extend(self, events: DataFrame, step: Step, disturbed: DataFrame | None) -> DataFrame:
         """Add the dated events of a step, and return the runs that close."""
         latest = None
         if step.number:
@@ -55,14 +93,14 @@ class LiveRuns:
             pieces = pieces.unionByName(carried.select(pieces.columns))
         return self.waiting.settle(_joined(pieces), step.number, by_partition(step.horizons))
 
-    def events_of(self, runs: DataFrame, step: int) -> DataFrame:
+    def _events_of(self, runs: DataFrame, step: int) -> DataFrame:
         """The events of the runs that close in a step."""
         wanted = runs.select("msg_partition", "first.arrival_ms", "last.arrival_ms")
         near = events_around(self._events, step, wanted)
         events = near.join(runs.select(*RUN_KEYS, "since"), RUN_KEYS)
         return events.where("batch >= since").drop("batch", "since")
 
-    def vanished(self, disturbed: DataFrame, step: int) -> DataFrame:
+    def _vanished(self, disturbed: DataFrame, step: int) -> DataFrame:
         """The `disturbed` runs whose first event no longer opens a run."""
         return disturbed.join(self.waiting.table.read([step]), RUN_KEYS, "left_anti")
 
