@@ -9,14 +9,16 @@ import math
 import re
 import statistics
 from collections import Counter, defaultdict
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
+from xml.etree import ElementTree
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tests import by_definition
+from tests import by_definition, process_trees
 from tests.comparing import assert_same_rows, run_sql
 from traceloom.functions.times import day_start_ms
 from traceloom.plans import dataset_sql, discovery_sql
@@ -427,3 +429,33 @@ def _periods_share_out_their_logs(rows, tables):
         assert sorted(row.period_no for row in periods) == list(range(1, len(periods) + 1))
         assert sum(row.n_events for row in periods) == sum(map(len, traces.values()))
         assert set().union(*(row.transitions for row in periods)) == set().union(*traces.values())
+
+
+@checks("process_tree_discovery")
+def _process_trees(rows, tables):
+    assert sorted(row.log_id for row in rows) == sorted(tables.logs)
+    margins = [process_trees.check(row, list(tables.logs[row.log_id].values())) for row in rows]
+    assert len(margins) < 20 or statistics.fmean(margins) >= -0.05
+
+
+@checks("export_xes_logs")
+def _xes_traces(rows, tables):
+    def attributes(element):
+        pairs = [(c.tag, c.get("key"), c.get("value")) for c in element if c.tag != "event"]
+        read = {"string": str, "date": datetime.fromisoformat}
+        return {key: read[kind](value) for kind, key, value in pairs}
+
+    def event(activity, ms):
+        named = {"concept:name": _xml_safe(activity), "lifecycle:transition": "complete"}
+        if ms is not None:
+            named["time:timestamp"] = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=ms)
+        return named
+
+    written = {(row.log_id, row.case_id): row for row in rows}
+    assert len(rows) == len(tables.traces)
+    assert len({row.file_name.lower() for row in rows}) == len(tables.logs)
+    for log, case, activities, times, _ in tables.traces:
+        trace = ElementTree.fromstring(written[log, case].trace_xml)
+        assert written[log, case].n_events == len(activities)
+        assert attributes(trace) == {"concept:name": _xml_safe(case)}
+        assert list(map(attributes, trace.findall("event"))) == list(map(event, activities, times))

@@ -8,11 +8,12 @@ from tests.expectations import verify
 from tests.feeds import FILE_BY_FILE, in_no_order, in_parts, partitions_lagging
 from tests.interrupting import run_interrupted
 from tests.odd_tables import write_odd_tables
-from traceloom.streaming import discovery, follows, monitoring, transport
+from traceloom.streaming import analysis, discovery, follows, monitoring, transport
 
 # Per query: its job, and the commits just before and just after which that job is made to fail.
 FOLLOWING_ORDER = {
     "daily_discovery_stream": (discovery.daily_discovery_stream, 14, 26),
+    "live_log_analysis_stream": (analysis.log_analysis_stream, 12, 20),
     "tumbling_discovery_stream": (discovery.tumbling_discovery_stream, 24, 4),
     "closed_daily_logs_stream": (discovery.closed_daily_logs_stream, 9, 22),
     "drop_resends_stream": (transport.drop_resends_stream, 6, 16),

@@ -22,6 +22,8 @@ def test_on_odd_tables(spark, odd_folder, name):
         "daily_discovery",
         "variant_files_discovery",
         "user_journey_discovery",
+        "heuristic_dependency_graph",
+        "process_tree_discovery",
         "import_pnml_models",
         "alignment_costs",
         "similar_logs",
@@ -39,7 +41,15 @@ def test_on_sample_data(spark, data_root, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_discovery", "tumbling_discovery_stream", "incremental_discovery", "trace_clustering"],
+    [
+        "daily_discovery",
+        "tumbling_discovery_stream",
+        "live_log_analysis_stream",
+        "incremental_discovery",
+        "process_tree_discovery",
+        "export_xes_logs",
+        "trace_clustering",
+    ],
 )
 def test_on_empty_tables(spark, tmp_path, name):
     assert verify(spark, name, write_empty_tables(tmp_path)) == 0
@@ -49,6 +59,7 @@ def test_on_empty_tables(spark, tmp_path, name):
     ("name", "lowered"),
     [
         ("discover_nets", {**SLICING, limits.SEARCH_PAIRS: 6}),
+        ("process_tree_discovery", SLICING),
         ("day_runs", SLICING),
         ("token_replay", SLICING),
         ("model_precision", SLICING),

@@ -14,7 +14,7 @@ from traceloom.jobs import archive, daily, incremental, ingest, learning, publis
 from traceloom.plans.catalog import all_queries
 from traceloom.scaling.scratch import scratch_scope
 from traceloom.session import build_session
-from traceloom.streaming import discovery, follows, monitoring, transport
+from traceloom.streaming import analysis, discovery, follows, monitoring, transport
 from traceloom.streaming.runner import Pace
 
 
@@ -40,6 +40,7 @@ JOBS: Sequence[Callable] = [
     discovery.tumbling_discovery_stream,
     discovery.hopping_discovery_stream,
     discovery.closed_daily_logs_stream,
+    analysis.log_analysis_stream,
     ingest.ingest_case_records,
     transport.ingest_log_records,
     ingest.import_variant_files,
@@ -50,6 +51,7 @@ JOBS: Sequence[Callable] = [
     publish.pack_entries,
     publish.export_pnml,
     publish.export_dot,
+    archive.export_xes,
     archive.write_traces,
     archive.write_variants,
     archive.write_sketches,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from traceloom.functions.text import leading_word
 from traceloom.functions.times import window_label
 from traceloom.jobs import archive, daily, incremental, publish
-from traceloom.operators import alpha, mining, nets, structure, traces, windows
+from traceloom.operators import alpha, heuristics, mining, nets, structure, traces, trees, windows
 from traceloom.operators.logs import EventLogs
 from traceloom.plans.dataset import Dataset, output_paths, table_path
 from traceloom.scaling.scratch import fresh_path, materialize
@@ -148,3 +148,13 @@ def identical_net_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_net_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every activity of each log's net lies on a path from Start to End."""
     return structure.workflow_check(Dataset(spark, data_dir).archive())
+
+
+def heuristic_dependency_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log's dependency graph, from steps weighed by how often they occur."""
+    return heuristics.dependency_graph(Dataset(spark, data_dir).archive())
+
+
+def process_tree_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A block-structured model of each log that fits all of its cases."""
+    return trees.discover_trees(Dataset(spark, data_dir).archive())

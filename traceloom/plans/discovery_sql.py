@@ -158,3 +158,23 @@ SELECT log AS log_id, [x FOR x IN transitions IF NOT list_contains(reached, x)]
 FROM outlines
 JOIN (SELECT log, list(activity) AS reached FROM from_start GROUP BY log) USING (log)
 JOIN (SELECT log, list(activity) AS ending FROM to_end GROUP BY log) USING (log)"""
+
+HEURISTIC_DEPENDENCY_GRAPH = f"""
+WITH {ARCHIVE},
+steps AS (
+    SELECT log_id, previous AS src, activity AS dst, count(*) AS n,
+           count(*) FILTER (previous = next) AS n_returns
+    FROM archive WHERE previous IS NOT NULL GROUP BY ALL),
+weighed AS (
+    SELECT f.log_id, f.src, f.dst, f.n AS n_steps, f.n_returns + coalesce(b.n_returns, 0) AS m,
+           if(f.src = f.dst, f.n / (f.n + 1),
+              (f.n - coalesce(b.n, 0)) / (f.n + coalesce(b.n, 0) + 1)) AS dependency,
+           if(f.src = f.dst, null, dependency) AS rival
+    FROM steps f LEFT JOIN steps b ON (f.log_id, f.src, f.dst) = (b.log_id, b.dst, b.src))
+SELECT log_id, src, dst, n_steps, dependency,
+       CASE WHEN dependency >= 0.9 THEN 'strong'
+            WHEN src <> dst AND m >= 9 THEN 'short_loop'
+            WHEN rival > 0 AND (rival = max(rival) OVER (PARTITION BY log_id, src)
+                                OR rival = max(rival) OVER (PARTITION BY log_id, dst)) THEN 'best'
+       END AS reason
+FROM weighed QUALIFY reason IS NOT NULL"""

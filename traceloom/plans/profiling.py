@@ -31,6 +31,12 @@ def xes_event_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.xes_attributes(Dataset(spark, data_dir).archive())
 
 
+def export_xes_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every log as one XES file; one row per trace written."""
+    source = table_path(data_dir, "process_events")
+    return archive.export_xes(spark, source, fresh_path(spark, "xes"))
+
+
 def interleave_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cases of each log merged into one feed by event time."""
     return traces.interleave_events(Dataset(spark, data_dir).archive())

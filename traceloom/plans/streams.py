@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traceloom.functions.text import leading_word
 from traceloom.operators.nets import net_lists
 from traceloom.operators.records import KEY_AND_VALUE, RECORD_ID
 from traceloom.operators.windows import RUN_KEYS, WINDOW_KEYS
@@ -9,7 +10,7 @@ from traceloom.plans.dataset import ingestion_outcome, output_paths, table_path
 from traceloom.sources.files import FileFolder
 from traceloom.sources.tables import KeyedTable
 from traceloom.sources.topics import open_topic
-from traceloom.streaming import discovery, follows, monitoring, transport
+from traceloom.streaming import analysis, discovery, follows, monitoring, transport
 
 
 def daily_discovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,14 @@ def daily_discovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return nets.select("msg_partition", "first_offset", "day", "n_events", *net_lists(), "pnml")
 
 
+def live_log_analysis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A custom analysis run on each live log as it closes: its most common variant of classes."""
+    out = output_paths(spark, "analysis-stream", "target", "results", "quarantine", "checkpoint")
+    source = table_path(data_dir, "case_records")
+    analysis.log_analysis_stream(spark, source, classifier=leading_word, **out)
+    return analysis.read_findings(spark, out["results"])
+
+
 def tumbling_discovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One net per key and fixed ten-second window, published when the window closes."""
     out = output_paths(spark, "tumbling-stream", "target", "nets", "quarantine", "checkpoint")

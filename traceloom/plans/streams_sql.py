@@ -13,8 +13,8 @@ from traceloom.plans.dataset_sql import (
 )
 from traceloom.plans.discovery_sql import HOPPING_DISCOVERY, TUMBLING_DISCOVERY
 
-DAILY_DISCOVERY_STREAM = f"""
-WITH RECURSIVE {CASE_EVENTS},
+# The events of the case-keyed feed, `named` by the run of their partition that they belong to.
+_LIVE_RUNS = f"""{CASE_EVENTS},
 marked AS (
     SELECT *, day <> lag(day) OVER feed OR arrival_ms - lag(arrival_ms) OVER feed > 10000 AS cut
     FROM case_events WINDOW feed AS (PARTITION BY msg_partition ORDER BY arrival)),
@@ -23,7 +23,25 @@ runs AS (
     FROM marked),
 named AS (
     SELECT *, first(msg_offset) OVER (PARTITION BY msg_partition, run ORDER BY arrival) first_offset
-    FROM runs),
+    FROM runs)"""
+
+LIVE_LOG_ANALYSIS_STREAM = f"""
+WITH {_LIVE_RUNS},
+traces AS (
+    SELECT msg_partition, first_offset, day, case_id, min(arrival) AS opening,
+           list(coalesce(nullif(lower(regexp_extract(activity, '^[A-Za-z]+')), ''), activity)
+                ORDER BY arrival) AS variant
+    FROM named GROUP BY ALL),
+variants AS (
+    SELECT msg_partition, first_offset, day, variant, count(*) AS n, min(opening) AS opening
+    FROM traces GROUP BY ALL)
+SELECT msg_partition, first_offset, day, sum(n * len(variant))::BIGINT AS n_events,
+       sum(n)::BIGINT AS n_cases, count(*) AS n_variants,
+       first(variant ORDER BY n DESC, opening) AS top_variant
+FROM variants GROUP BY ALL"""
+
+DAILY_DISCOVERY_STREAM = f"""
+WITH RECURSIVE {_LIVE_RUNS},
 {MINED_EVENTS} (
     SELECT struct_pack(msg_partition, first_offset, day), case_id, arrival, activity FROM named),
 {ALPHA}
