@@ -15,7 +15,7 @@ from traceloom.llm.jaccard_join import near_duplicate_groups
 from traceloom.llm.mixing import plan_mix, repeat_copies
 from traceloom.llm.queries import read_table, rotating_weights, toxicity_model
 from traceloom.llm.toxicity import score_toxicity
-from traceloom.scaling.scratch import fresh_path, scratch_scope, write_table
+from traceloom.scaling.scratch import fresh_path, materialize, scratch_scope, write_table
 from traceloom.session import build_session
 
 
@@ -38,9 +38,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     text_hash = F.xxhash64(text_of("text")).alias("text_hash")
     key = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", text_hash)
-    keyed = _set_aside(docs).withColumn("key", key).dropDuplicates(["key"])
-    surplus = near_duplicate_groups(keyed, id_col="key").where("key <> component_id")
-    return _restored(keyed.join(surplus.select("key"), "key", "left_anti"), docs)
+    keyed = _set_aside(docs).withColumn("key", key)
+    groups = near_duplicate_groups(keyed, id_col="key")
+    verdicts = groups.groupBy("key", F.expr("key = component_id AS stays")).count()
+    affected = materialize(verdicts.where("NOT stays OR count > 1"))
+    repeated = keyed.join(affected.where("stays"), "key", "left_semi").dropDuplicates(["key"])
+    return _restored(keyed.join(affected, "key", "left_anti").unionByName(repeated), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
