@@ -13,6 +13,7 @@ from traceloom.scaling.limits import is_small
 from traceloom.scaling.scratch import materialize
 
 _ROWS_PER_BATCH = 4_096
+_BYTES_PER_SLICE = 2**18
 _NUMBERS_PER_BLOCK = 1_024
 
 
@@ -80,6 +81,7 @@ def expand_rows(
     """Call `helper(*arguments)` on each row; each tuple it yields becomes a row after `keep`.
 
     Rows go in and out as Arrow batches. Results are streamed, so one row may yield any number.
+    They take many times their size as Python objects, so those of wide rows leave a few at a time.
     """
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
@@ -88,7 +90,7 @@ def expand_rows(
     names = result.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = (
                 (index, *values)
                 for index, cells in enumerate(zip(*(batch[name] for name in arguments)))
@@ -101,3 +103,11 @@ def expand_rows(
                 yield pa.record_batch(kept + new, names=names)
 
     return selected.mapInArrow(run, result)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in slices of `_BYTES_PER_SLICE` on average and of one row at least."""
+    for batch in batches:
+        length = max(1, len(batch) * _BYTES_PER_SLICE // max(1, batch.nbytes))
+        for start in range(0, len(batch), length):
+            yield batch.slice(start, length)
