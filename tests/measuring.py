@@ -1,10 +1,12 @@
-"""Count the rows that a piece of work reads."""
+"""Count the rows that a piece of work reads, and how much of them it holds at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import DataFrame, SparkSession
 
 from traceloom.sources.tables import BatchTable
 
@@ -33,3 +35,22 @@ def rows_opened(job: Callable[[], object]) -> int:
     with patch.object(BatchTable, "read", counting):
         job()
     return sum(counts)
+
+
+@contextmanager
+def python_batch_bytes(spark: SparkSession) -> Iterator[Accumulator]:
+    """The size of every batch that enters or leaves a `mapInArrow` within the block."""
+    sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def passing(batches):
+        for batch in batches:
+            sizes.add([batch.nbytes])
+            yield batch
+
+    def measuring(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: passing(function(passing(batches))), schema)
+
+    with patch.object(frame, "mapInArrow", measuring):
+        yield sizes

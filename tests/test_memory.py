@@ -1,7 +1,15 @@
 """What one task holds at a time does not grow with the input."""
 
+from tests.building import logs_of, models_of
+from tests.comparing import rows_of
+from tests.measuring import python_batch_bytes
+from traceloom.operators import replay
 from traceloom.scaling.groups import expand_rows
 
+LONG_NAME = "a" * 20_000
+WIDE_NETS = {f"log-{number}": {LONG_NAME: (["Start"], ["End"])} for number in range(300)}
+BATCH_BYTES = 1_200_000
+
 
 def test_results_of_wide_rows_leave_python_a_few_at_a_time(spark):
     class Result(list):
@@ -18,3 +26,12 @@ def test_results_of_wide_rows_leave_python_a_few_at_a_time(spark):
     found = expand_rows(rows, ["id"], ["text"], helper, "result array<int>, n_alive long").collect()
     assert [row.id for row in found] == list(range(2_000))
     assert max(row.n_alive for row in found) < 100
+
+
+def test_models_to_replay_on_reach_python_in_small_batches(spark):
+    logs, before = logs_of(spark, {"log-7": [[LONG_NAME]]}), spark.conf.getAll
+    with python_batch_bytes(spark) as sizes:
+        replayed = replay.replay_tokens(logs, models_of(spark, WIDE_NETS))
+        assert rows_of(replayed, "log_id", "fitness") == [("log-7", 1)]
+    assert max(sizes.value) < BATCH_BYTES
+    assert spark.conf.getAll == before

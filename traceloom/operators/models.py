@@ -19,7 +19,7 @@ from traceloom.operators.records import (
     arrival_ms,
     in_arrival_order,
 )
-from traceloom.scaling.groups import expand_rows, spread_small_scan
+from traceloom.scaling.groups import expand_rows, small_batches, spread_small_scan
 from traceloom.scaling.ordering import Following, Position, Previous, annotate
 from traceloom.scaling.scratch import materialize
 
@@ -44,7 +44,9 @@ def parse_models(records: DataFrame) -> DataFrame:
     """
     keep = [*RECORD_ID, "arrival_ts", "msg_key"]
     records = spread_small_scan(records)
-    return materialize(expand_rows(records, keep, KEY_AND_VALUE, _parse_record, _PARSED_SCHEMA))
+    parsed = expand_rows(records, keep, KEY_AND_VALUE, _parse_record, _PARSED_SCHEMA)
+    with small_batches(parsed):
+        return materialize(parsed)
 
 
 def invalid_models(parsed: DataFrame) -> DataFrame:

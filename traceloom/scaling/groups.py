@@ -1,6 +1,7 @@
 """Route groups by their size, spread them over tasks, and run a small helper on bounded ones."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import islice
 
 import pyarrow as pa
@@ -11,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from traceloom.scaling.limits import is_small
 from traceloom.scaling.scratch import materialize
+from traceloom.session import session_settings
 
 _ROWS_PER_BATCH = 4_096
+_BYTES_PER_BATCH = 2**20
 _BYTES_PER_SLICE = 2**18
 _NUMBERS_PER_BLOCK = 1_024
 
@@ -71,6 +74,16 @@ def explode_range(rows: DataFrame, count: str, name: str) -> DataFrame:
     return spread(blocks).selectExpr("*", numbers).drop("_first")
 
 
+def small_batches(frame: DataFrame) -> AbstractContextManager[None]:
+    """A block in which the session of `frame` sends Python about a megabyte of rows at a time.
+
+    Spark's usual 10,000 rows are too many where each is a whole document, net or graph. Only what
+    is computed within the block is affected.
+    """
+    setting = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_PER_BATCH)}
+    return session_settings(frame.sparkSession, setting)
+
+
 def expand_rows(
     rows: DataFrame,
     keep: Sequence[str],
