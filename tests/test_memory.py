@@ -3,7 +3,7 @@
 from tests.building import logs_of, models_of
 from tests.comparing import rows_of
 from tests.measuring import python_batch_bytes
-from traceloom.operators import replay
+from traceloom.operators import replay, state_space
 from traceloom.scaling.groups import expand_rows
 
 LONG_NAME = "a" * 20_000
@@ -35,3 +35,10 @@ def test_models_to_replay_on_reach_python_in_small_batches(spark):
         assert rows_of(replayed, "log_id", "fitness") == [("log-7", 1)]
     assert max(sizes.value) < BATCH_BYTES
     assert spark.conf.getAll == before
+
+
+def test_nets_are_explored_in_small_batches(spark):
+    nets = models_of(spark, WIDE_NETS)
+    with python_batch_bytes(spark) as sizes:
+        assert rows_of(state_space.soundness(nets), "is_sound") == [(True,)] * len(WIDE_NETS)
+    assert max(sizes.value) < BATCH_BYTES

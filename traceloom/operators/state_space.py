@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.scaling.graphs import shortest_paths
-from traceloom.scaling.groups import expand_rows, look_up, spread, spread_small_scan
+from traceloom.scaling.groups import expand_rows, look_up, small_batches, spread, spread_small_scan
 from traceloom.scaling.limits import EXPLORED_MARKINGS
 from traceloom.scaling.scratch import GrowingTable, materialize, materialize_measured
 
@@ -37,7 +37,8 @@ def reachable_markings(models: DataFrame) -> DataFrame:
         return expand_rows(nets, ["log_id"], ["nodes", "seeds"], helper, _MARKING_SCHEMA)
 
     starts = spread_small_scan(models).withColumn("seeds", F.lit([INITIAL_MARKING]))
-    found, has_more = materialize_measured(explore(starts, limit), F.expr("max(moves IS NULL)"))
+    with small_batches(models):
+        found, has_more = materialize_measured(explore(starts, limit), F.expr("max(moves IS NULL)"))
     known = newest = first = found.where("moves IS NOT NULL")
     levels = GrowingTable(models.sparkSession)
     while has_more:
@@ -53,7 +54,8 @@ def reachable_markings(models: DataFrame) -> DataFrame:
         )
         nets = shares.agg(F.collect_list("marking").alias("seeds")).join(models, "log_id")
         level = explore(spread(nets), budget=0).where("moves IS NOT NULL")
-        newest, has_more = levels.add(level)
+        with small_batches(models):
+            newest, has_more = levels.add(level)
         known = first.unionByName(levels.read())
     return known
 
@@ -81,6 +83,8 @@ def soundness(models: DataFrame) -> DataFrame:
         .groupBy("log_id")
         .agg(F.expr(f"count_if(dst <> '{FINAL_MARKING}') AS n_leading"))
     )
+    with small_batches(models):
+        leading_to_final = materialize(leading_to_final)
     sizes = models.selectExpr("log_id", "size(array_remove(nodes.kind, 'place')) AS n_transitions")
     nets = states.join(sizes, "log_id").join(fired, "log_id", "left")
     nets = nets.join(leading_to_final, "log_id", "left").fillna(0, ["n_fired", "n_leading"])
