@@ -1,9 +1,9 @@
 """What one task holds at a time does not grow with the input."""
 
-from tests.building import logs_of, models_of
+from tests.building import logs_of, models_of, pnml_of, records_of
 from tests.comparing import rows_of
 from tests.measuring import python_batch_bytes
-from traceloom.operators import replay, state_space
+from traceloom.operators import models, replay, state_space
 from traceloom.scaling.groups import expand_rows
 
 LONG_NAME = "a" * 20_000
@@ -42,3 +42,12 @@ def test_nets_are_explored_in_small_batches(spark):
     with python_batch_bytes(spark) as sizes:
         assert rows_of(state_space.soundness(nets), "is_sound") == [(True,)] * len(WIDE_NETS)
     assert max(sizes.value) < BATCH_BYTES
+
+
+def test_a_long_history_is_parsed_in_small_batches(spark):
+    versions = [(ms, "log", pnml_of(net)) for ms, net in enumerate(WIDE_NETS.values())]
+    with python_batch_bytes(spark) as sizes:
+        history = models.model_history(models.parse_models(records_of(spark, versions)))
+        added = rows_of(history, "version_no", "n_places_added")
+    assert added == [(1, 2), *((number, 0) for number in range(2, len(versions) + 1))]
+    assert max(sizes.value) < BATCH_BYTES
