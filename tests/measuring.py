@@ -8,6 +8,7 @@ from pyspark import Accumulator
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 
+from traceloom.scaling import scratch
 from traceloom.sources.tables import BatchTable
 
 
@@ -54,3 +55,19 @@ def python_batch_bytes(spark: SparkSession) -> Iterator[Accumulator]:
 
     with patch.object(frame, "mapInArrow", measuring):
         yield sizes
+
+
+@contextmanager
+def rows_stored_per_task(column: str) -> Iterator[list[int]]:
+    """The rows that each task of the block adds to intermediate tables that have this column."""
+    write_table, counts = scratch.write_table, []
+
+    def counting(rows, path):
+        stored = write_table(rows, path)
+        if column in rows.columns:
+            files = stored.select("_metadata.file_name").groupBy("file_name").count()
+            counts.extend(file["count"] for file in files.collect())
+        return stored
+
+    with patch.object(scratch, "write_table", counting):
+        yield counts

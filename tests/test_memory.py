@@ -1,14 +1,32 @@
 """What one task holds at a time does not grow with the input."""
 
-from tests.building import logs_of, models_of, pnml_of, records_of
-from tests.comparing import rows_of
-from tests.measuring import python_batch_bytes
+from random import Random
+
+import pytest
+
+from tests.building import (
+    ARCHIVE_COLUMNS,
+    logs_of,
+    models_of,
+    numbered,
+    pnml_of,
+    record_columns,
+    records_of,
+    write_rows,
+)
+from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import python_batch_bytes, rows_stored_per_task
 from traceloom.operators import models, replay, state_space
+from traceloom.plans import discovery
 from traceloom.scaling.groups import expand_rows
+from traceloom.scaling.limits import GROUP_ROWS, SMALL_BYTES, TASK_ROWS
+from traceloom.scaling.ordering import Position, annotate
+from traceloom.session import session_settings
 
 LONG_NAME = "a" * 20_000
 WIDE_NETS = {f"log-{number}": {LONG_NAME: (["Start"], ["End"])} for number in range(300)}
 BATCH_BYTES = 1_200_000
+ROWS_PER_TASK = 500
 
 
 def test_results_of_wide_rows_leave_python_a_few_at_a_time(spark):
@@ -51,3 +69,60 @@ def test_a_long_history_is_parsed_in_small_batches(spark):
         added = rows_of(history, "version_no", "n_places_added")
     assert added == [(1, 2), *((number, 0) for number in range(2, len(versions) + 1))]
     assert max(sizes.value) < BATCH_BYTES
+
+
+@pytest.fixture
+def small_tasks(spark, set_limit):
+    """Treat a few thousand rows as a large input."""
+    set_limit(SMALL_BYTES, 1)
+    set_limit(GROUP_ROWS, ROWS_PER_TASK)
+    set_limit(TASK_ROWS, ROWS_PER_TASK)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(scope="module")
+def many_logs(tmp_path_factory) -> str:
+    """A data folder with 6,000 made-up events, as an archive and as a feed.
+
+    The first log changes its process halfway through.
+    """
+    rng, folder, events = Random(0), tmp_path_factory.mktemp("many"), []
+    for case in range(1_000):
+        log, day = max(0, case // 5 - 11), case % 28
+        steps = ["abcdef", "uvwxyz"][day // 14] if log == 0 else rng.sample("abcdefuvwxyz", 6)
+        ms = 1_710_115_200_000 + day * 86_400_000
+        for activity in steps:
+            ms += rng.randrange(1, 4_000)
+            events.append((len(events), f"log-{log}", f"case-{case}", activity, ms, ms))
+    messages = [(ms, log, f"{case},{ms},{activity}") for _, log, case, activity, ms, _ in events]
+    write_rows(folder / "process_events.parquet", events, ARCHIVE_COLUMNS)
+    write_rows(folder / "log_records.parquet", numbered(sorted(messages)), record_columns())
+    return str(folder)
+
+
+def assert_bounded_tasks(spark, query, folder, column):
+    """No task stores much more than its share of a table with `column`, and no result changes."""
+    before = spark.conf.getAll
+    with rows_stored_per_task(column) as counts:
+        found = query(spark, folder).collect()
+    assert sum(counts) > 10 * ROWS_PER_TASK and max(counts) < 2 * ROWS_PER_TASK
+    assert found and spark.conf.getAll == before
+    with session_settings(spark, {SMALL_BYTES.setting: str(SMALL_BYTES.default)}):
+        assert_same_rows(found, query(spark, folder).collect())
+
+
+@pytest.mark.parametrize("n_groups", [3, 1_000], ids=["sliced groups", "small groups"])
+def test_a_window_takes_more_tasks_for_more_rows(spark, small_tasks, n_groups):
+    rows = spark.range(6_000).selectExpr("id", f"id % {n_groups} AS key")
+    found = annotate(rows, ["key"], ["id"], pos=Position())
+    assert rows_of(found, "id", "pos") == [(n, n // n_groups + 1) for n in range(6_000)]
+    assert max(found.rdd.glom().map(len).collect()) < 3 * ROWS_PER_TASK
+
+
+def test_overlapping_windows_are_counted_in_bounded_tasks(spark, small_tasks, many_logs):
+    assert_bounded_tasks(spark, discovery.hopping_discovery, many_logs, "n_steps")

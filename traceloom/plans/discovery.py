@@ -9,6 +9,7 @@ from traceloom.jobs import archive, daily, incremental, publish
 from traceloom.operators import alpha, heuristics, mining, nets, structure, traces, trees, windows
 from traceloom.operators.logs import EventLogs
 from traceloom.plans.dataset import Dataset, output_paths, table_path
+from traceloom.scaling.limits import sized_for
 from traceloom.scaling.scratch import fresh_path, materialize
 from traceloom.sources.inputs import read_variant_texts
 
@@ -45,9 +46,11 @@ def tumbling_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hopping_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from the stored log-keyed feed: one net per key and overlapping window."""
-    steps = materialize(windows.hopping_steps(Dataset(spark, data_dir).log_events()))
+    data = Dataset(spark, data_dir)
+    with sized_for(data.records("log_records"), copies=windows.WINDOW_MS / windows.ADVANCE_MS):
+        steps = materialize(windows.hopping_steps(data.log_events()))
+        mined = alpha.nets_from_steps(steps, windows.WINDOW_KEYS)
     model_key = window_label(F.col("log_id"), F.col("start_ms"), windows.WINDOW_MS)
-    mined = alpha.nets_from_steps(steps, windows.WINDOW_KEYS)
     return mined.select(model_key.alias("model_key"), "n_events", *nets.net_lists())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from traceloom.scaling.limits import is_small
+from traceloom.scaling.limits import fewest_tasks, is_small
 from traceloom.scaling.scratch import materialize
 from traceloom.session import session_settings
 
@@ -47,7 +47,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Partition over all cores, by `keys` or evenly, ahead of work that is heavy for its bytes."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(fewest_tasks(rows), *keys)
 
 
 def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFrame:

@@ -4,10 +4,19 @@ Work beyond a limit is split over tasks or done by joins. A limit picks the plan
 a result. Each is a session setting.
 """
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 
+from traceloom.session import session_settings
+
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+# Shuffled rows are compressed, so they take far more memory in a sort or an aggregation than this.
+_SHUFFLED_BYTES_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -24,6 +33,8 @@ class Limit:
 
 # Rows of one ordered group that are never worth splitting.
 GROUP_ROWS = Limit("spark.traceloom.groupRows", 200_000)
+# Rows that one task sorts or aggregates, where many groups can be dealt out to more tasks.
+TASK_ROWS = Limit("spark.traceloom.taskRows", 250_000)
 # Stored bytes of an input that is too small to be worth a search for hot groups.
 SMALL_BYTES = Limit("spark.traceloom.smallBytes", 8 * 2**20)
 # Directly-follows pairs of one log that one task searches for places.
@@ -53,3 +64,34 @@ def is_small(frame: DataFrame) -> bool:
     """Whether `frame` is within SMALL_BYTES, by the estimate on which Spark decides broadcasts."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= SMALL_BYTES.of(frame)
+
+
+def fewest_tasks(frame: DataFrame) -> int:
+    """One task per core, or as many as the session of `frame` asks of a scan if that is more."""
+    spark = frame.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SCAN_TASKS, None) or 1))
+
+
+def tasks_for(frame: DataFrame, n_rows: float) -> int | None:
+    """The tasks that `n_rows` need to keep within TASK_ROWS; None if one per core will do."""
+    n_tasks = ceil(n_rows / TASK_ROWS.of(frame))
+    return n_tasks if n_tasks > frame.sparkSession.sparkContext.defaultParallelism else None
+
+
+def sized_for(rows: DataFrame, copies: float = 1) -> AbstractContextManager[None]:
+    """A block whose scans and shuffles have enough tasks for `copies` of each of the `rows`.
+
+    Left alone, Spark gives each core one task until that holds millions of these narrow rows. The
+    rows are counted now, unless they are few. Only what is computed within the block is affected.
+    """
+    n_tasks = None if is_small(rows) else tasks_for(rows, rows.count() * copies)
+    if n_tasks is None:
+        return nullcontext()
+    spark, task_bytes = rows.sparkSession, TASK_ROWS.of(rows) * _SHUFFLED_BYTES_PER_ROW
+    settings = {
+        _SCAN_TASKS: max(n_tasks, fewest_tasks(rows)),
+        _INITIAL_TASKS: max(n_tasks, int(spark.conf.get(_INITIAL_TASKS, None) or task_count(rows))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4 * task_bytes,
+    }
+    return session_settings(spark, {name: str(value) for name, value in settings.items()})

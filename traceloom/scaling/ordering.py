@@ -3,7 +3,8 @@
 A plain window sends each group to one task. Here a small sample first looks for hot groups.
 Without any, the plan is that plain window. Otherwise hot groups are cut into slices along their
 order, the window runs per slice, and each slice is corrected by a carry that comes from a one-row
-summary of the other slices. Both plans give the same result.
+summary of the other slices. Both plans give the same result. The sample also tells how many tasks
+the window needs, so that none sorts more rows as the input grows.
 
 Order columns sort ascending with nulls first. Rows that tie in all of them must be
 interchangeable.
@@ -17,7 +18,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from traceloom.scaling.limits import GROUP_ROWS, is_small, task_count
+from traceloom.scaling.limits import GROUP_ROWS, is_small, task_count, tasks_for
 from traceloom.scaling.scratch import materialize
 
 _SAMPLED_PER_SLICE = 100
@@ -181,6 +182,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     is_sliced: bool = False
+    n_tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -190,11 +192,11 @@ class OrderedGroups:
         # A random last order column lets a cut part the copies of one row.
         numbered = rows.withColumn("_copy", F.xxhash64(F.monotonically_increasing_id()))
         sliced_order = [*order, "_copy"]
-        cuts = _choose_cuts(numbered, keys, sliced_order)
+        cuts, n_tasks = _choose_cuts(numbered, keys, sliced_order)
         if cuts is None:
-            return cls(rows, keys, order)
-        sliced = materialize(_assign_slices(numbered, keys, sliced_order, cuts))
-        return cls(sliced, keys, sliced_order, is_sliced=True)
+            return cls(rows, keys, order, n_tasks=n_tasks)
+        sliced = materialize(_assign_slices(numbered, keys, sliced_order, cuts, n_tasks))
+        return cls(sliced, keys, sliced_order, is_sliced=True, n_tasks=n_tasks)
 
     def annotate(self, **measures: Measure) -> Self:
         """Add one column per measure."""
@@ -202,7 +204,8 @@ class OrderedGroups:
             rows = self._annotate_slices(measures)
         else:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            rows = self.rows.withColumns({name: m.local(window) for name, m in measures.items()})
+            rows = self._dealt_out(self.rows, self.keys)
+            rows = rows.withColumns({name: m.local(window) for name, m in measures.items()})
         return replace(self, rows=rows)
 
     def subgroups(self, change: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Self:
@@ -216,6 +219,10 @@ class OrderedGroups:
         """The rows, without the helper columns."""
         return self.rows.drop("_slice", "_is_hot", "_copy") if self.is_sliced else self.rows
 
+    def _dealt_out(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The shuffle that a window over `keys` needs anyway, into enough tasks for the rows."""
+        return rows.repartition(self.n_tasks, *keys) if self.n_tasks else rows
+
     def _annotate_slices(self, measures: dict[str, Measure]) -> DataFrame:
         # With `_is_hot` among the window keys, a later pass can summarize the hot rows alone.
         slice_keys = [*self.keys, "_is_hot", "_slice"]
@@ -231,6 +238,7 @@ class OrderedGroups:
         within = Window.partitionBy(*slice_keys).orderBy(*self.order)
         columns = {n: m.stitched(F.col(f"_carry_{n}"), within) for n, m in measures.items()}
         joined = self.rows.join(materialize(carries), slice_keys, "left")
+        joined = self._dealt_out(joined, slice_keys)
         return joined.withColumns(columns).select(*self.rows.columns, *measures)
 
 
@@ -255,42 +263,47 @@ def _all_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _most_cuts(rows: DataFrame) -> int:
+def _most_cuts(rows: DataFrame, n_tasks: int | None) -> int:
     """Twice the number of cuts to be expected if every row were in a hot group."""
-    return 2 * _SLICES_PER_TASK * task_count(rows)
+    return 2 * _SLICES_PER_TASK * max(task_count(rows), n_tasks or 1)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame | None, int | None]:
     """Per hot group, the sorted order values where slices begin; None if no group is hot.
 
-    A group is hot if it is larger than a task's fair share. One sample gives sizes and cuts.
+    A group is hot if it is larger than a task's fair share. One sample gives sizes and cuts, and
+    the second result: the tasks that all the rows need.
     """
     floor = GROUP_ROWS.of(rows)
     rate = min(1.0, _SAMPLED_PER_SLICE * _SLICES_PER_TASK / floor)
     sample = materialize(rows.select(*keys, F.struct(*order).alias("_cut")).sample(rate, seed=0))
     total, largest = sample.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
-    fair_share = max(floor * rate, (total or 0) / task_count(rows))
+    n_tasks = tasks_for(rows, (total or 0) / rate)
+    fair_share = max(floor * rate, (total or 0) / max(task_count(rows), n_tasks or 1))
     if total is None or largest <= fair_share:
-        return None
+        return None, n_tasks
     per_slice = int(fair_share // _SLICES_PER_TASK) + 1
     stride = min(per_slice, _SAMPLED_PER_SLICE)
-    return materialize(
+    cuts = materialize(
         sample.sample(stride / per_slice, seed=1)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_rank") % stride == 0)
         # Any choice of cuts gives the same result; bounding them makes the broadcast safe.
-        .limit(_most_cuts(rows))
+        .limit(_most_cuts(rows, n_tasks))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
+    return cuts, n_tasks
 
 
 def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, n_tasks: int | None
 ) -> DataFrame:
     """Number each row's slice by a binary search among the cuts of its group."""
     sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
-    for bit in reversed(range(_most_cuts(rows).bit_length())):
+    for bit in reversed(range(_most_cuts(rows, n_tasks).bit_length())):
         ahead = F.col("_slice") + 2**bit
         is_reached = F.try_element_at("_cuts", ahead) <= F.struct(*order)
         sliced = sliced.withColumn("_slice", F.when(is_reached, ahead).otherwise(F.col("_slice")))
