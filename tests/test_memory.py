@@ -17,7 +17,7 @@ from tests.building import (
 from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import python_batch_bytes, rows_stored_per_task
 from traceloom.operators import models, replay, state_space
-from traceloom.plans import discovery
+from traceloom.plans import discovery, streams
 from traceloom.scaling.groups import expand_rows
 from traceloom.scaling.limits import GROUP_ROWS, SMALL_BYTES, TASK_ROWS
 from traceloom.scaling.ordering import Position, annotate
@@ -126,3 +126,7 @@ def test_a_window_takes_more_tasks_for_more_rows(spark, small_tasks, n_groups):
 
 def test_overlapping_windows_are_counted_in_bounded_tasks(spark, small_tasks, many_logs):
     assert_bounded_tasks(spark, discovery.hopping_discovery, many_logs, "n_steps")
+
+
+def test_a_backlog_of_overlapping_windows_takes_bounded_tasks(spark, small_tasks, many_logs):
+    assert_bounded_tasks(spark, streams.hopping_discovery_stream, many_logs, "n_steps")

@@ -23,6 +23,7 @@ from traceloom.operators.logs import Classifier, EventLogs
 from traceloom.operators.records import as_records, parse_events
 from traceloom.operators.traces import assemble_traces
 from traceloom.operators.windows import RUN_KEYS, WINDOW_KEYS
+from traceloom.scaling.limits import sized_for
 from traceloom.scaling.scratch import materialize
 from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.sources.topics import open_topic
@@ -166,12 +167,13 @@ def hopping_discovery_stream(
         events = screen(records, LOG_KEYED, quarantine, strict, batch)
         history.append(windows.by_log(events).classified(classifier).events, batch)
         events, in_grown_windows = _growing_windows(history, batch, size_ms, advance_ms)
-        steps = in_grown_windows(windows.hopping_steps(events, size_ms, advance_ms))
-        mined = nets_from_steps(materialize(steps), WINDOW_KEYS)
-        model_key = window_label(F.col("log_id"), F.col("start_ms"), size_ms)
-        mined = mined.withColumns({"model_key": model_key, "pnml": pnml_document()})
-        published = as_records(table.upsert(mined, batch), "model_key", "pnml")
-        open_topic(spark, target).publish(published, batch)
+        with sized_for(events, copies=max(1, size_ms / advance_ms)):
+            steps = in_grown_windows(windows.hopping_steps(events, size_ms, advance_ms))
+            mined = nets_from_steps(materialize(steps), WINDOW_KEYS)
+            model_key = window_label(F.col("log_id"), F.col("start_ms"), size_ms)
+            mined = mined.withColumns({"model_key": model_key, "pnml": pnml_document()})
+            published = as_records(table.upsert(mined, batch), "model_key", "pnml")
+            open_topic(spark, target).publish(published, batch)
         logs = windows.by_hopping_window(events, size_ms, advance_ms)
         analyse(logs.with_events(in_grown_windows(logs.events)), batch)
 
