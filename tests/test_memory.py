@@ -16,7 +16,7 @@ from tests.building import (
 )
 from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import python_batch_bytes, rows_stored_per_task
-from traceloom.operators import models, replay, state_space
+from traceloom.operators import alignment, models, replay, state_space
 from traceloom.plans import discovery, streams
 from traceloom.scaling.groups import expand_rows
 from traceloom.scaling.limits import GROUP_ROWS, SMALL_BYTES, TASK_ROWS
@@ -130,3 +130,10 @@ def test_overlapping_windows_are_counted_in_bounded_tasks(spark, small_tasks, ma
 
 def test_a_backlog_of_overlapping_windows_takes_bounded_tasks(spark, small_tasks, many_logs):
     assert_bounded_tasks(spark, streams.hopping_discovery_stream, many_logs, "n_steps")
+
+
+def test_traces_are_aligned_in_small_batches(spark):
+    logs, nets = logs_of(spark, dict.fromkeys(WIDE_NETS, ["b"])), models_of(spark, WIDE_NETS)
+    with python_batch_bytes(spark) as sizes:
+        assert rows_of(alignment.alignment_costs(logs, nets), "cost") == [(2,)] * len(WIDE_NETS)
+    assert max(sizes.value) < BATCH_BYTES

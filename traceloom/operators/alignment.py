@@ -30,7 +30,7 @@ from traceloom.operators.state_space import (
 )
 from traceloom.operators.traces import one_trace_per_variant, trace_summaries
 from traceloom.scaling.graphs import shortest_paths
-from traceloom.scaling.groups import expand_rows, look_up, spread
+from traceloom.scaling.groups import expand_rows, look_up, small_batches, spread
 from traceloom.scaling.limits import (
     ALIGNED_MARKINGS,
     GRAPH_EDGES,
@@ -102,7 +102,8 @@ def _align_in_tasks(events: DataFrame, moves: DataFrame) -> DataFrame:
 
     finished = []
     while True:
-        results, any_open = materialize_measured(results, F.expr("max(cost IS NULL)"))
+        with small_batches(results):
+            results, any_open = materialize_measured(results, F.expr("max(cost IS NULL)"))
         finished.append(results.where("cost IS NOT NULL").select(*_VARIANT, "cost"))
         if not any_open:
             return reduce(DataFrame.unionByName, finished)
