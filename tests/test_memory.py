@@ -17,7 +17,7 @@ from tests.building import (
 from tests.comparing import assert_same_rows, rows_of
 from tests.measuring import python_batch_bytes, rows_stored_per_task
 from traceloom.operators import alignment, models, replay, state_space
-from traceloom.plans import discovery, streams
+from traceloom.plans import discovery, learning, streams
 from traceloom.scaling.groups import expand_rows
 from traceloom.scaling.limits import GROUP_ROWS, SMALL_BYTES, TASK_ROWS
 from traceloom.scaling.ordering import Position, annotate
@@ -137,3 +137,7 @@ def test_traces_are_aligned_in_small_batches(spark):
     with python_batch_bytes(spark) as sizes:
         assert rows_of(alignment.alignment_costs(logs, nets), "cost") == [(2,)] * len(WIDE_NETS)
     assert max(sizes.value) < BATCH_BYTES
+
+
+def test_a_predictor_is_trained_and_scored_in_bounded_tasks(spark, small_tasks, many_logs):
+    assert_bounded_tasks(spark, learning.remaining_time_prediction, many_logs, "actual")

@@ -15,6 +15,7 @@ from traceloom.operators.alpha import discover_nets
 from traceloom.operators.clustering import cluster_cases
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.windows import as_one_log
+from traceloom.scaling.limits import sized_for
 from traceloom.scaling.scratch import materialize, write_table
 from traceloom.sources.inputs import read_feed_events, read_logs
 
@@ -69,8 +70,10 @@ def train_predictor(
     rows = chosen.read(spark, source).withColumn("actual", F.expr(chosen.actual))
     examples = materialize(rows.where("actual IS NOT NULL"))
     is_past = F.col("last_arrival_ms") < day_start_ms(cutoff_day)
-    model = write_table(predictor.fit(examples.where(is_past)), f"{folder}/model")
-    scored = materialize(predictor.predict(examples.where(~is_past), model))
+    # Each example is counted once per level.
+    with sized_for(examples, copies=len(predictor.levels)):
+        model = write_table(predictor.fit(examples.where(is_past)), f"{folder}/model")
+        scored = materialize(predictor.predict(examples.where(~is_past), model))
     quality = write_table(_quality(scored, predictor.is_numeric), f"{folder}/quality")
     logger.info("%s on held-out traces: %s", task, quality.first().asDict())
     return scored
