@@ -141,3 +141,7 @@ def test_traces_are_aligned_in_small_batches(spark):
 
 def test_a_predictor_is_trained_and_scored_in_bounded_tasks(spark, small_tasks, many_logs):
     assert_bounded_tasks(spark, learning.remaining_time_prediction, many_logs, "actual")
+
+
+def test_drift_is_found_in_bounded_tasks(spark, small_tasks, many_logs):
+    assert_bounded_tasks(spark, learning.drift_points, many_logs, "day_no")

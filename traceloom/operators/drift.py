@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from traceloom.functions.times import DAY_MS, day_number, day_text
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.relations import BOUNDARY
+from traceloom.scaling.limits import sized_for
 from traceloom.scaling.ordering import GroupMin, Previous
 from traceloom.scaling.scratch import materialize
 
@@ -22,6 +23,11 @@ def drift_points(logs: EventLogs, span_days: int = 14, significance: float = 0.0
     would give such a score in any of the log's tests with a probability below `significance`.
     `src` and `dst` name the step that changed most; a null `src` is the opening of a case.
     """
+    with sized_for(logs.events):
+        return materialize(_find_drift(logs, span_days, significance))
+
+
+def _find_drift(logs: EventLogs, span_days: int, significance: float) -> DataFrame:
     keys = list(logs.keys)
     linked = logs.annotate(previous=Previous("activity"), day_no=GroupMin(_event_day()))
     steps = linked.selectExpr("*", f"coalesce(previous, '{BOUNDARY}') AS src", "activity AS dst")
