@@ -145,3 +145,7 @@ def test_a_predictor_is_trained_and_scored_in_bounded_tasks(spark, small_tasks,
 
 def test_drift_is_found_in_bounded_tasks(spark, small_tasks, many_logs):
     assert_bounded_tasks(spark, learning.drift_points, many_logs, "day_no")
+
+
+def test_stable_periods_are_cut_and_mined_in_bounded_tasks(spark, small_tasks, many_logs):
+    assert_bounded_tasks(spark, learning.stable_period_discovery, many_logs, "period_no")

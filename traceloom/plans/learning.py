@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from traceloom.jobs.learning import cluster_and_mine, train_predictor
 from traceloom.operators import alpha, drift, markov, nets, similarity
 from traceloom.plans.dataset import Dataset, table_path
+from traceloom.scaling.limits import sized_for
 from traceloom.scaling.scratch import fresh_path
 
 # Traces that had fully arrived before this day train the predictors; the others test them.
@@ -67,5 +68,7 @@ def drift_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def stable_period_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """One net per log and period between its drift points."""
     logs = Dataset(spark, data_dir).archive()
-    mined = alpha.discover_nets(drift.by_stable_period(logs, drift.drift_points(logs)))
+    periods = drift.by_stable_period(logs, drift.drift_points(logs))
+    with sized_for(periods.events):
+        mined = alpha.discover_nets(periods)
     return mined.select("log_id", "period_no", "n_events", *nets.net_lists())
