@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.building import (
     ARCHIVE_COLUMNS,
@@ -19,9 +20,10 @@ from tests.measuring import python_batch_bytes, rows_stored_per_task
 from traceloom.operators import alignment, models, replay, state_space
 from traceloom.plans import discovery, learning, streams
 from traceloom.scaling.groups import expand_rows
-from traceloom.scaling.limits import GROUP_ROWS, SMALL_BYTES, TASK_ROWS
+from traceloom.scaling.limits import FILE_BYTES, GROUP_ROWS, SMALL_BYTES, TASK_ROWS
 from traceloom.scaling.ordering import Position, annotate
 from traceloom.session import session_settings
+from traceloom.sources.files import FileFolder
 
 LONG_NAME = "a" * 20_000
 WIDE_NETS = {f"log-{number}": {LONG_NAME: (["Start"], ["End"])} for number in range(300)}
@@ -149,3 +151,32 @@ def test_drift_is_found_in_bounded_tasks(spark, small_tasks, many_logs):
 
 def test_stable_periods_are_cut_and_mined_in_bounded_tasks(spark, small_tasks, many_logs):
     assert_bounded_tasks(spark, learning.stable_period_discovery, many_logs, "period_no")
+
+
+def test_a_large_file_is_sorted_by_many_tasks_and_saved_whole(spark, set_limit, tmp_path):
+    set_limit(FILE_BYTES, 50_000)
+    pieces = spark.range(6_000).selectExpr(
+        "if(id < 5000, 'large', 'small-' || id div 100) AS file_name",
+        "-id AS rank",
+        "lpad(id, 100, '.') AS content",
+    )
+    with python_batch_bytes(spark) as sizes:
+        FileFolder(spark, str(tmp_path)).save_pieces(pieces, ["rank"])
+    assert max(sizes.value) < 150_000
+
+    numbers = {f"small-{n}": range(100 * n, 100 * n + 100) for n in range(50, 60)}
+    numbers["large"] = range(5_000)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {
+        name: "".join(f"{n:.>100}" for n in reversed(held)) for name, held in numbers.items()
+    }
+
+
+def test_no_parts_are_left_by_a_failed_or_empty_save(spark, set_limit, tmp_path):
+    set_limit(FILE_BYTES, 100)
+    pieces = spark.range(200).selectExpr("'taken' AS file_name", "id", "string(id) AS content")
+    (tmp_path / "taken" / "kept").mkdir(parents=True)
+    folder = FileFolder(spark, str(tmp_path))
+    folder.save_pieces(pieces.where("id < 0"), ["id"])
+    with pytest.raises(PythonException):
+        folder.save_pieces(pieces, ["id"])
+    assert (tmp_path / "taken" / "kept").is_dir() and not list(tmp_path.glob(".parts*"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from traceloom.operators import nets, sketches, traces, xes
 from traceloom.operators.relations import step_table
+from traceloom.scaling.limits import sized_for
 from traceloom.scaling.scratch import materialize, write_table
 from traceloom.sources.files import FileFolder
 from traceloom.sources.inputs import read_logs
@@ -42,6 +43,8 @@ def export_xes(spark: SparkSession, source: str, folder: str) -> DataFrame:
 
     Returns one row per trace, with its `file_name` and its element.
     """
-    written = materialize(xes.xes_traces(read_logs(spark, source)))
+    logs = read_logs(spark, source)
+    with sized_for(logs.events):
+        written = materialize(xes.xes_traces(logs))
     FileFolder(spark, folder).save_pieces(xes.xes_pieces(written), ["section", "case_id"])
     return written

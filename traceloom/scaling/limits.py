@@ -35,6 +35,8 @@ class Limit:
 GROUP_ROWS = Limit("spark.traceloom.groupRows", 200_000)
 # Rows that one task sorts or aggregates, where many groups can be dealt out to more tasks.
 TASK_ROWS = Limit("spark.traceloom.taskRows", 250_000)
+# Bytes of files that one task puts in order.
+FILE_BYTES = Limit("spark.traceloom.fileBytes", 32 * 2**20)
 # Stored bytes of an input that is too small to be worth a search for hot groups.
 SMALL_BYTES = Limit("spark.traceloom.smallBytes", 8 * 2**20)
 # Directly-follows pairs of one log that one task searches for places.

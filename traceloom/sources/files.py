@@ -3,6 +3,9 @@
 from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import partial
+from itertools import groupby
+from math import ceil
+from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -11,11 +14,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceloom.filesystem import Location
-from traceloom.scaling.groups import expand_rows, spread
+from traceloom.filesystem import Location, OwnFolder
+from traceloom.scaling.groups import expand_rows, small_batches, spread
+from traceloom.scaling.limits import FILE_BYTES, fewest_tasks
+from traceloom.scaling.scratch import materialize_measured
 
 # The longest file name that common file systems take.
 MAX_NAME_LENGTH = 255
+_BUFFER_BYTES = 2**18
+_PART_SCHEMA = "file_name string, part_no long, part_name string"
 # The arguments of Arrow's S3 client, and the Hadoop settings that hold them.
 _S3_SETTINGS = {
     "access_key": "fs.s3a.access.key",
@@ -53,19 +60,26 @@ class FileFolder:
     def save_pieces(self, pieces: DataFrame, order: Sequence[str]) -> None:
         """Save the `content` of all pieces with one `file_name` as that file, along `order`.
 
-        A file is streamed by one task, so it may be larger than any task's memory.
+        A task sorts about FILE_BYTES of pieces. A larger file is sorted in parts by several tasks,
+        and one then streams these into place, so it may be larger than any task's memory. The
+        pieces are read more than once, so they should come from a materialized table.
         """
         self._folder.make_folder()
-        system, root = self._system, self._root
-
-        def save(key: tuple[pa.Scalar], file: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = (b"".join(batch["content"].to_pylist()) for batch in file)
-            yield pa.record_batch({"size": [_write_file(system, root, key[0].as_py(), chunks)]})
-
-        pieces = pieces.select("file_name", *order, F.col("content").cast("binary"))
-        in_order = spread(pieces, ["file_name"]).sortWithinPartitions("file_name", *order)
-        saved = in_order.groupBy("file_name").applyInArrow(save, "size long")
-        saved.write.format("noop").mode("append").save()
+        in_order = _sorted_in_parts(pieces, order)
+        staging = OwnFolder(self._spark, self._folder.qualified(), ".parts")
+        places = self._system, self._root, f"{self._root}/{staging.path.rpartition('/')[2]}"
+        parts = in_order.mapInArrow(partial(_save_parts, *places), _PART_SCHEMA)
+        try:
+            with small_batches(parts):
+                parts, n_parts = materialize_measured(parts, F.count("*"))
+            if n_parts:
+                names = F.expr("sort_array(collect_list((part_no, part_name))).part_name AS names")
+                files = spread(parts.groupBy("file_name").agg(names))
+                join = partial(_join_parts, *places)
+                saved = expand_rows(files, ["file_name"], ["file_name", "names"], join, "size long")
+                saved.write.format("noop").mode("append").save()
+        finally:
+            staging.remove()
 
     def load(self, files: DataFrame) -> DataFrame:
         """The rows of `files`, each with the `content` now saved under its `file_name`."""
@@ -95,10 +109,52 @@ def _save_file(system: fs.FileSystem, root: str, name: str, content: bytes) -> I
     yield (_write_file(system, root, name, [content]),)
 
 
+def _sorted_in_parts(pieces: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`file_name`, `part_no` and `content`, in order. A file that one task holds has no number."""
+    limit = FILE_BYTES.of(pieces)
+    pieces = pieces.select("file_name", *order, F.col("content").cast("binary"))
+    sizes = pieces.groupBy("file_name").agg(F.sum(F.length("content")).alias("_size"))
+    sizes, total = materialize_measured(sizes, F.sum("_size"))
+    n_tasks = max(fewest_tasks(pieces), ceil((total or 0) / limit))
+    # There are fewer large files than tasks, which makes the broadcast safe.
+    marked = pieces.join(F.broadcast(sizes.where(F.col("_size") > limit)), "file_name", "left")
+    is_large = F.col("_size").isNotNull()
+    dealt = marked.repartitionByRange(n_tasks, "file_name", F.when(is_large, F.struct(*order)))
+    part_no = F.when(is_large, F.spark_partition_id()).alias("part_no")
+    return dealt.sortWithinPartitions("file_name", *order).select("file_name", part_no, "content")
+
+
+def _save_parts(
+    system: fs.FileSystem, root: str, staging: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Save whole files in `root`. Parts of files go to `staging`, and a row is yielded for each."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (name, part_no), pieces in groupby(rows, key=itemgetter(0, 1)):
+        chunks = map(itemgetter(2), pieces)
+        if part_no is None:
+            _write_file(system, root, name, chunks)
+            continue
+        part_name = uuid4().hex
+        system.create_dir(staging)
+        _write_file(system, staging, part_name, chunks)
+        yield pa.record_batch({"file_name": [name], "part_no": [part_no], "part_name": [part_name]})
+
+
+def _join_parts(
+    system: fs.FileSystem, root: str, staging: str, name: str, part_names: list[str]
+) -> Iterator[tuple]:
+    def chunks() -> Iterator[bytes]:
+        for part_name in part_names:
+            with system.open_input_stream(f"{staging}/{part_name}", compression=None) as stream:
+                yield from iter(partial(stream.read, _BUFFER_BYTES), b"")
+
+    yield (_write_file(system, root, name, chunks()),)
+
+
 def _write_file(system: fs.FileSystem, root: str, name: str, chunks: Iterable[bytes]) -> int:
     """Write under a hidden name first, so that a reader or a lost task never sees half a file."""
     draft = f"{root}/.draft-{uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as stream:
+    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         size = sum(stream.write(chunk) for chunk in chunks)
     system.move(draft, f"{root}/{name}")
     return size
