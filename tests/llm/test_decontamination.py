@@ -1,10 +1,12 @@
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.llm.corpora import by_id, docs_of, frame_of
+from tests.llm.corpora import ODD_TEXTS, by_id, docs_of, frame_of
+from tests.measuring import plan_of, stored_plans
 from traceloom.llm.decontamination import ContaminationRule, mark_contamination
 
 
@@ -65,3 +67,27 @@ def test_odd_ids_and_clashing_columns(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     marked = mark_contamination(docs_of(spark, ["a b c"]), items_of(spark, []))
     assert rows_of(marked, "n_words", "contaminated") == [(3, False)]
+
+
+def test_only_ascii_other_than_letters_and_digits_parts_words(spark):
+    signs = [*map(chr, range(256)), "\u2028", "\u212a", "😀"]
+    texts = [*ODD_TEXTS, *(f"{sign}P{sign}{sign}q{sign}" for sign in signs)]
+    words = [re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+", text or "") for text in texts]
+    marked = mark_contamination(docs_of(spark, texts), items_of(spark, [(1, "(p, Q)")]))
+    assert by_id(marked, "n_words") == [len(found) for found in words]
+    assert by_id(marked, "contaminated") == [found == ["P", "q"] for found in words]
+
+
+def test_bytes_that_are_not_utf8_belong_to_words(spark):
+    # These corrupted texts are made up for the test.
+    rows = enumerate([b"p\xff q", b"\xe2 p q", b"p \xc3 q \xf0\x9f"])
+    docs = spark.createDataFrame(rows, "doc_id long, text binary")
+    marked = mark_contamination(docs, items_of(spark, [(1, "p q")]))
+    assert rows_of(marked, "n_words", "n_hit") == [(2, 0), (3, 2), (4, 0)]
+
+
+def test_a_pass_splits_without_ranges_and_hashes_each_shingle_once(spark):
+    with stored_plans() as plans:
+        marked = mark_contamination(docs_of(spark, ["a b c d"]), items_of(spark, [(1, "b c d")]))
+    assert [plan.count("xxhash64(words") for plan in plans if "posexplode" in plan] == [1, 1]
+    assert not any(r"\x00-" in plan for plan in [*plans, plan_of(marked)])

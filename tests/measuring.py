@@ -71,3 +71,20 @@ def rows_stored_per_task(column: str) -> Iterator[list[int]]:
 
     with patch.object(scratch, "write_table", counting):
         yield counts
+
+
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """The physical plan of each intermediate table that the block writes."""
+    write_table, plans = scratch.write_table, []
+
+    def noting(rows, path):
+        plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    with patch.object(scratch, "write_table", noting):
+        yield plans
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

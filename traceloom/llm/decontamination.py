Make shingles for decontamination with a quarter of the CPU

Symptom: benchmark_contamination took 935 CPU seconds per GB on 0.51 GB of documents.
Evidence: Its three passes over the text took 160, 154 and 156 s of JVM CPU, though the last only counts words; all matched a negated list of ranges, and the plan of the first two hashed each shingle again for a null check.
Fix: Split on separators that are listed one by one, which Java looks up in a table, and pick the Bloom filter block with a mask that cannot be null. Words, prefix filter and results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1256 -> 481 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9237 -> 2231 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 83 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 453 -> 309 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from traceloom.llm.columns import lower_ascii, packed_row, text_of, unpack_row
 from traceloom.scaling.scratch import materialize
 
-# ASCII letters and digits, and everything beyond ASCII, in a text whose A to Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# The Bloom filter has at most this many rows of 64 bits, which bounds its broadcast.
+# Words are parted by all of ASCII but its letters and digits. These are listed one by one: Java
+# looks single characters up in a table, but tries ranges in turn, which is several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+# The Bloom filter has at most this many rows of 64 bits, which bounds its broadcast. A power of 2.
 _FILTER_BLOCKS = 2**21
 _RESULTS = ["n_words", "n_hit", "hit_spans", "item_ids", "contaminated"]
 
@@ -73,15 +73,19 @@ def mark_contamination(
     prefixes = materialize(_rarest_shingles(windows, shingles))
     hits = materialize(_summarize(_occurrences(shingles, prefixes, rule), rule))
 
-    n_words = F.regexp_count(text, F.lit(_WORD_IN_ANY_CASE)).cast("long").alias("n_words")
+    n_words = F.size(_split(text)).cast("long").alias("n_words")
     marked = docs.select(packed_row(), key, n_words).join(hits, "key", "left")
     no_hits = {"n_hit": 0, "hit_spans": F.array(), "item_ids": F.array(), "contaminated": False}
     filled = {name: F.coalesce(name, F.lit(default)) for name, default in no_hits.items()}
     return unpack_row(marked.withColumns(filled), _RESULTS)
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
+    return _split(lower_ascii(text))
 
 
 def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
@@ -114,7 +118,8 @@ def _corpus_shingles(corpus: DataFrame, widths: list[int]) -> DataFrame:
 
 def _maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose `shingle` is among those `wanted`, and a few others."""
-    block = F.pmod("shingle", F.lit(_FILTER_BLOCKS)).alias("block")
+    # Spark takes `pmod` to be nullable, and would hash each shingle once more to test for that.
+    block = F.col("shingle").bitwiseAND(_FILTER_BLOCKS - 1).alias("block")
     bits = F.expr(" | ".join(f"shiftleft(1L, int((shingle >> {n}) & 63))" for n in (40, 46, 52)))
     bloom_filter = wanted.groupBy(block).agg(F.bit_or(bits).alias("bits"))
     probed = rows.select("*", block).join(F.broadcast(bloom_filter), "block")
