@@ -5,12 +5,21 @@ import random
 import pytest
 
 from tests import by_definition
-from tests.building import logs_of, models_of, pnml_of, records_of
+from tests.building import ARCHIVE_COLUMNS, logs_of, models_of, pnml_of, records_of, table_of
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import plan_of, stored_plans
 from tests.odd_tables import random_net
 from traceloom.operators import alignment, models, nets, replay, state_space
 from traceloom.operators.alpha import discover_nets
-from traceloom.scaling.limits import ALIGNED_MARKINGS, GRAPH_EDGES, PIECE_EVENTS
+from traceloom.operators.logs import EventLogs
+from traceloom.scaling.limits import (
+    ALIGNED_MARKINGS,
+    GRAPH_EDGES,
+    GROUP_ROWS,
+    PIECE_EVENTS,
+    SMALL_BYTES,
+)
+from traceloom.session import session_settings
 
 ONE_STEP = {"a": (["Start"], ["End"])}
 
@@ -68,6 +77,43 @@ def test_a_net_of_thousands_of_markings_is_aligned_without_a_product_graph(spark
     assert rows_of(costs, "cost") == [(0,), (3,), (14,)]
 
 
+def test_precision_replays_once_and_in_one_shuffle(spark, set_limit):
+    set_limit(SMALL_BYTES, 1)
+    logs, published = logs_of(spark, {"log": ["a", "aa"]}), models_of(spark, {"log": ONE_STEP})
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, stored_plans() as plans:
+        plans.append(plan_of(replay.model_precision(logs, published)))
+    [replaying] = [plan for plan in plans if "AS balance" in plan]
+    # Two shuffles join the events with their moves, and one serves all the windows.
+    assert replaying.count("Exchange") == 3
+    assert not any("Join" in plan for plan in plans if "Sample" in plan)
+
+
+@pytest.mark.parametrize("group_rows", [1_000, 4], ids=["whole traces", "sliced traces"])
+def test_precision_of_odd_rows_and_nets(spark, set_limit, group_rows):
+    set_limit(SMALL_BYTES, 1)
+    set_limit(GROUP_ROWS, group_rows)
+    net = {
+        "a": (["Start"], ["p", "q"]),
+        "b": (["p"], ["p"]),
+        "c": (["p", "q"], ["Start"]),
+        "d": ([], []),
+        "e": ([], ["q"]),
+    }
+    drawn = {"log": net, "bare": {}, "unused": net}
+    traces = {"log": ["abcdeac" * 12 + "ca", "axc", "ayc", "c"], "bare": ["a"], "no net": ["a"]}
+    events = logs_of(spark, traces).events
+    unusable = [(None, "c", "a"), ("log", None, "a"), ("log", "", "a"), ("log", "case-0", None)]
+    unusable = table_of([(-1, *row, 0, 0) for row in unusable], ARCHIVE_COLUMNS)
+    events = events.union(events.where("activity = 'b'"))
+    events = events.unionByName(spark.createDataFrame(unusable), allowMissingColumns=True)
+
+    repeated = [trace.replace("b", "bb") for trace in traces["log"]]
+    expected = by_definition.precision(by_definition.read_pnml(pnml_of(net)), repeated)
+    found = replay.model_precision(EventLogs.from_archive(events), models_of(spark, drawn))
+    assert_same_rows(found.collect(), [("log", *expected), ("bare", 0, 0, None)])
+
+
 class TestOnRandomNets:
     @pytest.fixture(scope="class")
     @staticmethod

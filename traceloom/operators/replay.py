Replay each variant once, in one shuffle, for precision

Symptom: model_precision wrote 746 MB of shuffle and read 859 MB for 0.07 GB of input.
Evidence: Of its 41 exchanges, the largest sent all events by log for the sample and again for the variants; the replay ran twice, and its 2.6 million flips of places went through three more shuffles.
Fix: Number the traces once, find balances, blocks and prefixes in one shuffle by trace, and store the counting rows. Only transitions with several inputs still need a join and a window. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1358 -> 1126 s, shuffle 5.46 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.45 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 604 -> 210 MB; at 6 GB of input CPU 7346 -> 4940 s, shuffle 53.73 -> 23.17 GB, spill 0.24 -> 0.00 GB, read 8.48 -> 8.63 GB, longest task 59 -> 52 s, peak JVM execution memory of a task 940 -> 847 MB; with hot keys, at 1 GB of input CPU 2487 -> 1755 s, shuffle 11.26 -> 5.42 GB, spill 0.00 -> 0.04 GB, read 4.48 -> 3.18 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 638 -> 1049 MB.

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from traceloom.functions.fingerprints import event_hashes
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.traces import one_trace_per_variant, trace_summaries
-from traceloom.scaling.ordering import OrderedGroups, Position, RunningSum, RunningXor
+from traceloom.scaling.ordering import (
+    GroupMax,
+    GroupMin,
+    Measure,
+    OrderedGroups,
+    Position,
+    RunningSum,
+    RunningXor,
+)
 from traceloom.scaling.scratch import materialize
 
 _TRACE = ["log_id", "case_id"]
@@ -65,27 +73,15 @@ def model_precision(logs: EventLogs, models: DataFrame) -> DataFrame:
 
     An event counts if all events before it can fire. Each variant is replayed once.
     """
-    logs = with_model(logs, models)
-    moves = materialize(_token_moves(models))
-    events = materialize(_with_prefixes(one_trace_per_variant(logs, trace_summaries(logs))))
-
-    def with_moves(rows: DataFrame) -> DataFrame:
-        return rows.join(moves, ["log_id", "activity"], "left")
-
-    flows = (
-        OrderedGroups.of(events.drop("prefix"), _TRACE, ["pos"])
-        .subgroups(with_moves, [*_TRACE, "place"])
-        .annotate(balance=RunningSum(F.expr("coalesce(gives - takes, 0)")))
+    moves = materialize(_with_readers(_token_moves(models)))
+    flows = materialize(_counting_flows(_numbered_variants(logs, models), moves))
+    counts = _count_enabled(flows, moves).unionByName(_count_taken(flows), allowMissingColumns=True)
+    totals = counts.fillna(0).groupBy("log_id").agg(
+        F.expr("sum(n_at_first) * sum(n_events) + sum(change) AS n_enabled"),
+        F.expr("sum(n_taken) AS n_taken"),
+        F.expr("sum(n_events) > 0 AS has_traces"),
     )
-    is_blocked = "takes IS NULL OR initial + balance < gives"
-    traces = flows.result().groupBy(*_TRACE, "n_cases")
-    traces = traces.agg(
-        F.expr(f"min(if({is_blocked}, pos, null)) AS blocked_at"), F.expr("max(pos) AS length")
-    )
-    traces = materialize(traces.selectExpr("*", "least(blocked_at, length) AS n_counting"))
-
-    totals = _count_enabled(flows, traces, moves).join(_count_taken(events, traces), "log_id")
-    return totals.selectExpr(
+    return totals.where("has_traces").selectExpr(
         "log_id",
         "n_enabled",
         "n_enabled - n_taken AS n_escaping",
@@ -116,61 +112,133 @@ def _token_moves(models: DataFrame) -> DataFrame:
     )
 
 
-def _with_prefixes(variants: EventLogs) -> DataFrame:
-    """Events with their `pos` and a fingerprint of the activities before them as `prefix`."""
-    high, low = event_hashes()
-    events = (
-        variants.traces()
-        .annotate(pos=Position())
-        .annotate(high=RunningXor(high), low=RunningXor(low))
-        .result()
+def _with_readers(moves: DataFrame) -> DataFrame:
+    """The moves, with the `n_inputs` of their transition and how many are `empty_at_first`.
+
+    Their place is the only input of `n_sole` transitions, and `is_joint` if one needs others too.
+    One move of each transition `is_lead`, and stands for the event where events are counted.
+    `activity_no` and `place_no` stand for the names, which take more room in a shuffle.
+    """
+    transition, place = "PARTITION BY log_id, activity", "PARTITION BY log_id, place"
+    # One shuffle serves all windows. A log has one net, which came in a single row.
+    numbered = moves.repartition("log_id").withColumn("move_no", F.monotonically_increasing_id())
+    counted = numbered.selectExpr(
+        "*",
+        f"min(move_no) OVER ({transition}) AS activity_no",
+        f"sum(takes) OVER ({transition}) AS n_inputs",
+        f"sum(takes * (1 - initial)) OVER ({transition}) AS empty_at_first",
+    )
+    return counted.selectExpr(
+        "*",
+        "move_no = activity_no AS is_lead",
+        f"min(move_no) OVER ({place}) AS place_no",
+        f"count_if(takes = 1 AND n_inputs = 1) OVER ({place}) AS n_sole",
+        f"bool_or(takes = 1 AND n_inputs > 1) OVER ({place}) AS is_joint",
     )
+
+
+def _numbered_variants(logs: EventLogs, models: DataFrame) -> EventLogs:
+    """One trace of each variant of the logs that have a model, ordered by `pos`."""
+
+    def modelled(events: DataFrame) -> DataFrame:
+        # Spark infers this filter for only one use of the events, and then shuffles them twice.
+        return with_model(logs.with_events(events.where("case_id IS NOT NULL")), models).events
+
+    # Hot traces are looked for ahead of the join, which would otherwise run for the sample too.
+    events = logs.traces().subgroups(modelled, logs.trace_keys).annotate(pos=Position()).result()
+    numbered = EventLogs(events, logs.keys, ["pos"])
+    return one_trace_per_variant(numbered, trace_summaries(numbered, is_numbered=True))
+
+
+def _counting_flows(variants: EventLogs, moves: DataFrame) -> DataFrame:
+    """One row per counting event and place it touches; `n_later` counting events follow it.
+
+    `emptied` is +1 where the event empties the place, and -1 where it fills an empty one. The lead
+    row of an event has its `prefix`, and its activity as `fired` unless it is blocked.
+    """
+
+    def with_moves(events: DataFrame) -> DataFrame:
+        flows = events.join(moves, ["log_id", "activity"], "left").fillna({"is_lead": True})
+        # Unknown activities have no number, but they block, so no counting prefix holds one.
+        return flows.withColumn("activity", F.col("activity_no"))
+
+    def with_outcome(flows: DataFrame) -> DataFrame:
+        return flows.selectExpr(
+            "*",
+            "int(initial + balance = 0) - int(initial + balance - gives + takes = 0) AS emptied",
+            "if(takes IS NULL OR initial + balance < gives, pos, null) AS blocked_pos",
+        )
+
+    # A task holds two sorts, each with a row for an event's input and one for its output.
+    traces = variants.traces().kept_together(n_sorted=2 * 2 * variants.events.count())
+    flows = (
+        traces.subgroups(with_moves, [*_TRACE, "place_no"])
+        .annotate(balance=RunningSum(F.expr("coalesce(gives - takes, 0)")))
+        .subgroups(with_outcome, _TRACE)
+    )
+    counting = (
+        _with_prefixes(flows, blocked_at=GroupMin("blocked_pos"), length=GroupMax("pos"))
+        .withColumn("n_counting", F.least("blocked_at", "length"))
+        .where("pos <= n_counting")
+    )
+    return counting.selectExpr(
+        *_TRACE,
+        "n_cases",
+        "pos",
+        "place_no",
+        "n_sole",
+        "is_joint",
+        "is_lead",
+        "emptied",
+        "n_cases * (n_counting - pos) AS n_later",
+        "prefix",
+        "if(pos <=> blocked_at, null, activity) AS fired",
+    )
+
+
+def _with_prefixes(flows: OrderedGroups, **measures: Measure) -> DataFrame:
+    """Give lead rows a fingerprint of the activities before them as `prefix`.
+
+    Other `measures` along the traces are taken in the same pass.
+    """
+    high, low = (F.when(F.col("is_lead"), half).otherwise(0) for half in event_hashes())
+    rows = flows.annotate(high=RunningXor(high), low=RunningXor(low), **measures).result()
     prefix = F.struct(
         F.col("high").bitwiseXOR(high).alias("high"), F.col("low").bitwiseXOR(low).alias("low")
     )
-    return events.select(*_TRACE, "n_cases", "pos", "activity", prefix.alias("prefix"))
+    return rows.withColumn("prefix", F.when(F.col("is_lead"), prefix))
 
 
-def _count_enabled(flows: OrderedGroups, traces: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per log, the enabled transitions added up over all counting events.
+def _count_enabled(flows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Rows that add up to each log's `n_at_first` enabled transitions, and to their `change`.
 
     A transition is enabled while none of its input places is empty. Those enabled at the outset
     count for the whole trace; whenever that changes, the rest of the trace is added or taken off.
+    A transition with a single input changes whenever that place is emptied or filled.
     """
-    transition = ["log_id", "transition"]
-    inputs = moves.withColumnRenamed("activity", "transition")
-    outset = inputs.groupBy(transition).agg(F.expr("sum(takes * (1 - initial)) AS empty_at_first"))
-    readers = inputs.where("takes = 1").select(*transition, "place").join(outset, transition)
-    # +1 where an event empties a place, -1 where it fills an empty one.
-    emptied = F.expr("int(initial + balance = 0) - int(initial + balance - gives + takes = 0)")
-
-    def with_readers(rows: DataFrame) -> DataFrame:
-        flips = rows.withColumn("emptied", emptied).where("emptied <> 0")
-        return flips.join(readers, ["log_id", "place"])
-
-    changes = (
-        flows.subgroups(with_readers, [*_TRACE, "transition"])
+    outset = moves.where("is_lead AND empty_at_first = 0").selectExpr("log_id", "1 AS n_at_first")
+    changes = flows.selectExpr("log_id", "-emptied * n_sole * n_later AS change")
+    changes = changes.unionByName(_joint_changes(flows, moves))
+    return outset.unionByName(changes, allowMissingColumns=True)
+
+
+def _joint_changes(flows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each `change` to a log's count of enabled transitions, for those with several inputs."""
+    readers = moves.where("takes = 1 AND n_inputs > 1").selectExpr(
+        "log_id", "place_no", "activity_no AS transition", "empty_at_first"
+    )
+    shifts = (
+        OrderedGroups.of(flows.where("is_joint AND emptied <> 0 AND n_later > 0"), _TRACE, ["pos"])
+        .subgroups(lambda rows: rows.join(readers, ["log_id", "place_no"]), [*_TRACE, "transition"])
         .annotate(shift=RunningSum("emptied"))
-        .result()
-        .selectExpr(
-            *_TRACE,
-            "pos",
-            "int(empty_at_first + shift = 0) - int(empty_at_first + shift = emptied) AS change",
-        )
-        .where("change <> 0")
     )
-    enabled_first = outset.groupBy("log_id").agg(F.expr("count_if(empty_at_first = 0) AS change"))
-    spans = traces.join(enabled_first, "log_id", "left").fillna({"change": 0})
-    spans = spans.withColumn("pos", F.lit(0))
-    spans = spans.unionByName(traces.join(changes, _TRACE).where("pos < n_counting"))
-    n_enabled = F.expr("sum(n_cases * change * (n_counting - pos)) AS n_enabled")
-    return spans.groupBy("log_id").agg(n_enabled)
+    enabled = "int(empty_at_first + shift = 0) - int(empty_at_first + shift = emptied)"
+    return shifts.result().selectExpr("log_id", f"({enabled}) * n_later AS change")
 
 
-def _count_taken(events: DataFrame, traces: DataFrame) -> DataFrame:
-    """Per log, the enabled transitions that some trace takes next, over all counting events."""
-    counting = events.join(traces.drop("n_cases"), _TRACE).where("pos <= n_counting")
-    prefixes = counting.groupBy("log_id", "prefix").agg(
-        F.expr("sum(n_cases) * count(DISTINCT if(pos <=> blocked_at, null, activity)) AS n_taken")
-    )
-    return prefixes.groupBy("log_id").agg(F.expr("sum(n_taken) AS n_taken"))
+def _count_taken(flows: DataFrame) -> DataFrame:
+    """Per prefix: its `n_events`, and over these the enabled transitions that some trace takes."""
+    prefixes = flows.where("is_lead").groupBy("log_id", "prefix")
+    # Only activities that fire are collected, so no set is larger than the net.
+    counts = prefixes.agg(F.expr("sum(n_cases) AS n_events"), F.expr("collect_set(fired) AS next"))
+    return counts.selectExpr("log_id", "n_events", "n_events * size(next) AS n_taken")

@@ -98,10 +98,13 @@ def in_event_time(logs: EventLogs) -> EventLogs:
     return EventLogs(materialize(events), logs.keys, ["event_ms", "sent"])
 
 
-def trace_summaries(logs: EventLogs, *aggregates: str) -> DataFrame:
-    """One small row per trace: `n_events`, a `variant` fingerprint, and any SQL `aggregates`."""
-    traces = logs.annotate(pos=Position()).groupBy(*logs.trace_keys)
-    return traces.agg(
+def trace_summaries(logs: EventLogs, *aggregates: str, is_numbered: bool = False) -> DataFrame:
+    """One small row per trace: `n_events`, a `variant` fingerprint, and any SQL `aggregates`.
+
+    With `is_numbered`, the events already have their `pos` in the trace, from 1.
+    """
+    events = logs.events if is_numbered else logs.annotate(pos=Position())
+    return events.groupBy(*logs.trace_keys).agg(
         F.count("*").alias("n_events"),
         sequence_fingerprint().alias("variant"),
         *map(F.expr, aggregates),

@@ -18,7 +18,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from traceloom.scaling.limits import GROUP_ROWS, is_small, task_count, tasks_for
+from traceloom.scaling.limits import GROUP_ROWS, fewest_tasks, is_small, task_count, tasks_for
 from traceloom.scaling.scratch import materialize
 
 _SAMPLED_PER_SLICE = 100
@@ -183,6 +183,7 @@ class OrderedGroups:
     order: Sequence[str]
     is_sliced: bool = False
     n_tasks: int | None = None
+    dealt_by: Sequence[str] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -215,13 +216,22 @@ class OrderedGroups:
         """
         return replace(self, rows=change(self.rows), keys=keys)
 
+    def kept_together(self, n_sorted: int) -> Self:
+        """Let later passes share one shuffle, by keeping each group or slice in a single task.
+
+        A task then holds the sorts of all passes at once; `n_sorted` is their rows over all tasks.
+        """
+        dealt_by = [*self.keys, "_is_hot", "_slice"] if self.is_sliced else self.keys
+        n_tasks = tasks_for(self.rows, n_sorted) or fewest_tasks(self.rows)
+        return replace(self, dealt_by=dealt_by, n_tasks=n_tasks)
+
     def result(self) -> DataFrame:
         """The rows, without the helper columns."""
         return self.rows.drop("_slice", "_is_hot", "_copy") if self.is_sliced else self.rows
 
     def _dealt_out(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The shuffle that a window over `keys` needs anyway, into enough tasks for the rows."""
-        return rows.repartition(self.n_tasks, *keys) if self.n_tasks else rows
+        return rows.repartition(self.n_tasks, *(self.dealt_by or keys)) if self.n_tasks else rows
 
     def _annotate_slices(self, measures: dict[str, Measure]) -> DataFrame:
         # With `_is_hot` among the window keys, a later pass can summarize the hot rows alone.
