@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import by_definition
 from tests.building import logs_of
 from tests.comparing import rows_of
+from tests.measuring import plan_of
 from traceloom.operators import alpha, nets
 from traceloom.operators.font import text_pixels
 from traceloom.operators.logs import EventLogs
@@ -66,6 +67,16 @@ def test_logs_split_into_units_give_the_places_of_the_definition(spark, set_limi
     assert rows_of(places, "log_id", "inputs", "outputs") == sorted(expected)
 
 
+def test_small_logs_give_in_one_scan_the_nets_that_they_give_when_split(spark, set_limit):
+    rng = random.Random(5)
+    traces = {str(n): [rng.choices("abcdé😀", k=n % 4 + 1) for _ in range(n)] for n in range(30)}
+    steps = materialize(step_table(logs_of(spark, traces)))
+    whole = alpha.nets_from_steps(steps, ["log_id"])
+    assert plan_of(whole).count("FileScan") == plan_of(whole).count("Exchange") == 1
+    set_limit(SEARCH_PAIRS, 3)
+    assert sorted(whole.collect()) == sorted(alpha.nets_from_steps(steps, ["log_id"]).collect())
+
+
 def test_a_very_wide_choice_is_mined_but_its_candidates_are_refused(spark):
     first, second = [f"a{n:02}" for n in range(60)], [f"b{n:02}" for n in range(60)]
     logs = logs_of(spark, {"wide": [[a, b] for a in first for b in second]})

@@ -9,7 +9,7 @@ from traceloom.scaling import ordering
 from traceloom.scaling.limits import GROUP_ROWS, SMALL_BYTES
 from traceloom.scaling.ordering import OrderedGroups
 from traceloom.scaling.percentiles import describe
-from traceloom.scaling.scratch import materialize
+from traceloom.scaling.scratch import materialize, materialize_measured
 
 
 @pytest.fixture(autouse=True)
@@ -94,3 +94,10 @@ def test_percentiles_are_exact_ranks(spark):
         ("hot", 200, sum(values) / 200, 900, 100, 500),
         ("one", 1, -4, -4, -4, -4),
     ]
+
+
+@pytest.mark.parametrize("n_largest", [1, 15, 300, 20_000])
+def test_no_group_exceeds_the_size_that_is_observed_in_writing(spark, n_largest):
+    rows = spark.range(0, 50_000, 1, 4).selectExpr(f"if(id < {n_largest}, null, id) AS key")
+    _, size = materialize_measured(rows, ordering.largest_group(["key"]))
+    assert n_largest <= size <= n_largest + 100

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tests import by_definition
 from tests.comparing import rows_of
 from tests.feeds import FILE_BY_FILE, Feed
-from tests.measuring import rows_opened
+from tests.measuring import rows_opened, stored_plans
 from traceloom.functions.times import DAY_MS, HOUR_MS
 from traceloom.operators.per_log import LogAnalysis
 from traceloom.operators.records import RECORD_ID
 from traceloom.operators.windows import RUN_KEYS
+from traceloom.scaling.limits import GROUP_ROWS, SMALL_BYTES
 from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.sources.topics import open_topic, with_client
 from traceloom.streaming import analysis, discovery, follows, monitoring, transport
@@ -179,6 +180,29 @@ def test_a_batch_reads_no_more_as_history_grows(spark, feed, job, outputs):
     assert rows_read[4] == rows_read[2] and rows_read[5] < rows_read[2] + 2 * 300
 
 
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_a_batch_is_not_counted_again_and_is_sampled_only_for_a_hot_trace(
+    spark, feed, set_limit, monkeypatch, is_hot
+):
+    set_limit(SMALL_BYTES, 1)
+    set_limit(GROUP_ROWS, 2 if is_hot else 100)
+    monkeypatch.setattr(type(spark.range(0)), "count", None)
+    feed.deliver((0, None, "c,0,a"), (0, "k", None), (0, "k", "made-up junk"))
+    feed.deliver((1, "k", "c,0,a"), (2, "k", "c,0,b"))
+    feed.deliver((3, "k", "c,0,c"), (3, "k", "c,0,c"))
+    feed.deliver((4, "other", "c,0,z"))
+    out = feed.outputs("target", "nets", "quarantine")
+    with stored_plans() as plans:
+        discovery.hopping_discovery_stream(spark, feed.path, pace=FILE_BY_FILE, **out)
+    assert any("Sample" in plan for plan in plans) == is_hot
+    nets = KeyedTable(spark, out["nets"], ["model_key"]).read().where("start_ms = 0")
+    assert rows_of(nets, "log_id", "n_events", "places.name") == [
+        ("k", 4, ("([a],[b])",)),
+        ("other", 1, ()),
+    ]
+    assert len(rows_of(spark.read.parquet(out["quarantine"]), "reason")) == 3
+
+
 def test_records_that_cannot_be_files_are_kept_with_a_reason(spark, feed):
     feed.deliver((0, "", b"x"), (0, "k", None), (0, "é" * 42, b"x"), (0, "k", b""), binary=True)
     out = feed.outputs("folder", "index", "quarantine")

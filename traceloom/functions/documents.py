@@ -50,9 +50,10 @@ _DOT_ARC = "  {} -> {};\n"
 _DOT_ESCAPES = {"\\": "\\\\", '"': '\\"'}
 
 
-def place_name() -> Column:
+def place_name(inputs: Column | str = "inputs", outputs: Column | str = "outputs") -> Column:
     """The name of the place with `inputs` and `outputs`, like `([a, d],[b])`."""
-    return F.expr("'([' || array_join(inputs, ', ') || '],[' || array_join(outputs, ', ') || '])'")
+    before, after = F.array_join(inputs, ", "), F.array_join(outputs, ", ")
+    return F.concat(F.lit("(["), before, F.lit("],["), after, F.lit("])"))
 
 
 def arc_count() -> Column:

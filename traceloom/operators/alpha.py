@@ -11,7 +11,7 @@ units gets only the pairs around its own activities.
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.functions.documents import place_name
@@ -21,6 +21,8 @@ from traceloom.scaling.groups import expand_rows, explode_range, split_by_size,
 from traceloom.scaling.limits import SEARCH_PAIRS
 from traceloom.scaling.scratch import materialize, materialize_measured
 
+_PLACE_SCHEMA = "inputs array<string>, outputs array<string>"
+
 
 class TooManyCandidatesError(ValueError):
     """A place is so wide that its candidates cannot all be listed."""
@@ -42,30 +44,39 @@ def discover_places(logs: EventLogs) -> DataFrame:
 
 def nets_from_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The nets of `discover_nets` from a materialized step table."""
-    places = places_from_steps(steps, keys).selectExpr(*keys, "struct(name, inputs, outputs) place")
-    parts = steps.unionByName(places, allowMissingColumns=True)
-    return parts.groupBy(*keys).agg(
+    outline = [
         F.expr("sum(n_steps) AS n_events"),
         F.expr("sort_array(collect_set(dst)) AS transitions"),
         F.expr(f"sort_array(collect_list(if(src = '{BOUNDARY}', dst, null))) AS starts"),
         F.expr("sort_array(collect_set(if(n_ends > 0, dst, null))) AS ends"),
-        F.expr("sort_array(collect_list(place)) AS places"),
-    )
+    ]
+    return places_from_steps(steps, keys, per_log=outline)
 
 
-def places_from_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The places of `discover_places` from a materialized step table."""
+def places_from_steps(
+    steps: DataFrame, keys: Sequence[str], per_log: Sequence[Column] = ()
+) -> DataFrame:
+    """The places of `discover_places` from a materialized step table.
+
+    With aggregates `per_log` over the steps, a log is one row: those, and its sorted `places`.
+    """
     limit = SEARCH_PAIRS.of(steps)
     narrow, wide = split_by_size(follows_pairs(steps, keys), keys, limit)
+    if per_log and wide is None:
+        return _search_whole_logs(steps, keys, per_log)
     pairs, unit = narrow.withColumn("is_own", F.lit(True)), list(keys)
     if wide is not None:
         pairs = pairs.unionByName(_split_into_units(wide, keys, limit), allowMissingColumns=True)
         unit.append("unit")
     units = spread(pairs, unit).groupBy(unit).agg(F.expr("collect_list((src, dst, is_own)) pairs"))
     units = units.select(*keys, "pairs.src", "pairs.dst", "pairs.is_own")
-    schema = "inputs array<string>, outputs array<string>"
-    places = expand_rows(units, keys, ["src", "dst", "is_own"], _search_unit, schema)
-    return places.withColumn("name", place_name())
+    places = expand_rows(units, keys, ["src", "dst", "is_own"], _search_unit, _PLACE_SCHEMA)
+    places = places.withColumn("name", place_name())
+    if not per_log:
+        return places
+    places = places.selectExpr(*keys, "struct(name, inputs, outputs) place")
+    parts = steps.unionByName(places, allowMissingColumns=True)
+    return parts.groupBy(*keys).agg(*per_log, F.expr("sort_array(collect_list(place)) AS places"))
 
 
 def linkable_pairs(follows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,6 +116,27 @@ def candidate_places(places: DataFrame, keys: Sequence[str], widest: int = 32) -
     return parts.groupBy(*keys, "inputs", "outputs").agg(F.expr("bool_or(is_whole) AS is_maximal"))
 
 
+def _search_whole_logs(
+    steps: DataFrame, keys: Sequence[str], per_log: Sequence[Column]
+) -> DataFrame:
+    """Where each log is one unit, a single pass gives its aggregates and its `places`."""
+
+    def search(src: list[str], dst: list[str]) -> Iterator[tuple]:
+        yield (list(_search_unit(src, dst, [True] * len(src))),)
+
+    def named(place: Column) -> Column:
+        inputs, outputs = place["inputs"], place["outputs"]
+        name = place_name(inputs, outputs)
+        return F.struct(name.alias("name"), inputs.alias("inputs"), outputs.alias("outputs"))
+
+    pairs = F.expr(f"collect_list(if(src <> '{BOUNDARY}', (src, dst), null)) AS pairs")
+    units = spread(steps, keys).groupBy(*keys).agg(*per_log, pairs)
+    keep = units.drop("pairs").columns
+    units = units.select(*keep, "pairs.src", "pairs.dst")
+    logs = expand_rows(units, keep, ["src", "dst"], search, f"found array<struct<{_PLACE_SCHEMA}>>")
+    return logs.select(*keep, F.sort_array(F.transform("found", named)).alias("places"))
+
+
 def _split_into_units(follows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Deal the activities of wide logs out to units, and give each unit the pairs it needs.
 

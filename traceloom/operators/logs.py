@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traceloom.functions.text import non_empty
-from traceloom.scaling.ordering import Measure, OrderedGroups
+from traceloom.scaling.ordering import GroupSizes, Measure, OrderedGroups
 
 Classifier = Callable[[Column], Column]
 
@@ -73,10 +73,10 @@ class EventLogs:
         events = self.events.withColumn("activity", classifier(F.col("activity")).cast("string"))
         return self.with_events(events.where(non_empty("activity")))
 
-    def traces(self) -> OrderedGroups:
-        """The traces, ready for window passes."""
-        return OrderedGroups.of(self.events, self.trace_keys, self.order)
+    def traces(self, sizes: GroupSizes | None = None) -> OrderedGroups:
+        """The traces, ready for window passes. Their `sizes`, if known, may save a scan."""
+        return OrderedGroups.of(self.events, self.trace_keys, self.order, sizes)
 
-    def annotate(self, **measures: Measure) -> DataFrame:
+    def annotate(self, sizes: GroupSizes | None = None, /, **measures: Measure) -> DataFrame:
         """The events, with measures taken along their traces."""
-        return self.traces().annotate(**measures).result()
+        return self.traces(sizes).annotate(**measures).result()

@@ -19,7 +19,14 @@ from traceloom.functions.wire import LOG_KEYED
 from traceloom.operators.logs import EventLogs
 from traceloom.operators.records import ARRIVAL_ORDER, in_arrival_order
 from traceloom.operators.relations import count_steps
-from traceloom.scaling.ordering import Following, OrderedGroups, Previous, RunningMax, RunningSum
+from traceloom.scaling.ordering import (
+    Following,
+    GroupSizes,
+    OrderedGroups,
+    Previous,
+    RunningMax,
+    RunningSum,
+)
 
 WINDOW_MS = 10_000
 ADVANCE_MS = 3_000
@@ -130,13 +137,17 @@ def by_hopping_window(
 
 
 def hopping_steps(
-    events: DataFrame, size_ms: int = WINDOW_MS, advance_ms: int = ADVANCE_MS
+    events: DataFrame,
+    size_ms: int = WINDOW_MS,
+    advance_ms: int = ADVANCE_MS,
+    trace_sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """The step table of `by_hopping_window`, shuffling each event once instead of once per window.
 
     Neighbours are found in the uncut trace; in a window, one that lies outside does not count.
     """
     linked = by_log(events).annotate(
+        trace_sizes,
         previous=Previous("activity"),
         previous_ms=Previous("arrival_ms"),
         next_ms=Following("arrival_ms"),

@@ -80,13 +80,18 @@ def tasks_for(frame: DataFrame, n_rows: float) -> int | None:
     return n_tasks if n_tasks > frame.sparkSession.sparkContext.defaultParallelism else None
 
 
-def sized_for(rows: DataFrame, copies: float = 1) -> AbstractContextManager[None]:
+def sized_for(
+    rows: DataFrame, copies: float = 1, n_rows: int | None = None
+) -> AbstractContextManager[None]:
     """A block whose scans and shuffles have enough tasks for `copies` of each of the `rows`.
 
     Left alone, Spark gives each core one task until that holds millions of these narrow rows. The
-    rows are counted now, unless they are few. Only what is computed within the block is affected.
+    rows are counted now, unless they are few or `n_rows` is given. Only what is computed within
+    the block is affected.
     """
-    n_tasks = None if is_small(rows) else tasks_for(rows, rows.count() * copies)
+    if is_small(rows):
+        return nullcontext()
+    n_tasks = tasks_for(rows, (rows.count() if n_rows is None else n_rows) * copies)
     if n_tasks is None:
         return nullcontext()
     spark, task_bytes = rows.sparkSession, TASK_ROWS.of(rows) * _SHUFFLED_BYTES_PER_ROW

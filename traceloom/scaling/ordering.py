@@ -23,6 +23,7 @@ from traceloom.scaling.scratch import materialize
 
 _SAMPLED_PER_SLICE = 100
 _SLICES_PER_TASK = 4
+_SKETCHED_GROUPS = 3_000
 
 
 @dataclass(frozen=True)
@@ -174,6 +175,22 @@ class GroupMax(_Overall):
     aggregate = staticmethod(F.max)
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """What was measured of grouped rows: their number, and a size that no group exceeds."""
+
+    n_rows: int
+    largest: int
+
+
+def largest_group(keys: Sequence[str]) -> Column:
+    """A size that no group exceeds, as an aggregate that can be observed while rows are written."""
+    top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1), F.lit(_SKETCHED_GROUPS))
+    # The sketch errs upwards, by under 3 / _SKETCHED_GROUPS of the rows. It may list no group if
+    # all are within twice that error.
+    return F.greatest(F.get(top, 0)["count"], F.ceil(F.count("*") * 6 / _SKETCHED_GROUPS))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Grouped and ordered rows whose hot groups are sliced, for one or more window passes."""
@@ -186,10 +203,21 @@ class OrderedGroups:
     dealt_by: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Sample `rows` now and slice their hot groups. The rows are read at most twice."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sizes: GroupSizes | None = None,
+    ) -> Self:
+        """Sample `rows` now and slice their hot groups. The rows are read at most twice.
+
+        They are not read at all if their `sizes` show that no group is hot.
+        """
         if is_small(rows):
             return cls(rows, keys, order)
+        if sizes and sizes.largest <= GROUP_ROWS.of(rows):
+            return cls(rows, keys, order, n_tasks=tasks_for(rows, sizes.n_rows))
         # A random last order column lets a cut part the copies of one row.
         numbered = rows.withColumn("_copy", F.xxhash64(F.monotonically_increasing_id()))
         sliced_order = [*order, "_copy"]

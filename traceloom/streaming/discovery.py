@@ -23,8 +23,9 @@ from traceloom.operators.logs import Classifier, EventLogs
 from traceloom.operators.records import as_records, parse_events
 from traceloom.operators.traces import assemble_traces
 from traceloom.operators.windows import RUN_KEYS, WINDOW_KEYS
-from traceloom.scaling.limits import sized_for
-from traceloom.scaling.scratch import materialize
+from traceloom.scaling.limits import is_small, sized_for
+from traceloom.scaling.ordering import GroupSizes, largest_group
+from traceloom.scaling.scratch import materialize, materialize_measured
 from traceloom.sources.tables import BatchTable, KeyedTable
 from traceloom.sources.topics import open_topic
 from traceloom.streaming.progress import Step, run_steps
@@ -165,10 +166,11 @@ def hopping_discovery_stream(
 
     def handle(records: DataFrame, batch: int) -> None:
         events = screen(records, LOG_KEYED, quarantine, strict, batch)
-        history.append(windows.by_log(events).classified(classifier).events, batch)
-        events, in_grown_windows = _growing_windows(history, batch, size_ms, advance_ms)
-        with sized_for(events, copies=max(1, size_ms / advance_ms)):
-            steps = in_grown_windows(windows.hopping_steps(events, size_ms, advance_ms))
+        new = windows.by_log(events).classified(classifier)
+        history.append(new.events, batch, longest_trace=largest_group(new.trace_keys))
+        events, sizes, in_grown_windows = _growing_windows(history, batch, size_ms, advance_ms)
+        with sized_for(events, max(1, size_ms / advance_ms), sizes.n_rows if sizes else None):
+            steps = in_grown_windows(windows.hopping_steps(events, size_ms, advance_ms, sizes))
             mined = nets_from_steps(materialize(steps), WINDOW_KEYS)
             model_key = window_label(F.col("log_id"), F.col("start_ms"), size_ms)
             mined = mined.withColumns({"model_key": model_key, "pnml": pnml_document()})
@@ -182,12 +184,17 @@ def hopping_discovery_stream(
 
 def _growing_windows(
     history: BatchTable, batch: int, size_ms: int, advance_ms: int
-) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """All events of the windows that a batch adds to, and a filter for rows of just those."""
+) -> tuple[DataFrame, GroupSizes | None, Callable[[DataFrame], DataFrame]]:
+    """All events of the windows that a batch adds to, their sizes, and a filter for those windows.
+
+    The sizes of the traces are measured as the events are written, and may be None for few events.
+    """
+    note = history.note(batch)
+    sizes = GroupSizes(note["n_rows"], note.get("longest_trace", note["n_rows"]))
     new, (first_ms, last_ms) = history.read([batch]), history.bounds(batch)
     reach = [] if first_ms is None else [(first_ms - size_ms, last_ms + size_ms)]
     if not history.overlapping(range(batch), reach):
-        return new, lambda rows: rows
+        return new, sizes, lambda rows: rows
     grown = windows.by_hopping_window(new, size_ms, advance_ms).events.select(WINDOW_KEYS)
     grown = materialize(grown.distinct())
     # A window is made of the stretches between one start and the next.
@@ -196,9 +203,14 @@ def _growing_windows(
         events_around(history, batch - 1, grown.select("*", F.col("start_ms") + size_ms - 1))
         .withColumn("hop", floor_to(F.col("arrival_ms"), advance_ms))
         .join(grown.selectExpr("log_id", hops), ["log_id", "hop"], "left_semi")
+        .select(new.columns)
     )
-    events = new.unionByName(earlier.select(new.columns))
-    return events, lambda rows: rows.join(grown, WINDOW_KEYS, "left_semi")
+    if is_small(new.unionByName(earlier)):
+        sizes = None
+    else:
+        earlier, n_earlier = materialize_measured(earlier, F.count("*"))
+        sizes = GroupSizes(sizes.n_rows + n_earlier, sizes.largest + n_earlier)
+    return new.unionByName(earlier), sizes, lambda rows: rows.join(grown, WINDOW_KEYS, "left_semi")
 
 
 def closed_daily_logs_stream(
